@@ -1,0 +1,37 @@
+"""Checked moves of small data out of and into Spark, and control of parallelism."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def collect_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
+    """Fetch a table of settings or model parameters, refusing one that is larger than it can be."""
+    table = rows.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
+        raise ValueError(f"{what} has more than {max_rows:,} rows")
+    return table
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few literal rows. Going through Arrow keeps Python workers out of it."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of partitions that the session wants for a full-size shuffle."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by keys over all cores, ahead of a step that does much work per byte.
+
+    Adaptive execution sizes partitions by bytes, and would leave such a step to a few tasks.
+    """
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
