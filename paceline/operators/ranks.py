@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+SLICES = 256
+
 _BUCKETS_PER_DOUBLING = 256
 _SMALLEST_EXPONENT = -1075
 
@@ -26,7 +28,7 @@ def with_weight_before(
     cell = [*keys, "_bucket"]
     rows = rows.withColumns({"_bucket": bucket, "_weight": weight})
 
-    def earlier(window: Window) -> Column:
+    def earlier(window: WindowSpec) -> Column:
         frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("_weight").over(frame) - F.col("_weight")
 
@@ -49,12 +51,26 @@ def with_weight_before(
     )
 
 
-def with_centred_rank(ties: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add `rank`: each value's mean rank within its key, minus the key's middle rank.
+def slice_edges(value: str) -> Column:
+    """Aggregate: approximate quantiles that cut a column into `SLICES` equally full slices."""
+    shares = ", ".join(f"{edge}D / {SLICES}" for edge in range(1, SLICES))
+    return F.expr(f"percentile_approx(`{value}`, array({shares}))")
 
-    `ties` has one row per key and distinct value, with the number of its rows in `ties`.
-    Centred ranks are multiples of a half, so sums of their products do not round.
-    """
-    ranked = with_weight_before(ties, keys, value, value_bucket(F.col(value)), F.col("ties"))
-    rank = F.col("weight_before") + (F.col("ties") - F.col("total_weight")) / 2
-    return ranked.withColumn("rank", rank).drop("weight_before", "total_weight")
+
+def slice_of(value: Column, edges: Column) -> Column:
+    """How many of the `slice_edges` the value reaches, found by binary search."""
+    strides = [SLICES >> step for step in range(1, SLICES.bit_length())]
+
+    def advance(reached: Column, stride: Column) -> Column:
+        is_reached = F.get(edges, reached + stride - 1) <= value
+        return F.when(is_reached, reached + stride).otherwise(reached)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def with_ordinal(rows: DataFrame, order: str) -> DataFrame:
+    """Number rows from 0 as `ordinal` by a unique numeric column, sorting slice by slice."""
+    (edges,) = rows.agg(slice_edges(order)).first()
+    bucket = slice_of(F.col(order), F.lit(edges or [0]))
+    numbered = with_weight_before(rows, [], order, bucket, F.lit(1))
+    return numbered.select(*rows.columns, F.col("weight_before").alias("ordinal"))

@@ -162,6 +162,10 @@ class Warehouse:
         self.spark = spark
         self.root = root or new_folder(spark)
 
+    def within(self, name: str) -> "Warehouse":
+        """A subfolder, for a group of tables that belong together."""
+        return Warehouse(self.spark, f"{self.root}/{name}")
+
     def table(
         self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None
     ) -> StoredTable:

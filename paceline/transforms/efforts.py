@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.physiology import percent_drop
+from paceline.operators.ranks import SLICES, slice_edges, slice_of
 from paceline.operators.sequences import Sequences, previous
 from paceline.operators.versions import top_per_key
 from paceline.schemas import ACTIVITY, BLOCK
 
-# Peers are summed up in 2 ** 8 - 1 quantiles, each within 0.01% in rank.
-_SEARCH_STEPS = 8
-_QUANTILE_ACCURACY = 10_000
-
 
 def work_blocks(blocks: DataFrame) -> DataFrame:
     """The blocks of work, without the rests between them."""
@@ -58,20 +55,10 @@ def effort_standings(labelled: DataFrame) -> DataFrame:
     Instead of sorting all efforts of a label, each is looked up by binary search in the label's
     quantiles, which places it within half a percent.
     """
-    slices = 2**_SEARCH_STEPS
     efforts = work_blocks(labelled).where(F.col("ef").isNotNull())
-    shares = F.expr(f"array({', '.join(f'{n}D / {slices}' for n in range(1, slices))})")
-    peers = efforts.groupBy("interval_label").agg(
-        F.percentile_approx("ef", shares, _QUANTILE_ACCURACY).alias("quantiles")
-    )
-    quantiles_reached = F.aggregate(
-        F.lit([2**step for step in reversed(range(_SEARCH_STEPS))]),
-        F.lit(0),
-        lambda reached, stride: F.when(
-            F.get("quantiles", reached + stride - 1) <= F.col("ef"), reached + stride
-        ).otherwise(reached),
-    )
+    peers = efforts.groupBy("interval_label").agg(slice_edges("ef").alias("edges"))
+    standing = (slice_of(F.col("ef"), F.col("edges")) + 0.5) / SLICES
     # There is one row of peers per label, and the labels are bounded by the rules.
-    return efforts.join(F.broadcast(peers), "interval_label").select(
-        *BLOCK, "interval_label", "ef", ((quantiles_reached + 0.5) / slices).alias("standing")
+    return efforts.join(F.broadcast(peers), "interval_label", "left").select(
+        *BLOCK, "interval_label", "ef", standing.alias("standing")
     )
