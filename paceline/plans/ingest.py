@@ -3,26 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.schemas import ACTIVITY
-from paceline.sources.folders import read_file_tree
 from paceline.sources.store import Warehouse
 from paceline.sources.tables import InputTables
 from paceline.transforms import files, messages
 
 
-def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's `activity_files` table or, if it has none, its `<athlete_id>/...` file tree."""
-    tables = InputTables(spark, data_dir)
-    return tables.activity_files if tables.has("activity_files") else read_file_tree(spark, data_dir)
-
-
 def scan_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List uploaded files with their stems, sizes and exact copies, without decoding them."""
-    return files.list_files(uploaded_files(spark, data_dir))
+    return files.list_files(InputTables(spark, data_dir).activity_files)
 
 
 def validate_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every file a verdict, and store the unreadable and superseded as `rejected_files`."""
-    decoded = files.decode_files(uploaded_files(spark, data_dir), keep_records=False)
+    decoded = files.decode_files(InputTables(spark, data_dir).activity_files, keep_records=False)
     Warehouse(spark, out_dir).replace("rejected_files", files.rejected_files(decoded))
     return decoded.select("file_id", *ACTIVITY, "verdict", "record_count")
 
@@ -32,7 +25,7 @@ def ingest_activities(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Stores `summaries` and `rejected_files`.
     """
-    decoded = files.decode_files(uploaded_files(spark, data_dir), keep_records=False)
+    decoded = files.decode_files(InputTables(spark, data_dir).activity_files, keep_records=False)
     stored = Warehouse(spark, out_dir).replace_all(
         summaries=files.file_summaries(files.accepted_files(decoded)),
         rejected_files=files.rejected_files(decoded),
@@ -45,7 +38,7 @@ def ingest_samples(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Stores `samples`, `rejected_files`, and an `ingest_report` of how many files gave samples.
     """
-    decoded = files.decode_files(uploaded_files(spark, data_dir))
+    decoded = files.decode_files(InputTables(spark, data_dir).activity_files)
     stored = Warehouse(spark, out_dir).replace_all(
         samples=files.file_samples(files.accepted_files(decoded)),
         rejected_files=files.rejected_files(decoded),

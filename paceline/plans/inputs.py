@@ -19,7 +19,7 @@ class Inputs(InputTables):
     @cached_property
     def routed(self) -> DataFrame:
         """Each activity with its route and the thresholds that apply to it."""
-        return activities.routed_activities(self.uploads, self.sports)
+        return activities.route(self.activities)
 
     @cached_property
     def labelled_blocks(self) -> DataFrame:
@@ -35,9 +35,9 @@ class Inputs(InputTables):
         """Activities with their temperatures assumed by this folder's settings."""
         return activities.assume_temperatures(described, self.sports, self.month_temperatures)
 
-    def loads(self, current_uploads: DataFrame) -> DataFrame:
-        """Current uploads as the calendar takes them, with category, temperature and load."""
-        described = activities.describe_activities(current_uploads, self.sports)
+    def loads(self, uploads: DataFrame) -> DataFrame:
+        """Uploads as the calendar takes them, with category, temperature and load."""
+        described = activities.describe_activities(uploads, self.sports)
         return calendar.with_stored_load(self.with_temperatures(described))
 
     def calendar(self, uploads: DataFrame | None = None) -> DataFrame:

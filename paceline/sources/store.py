@@ -9,6 +9,7 @@ Nothing is ever overwritten or deleted. A table has one writer at a time.
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,9 +91,12 @@ class StoredTable:
         written = self.spark.read.schema(changes.schema).parquet(folder)
         return written.where(~F.col("_is_removal")).select(*self._schema.names)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        commits = self._live_commits()
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch that is being retried wrote to it.
+
+        Later writes do not change the returned rows.
+        """
+        commits = self._live_commits(before_batch)
         folders = [self._folder(commit) for commit in commits]
         if self._schema is None:
             if not commits:
@@ -132,8 +136,10 @@ class StoredTable:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         return [_Commit(*name.split("-")) for name in names]
 
-    def _live_commits(self) -> list[_Commit]:
+    def _live_commits(self, before_batch: int | None = None) -> list[_Commit]:
         commits = self._commits()
+        if before_batch is not None:
+            commits = list(takewhile(lambda c: c.batch != _batch_name(before_batch), commits))
         replacements = [index for index, commit in enumerate(commits) if commit.kind == "replace"]
         return commits[max(replacements, default=0) :]
 

@@ -8,6 +8,7 @@ from paceline import schemas, settings
 from paceline.operators.sizing import collect_small
 from paceline.settings import IntervalRule, Sports
 from paceline.sources import files
+from paceline.sources.folders import read_file_tree
 
 _MAX_SETTING_ROWS = 1_000
 
@@ -35,7 +36,9 @@ class InputTables:
 
     @cached_property
     def activity_files(self) -> DataFrame:
-        """Uploaded device files, with their bytes."""
+        """Device files with their bytes: the table, or else a tree of `<athlete_id>/...` files."""
+        if not self.has("activity_files"):
+            return read_file_tree(self.spark, self.folder)
         return self._read("activity_files", schemas.ACTIVITY_FILES)
 
     @cached_property

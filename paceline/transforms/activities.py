@@ -168,6 +168,6 @@ def default_thresholds(activities: DataFrame) -> DataFrame:
     )
 
 
-def routed_activities(uploads: DataFrame, sports: Sports = DEFAULT_SPORTS) -> DataFrame:
-    """One described row per activity, with its route and the thresholds that apply to it."""
-    return default_thresholds(fill_thresholds(assign_routes(current_activities(uploads, sports))))
+def route(activities: DataFrame) -> DataFrame:
+    """Described activities with their route and the thresholds that apply to them."""
+    return default_thresholds(fill_thresholds(assign_routes(activities)))

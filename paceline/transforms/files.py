@@ -40,17 +40,21 @@ def list_files(files: DataFrame) -> DataFrame:
     )
 
 
-def decode_files(files: DataFrame, keep_records: bool = True) -> DataFrame:
+def decode_files(
+    files: DataFrame, keep_records: bool = True, stored: DataFrame | None = None
+) -> DataFrame:
     """Decode every file once and give it a `verdict`.
 
     The verdict is the file's fault, `superseded` if the athlete has a readable file with the same
-    stem and a greater `file_id`, or `ok`.
+    stem and a greater `file_id`, here or among the `stored` summaries, or else `ok`.
     """
-    contents = files.select("file_id", "athlete_id", "path", "uploaded_at", "content")
+    contents = files.select("file_id", "athlete_id", "path", "content")
     decoded = materialize(
         decode_content(contents, keep_records).withColumn("activity_id", file_stem("path"))
     )
-    readable = decoded.where(F.col("fault").isNull())
+    readable = decoded.where(F.col("fault").isNull()).select(*ACTIVITY, "file_id")
+    if stored is not None:
+        readable = readable.unionByName(stored.select(*readable.columns))
     contested = (
         readable.groupBy(*ACTIVITY)
         .agg(F.max("file_id").alias("winner"), F.count("*").alias("rivals"))
