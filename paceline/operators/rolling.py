@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paceline.operators.sequences import Sequences, piece_rows
+from paceline.operators.pieces import piece_rows
+from paceline.operators.sequences import Sequences
 
 
 def _sum_up_to(value: Column, window: WindowSpec, offset: int) -> Column:

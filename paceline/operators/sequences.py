@@ -1,107 +1,75 @@
 """Window functions over ordered sequences of any length.
 
 A window partitioned by recording gives a whole recording to one task. That is ideal for ordinary
-recordings and hopeless for one that holds a third of the table. `Sequences` counts rows per key
-first, keeps ordinary sequences whole, and cuts the oversized ones into pieces that overlap by as
-many rows as the caller's windows reach. Both kinds then share one shuffle and one sort, and the
-results are the same wherever the cuts fall.
+recordings and hopeless for one that holds a third of the table. `Sequences` keeps ordinary
+sequences whole and cuts oversized ones into pieces that overlap by as many rows as the caller's
+windows reach. Both kinds share one shuffle and one sort, and results do not depend on the cuts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paceline.operators.ranks import with_weight_before
+from paceline.operators.pieces import WHOLE, Cuts
 from paceline.sources.scratch import materialize
 
-PIECE_ROWS_SETTING = "spark.paceline.pieceRows"
-
-_DEFAULT_PIECE_ROWS = 250_000
-_MAX_BROADCAST_KEYS = 50_000
-_WHOLE = -1
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
-def piece_rows(spark: SparkSession) -> int:
-    """The most rows of one sequence that a task is given."""
-    return int(spark.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
-
-
-def oversized_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than fit a piece, copies included, or None if there are none.
-
-    Only the key columns are read, and they are counted before the shuffle.
-    """
-    spark = rows.sparkSession
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > piece_rows(spark)).select(*keys)
-    found = oversized.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
-    if found.num_rows == 0:
-        return None
-    if found.num_rows > _MAX_BROADCAST_KEYS:
-        return materialize(oversized)
-    return F.broadcast(spark.createDataFrame(found, oversized.schema))
-
-
 def drop_copies(rows: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
     """Keep one row per `order` value, using the sort that later windows need anyway."""
-    before = F.lag(order).over(Window.partitionBy(*partition).orderBy(order))
-    is_copy = before.eqNullSafe(F.col(order))
+    is_copy = F.lag(order).over(Window.partitionBy(*partition).orderBy(order)).eqNullSafe(F.col(order))
     return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
 
 
 class Scan(NamedTuple):
-    """A lookup that may reach arbitrarily far along a sequence; see `Sequences.scan`."""
+    """A lookup of `value` that may reach arbitrarily far along a sequence.
+
+    `look` does it within a window, `summarize` reduces a piece to the one value that other pieces
+    need, and `combine` unites the lookups within a row's piece and among those summaries.
+    """
 
-    kind: str
     value: Column
+    look: Callable[[str, WindowSpec], Column]
+    summarize: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
 
-    def over(self, name: str, window: WindowSpec) -> Column:
-        """The lookup among the rows of a window, with the value held in column `name`."""
-        if self.kind == "previous":
-            return F.last(name, ignorenulls=True).over(window.rowsBetween(_START, -1))
-        if self.kind == "following":
-            return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
-        return F.sum(name).over(window.rowsBetween(_START, -1 if self.kind == "before" else _END))
-
-    def summary(self, name: str) -> Column:
-        """Aggregate: the one value that stands for a whole piece in lookups from other pieces."""
-        position = F.when(F.col(name).isNotNull(), F.col("position"))
-        if self.kind == "previous":
-            return F.max_by(name, position)
-        if self.kind == "following":
-            return F.min_by(name, position)
-        return F.sum(name)
-
-    def combine(self, in_piece: Column, across_pieces: Column) -> Column:
-        """The answer, from the lookups within the row's piece and among the piece summaries."""
-        if self.kind == "before":
-            return F.coalesce(in_piece, F.lit(0)) + F.coalesce(across_pieces, F.lit(0))
-        if self.kind == "overall":
-            return F.coalesce(across_pieces, in_piece)
-        return F.coalesce(in_piece, across_pieces)
+def _position_of(name: str) -> Column:
+    return F.when(F.isnotnull(name), F.col("position"))
 
 
 def previous(value: Column) -> Scan:
     """The nearest non-null value on an earlier row."""
-    return Scan("previous", value)
+    return Scan(
+        value,
+        look=lambda name, window: F.last(name, True).over(window.rowsBetween(_START, -1)),
+        summarize=lambda name: F.max_by(name, _position_of(name)),
+        combine=F.coalesce,
+    )
 
 
 def following(value: Column) -> Scan:
     """The nearest non-null value on a later row."""
-    return Scan("following", value)
+    return Scan(
+        value,
+        look=lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
+        summarize=lambda name: F.min_by(name, _position_of(name)),
+        combine=F.coalesce,
+    )
 
 
 def count_before(condition: Column) -> Scan:
     """The number of earlier rows that meet the condition."""
-    return Scan("before", condition.cast("int"))
-
-
-def count_overall(condition: Column) -> Scan:
-    """The number of rows of the whole sequence that meet the condition."""
-    return Scan("overall", condition.cast("int"))
+    return Scan(
+        condition.cast("int"),
+        look=lambda name, window: F.sum(name).over(window.rowsBetween(_START, -1)),
+        summarize=F.sum,
+        combine=lambda in_piece, across: F.zeroifnull(in_piece) + F.zeroifnull(across),
+    )
 
 
 @dataclass(frozen=True)
@@ -126,37 +94,31 @@ class Sequences:
         *,
         reach_back: int = 0,
         reach_ahead: int = 0,
+        anywhere: Mapping[str, Column] | None = None,
         attributes: DataFrame | None = None,
     ) -> Self:
-        """Arrange rows by the whole number `order`, which may have gaps and exact copies.
+        """Arrange rows by the whole number `order`. This counts the rows of each key at once.
 
-        `attributes` has one row per key. Its columns are added to the rows on the same shuffle,
-        and sequences that it does not list are left out.
+        Each condition in `anywhere` becomes a column that says whether any row of the sequence
+        meets it. `attributes` has one row per key; its columns are added on the same shuffle, and
+        sequences that it does not list are left out.
         """
-        keys = list(keys)
-        oversized = oversized_keys(rows, keys)
-        partition = keys if oversized is None else [*keys, "_piece"]
-        if oversized is not None:
-            long_rows = rows.join(oversized, keys, "left_semi")
-            pieces = materialize(_cut(long_rows, keys, order, reach_back, reach_ahead))
-            whole = rows.join(oversized, keys, "left_anti").withColumns(
-                {"_piece": F.lit(_WHOLE).cast("bigint"), "_is_overlap": F.lit(False)}
-            )
-            rows = whole.unionByName(pieces, allowMissingColumns=True)
-            if attributes is not None:
-                attributes = _repeat_per_piece(attributes, pieces, keys)
+        cuts = Cuts.plan(rows, keys, order, reach_back, reach_ahead, anywhere)
+        sequences = cls(cuts.place(rows) if cuts else rows, tuple(keys), order, cuts is not None)
+        rows, window = sequences.rows, sequences.window
         if attributes is not None:
-            rows = rows.join(attributes, partition)
-
-        window = Window.partitionBy(*partition).orderBy(order)
-        counted = {
-            "position": F.row_number().over(window).cast("bigint") - 1,
-            "length": F.count("*").over(window.rowsBetween(_START, _END)),
-        }
-        if oversized is not None:
-            counted = {name: F.coalesce(name, value) for name, value in counted.items()}
-        rows = drop_copies(rows, partition, order).withColumns(counted)
-        return cls(rows, tuple(keys), order, is_cut=oversized is not None)
+            salted = cuts.repeat_per_piece(attributes) if cuts else attributes
+            rows = rows.join(salted, sequences.partition)
+
+        overall = {name: F.bool_or(condition) for name, condition in (anywhere or {}).items()}
+        overall["length"] = F.count("*")
+        facts = {name: fact.over(window.rowsBetween(_START, _END)) for name, fact in overall.items()}
+        position = F.row_number().over(window).cast("bigint") - 1
+        if cuts:
+            facts = {name: F.coalesce(name, fact) for name, fact in facts.items()}
+            position += F.col("_offset")
+        rows = drop_copies(rows, sequences.partition, order)
+        return replace(sequences, rows=rows.withColumns({"position": position, **facts}))
 
     @property
     def partition(self) -> list[str]:
@@ -183,44 +145,22 @@ class Sequences:
         """
         is_own = ~F.col("_is_overlap") if self.is_cut else F.lit(True)
         inputs = self.rows.withColumns({n: F.when(is_own, s.value) for n, s in scans.items()})
-        rows = inputs.withColumns({n: s.over(n, self.window) for n, s in scans.items()})
-        if not self.is_cut:
-            answers = {n: s.combine(F.col(n), F.lit(None)) for n, s in scans.items()}
-            return replace(self, rows=rows.withColumns(answers))
-
-        pieces = Window.partitionBy(*self.keys).orderBy("_piece")
-        lookups = F.struct(*(s.over(n, pieces).alias(n) for n, s in scans.items()))
-        across = (
-            inputs.where(F.col("_piece") != _WHOLE)
-            .groupBy(*self.partition)
-            .agg(*(s.summary(n).alias(n) for n, s in scans.items()))
-            .select(*self.partition, lookups.alias("_across"))
-        )
-        answers = {n: s.combine(F.col(n), F.col("_across")[n]) for n, s in scans.items()}
-        rows = rows.join(across, self.partition, "left").withColumns(answers).drop("_across")
-        return replace(self, rows=rows)
+        rows = inputs.withColumns({n: s.look(n, self.window) for n, s in scans.items()})
+        across = dict.fromkeys(scans, F.lit(None))
+        if self.is_cut:
+            pieces = Window.partitionBy(*self.keys).orderBy("_piece")
+            lookups = F.struct(*(s.look(n, pieces).alias(n) for n, s in scans.items()))
+            summaries = (
+                inputs.where(F.col("_piece") != WHOLE)
+                .groupBy(*self.partition)
+                .agg(*(s.summarize(n).alias(n) for n, s in scans.items()))
+                .select(*self.partition, lookups.alias("_across"))
+            )
+            rows = rows.join(materialize(summaries), self.partition, "left")
+            across = F.col("_across")
+        answers = {n: s.combine(F.col(n), across[n]) for n, s in scans.items()}
+        return replace(self, rows=rows.withColumns(answers).drop("_across"))
 
     def result(self) -> DataFrame:
         """The rows without the overlap between pieces."""
-        if not self.is_cut:
-            return self.rows
-        return self.rows.where(~F.col("_is_overlap")).drop("_is_overlap")
-
-
-def _cut(rows: DataFrame, keys: list[str], order: str, back: int, ahead: int) -> DataFrame:
-    """Number the distinct rows, and copy each into every piece whose windows reach it."""
-    size = piece_rows(rows.sparkSession)
-    numbered = with_weight_before(
-        rows.distinct(), keys, order, F.expr(f"`{order}` div {size}"), F.lit(1)
-    ).withColumnsRenamed({"weight_before": "position", "total_weight": "length"})
-    first_piece = F.expr(f"greatest(position - {ahead}, 0) div {size}")
-    last_piece = F.expr(f"least(position + {back}, length - 1) div {size}")
-    return numbered.withColumn("_piece", F.explode(F.sequence(first_piece, last_piece))).withColumn(
-        "_is_overlap", F.col("_piece") != F.expr(f"position div {size}")
-    )
-
-
-def _repeat_per_piece(attributes: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
-    """Salt one-row-per-key attributes, so that joining them does not reunite the pieces."""
-    piece_keys = pieces.select(*keys, "_piece").distinct()
-    return attributes.join(piece_keys, keys, "left").fillna({"_piece": _WHOLE})
+        return self.rows.where(~F.col("_is_overlap")) if self.is_cut else self.rows

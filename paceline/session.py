@@ -8,6 +8,10 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Windows keep a whole recording in memory instead of in a spillable buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
+    # Samples compress to about two bytes each, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

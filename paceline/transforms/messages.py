@@ -11,7 +11,7 @@ from paceline.functions.fields import (
     parse_number,
 )
 from paceline.functions.numbers import prefer_nonzero
-from paceline.operators.sequences import Sequences, count_overall
+from paceline.operators.sequences import Sequences
 from paceline.schemas import DECODED_FILE
 
 # Messages that describe a whole activity, in the order in which they overwrite each other.
@@ -67,15 +67,10 @@ def record_samples(messages: DataFrame) -> DataFrame:
         has_field(entries, "heart_rate").alias("names_hr"),
         other_fields(entries, ["timestamp", *_CHANNELS]).alias("extras"),
     )
-    files = Sequences.of(records, DECODED_FILE, "message_seq")
-    numbered = files.scan({"hr_records": count_overall(F.col("names_hr"))}).result()
-    return numbered.select(
-        *DECODED_FILE,
-        F.col("position").alias("seq"),
-        "ts",
-        *_CHANNELS,
-        (F.col("hr_records") > 0).alias("has_hr"),
-        "extras",
+    anywhere = {"has_hr": F.col("names_hr")}
+    files = Sequences.of(records, DECODED_FILE, "message_seq", anywhere=anywhere)
+    return files.result().select(
+        *DECODED_FILE, F.col("position").alias("seq"), "ts", *_CHANNELS, "has_hr", "extras"
     )
 
 

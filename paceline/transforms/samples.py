@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions import physiology
+from paceline.operators.pieces import WORD_BITS, Cuts, distinct_in_word
 from paceline.operators.rolling import TrailingMean
-from paceline.operators.sequences import (
-    Sequences,
-    drop_copies,
-    oversized_keys,
-    piece_rows,
-    previous,
-)
+from paceline.operators.sequences import Sequences, drop_copies, previous
 from paceline.schemas import ACTIVITY
 from paceline.settings import POWER_WINDOW
 
@@ -25,17 +20,12 @@ _QUANTILE_ACCURACY = 1_000
 
 
 def count_samples(samples: DataFrame) -> DataFrame:
-    """Per recording: its distinct `sample_count`, and whether it `has_power` anywhere.
-
-    Each sample sets one bit of a 64-bit word. Copies set the same bit, and only the words are
-    shuffled.
-    """
-    words = samples.groupBy(*ACTIVITY, F.shiftright("seq", 6)).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(seq & 63))")).alias("seen"),
-        F.bool_or(F.col("power").isNotNull()).alias("has_power"),
+    """Per recording: its distinct `sample_count`, and whether it `has_power` anywhere."""
+    words = samples.groupBy(*ACTIVITY, F.shiftright("seq", WORD_BITS)).agg(
+        distinct_in_word("seq").alias("distinct"), F.bool_or(F.isnotnull("power")).alias("powered")
     )
     return words.groupBy(*ACTIVITY).agg(
-        F.sum(F.bit_count("seen")).alias("sample_count"), F.bool_or("has_power").alias("has_power")
+        F.sum("distinct").alias("sample_count"), F.bool_or("powered").alias("has_power")
     )
 
 
@@ -44,16 +34,12 @@ def cluster_for_storage(samples: DataFrame) -> DataFrame:
 
     An activity stays in one partition, unless it is oversized and continues in the next ones.
     """
-    oversized = oversized_keys(samples, ACTIVITY)
-    if oversized is not None:
-        thinned = samples.join(oversized, ACTIVITY, "left_semi").distinct()
-        samples = samples.join(oversized, ACTIVITY, "left_anti").unionByName(thinned)
-        marked = samples.join(oversized.withColumn("_is_long", F.lit(True)), ACTIVITY, "left")
-        stretch = F.expr(f"if(_is_long, seq div {piece_rows(samples.sparkSession)}, 0)")
-        samples = marked.withColumn("_stretch", stretch).drop("_is_long")
-    unit = ACTIVITY if oversized is None else [*ACTIVITY, "_stretch"]
-    distinct = drop_copies(samples.repartitionByRange(*unit), unit, "seq")
-    return distinct.sortWithinPartitions(*unit, "seq").drop("_stretch")
+    rows, unit = samples, ACTIVITY
+    if cuts := Cuts.plan(samples, ACTIVITY, "seq"):
+        unit = [*ACTIVITY, "_piece"]
+        rows = cuts.place(samples).where(~F.col("_is_overlap")).select(*samples.columns, "_piece")
+    distinct = drop_copies(rows.repartitionByRange(*unit), unit, "seq")
+    return distinct.sortWithinPartitions(*unit, "seq").select(*samples.columns)
 
 
 def sample_manifest(samples: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from paceline.functions import physiology
-from paceline.operators.sequences import Sequences, count_overall
+from paceline.operators.sequences import Sequences
 from paceline.schemas import ACTIVITY
 from paceline.settings import DEFAULT_LOAD, SMOOTHING_REACH, WORK_SHARE
 
@@ -29,10 +29,10 @@ def usable_recordings(
         "seq",
         reach_back=reach_back,
         reach_ahead=reach_ahead,
+        anywhere={"has_power": F.isnotnull("power")},
         attributes=routed.select(*ACTIVITY, "route", "ftp", "thhr", "date"),
     )
-    counted = recordings.scan({"power_samples": count_overall(F.col("power").isNotNull())})
-    return counted.where((F.col("route") != "power") | (F.col("power_samples") > 0))
+    return recordings.where((F.col("route") != "power") | F.col("has_power"))
 
 
 def power_rides(
