@@ -40,7 +40,7 @@ def effort_points(blocks: DataFrame, carried: Sequence[str] = BLOCK) -> EffortPo
     centre = (F.coalesce(F.avg(axis), F.lit(0.0)) for axis in AXES)
     count, means, deviations = raw.agg(F.count("*"), F.array(*centre), F.array(*spreads)).first()
     scaled = {
-        axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
+        axis: F.zeroifnull(F.try_divide(F.col(axis) - mean, F.lit(deviation)))
         for axis, mean, deviation in zip(AXES, means, deviations, strict=True)
     }
     return EffortPoints(raw.withColumns(scaled), count, means, deviations)
@@ -57,7 +57,7 @@ def with_nearest_centre(points: DataFrame, centres: Sequence[Sequence[float]]) -
     nearest = F.array_min("squares")
     return points.withColumn("squares", squares).select(
         *points.columns,
-        (F.array_position("squares", nearest) - 1).cast("int").alias("cluster_no"),
+        F.zeroifnull(F.array_position("squares", nearest) - 1).cast("int").alias("cluster_no"),
         F.sqrt(nearest).alias("distance"),
     )
 

@@ -47,12 +47,12 @@ class Design:
     ) -> Self:
         """All days of a feature table, with any `carried` columns, such as a caller's `fold`."""
         features = feature_names(days.columns, target) if features is None else tuple(features)
-        values = ", ".join(f"if(abs(`{n}`) < double('inf'), `{n}`, NULL)" for n in features)
+        values = F.expr(f"array({', '.join(f'`{name}`' for name in features)})")
         rows = days.select(
             *DAY,
             *carried,
             finite(F.col(target)).alias("label"),
-            F.expr(f"array({values})").cast("array<double>").alias("features"),
+            F.transform(values.cast("array<double>"), finite).alias("features"),
         )
         return cls(rows, features)
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from paceline.functions.statistics import pearson
 from paceline.models.design import Design, row_hash
 from paceline.models.forest import Forest
-from paceline.models.prediction import map_features
+from paceline.models.prediction import map_features, mean_vote
 from paceline.models.shapley import base_value, shapley_values
 from paceline.operators.sizing import small_frame, spread
 from paceline.schemas import DAY
 
 TOP_FEATURES = 15
+FIRST_SAMPLE_ROWS = 2_048
 
-_FIRST_SAMPLE_ROWS = 2_048
 _STANDARD_ERRORS = 4.5
 _TICKETS = 2**53
 
@@ -44,7 +44,7 @@ def variance_importances(nodes: DataFrame) -> DataFrame:
         F.sum("splits").alias("split_count"),
     )
     # One row per feature remains, few enough to rank in one window.
-    ranking = Window.partitionBy(F.isnull("feature")).orderBy(F.desc("shares"), "feature")
+    ranking = Window.orderBy(F.desc("shares"), "feature")
     everything = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return features.select(
         "feature",
@@ -64,7 +64,7 @@ def explain_rows(design: Design, forest: Forest) -> DataFrame:
             "impacts": pa.ListArray.from_arrays(ends, impacts.ravel()),
             "feature_values": batch["features"],
             "base_value": np.full(len(values), base),
-            "predicted": base + impacts.sum(axis=1),
+            "predicted": mean_vote(forest.tree_predictions(values)),
         }
 
     return map_features(
@@ -100,7 +100,7 @@ def summarize_impacts(attributions: DataFrame) -> DataFrame:
 def top_features(per_feature: DataFrame, measure: str, count: int = TOP_FEATURES) -> DataFrame:
     """The `count` features of greatest `measure`, with their `place`; ties go by name."""
     order = [F.desc(measure), "feature"]
-    place = F.row_number().over(Window.partitionBy(F.isnull("feature")).orderBy(*order))
+    place = F.row_number().over(Window.orderBy(*order))
     details = per_feature.drop("feature").columns
     return per_feature.orderBy(*order).limit(count).select("feature", place.alias("place"), *details)
 
@@ -114,7 +114,7 @@ def estimate_influence(
     own standard errors show that it is precise enough, up to all rows.
     """
     row_count = design.rows.count()
-    wanted, estimates = _FIRST_SAMPLE_ROWS, []
+    wanted, estimates = FIRST_SAMPLE_ROWS, []
     while row_count:
         share = min(wanted / row_count, 1)
         sample = design.rows.where(F.pmod(row_hash("sample"), _TICKETS) < share * _TICKETS)

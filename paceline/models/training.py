@@ -2,7 +2,7 @@
 
 Features are cut into quantile bins, and rows are hashed into shards of bounded size. A task takes
 one shard and one group of trees. Level by level, tasks count label histograms, a shuffle adds them
-up per tree, and only the chosen splits reach the driver. Rows that fit a single shard have nothing
+up per tree, and only the chosen splits are collected. Rows that fit a single shard have nothing
 to add up, so their tasks go through all levels at once and find the same trees.
 
 MLlib's forest would not do here: it hides its bootstrap samples, which leave-one-out validation
@@ -26,11 +26,11 @@ from paceline.operators.sizing import collect_small
 
 NO_FOLD = -1
 MAX_FOLDS = 32
+HISTOGRAMS_PER_SUM = 32
 
 _SUMMARY_POINTS = 128
 _MIN_TREES_PER_TASK = 8
 _TASKS_PER_CORE = 2
-_HISTOGRAMS_PER_SUM = 32
 _HISTOGRAM_ROWS = "forest int, tree int, shard int, nodes binary, sums binary"
 _SPLIT_ROWS = "forest int, splits binary"
 
@@ -258,8 +258,8 @@ def _choose_splits(histograms: DataFrame, spec: ForestSpec, shards: int) -> Data
     def choose(key: tuple, parts: pa.Table) -> pa.Table:
         return pa.table(_record(forest=key[0].as_py(), splits=best_splits(*add_up(parts))))
 
-    while shards > _HISTOGRAMS_PER_SUM:
-        shards = math.ceil(shards / _HISTOGRAMS_PER_SUM)
+    while shards > HISTOGRAMS_PER_SUM:
+        shards = math.ceil(shards / HISTOGRAMS_PER_SUM)
         regrouped = histograms.withColumn("shard", F.col("shard") % shards)
         histograms = regrouped.groupBy("forest", "tree", "shard").applyInArrow(merge, _HISTOGRAM_ROWS)
     return histograms.groupBy("forest", "tree").applyInArrow(choose, _SPLIT_ROWS)

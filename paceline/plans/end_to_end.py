@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.plans.activities import store_scores
-from paceline.plans.features import store_features
 from paceline.plans.forests import report_decoupling, report_efficiency
 from paceline.plans.inputs import Inputs
 from paceline.plans.intervals import labelled_intervals
 from paceline.sources.store import Warehouse
-from paceline.transforms import activities, calendar, files
+from paceline.transforms import activities, calendar, features, files
 
 
 def features_from_files(
@@ -35,7 +34,8 @@ def features_from_files(
         intervals=labelled_intervals(ingested["samples"], scored, inputs.rules),
         calendar=calendar.build_calendar(scored),
     )
-    return store_features(warehouse, stored["calendar"], stored["intervals"], inputs.labels)
+    days = features.assemble_features(stored["calendar"], stored["intervals"], inputs.labels)
+    return warehouse.replace("features", days)
 
 
 def models_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

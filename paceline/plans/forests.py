@@ -11,7 +11,6 @@ from paceline.plans.inputs import Inputs
 from paceline.schemas import DAY
 from paceline.sources.scratch import materialize
 from paceline.sources.store import Warehouse
-from paceline.transforms import features
 
 
 def _design(spark: SparkSession, data_dir: str, target: str) -> Design:
@@ -67,8 +66,7 @@ def efficiency_from_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Go from stored activities and blocks straight to a stored `efficiency_forest`."""
-    inputs = Inputs(spark, data_dir)
-    days = features.assemble_features(inputs.calendar(), inputs.labelled_blocks, inputs.labels)
+    days = Inputs(spark, data_dir).features
     design = Design.of(days, RACE_EFFICIENCY, carried=("ctl", "atl")).labelled()
     design = design.with_rows(materialize(design.rows))
     forest = training.fit_forest(design)

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from paceline.sources.tables import InputTables
-from paceline.transforms import activities, calendar, labels
+from paceline.transforms import activities, calendar, features, labels
 
 
 class Inputs(InputTables):
@@ -31,6 +31,11 @@ class Inputs(InputTables):
         """Every label that a block can get."""
         return labels.all_labels(self.rules)
 
+    @cached_property
+    def features(self) -> DataFrame:
+        """The daily feature table of all uploads and stored blocks."""
+        return features.assemble_features(self.calendar(), self.labelled_blocks, self.labels)
+
     def with_temperatures(self, described: DataFrame) -> DataFrame:
         """Activities with their temperatures assumed by this folder's settings."""
         return activities.assume_temperatures(described, self.sports, self.month_temperatures)

@@ -67,6 +67,8 @@ DEFAULT_SPORTS = Sports(
 # Outdoor temperature assumed from January to December, in °C.
 DEFAULT_MONTH_TEMPERATURES = (-3, -3, 1, 5, 11, 15, 18, 16, 11, 7, 1, -3)
 
+RULE_MEASURES = ("intensity", "duration", "rest", "cadence")
+
 
 class IntervalRule(NamedTuple):
     """A label and the closed ranges that a block must lie in. The smallest priority wins."""
@@ -78,6 +80,11 @@ class IntervalRule(NamedTuple):
     rest: tuple[float, float]
     cadence: tuple[float, float]
 
+    @property
+    def ranges(self) -> dict[str, tuple[float, float]]:
+        """The range of each measure, by name."""
+        return {measure: getattr(self, measure) for measure in RULE_MEASURES}
+
 
 # Intensity is a share of threshold power, duration and rest are seconds, cadence is per minute.
 DEFAULT_RULES = (

@@ -12,32 +12,27 @@ from paceline.operators.sizing import small_frame
 from paceline.schemas import SAMPLES
 from paceline.sources import files
 
+_ATHLETE_FOLDER = r"\Aathlete_id=([0-9]+)/"
 _PATH_HASH_BITS = 30
 
 
 def read_file_tree(
-    spark: SparkSession, root: str, athlete_id: int | None = None, glob: str = "*"
+    spark: SparkSession, root: str, default_athlete: int = 0, glob: str = "*"
 ) -> DataFrame:
     """All files below `root`, subfolders included, shaped like the `activity_files` table.
 
-    Files lie in `root/<athlete_id>/...`, or directly below `root` if `athlete_id` is given. Of
-    two files with one stem, the one modified later gets the greater `file_id` and so wins. Spark
+    Files in `root/athlete_id=<number>/` are that athlete's, and all others the `default_athlete`'s.
+    Of two files with one stem, the one modified later gets the greater `file_id` and so wins. Spark
     does not list empty files, nor names that start with a dot or an underscore.
     """
-    found = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=glob)
-    prefix = files.qualified(spark, root).rstrip("/") + "/"
-    path = F.substr("path", F.lit(len(prefix) + 1))
-    athlete = F.lit(athlete_id)
-    if athlete_id is None:
-        athlete = F.regexp_extract(path, r"\A([0-9]+)/", 1)
-        path = F.substr(path, F.length(athlete) + 2)
-
-    misplaced = F.concat(F.lit("Not in a folder named by an athlete id: "), "path")
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
+    below_root = F.substr("path", F.lit(len(files.qualified(spark, root).rstrip("/")) + 2))
+    athlete = F.regexp_extract(below_root, _ATHLETE_FOLDER, 1).try_cast("bigint")
     modified = F.shiftleft(F.unix_seconds("modificationTime"), _PATH_HASH_BITS)
-    return found.select(
-        (modified + F.pmod(F.xxhash64(path), 1 << _PATH_HASH_BITS)).alias("file_id"),
-        F.coalesce(athlete.try_cast("bigint"), F.raise_error(misplaced)).alias("athlete_id"),
-        path.alias("path"),
+    return reader.load(root).select(
+        (modified + F.pmod(F.xxhash64(below_root), 1 << _PATH_HASH_BITS)).alias("file_id"),
+        F.coalesce(athlete, F.lit(default_athlete)).alias("athlete_id"),
+        F.regexp_replace(below_root, _ATHLETE_FOLDER, "").alias("path"),
         F.col("modificationTime").alias("uploaded_at"),
         "content",
     )

@@ -21,8 +21,9 @@ from paceline.operators.sizing import small_frame
 from paceline.sources import files
 from paceline.sources.scratch import new_folder
 
+MERGES_BEFORE_REWRITE = 32
+
 _MERGE_FIELDS = [StructField("_commit", LongType()), StructField("_is_removal", BooleanType())]
-_MERGES_BEFORE_REWRITE = 32
 _NO_BATCH = "job"
 
 
@@ -62,13 +63,13 @@ class StoredTable:
 
     def publish(self, write: Callable[[str], None]) -> str:
         """Make whatever `write` puts in a new folder the whole table, and return that folder."""
-        return self._commit("replace", write, _NO_BATCH)
+        return self._commit("replace", _NO_BATCH, write)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows to a table without keys, and return them as read back from it."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; merge into it instead")
-        folder = self._commit("append", self._conform(rows).write.parquet, _batch_name(batch_id))
+        folder = self._commit_once("append", self._conform(rows), batch_id)
         return self.spark.read.schema(self._schema).parquet(folder)
 
     def merge(
@@ -85,8 +86,8 @@ class StoredTable:
             removals = touched.select(*self.keys, F.lit(True).alias("_is_removal"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_commit", F.lit(self._next_number()).cast("bigint"))
-        folder = self._commit("merge", changes.write.parquet, _batch_name(batch_id))
-        if len(self._live_commits()) > _MERGES_BEFORE_REWRITE:
+        folder = self._commit_once("merge", changes, batch_id)
+        if len(self._live_commits()) > MERGES_BEFORE_REWRITE:
             self.replace(self.read())
         written = self.spark.read.schema(changes.schema).parquet(folder)
         return written.where(~F.col("_is_removal")).select(*self._schema.names)
@@ -109,6 +110,8 @@ class StoredTable:
         merges = [self._folder(commit) for commit in commits if commit.kind == "merge"]
         if not merges:
             return self.spark.read.schema(self._schema).parquet(*folders)
+        if not self.keys:
+            raise ValueError(f"{self.path} was merged into; reading it needs its keys")
         reader = self.spark.read.schema(StructType(self._schema.fields + _MERGE_FIELDS))
         latest = reader.parquet(*merges).groupBy(*self.keys).agg(F.max("_commit").alias("_latest"))
         return (
@@ -146,11 +149,16 @@ class StoredTable:
     def _next_number(self) -> int:
         return max((int(commit.number) for commit in self._commits()), default=0) + 1
 
-    def _commit(self, kind: str, write: Callable[[str], None], batch: str) -> str:
-        if batch != _NO_BATCH:
-            for done in self._commits():
-                if done.batch == batch:
-                    return self._folder(done)
+    def _commit_once(self, kind: str, rows: DataFrame, batch_id: int | None) -> str:
+        batch = _batch_name(batch_id)
+        for done in self._commits() if batch_id is not None else ():
+            if done.batch == batch:
+                # A stream only saves its state while its batch is being read.
+                rows.write.format("noop").mode("append").save()
+                return self._folder(done)
+        return self._commit(kind, batch, rows.write.parquet)
+
+    def _commit(self, kind: str, batch: str, write: Callable[[str], None]) -> str:
         commit = _Commit(f"{self._next_number():010d}", kind, batch, uuid.uuid4().hex[:8])
         write(self._folder(commit))
         files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")

@@ -36,7 +36,7 @@ class InputTables:
 
     @cached_property
     def activity_files(self) -> DataFrame:
-        """Device files with their bytes: the table, or else a tree of `<athlete_id>/...` files."""
+        """Device files with their bytes: the table, or else the files in the folder itself."""
         if not self.has("activity_files"):
             return read_file_tree(self.spark, self.folder)
         return self._read("activity_files", schemas.ACTIVITY_FILES)
@@ -77,12 +77,11 @@ class InputTables:
         rows = self._settings("interval_rules", schemas.INTERVAL_RULES)
         if rows is None:
             return settings.DEFAULT_RULES
-        measures = ("intensity", "duration", "rest", "cadence")
         return tuple(
             IntervalRule(
                 row["priority"],
                 row["interval_label"],
-                *((row[f"{measure}_min"], row[f"{measure}_max"]) for measure in measures),
+                *((row[f"{name}_min"], row[f"{name}_max"]) for name in settings.RULE_MEASURES),
             )
             for row in sorted(rows, key=lambda row: row["priority"])
         )

@@ -13,6 +13,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, including the shared steps that are no job themselves."""
+    return set(_files())
+
+
 def _gather(name: str, texts: dict[str, str]) -> None:
     text = _files()[name].read_text(encoding="utf-8")
     for line in text.splitlines():

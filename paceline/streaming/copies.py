@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -17,20 +18,35 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], number: str) -> DataF
 
     Without a watermark, `dropDuplicates` would keep a state row for every sample ever seen. This
     keeps a bitmap per page of consecutive numbers, which also spreads a long recording over tasks.
+    Rows are packed into arrays by page before the shuffle, so the state is met once per page. The
+    other columns must be doubles, or booleans and whole numbers without nulls.
     """
+    page = [*keys, "_page"]
+    values = [name for name in stream.columns if name not in keys]
 
-    def keep_new(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = pa.table(batch).group_by(page, use_threads=False)
+            packed = pages.aggregate([(name, "list") for name in values])
+            packed = packed.rename_columns({f"{name}_list": name for name in values})
+            yield from packed.select([*page, *values]).to_batches()
+
+    def keep_new(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
         bitmap = bytes(state.get[0]) if state.exists else b""
         seen = np.unpackbits(np.frombuffer(bitmap.ljust(_PAGE_ROWS // 8, b"\0"), np.uint8))
         for chunk in chunks:
-            bits, first = np.unique(chunk[number].to_numpy() % _PAGE_ROWS, return_index=True)
-            yield chunk.take(first[seen[bits] == 0])
+            columns = {name: np.concatenate(chunk[name].to_numpy()) for name in values}
+            bits, first = np.unique(columns[number] % _PAGE_ROWS, return_index=True)
+            new = first[seen[bits] == 0]
             seen[bits] = 1
+            yield pd.DataFrame([(*key, *(c[new] for c in columns.values()))], columns=chunk.columns)
         state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
 
     paged = stream.withColumn("_page", F.shiftright(number, _PAGE_BITS))
+    schema = paged.select(*page, *(F.array(name).alias(name) for name in values)).schema.toNullable()
     return (
-        paged.groupBy(*keys, "_page")
-        .applyInPandasWithState(keep_new, paged.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
-        .drop("_page")
+        paged.mapInArrow(pack, schema)
+        .groupBy(*page)
+        .applyInPandasWithState(keep_new, schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+        .select(*keys, F.inline(F.arrays_zip(*values)))
     )

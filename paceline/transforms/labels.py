@@ -3,7 +3,8 @@
 The rules become one CASE expression, so labelling needs neither a join nor a shuffle.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,13 @@ from paceline.functions import physiology
 from paceline.functions.numbers import double_sql
 from paceline.operators.sizing import small_frame
 from paceline.schemas import ACTIVITY, BLOCK
-from paceline.settings import DEFAULT_RULES, FALLBACK_BANDS, FALLBACK_LABELS, IntervalRule
+from paceline.settings import (
+    DEFAULT_RULES,
+    FALLBACK_BANDS,
+    FALLBACK_LABELS,
+    RULE_MEASURES,
+    IntervalRule,
+)
 
 INTERVAL_COLUMNS = (
     *BLOCK, "status", "start_time", "duration", "rest", "cadence", "avg_hr", "avg_power",
@@ -25,27 +32,6 @@ def all_labels(rules: Sequence[IntervalRule]) -> list[str]:
     return [*(rule.label for rule in sorted(rules)), *FALLBACK_LABELS]
 
 
-def _between(column: str, ends: tuple[float, float]) -> str:
-    return f"{column} >= {double_sql(ends[0])} AND {column} <= {double_sql(ends[1])}"
-
-
-def _matches(rule: IntervalRule) -> str:
-    measures = ("intensity", "duration", "rest", "cadence")
-    return " AND ".join(_between(measure, getattr(rule, measure)) for measure in measures)
-
-
-def _label_number(rules: Sequence[IntervalRule]) -> Column:
-    """The index into `all_labels` of the first label that applies."""
-    top_of_bands = max(high for _, high in FALLBACK_BANDS.values())
-    conditions = [
-        *map(_matches, sorted(rules)),
-        f"intensity > {double_sql(top_of_bands)}",
-        *(_between("intensity", band) for band in FALLBACK_BANDS.values()),
-    ]
-    cases = " ".join(f"WHEN {condition} THEN {n}" for n, condition in enumerate(conditions))
-    return F.expr(f"CASE {cases} ELSE {len(conditions)} END")
-
-
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
     """Each stored block once."""
     return blocks.dropDuplicates(BLOCK)
@@ -56,21 +42,43 @@ def with_intensity(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("intensity", physiology.intensity(F.col("avg_power"), F.col("ftp")))
 
 
+def _test_ranges(
+    blocks: DataFrame, demands: Sequence[Mapping[str, tuple[float, float]]]
+) -> tuple[DataFrame, list[str]]:
+    """The blocks with working columns, and for each set of ranges a SQL condition over those.
+
+    Each distinct range is tested once, on measures that have NaN, which is in no range, for null.
+    That keeps the generated code small enough for the JVM to compile it.
+    """
+    tests = {}
+    for ranges in demands:
+        for demand in ranges.items():
+            tests.setdefault(demand, f"_in_range_{len(tests)}")
+    comparable = {f"_{name}": F.coalesce(name, F.lit(math.nan)) for name in RULE_MEASURES}
+    outcomes = {
+        name: F.expr(f"_{measure} >= {double_sql(low)} AND _{measure} <= {double_sql(high)}")
+        for (measure, (low, high)), name in tests.items()
+    }
+    conditions = [" AND ".join(map(tests.get, ranges.items())) for ranges in demands]
+    return blocks.withColumns(comparable).withColumns(outcomes), conditions
+
+
 def label_blocks(blocks: DataFrame, rules: Sequence[IntervalRule] = DEFAULT_RULES) -> DataFrame:
     """Add `intensity`, `ef`, `interval_label` and the winning rule's `priority`, if any."""
-    number = F.col("label_number")
+    above_bands = math.nextafter(max(high for _, high in FALLBACK_BANDS.values()), math.inf)
+    bands = ({"intensity": band} for band in [(above_bands, math.inf), *FALLBACK_BANDS.values()])
+    blocks = with_intensity(blocks.drop("ef", "interval_label", "priority"))
+    tested, conditions = _test_ranges(blocks, [*(rule.ranges for rule in sorted(rules)), *bands])
+    cases = " ".join(f"WHEN {condition} THEN {n}" for n, condition in enumerate(conditions))
+
+    # Behind a generator, the CASE is not copied into every later filter on the label.
+    first_match = F.explode(F.expr(f"array(CASE {cases} ELSE {len(conditions)} END)"))
     priorities = F.lit([rule.priority for rule in sorted(rules)]).cast("array<bigint>")
-    return (
-        with_intensity(blocks)
-        .withColumn("label_number", _label_number(rules))
-        .withColumns(
-            {
-                "ef": physiology.efficiency_factor(F.col("np_power"), F.col("avg_hr")),
-                "interval_label": F.get(F.lit(all_labels(rules)), number),
-                "priority": F.get(priorities, number),
-            }
-        )
-        .drop("label_number")
+    return tested.withColumn("_first_match", first_match).select(
+        *blocks.columns,
+        physiology.efficiency_factor(F.col("np_power"), F.col("avg_hr")).alias("ef"),
+        F.get(F.lit(all_labels(rules)), "_first_match").alias("interval_label"),
+        F.get(priorities, "_first_match").alias("priority"),
     )
 
 
@@ -107,15 +115,14 @@ def audit_rules(blocks: DataFrame, rules: Sequence[IntervalRule] = DEFAULT_RULES
     Blocks are first totalled by the set of rules that they match, of which there are few.
     """
     rules = sorted(rules)
-    tests = ", ".join(f"({_matches(rule)}) IS TRUE" for rule in rules)
-    patterns = (
-        with_intensity(blocks)
-        .groupBy(F.expr(f"array({tests})").cast("array<boolean>").alias("matches"))
-        .agg(F.count("*").alias("blocks"), F.sum("duration").alias("seconds"))
+    tested, conditions = _test_ranges(with_intensity(blocks), [rule.ranges for rule in rules])
+    matches = F.expr(f"array({', '.join(conditions)})").cast("array<boolean>")
+    patterns = tested.groupBy(matches.alias("matches")).agg(
+        F.count("*").alias("blocks"), F.sum("duration").alias("seconds")
     )
-    winner = (F.array_position("matches", True) - 1).cast("int").alias("winner")
     contests = (
-        patterns.select("blocks", "seconds", winner, F.posexplode("matches").alias("rule", "is_match"))
+        patterns.withColumn("winner", (F.array_position("matches", True) - 1).cast("int"))
+        .select("*", F.posexplode_outer("matches").alias("rule", "is_match"))
         .where("is_match")
         .groupBy("rule", "winner")
         .agg(F.sum("blocks").alias("blocks"), F.sum("seconds").alias("seconds"))
