@@ -104,6 +104,11 @@ class Forest:
         """Whether there was nothing to train on."""
         return len(self.node) == 0
 
+    @property
+    def depth(self) -> int:
+        """The most splits on any path."""
+        return int(slot_of(self.node).max(initial=1)).bit_length() - 1
+
     @property
     def roots(self) -> np.ndarray:
         """Where each tree starts in the arrays."""

@@ -1,36 +1,36 @@
-"""Exact Shapley values of one batch of rows, in time linear in the size of the forest.
+"""Exact Shapley values of one batch of rows.
 
 A set of known features is worth the prediction that follows the row at their splits and averages
 both children by cover at all others (Lundberg, Erion and Lee, 2018). If each feature is known
 with probability t, a leaf is reached with a product of one linear factor in t per feature on its
 path, and a Shapley value is the integral over t of the derivative by that feature (Owen, 1972).
-The integrand is a polynomial of less than the tree's depth, so a few Gauss points give it exactly.
+The integrand's degree is below the tree's depth, so a few Gauss points give the integral exactly.
 """
 
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
 
 from paceline.models.forest import Forest
 from paceline.models.splits import slot_of
 
-# Rows are taken in runs whose node by row arrays stay within the processor's cache.
-_CELLS_PER_RUN = 24_576
+# Rows are taken in runs whose arrays stay within the processor's cache.
+_CELLS_PER_RUN = 131_072
+
+_MAX_TABLE_CELLS = 2_000_000
 
 
 def shapley_values(forest: Forest, values: np.ndarray) -> np.ndarray:
     """The impact of every feature on every row, both given and returned as rows by features."""
+    impacts = np.zeros(values.shape[::-1])
     by_feature = np.ascontiguousarray(values.T)
-    impacts = np.zeros_like(by_feature)
-    depths = np.frexp(slot_of(forest.node))[1] - 1
-    points, weights = np.polynomial.legendre.leggauss(max((depths.max() + 1) // 2, 1))
-    roots = forest.roots
-    for start, end in zip(roots, [*roots[1:], len(forest.node)], strict=True):
+    points, weights = np.polynomial.legendre.leggauss(forest.depth // 2 + 1)
+    for start, end in pairwise([*forest.roots, len(forest.node)]):
         if end - start > 1:
-            tree = _Tree(forest, slice(start, end), depths, (points + 1) / 2, weights / 2)
-            step = max(_CELLS_PER_RUN // (end - start), 1)
-            for first in range(0, len(values), step):
-                run = slice(first, first + step)
-                impacts[tree.used, run] += tree.impacts(by_feature[:, run])
-    return impacts.T / len(roots)
+            paths = _Paths(forest, slice(start, end), (points + 1) / 2, weights / 2)
+            paths.add_impacts(by_feature, impacts)
+    return impacts.T / len(forest.roots)
 
 
 def base_value(forest: Forest) -> float:
@@ -38,66 +38,80 @@ def base_value(forest: Forest) -> float:
     splits = np.flatnonzero(forest.feature >= 0)
     left, worth = forest.left[splits], forest.prediction.copy()
     left_share = forest.cover[left] / (forest.cover[left] + forest.cover[left + 1])
-    for _ in range(int(slot_of(forest.node).max()).bit_length()):
+    for _ in range(forest.depth):
         worth[splits] = left_share * worth[left] + (1 - left_share) * worth[left + 1]
     return float(worth[forest.roots].mean())
 
 
-class _Tree:
-    """One tree's coefficients. Nodes are in level order, so split k has children 2k + 1 and 2k + 2.
+class _Paths:
+    """The paths of one tree, as arrays of leaves by steps, counted from the leaf upward.
 
-    A feature may be split on several times along a path. `earlier` points from a node to the last
-    one above it that was entered by the same feature (or to the root), whose factor it replaces.
+    All that a leaf needs to know of a row is its `turns`: one bit per step, set where the row goes
+    right. The bits of the leaf's own slot are the turns that lead to it.
     """
 
-    def __init__(self, forest: Forest, nodes: slice, depths: np.ndarray, t: np.ndarray, weights):
-        feature, cover = forest.feature[nodes], forest.cover[nodes]
-        splits = np.flatnonzero(feature >= 0)
-        self.split_feature, self.split_at = feature[splits], forest.split_at[nodes][splits, None]
-        self.used = np.unique(self.split_feature)
-        self.credits = (self.used[:, None] == self.split_feature).astype(float)
-
-        parent = np.concatenate([[0], splits.repeat(2)])
-        bounds = np.searchsorted(depths[nodes], np.arange(1, depths[nodes][-1] + 2))
-        self.levels = [(slice(a, b), parent[a:b:2]) for a, b in zip(bounds, bounds[1:])]
-        self.earlier, ancestor = np.zeros_like(parent), parent
-        while ancestor.any():
-            is_nearest = (self.earlier == 0) & (feature[parent[ancestor]] == feature[parent])
-            self.earlier, ancestor = np.where(is_nearest, ancestor, self.earlier), parent[ancestor]
-
-        siblings = cover[1:].reshape(-1, 2)
-        step_share = np.concatenate([[1], (siblings / siblings.sum(axis=1, keepdims=True)).ravel()])
-        share = step_share[:, None].copy()
-        for level, _ in self.levels:
-            share[level] *= share[self.earlier[level]]
-
-        # A feature's factor and logarithmic derivative, if the row follows or leaves its splits.
+    def __init__(self, forest: Forest, nodes: slice, t: np.ndarray, weights: np.ndarray):
+        slot, cover = slot_of(forest.node[nodes]), forest.cover[nodes]
+        self.feature, self.split_at = forest.feature[nodes], forest.split_at[nodes]
+        self.steps = np.arange(int(slot[-1]).bit_length() - 1)
+        self.leaf_slot = slot[self.feature < 0, None]
+
+        find, entered = partial(np.searchsorted, slot), self.leaf_slot >> self.steps
+        split, own_cover = find(entered >> 1), cover[find(entered)]
+        step_share = own_cover / (own_cover + cover[find(entered ^ 1)])
+
+        # Of the steps on one feature, the first answers for all. The others, and those past the
+        # root of a short path, answer for none, which makes them players of no consequence.
+        answers_for = self.feature[split][..., None] == self.feature[split][:, None]
+        answers_for &= ~np.tril(answers_for, -1).any(axis=2, keepdims=True) & (entered > 1)[:, None]
+        self.step_bits = (answers_for @ (1 << self.steps))[..., None].astype(np.int32)
+        share = np.where(answers_for, step_share[:, None], 1).prod(axis=2, keepdims=True)
+
+        # A feature's factor and its weighted logarithmic slope, on the path and off it.
         on_path, off_path = share + (1 - share) * t, share * (1 - t)
-        on_slope, off_slope = weights * (1 - share) / on_path, -weights / (1 - t)
-        never, until_here = step_share[:, None] + 0 * t, off_path / on_path[self.earlier]
-        throughout = on_path / on_path[self.earlier]
-        worth = np.where(feature < 0, forest.prediction[nodes], 1)[:, None, None]
-        self.ratios = worth * np.stack([never, until_here - never, throughout - until_here], axis=2)
-        self.slopes = np.stack([off_slope - on_slope[self.earlier], on_slope - off_slope], axis=1)
-
-    def impacts(self, values: np.ndarray) -> np.ndarray:
-        """The impacts of the `used` features, for values given as features by rows."""
-        rows = values.shape[1]
-        follows = np.ones((len(self.earlier), rows), bool)
-        follows[1::2] = values[self.split_feature] <= self.split_at
-        follows[2::2] = ~follows[1::2]
-        for level, _ in self.levels:
-            follows[level] &= follows[self.earlier[level]]
-        cases = np.stack([np.ones_like(follows), follows[self.earlier], follows], axis=1).astype(float)
-
-        # Multiply factors down to the leaves, then sum the leaves back up below each node.
-        worth = self.ratios @ cases
-        for level, parents in self.levels[1:]:
-            worth[level].reshape(len(parents), 2, -1, rows)[:] *= worth[parents, None]
-        for level, parents in reversed(self.levels[1:]):
-            worth[parents] = worth[level][::2] + worth[level][1::2]
-
-        per_split = (len(self.split_feature), 4, rows)
-        terms = self.slopes[1:] @ worth[1:]
-        terms *= cases[1:, 1:]
-        return self.credits @ terms.reshape(per_split).sum(axis=1)
+        worth = forest.prediction[nodes][self.feature < 0, None, None] * weights
+        self.log_ratios = np.log(on_path / off_path).mT
+        self.log_all_off = np.log(off_path).sum(axis=1)[..., None]
+        self.off_slopes = worth / (t - 1)
+        self.extra_slopes = worth * (1 - share) / on_path - self.off_slopes
+
+        # Sibling leaves pass the same splits, and are looked up together.
+        _, self.siblings = np.unique(split[:, 0], return_index=True)
+        self.splits = split[self.siblings]
+
+    def _step_impacts(self, turns: np.ndarray) -> np.ndarray:
+        """Sibling groups by steps by cases, for `turns` given as groups by cases."""
+        sizes = np.diff(self.siblings, append=len(self.leaf_slot))
+        strays = (turns.repeat(sizes, axis=0) ^ self.leaf_slot).astype(np.int32)
+        is_on_path = (strays[:, None] & self.step_bits == 0).astype(float)
+        reach = np.exp(self.log_ratios @ is_on_path + self.log_all_off)
+        impacts = self.extra_slopes @ reach
+        impacts *= is_on_path
+        impacts += self.off_slopes @ reach
+        summed = impacts[self.siblings]
+        summed[sizes == 2] += impacts[self.siblings[sizes == 2] + 1]
+        return summed
+
+    def add_impacts(self, values: np.ndarray, impacts: np.ndarray) -> None:
+        """Add this tree's part to `impacts`; both arrays are features by rows.
+
+        With more rows than possible turns, each case is worked out once and then looked up.
+        """
+        groups, cases = len(self.splits), 1 << len(self.steps)
+        table = None
+        if cases < values.shape[1] and cases * self.splits.size <= _MAX_TABLE_CELLS:
+            table = self._step_impacts(np.tile(np.arange(cases), (groups, 1)))
+            table = table.mT.reshape(groups * cases, -1)
+
+        used = np.unique(self.feature[self.splits])
+        credits = (used[:, None] == self.feature[self.splits].ravel()).astype(float)
+        rows_per_run = max(_CELLS_PER_RUN // self.splits.size, 1)
+        for first in range(0, values.shape[1], rows_per_run):
+            run = slice(first, first + rows_per_run)
+            goes_right = ~(values[self.feature, run] <= self.split_at[:, None])
+            turns = sum(goes_right[self.splits[:, step]] << np.int32(step) for step in self.steps)
+            if table is None:
+                found = self._step_impacts(turns).transpose(2, 0, 1)
+            else:
+                found = table.take(turns.T + np.arange(groups) * cases, axis=0)
+            impacts[used, run] += credits @ found.reshape(len(found), -1).T

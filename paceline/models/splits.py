@@ -56,7 +56,8 @@ def times_drawn(row_hashes: np.ndarray, trees: np.ndarray) -> np.ndarray:
 
 def best_splits(nodes: np.ndarray, histograms: np.ndarray) -> np.ndarray:
     """For each node, the split that removes the most variance, from `Shard.histograms`."""
-    left_cover, left_total = (histograms[:, part].reshape(len(nodes), -1) for part in (0, 1))
+    left = histograms.reshape(len(nodes), -1)
+    left_cover, left_total = left.real.copy(), left.imag
     cover, total = left_cover[:, -1:], left_total[:, -1:]
     gain = left_total - left_cover * (total / cover)
     gain *= gain
@@ -107,20 +108,19 @@ class Shard(NamedTuple):
         return draws._replace(node=draws.node + slot_of(draws.node) + goes_right).where(feature >= 0)
 
     def histograms(self, draws: Draws, nodes: np.ndarray) -> np.ndarray:
-        """Cover and label total up to each bin: sorted `nodes` by 2 by features by bins."""
-        shape = (len(nodes), self.bin_count)
-        sums = np.zeros((len(nodes), 2, len(self.bins), self.bin_count))
+        """Sums up to each bin, as sorted `nodes` by features by bins.
+
+        The cover is the real part and the label total the imaginary one, so one pass adds both.
+        """
+        sums = np.zeros((len(nodes), len(self.bins), self.bin_count), complex)
+        cells = sums.reshape(-1)
         for start in range(0, len(draws.row), _RUN):
             row, weight, node = draws.where(slice(start, start + _RUN))
-            first_cell = np.searchsorted(nodes, node) * self.bin_count
-            amounts = (weight, weight * self.labels[row])
+            node_cell = np.searchsorted(nodes, node) * sums[0].size
+            amounts = weight * (1 + 1j * self.labels[row])
             for feature, bins in enumerate(self.bins):
-                cell = first_cell + bins.take(row)
-                for part, amount in enumerate(amounts):
-                    counted = np.bincount(cell, amount, shape[0] * shape[1])
-                    sums[:, part, feature] += counted.reshape(shape)
-        up_to_bin = np.triu(np.ones((self.bin_count, self.bin_count)))
-        return (sums.reshape(-1, self.bin_count) @ up_to_bin).reshape(sums.shape)
+                np.add.at(cells[feature * self.bin_count :], node_cell + bins.take(row), amounts)
+        return sums.cumsum(axis=2, out=sums)
 
     def grow(self, trees: np.ndarray, depth: int) -> np.ndarray:
         """All splits of trees that have no training rows outside this shard."""

@@ -243,12 +243,12 @@ def _choose_splits(histograms: DataFrame, spec: ForestSpec, shards: int) -> Data
     def add_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         parts = parts.sort_by("shard")
         ids = [np.frombuffer(part.as_buffer(), np.int64) for part in parts["nodes"]]
-        sums = [np.frombuffer(part.as_buffer()) for part in parts["sums"]]
+        sums = [np.frombuffer(part.as_buffer(), complex) for part in parts["sums"]]
         nodes = np.unique(np.concatenate(ids))
-        total = np.zeros((len(nodes), len(sums[0]) // len(ids[0])))
+        total = np.zeros((len(nodes), len(sums[0]) // len(ids[0])), complex)
         for part_nodes, part_sums in zip(ids, sums, strict=True):
             total[np.searchsorted(nodes, part_nodes)] += part_sums.reshape(len(part_nodes), -1)
-        return nodes, total.reshape(len(nodes), 2, -1, spec.bins)
+        return nodes, total.reshape(len(nodes), -1, spec.bins)
 
     def merge(key: tuple, parts: pa.Table) -> pa.Table:
         forest, tree, shard = (value.as_py() for value in key)

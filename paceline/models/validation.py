@@ -22,7 +22,7 @@ FOLDS = 5
 MIN_ROWS = 5
 
 _MIN_ATHLETE_ROWS = 10
-_ATHLETE_SPEC = ForestSpec(trees=32, depth=5)
+_ATHLETE_SPEC = ForestSpec(trees=32, depth=4, bins=8)
 
 
 def usable_rows(design: Design) -> Design:

@@ -9,24 +9,23 @@ from paceline.operators.pieces import piece_rows
 from paceline.operators.sequences import Sequences
 
 
-def _sum_up_to(value: Column, window: WindowSpec, offset: int) -> Column:
-    frame = window.rowsBetween(Window.unboundedPreceding, offset)
-    return F.coalesce(F.sum(value).over(frame), F.lit(0))
+def _up_to(aggregate: Column, window: WindowSpec, offset: int) -> Column:
+    return F.zeroifnull(aggregate.over(window.rowsBetween(Window.unboundedPreceding, offset)))
 
 
-def trailing_sum(value: Column, window: WindowSpec, width: int) -> Column:
-    """The sum of the non-null values on this row and the `width - 1` before it.
+def trailing(aggregate: Column, window: WindowSpec, width: int) -> Column:
+    """A sum or count over this row and the `width - 1` before it; 0 without any value.
 
-    Spark adds up a sliding frame anew for each row, so this subtracts two running sums instead.
+    Spark adds up a sliding frame anew for each row, so this subtracts two running totals instead.
     That is exact for whole numbers, which sensor readings are.
     """
-    return _sum_up_to(value, window, 0) - _sum_up_to(value, window, -width)
+    return _up_to(aggregate, window, 0) - _up_to(aggregate, window, -width)
 
 
 class TrailingMean:
     """The mean of a column's non-null values over the last `width` rows, or fewer at the start.
 
-    `prepare` adds the running sums once. The mean can then be read as it is, or restarted at
+    `prepare` adds the running totals once. The mean can then be read as it is, or restarted at
     segment boundaries that are found later, without sorting the rows by segment.
     """
 
@@ -35,43 +34,28 @@ class TrailingMean:
         self._width = width
         self._mean, self._sum, self._count = (f"_{column}_{n}" for n in ("mean", "sum", "count"))
 
-    @property
-    def _value(self) -> Column:
-        return F.col(self._column)
-
-    @property
-    def _present(self) -> Column:
-        return F.isnotnull(self._column).cast("int")
-
     def prepare(self, sequences: Sequences) -> Sequences:
         """Add the working columns. The sequences must reach back `width - 1` rows."""
-        window = sequences.window
-        mean = F.try_divide(
-            trailing_sum(self._value, window, self._width),
-            trailing_sum(self._present, window, self._width),
-        )
-        return sequences.with_columns(
-            {
-                self._mean: mean,
-                self._sum: _sum_up_to(self._value, window, 0),
-                self._count: _sum_up_to(self._present, window, 0),
-            }
-        )
+        window, total, count = sequences.window, F.sum(self._column), F.count(self._column)
+        mean = F.try_divide(*(trailing(part, window, self._width) for part in (total, count)))
+        running = {self._sum: _up_to(total, window, 0), self._count: _up_to(count, window, 0)}
+        return sequences.with_columns({self._mean: mean, **running})
 
     def unbroken(self) -> Column:
         """The mean that only starts afresh with the sequence."""
         return F.col(self._mean)
 
     def restarted(self, window: WindowSpec, starts: Column, first_position: Column) -> Column:
-        """The mean that sees no row before `first_position`, the latest row where `starts` held."""
+        """The mean that sees no row before `first_position`, the last one where `starts` held."""
 
         def since_start(running: str, own: Column) -> Column:
-            at_start = F.when(starts, F.col(running) - F.coalesce(own, F.lit(0)))
+            at_start = F.when(starts, F.col(running) - own)
             frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             return F.col(running) - F.last(at_start, ignorenulls=True).over(frame)
 
         young = F.try_divide(
-            since_start(self._sum, self._value), since_start(self._count, self._present)
+            since_start(self._sum, F.zeroifnull(self._column)),
+            since_start(self._count, F.isnotnull(self._column).cast("int")),
         )
         is_young = F.col("position") - first_position < self._width
         return F.when(is_young, young).otherwise(self.unbroken())

@@ -19,10 +19,13 @@ from paceline.sources.scratch import materialize
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
-def drop_copies(rows: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
-    """Keep one row per `order` value, using the sort that later windows need anyway."""
-    is_copy = F.lag(order).over(Window.partitionBy(*partition).orderBy(order)).eqNullSafe(F.col(order))
-    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+def drop_copies(
+    rows: DataFrame, window: WindowSpec, order: str, columns: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Keep one row per `order` value of a window, adding `columns` in the same pass over it."""
+    is_copy = F.lag(order).over(window).eqNullSafe(F.col(order))
+    marked = rows.withColumns({"_is_copy": is_copy, **(columns or {})})
+    return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
 
 class Scan(NamedTuple):
@@ -74,7 +77,7 @@ def count_before(condition: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Distinct, ordered rows, each with its `position` from 0 and its sequence's `length`.
+    """Distinct, ordered rows, each with its `position` in its sequence, counted from 0.
 
     Use `window` for frames within the reach given to `of`, `scan` for anything further, and
     `result` to get back a DataFrame with every row once.
@@ -110,15 +113,16 @@ class Sequences:
             salted = cuts.repeat_per_piece(attributes) if cuts else attributes
             rows = rows.join(salted, sequences.partition)
 
-        overall = {name: F.bool_or(condition) for name, condition in (anywhere or {}).items()}
-        overall["length"] = F.count("*")
-        facts = {name: fact.over(window.rowsBetween(_START, _END)) for name, fact in overall.items()}
-        position = F.row_number().over(window).cast("bigint") - 1
-        if cuts:
-            facts = {name: F.coalesce(name, fact) for name, fact in facts.items()}
-            position += F.col("_offset")
-        rows = drop_copies(rows, sequences.partition, order)
-        return replace(sequences, rows=rows.withColumns({"position": position, **facts}))
+        position = F.dense_rank().over(window).cast("bigint") - 1
+        columns = {"position": position + F.col("_offset") if cuts else position}
+        for name, condition in (anywhere or {}).items():
+            columns[name] = sequences._overall(name, F.bool_or(condition))
+        return replace(sequences, rows=drop_copies(rows, window, order, columns))
+
+    def _overall(self, name: str, aggregate: Column) -> Column:
+        """A fact about the whole sequence, which the plan of cuts supplies for pieces."""
+        in_piece = aggregate.over(self.window.rowsBetween(_START, _END))
+        return F.coalesce(name, in_piece) if self.is_cut else in_piece
 
     @property
     def partition(self) -> list[str]:
@@ -134,8 +138,12 @@ class Sequences:
         """Add or replace columns."""
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
+    def with_length(self) -> Self:
+        """Add `length`, the number of rows in the sequence."""
+        return self.with_columns({"length": self._overall("length", F.count("*"))})
+
     def where(self, condition: Column) -> Self:
-        """Keep some rows. `position` and `length` still describe the full sequence."""
+        """Keep some rows, without renumbering them."""
         return replace(self, rows=self.rows.where(condition))
 
     def scan(self, scans: Mapping[str, Scan]) -> Self:

@@ -25,7 +25,7 @@ WITH halved AS (
     SELECT athlete_id, activity_id, interval_id, status, ftp,
         arg_min(ts, seq) FILTER (ts IS NOT NULL) AS start_time, count(*) AS duration,
         round_even(avg(cadence) * 1000, 0) / 1000 AS cadence,
-        round_even(list_sum(list(filled_hr ORDER BY seq)) / count(*) * 1000, 0) / 1000 AS avg_hr,
+        round_even(if(bool_or(has_hr), avg(filled_hr), min(filled_hr)) * 1000, 0) / 1000 AS avg_hr,
         round_even(avg(power) * 1000, 0) / 1000 AS avg_power,
         round_even(
             CASE WHEN count(*) < 30 THEN avg(power) ELSE pow(avg(pow(rolling, 4)), 0.25) END * 1000, 0

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Windows keep a whole recording in memory instead of in a spillable buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
+    # Where a side's measured partitions are this small, join by hashing and spare a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Samples compress to about two bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression slows down building wide plans.

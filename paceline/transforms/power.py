@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.operators.rolling import trailing_sum
+from paceline.operators.rolling import trailing
 from paceline.operators.sequences import Sequences
 from paceline.operators.versions import top_per_key
 from paceline.schemas import ACTIVITY, DAY
@@ -23,7 +23,7 @@ _TEST_VALID_DAYS = 42
 def _effort_joules(rides: Sequences, seconds: int) -> Column:
     """The work done in the `seconds` samples that end here; null until there are that many."""
     is_complete = F.col("position") >= seconds - 1
-    return F.when(is_complete, trailing_sum(F.col("power"), rides.window, seconds))
+    return F.when(is_complete, trailing(F.sum("power"), rides.window, seconds))
 
 
 def best_efforts(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions import physiology
@@ -38,7 +38,8 @@ def cluster_for_storage(samples: DataFrame) -> DataFrame:
     if cuts := Cuts.plan(samples, ACTIVITY, "seq"):
         unit = [*ACTIVITY, "_piece"]
         rows = cuts.place(samples).where(~F.col("_is_overlap")).select(*samples.columns, "_piece")
-    distinct = drop_copies(rows.repartitionByRange(*unit), unit, "seq")
+    in_order = Window.partitionBy(*unit).orderBy("seq")
+    distinct = drop_copies(rows.repartitionByRange(*unit), in_order, "seq")
     return distinct.sortWithinPartitions(*unit, "seq").select(*samples.columns)
 
 
@@ -122,7 +123,7 @@ def decoupling_measures() -> dict[str, Column]:
 
 def recording_decoupling(samples: DataFrame) -> DataFrame:
     """How much power per heartbeat fades between the halves of each recording."""
-    recordings = _with_rolling_power(samples, "heart_rate")
+    recordings = _with_rolling_power(samples, "heart_rate").with_length()
     halves = split_halves(recordings, F.lit(0), F.col("length"), ROLLING_POWER.unbroken())
     measures = [value.alias(name) for name, value in decoupling_measures().items()]
     return halves.result().groupBy(*ACTIVITY).agg(F.count("*").alias("sample_count"), *measures)

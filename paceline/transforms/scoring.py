@@ -23,6 +23,7 @@ def usable_recordings(
     `columns` are the sample columns needed besides `power`. Samples without a summary are left
     out, as are power rides whose power meter never reported.
     """
+    is_ride = (F.col("route") == "power").alias("is_power_ride")
     recordings = Sequences.of(
         samples.select(*ACTIVITY, "seq", "power", *columns),
         ACTIVITY,
@@ -30,9 +31,9 @@ def usable_recordings(
         reach_back=reach_back,
         reach_ahead=reach_ahead,
         anywhere={"has_power": F.isnotnull("power")},
-        attributes=routed.select(*ACTIVITY, "route", "ftp", "thhr", "date"),
+        attributes=routed.select(*ACTIVITY, is_ride, "ftp", "thhr", "date"),
     )
-    return recordings.where((F.col("route") != "power") | F.col("has_power"))
+    return recordings.where(~F.col("is_power_ride") | F.col("has_power"))
 
 
 def power_rides(
@@ -55,7 +56,7 @@ def smoothing_frame(recordings: Sequences) -> WindowSpec:
 def with_work_flags(recordings: Sequences, work_share: float = WORK_SHARE) -> Sequences:
     """Add `smooth_power` and `is_work`, which is 1 or 0 on power rides and null elsewhere."""
     is_hard = F.col("smooth_power") >= work_share * F.col("ftp")
-    is_work = F.when(F.col("route") == "power", F.when(is_hard, 1).otherwise(0))
+    is_work = F.when(F.col("is_power_ride"), F.when(is_hard, 1).otherwise(0))
     smooth = F.avg("power").over(smoothing_frame(recordings))
     return recordings.with_columns({"smooth_power": smooth}).with_columns({"is_work": is_work})
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions import physiology
 from paceline.functions.numbers import round_half_even
+from paceline.functions.statistics import varies
 from paceline.operators.rolling import with_next_value
 from paceline.operators.sequences import Sequences, count_before, following, previous
 from paceline.schemas import ACTIVITY, BLOCK
@@ -61,7 +62,7 @@ def _status_and_start(flag: str, max_coast: int) -> tuple[Column, Column]:
 def _with_blocks(rides: Sequences, work_share: float, max_coast: int) -> Sequences:
     """Add each sample's `status` and `interval_id`, and its block's bounding positions."""
     status, starts = _status_and_start("is_work", max_coast)
-    flagged = _with_nearest_work(with_work_flags(rides, work_share), ["is_work"])
+    flagged = _with_nearest_work(with_work_flags(rides.with_length(), work_share), ["is_work"])
     marked = flagged.with_columns({"status": status, "starts_block": starts})
 
     starts = F.col("starts_block")
@@ -116,27 +117,26 @@ def measure_blocks(
     reach = _reach(max_coast)
     channels = ("ts", "heart_rate", "cadence", "has_hr")
     rides = power_rides(samples, routed, channels, reach + POWER_WINDOW - 1, reach)
+    rides = rides.with_columns({"heart_rate": filled_heart_rate()})
     rides = _with_blocks(ROLLING_POWER.prepare(rides), work_share, max_coast)
 
     start = F.col("block_start")
     rolling = ROLLING_POWER.restarted(rides.window, F.col("starts_block"), start)
     rows = split_halves(rides, start, F.col("block_end"), rolling).result()
 
+    # Summing a constant stand-in would drift, and could tip its rounding.
+    heart_rate = F.when(varies(F.col("heart_rate")), F.avg("heart_rate"))
     measures = {
         "cadence": F.avg("cadence"),
-        "avg_hr": F.avg("heart_rate"),
+        "avg_hr": heart_rate.otherwise(F.min("heart_rate")),
         "avg_power": F.avg("power"),
         "np_power": physiology.normalized_power(F.col("power"), F.col("rolling_power")),
         "decoupling": decoupling_measures()["decoupling"],
     }
-    blocks = (
-        rows.withColumn("heart_rate", filled_heart_rate())
-        .groupBy(*BLOCK, "status", "ftp")
-        .agg(
-            F.min_by("ts", F.when(F.col("ts").isNotNull(), F.col("position"))).alias("start_time"),
-            F.count("*").alias("duration"),
-            *(round_half_even(m, _MEASURE_DIGITS).alias(name) for name, m in measures.items()),
-        )
+    blocks = rows.groupBy(*BLOCK, "status", "ftp").agg(
+        F.min_by("ts", F.when(F.col("ts").isNotNull(), F.col("position"))).alias("start_time"),
+        F.count("*").alias("duration"),
+        *(round_half_even(value, _MEASURE_DIGITS).alias(name) for name, value in measures.items()),
     )
     return _with_rest(blocks).select(
         *BLOCK, "status", "start_time", "duration", "rest", *measures, "ftp"
@@ -155,7 +155,7 @@ def sweep_settings(
     setting go on to be counted per setting.
     """
     reach = _reach(max(max_gaps))
-    rides = power_rides(samples, routed, (), reach, reach)
+    rides = power_rides(samples, routed, (), reach, reach).with_length()
     frame = smoothing_frame(rides)
     rides = rides.with_columns(
         {"watts": F.sum("power").over(frame), "readings": F.count("power").over(frame)}
