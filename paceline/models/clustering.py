@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,22 +11,25 @@ from pyspark.sql import functions as F
 
 from paceline.functions.numbers import double_sql
 from paceline.functions.statistics import varies
-from paceline.operators.sizing import small_frame
+from paceline.runtime.scratch import materialize
+from paceline.runtime.sizing import small_frame
 from paceline.schemas import BLOCK
-from paceline.sources.scratch import materialize
 from paceline.transforms.efforts import work_blocks
 from paceline.transforms.labels import with_intensity
 
 AXES = ("z_intensity", "z_duration", "z_cadence")
 
-_AXES_SCHEMA = ", ".join(f"{axis} double" for axis in AXES)
+_REFINED_CENTRES = """
+    interval_label string, z_intensity double, z_duration double, z_cadence double,
+    block_count bigint, kept_count bigint, adopted_count bigint
+"""
 
 
 class EffortPoints(NamedTuple):
     """Work blocks on standardized axes, with the means and deviations that undo the scaling."""
 
     rows: DataFrame
-    count: int
+    size: int
     means: Sequence[float]
     deviations: Sequence[float]
 
@@ -33,7 +37,8 @@ class EffortPoints(NamedTuple):
 def effort_points(blocks: DataFrame, carried: Sequence[str] = BLOCK) -> EffortPoints:
     """Place measured work blocks by intensity, log duration and cadence, each standardized."""
     measures = ("intensity", F.log("duration"), "cadence")
-    measured = work_blocks(blocks).where(F.col("duration") > 0).dropna(subset=["avg_power", "cadence"])
+    lasting = work_blocks(blocks).where(F.col("duration") > 0)
+    measured = lasting.dropna(subset=["avg_power", "cadence"])
     raw = materialize(with_intensity(measured).select(*carried, *measures).toDF(*carried, *AXES))
 
     spreads = (F.when(varies(F.col(axis)), F.stddev_pop(axis)).otherwise(0.0) for axis in AXES)
@@ -64,7 +69,7 @@ def with_nearest_centre(points: DataFrame, centres: Sequence[Sequence[float]]) -
 
 def learn_centres(points: EffortPoints, clusters: int = 18, seed: int = 42) -> list[list[float]]:
     """At most `clusters` k-means centres, from the easiest kind of effort to the hardest."""
-    if points.count == 0:
+    if points.size == 0:
         return []
     vectors = points.rows.select(array_to_vector(F.array(*AXES)).alias("features"))
     model = KMeans(k=clusters, seed=seed).fit(vectors)
@@ -73,10 +78,8 @@ def learn_centres(points: EffortPoints, clusters: int = 18, seed: int = 42) -> l
 
 def describe_centres(points: EffortPoints, centres: Sequence[Sequence[float]]) -> DataFrame:
     """The centres as intensity, seconds and cadence, with the number of blocks nearest to each."""
-    in_units = [
-        (number, *(z * d + m for z, d, m in zip(centre, points.deviations, points.means)))
-        for number, centre in enumerate(centres)
-    ]
+    unscaled = np.reshape(centres, (-1, len(AXES))) * points.deviations + points.means
+    in_units = [(number, *centre) for number, centre in enumerate(unscaled)]
     schema = "cluster_no int, intensity double, duration double, cadence double"
     assigned = with_nearest_centre(points.rows, centres)
     sizes = assigned.groupBy("cluster_no").agg(F.count("*").alias("block_count"))
@@ -99,18 +102,16 @@ def refine_rule_centres(labelled: DataFrame, iterations: int = 10) -> DataFrame:
     by_rule = points.where(priority.isNotNull()).groupBy(priority, "interval_label")
     rules = sorted(by_rule.agg(position).collect())
 
-    own_priority = F.get(F.lit([rule.priority for rule in rules]).cast("array<bigint>"), "cluster_no")
-    counts = F.array(F.count("*"), F.count_if(priority == own_priority), F.count_if(priority.isNull()))
-    centres, sizes = [rule.position for rule in rules], {}
-    for _ in range(iterations):
+    priorities = F.lit([rule.priority for rule in rules]).cast("array<bigint>")
+    is_kept = priority == F.get(priorities, "cluster_no")
+    counts = F.array(F.count("*"), F.count_if(is_kept), F.count_if(priority.isNull()))
+    centres, sizes = [rule.position for rule in rules], []
+    for _ in range(iterations if rules else 0):
+        sizes = [(0, 0, 0)] * len(rules)
         moves = with_nearest_centre(points, centres).groupBy("cluster_no").agg(position, counts)
-        sizes = {}
-        for number, centre, size in moves.collect() if rules else ():
+        for number, centre, size in moves.collect():
             centres[number], sizes[number] = centre, size
 
-    return small_frame(
-        labelled.sparkSession,
-        [(rule.interval_label, *centres[n], *sizes.get(n, (0, 0, 0))) for n, rule in enumerate(rules)],
-        f"""interval_label string, {_AXES_SCHEMA},
-        block_count bigint, kept_count bigint, adopted_count bigint""",
-    )
+    refined = zip(rules, centres, sizes, strict=True)
+    rows = [(rule.interval_label, *centre, *size) for rule, centre, size in refined]
+    return small_frame(labelled.sparkSession, rows, _REFINED_CENTRES)

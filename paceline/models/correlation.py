@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paceline.functions.statistics import correlation_p_value, significance_stars
 from paceline.models.design import Design
 from paceline.operators.ranks import value_bucket, with_weight_before
-from paceline.operators.sizing import spread
+from paceline.runtime.sizing import spread
 from paceline.schemas import ATHLETE
 
 
@@ -23,7 +23,7 @@ def pooled_spearman(design: Design) -> DataFrame:
 
 
 def athlete_spearman(design: Design) -> DataFrame:
-    """One correlation per athlete and feature. An athlete has one row a day, so one shuffle does."""
+    """One correlation per athlete and feature, in one shuffle: an athlete has one row a day."""
     by_label = Window.partitionBy(*ATHLETE).orderBy("label")
     everything = by_label.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     below = F.rank().over(by_label) - 1

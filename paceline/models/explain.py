@@ -13,7 +13,7 @@ from paceline.models.design import Design, row_hash
 from paceline.models.forest import Forest
 from paceline.models.prediction import map_features, mean_vote
 from paceline.models.shapley import base_value, shapley_values
-from paceline.operators.sizing import small_frame, spread
+from paceline.runtime.sizing import small_frame, spread
 from paceline.schemas import DAY
 
 TOP_FEATURES = 15
@@ -102,7 +102,8 @@ def top_features(per_feature: DataFrame, measure: str, count: int = TOP_FEATURES
     order = [F.desc(measure), "feature"]
     place = F.row_number().over(Window.orderBy(*order))
     details = per_feature.drop("feature").columns
-    return per_feature.orderBy(*order).limit(count).select("feature", place.alias("place"), *details)
+    leading = per_feature.orderBy(*order).limit(count)
+    return leading.select("feature", place.alias("place"), *details)
 
 
 def estimate_influence(

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paceline.models.splits import SLOT_BITS, slot_of
-from paceline.operators.sizing import collect_small, small_frame
+from paceline.runtime.sizing import collect_small, small_frame
 from paceline.schemas import FOREST_NODES
 from paceline.sources.store import StoredTable
 
@@ -138,10 +138,11 @@ class Forest:
         return predictions
 
     def importances(self) -> np.ndarray:
-        """Each feature's share of the variance removed, with equal say for each tree that splits."""
+        """Each feature's share of the variance removed, averaged over the trees that split."""
         at = np.flatnonzero(self.feature >= 0)
         left, tree = self.left[at], np.searchsorted(self.roots, at, side="right")
         gap = self.prediction[left] - self.prediction[left + 1]
         gain = gap**2 * self.cover[left] * self.cover[left + 1] / self.cover[at]
-        shares = np.bincount(self.feature[at], gain / np.bincount(tree, gain)[tree], len(self.features))
+        share_in_tree = gain / np.bincount(tree, gain)[tree]
+        shares = np.bincount(self.feature[at], share_in_tree, len(self.features))
         return shares / max(len(np.unique(tree)), 1)

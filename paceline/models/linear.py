@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.numbers import finite
 from paceline.functions.statistics import varies
-from paceline.operators.sizing import small_frame
+from paceline.runtime.sizing import small_frame
 from paceline.schemas import DAY
 
 # Below this, an eigenvalue of the correlations or a row's distance from full leverage counts as 0.
@@ -71,6 +71,10 @@ def linear_coefficients(days: DataFrame, features: Sequence[str], target: str) -
     )
 
 
+def _dot(values: Sequence[Column], weights: Sequence[Column | float]) -> Column:
+    return sum(value * weight for value, weight in zip(values, weights, strict=True))
+
+
 def leave_one_out_linear(days: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Predict each complete day by the fit over all the others.
 
@@ -80,13 +84,9 @@ def leave_one_out_linear(days: DataFrame, features: Sequence[str], target: str)
     _, fit = _fit(rows, features, target)
     actual, predicted = F.col(target), F.lit(None).cast("double")
     if fit is not None:
-        centred = [F.col(name) - mean for name, mean in zip(features, fit.means.tolist())]
-
-        def combine(weights: np.ndarray):
-            return sum(value * weight for value, weight in zip(centred, weights.tolist()))
-
-        distance = sum(value * combine(row) for value, row in zip(centred, fit.inverse_covariance))
+        centred = [F.col(name) - float(fit.means[index]) for index, name in enumerate(features)]
+        distance = _dot(centred, [_dot(centred, row) for row in fit.inverse_covariance.tolist()])
         freedom = 1 - (1 + distance) / fit.row_count
-        residual = actual - fit.target_mean - combine(fit.slopes)
+        residual = actual - fit.target_mean - _dot(centred, fit.slopes.tolist())
         predicted = F.when(freedom > _SINGULAR, actual - residual / freedom)
     return rows.select(*DAY, actual.alias("actual"), predicted.alias("predicted"))

@@ -2,12 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.models.design import RACE_EFFICIENCY, feature_matrix
 from paceline.operators.daily import Ewma, with_ewmas, with_span
-from paceline.operators.sizing import spread
+from paceline.runtime.sizing import spread
 from paceline.schemas import ATHLETE, DAY
 from paceline.settings import FATIGUE_HALFLIFE, FITNESS_HALFLIFE
 
@@ -35,15 +35,10 @@ def fit_halflives(loaded_days: DataFrame, targets: DataFrame) -> DataFrame:
         targets.where(target.isNotNull()).select(*DAY, target), DAY, "full"
     )
     days = with_span(spread(days, *ATHLETE), ATHLETE, F.col("etrimp") > 0)
+    target_days = with_ewmas(days, ATHLETE, ewmas).where(target.isNotNull())
     smoothed = F.array(*(ewma.name for ewma in ewmas)).alias("features")
-    return (
-        with_ewmas(days, ATHLETE, ewmas)
-        .where(target.isNotNull())
-        .select(*ATHLETE, target, smoothed, F.count("*").over(Window.partitionBy(*ATHLETE)).alias("n"))
-        .where(F.col("n") >= _MIN_DAYS)
-        .groupBy(*ATHLETE)
-        .applyInArrow(_best_pair, _RESULT)
-    )
+    rows = keys_with_days(target_days.select(*ATHLETE, target, smoothed), ATHLETE, _MIN_DAYS)
+    return rows.groupBy(*ATHLETE).applyInArrow(_best_pair, _RESULT)
 
 
 def _slope(y: np.ndarray, x: np.ndarray, original: np.ndarray) -> np.ndarray:
@@ -60,6 +55,7 @@ def _best_pair(days: pa.Table) -> pa.Table:
     fitness, fatigue = smoothed[: len(FITNESS_HALFLIVES), None], smoothed[len(FITNESS_HALFLIVES) :]
     y, slow, fast = (v - v.mean(axis=-1, keepdims=True) for v in (target, fitness, fatigue))
 
+    # The fatigue gain comes from the part of fatigue that fitness does not already explain.
     fatigue_gain = _slope(y, fast - _slope(fast, slow, fitness) * slow, fatigue)
     fitness_gain = _slope(y - fatigue_gain * fast, slow, fitness)
     unexplained = target - fitness_gain * fitness - fatigue_gain * fatigue

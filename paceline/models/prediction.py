@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from paceline.functions.statistics import mean_absolute_error, r_squared
 from paceline.models.design import Design, feature_matrix
 from paceline.models.forest import Forest
+from paceline.models.spec import ForestSpec
 from paceline.models.splits import times_drawn
-from paceline.models.training import ForestSpec
 from paceline.schemas import ATHLETE
 
 
@@ -59,7 +59,8 @@ def predict_out_of_fold(design: Design, forests: Mapping[int, Forest]) -> DataFr
     def compute(values: np.ndarray, batch: pa.RecordBatch) -> dict:
         folds, predicted = batch["fold"].to_numpy(), np.empty(len(values))
         for fold in np.unique(folds):
-            predicted[folds == fold] = mean_vote(forests[fold].tree_predictions(values[folds == fold]))
+            in_fold = folds == fold
+            predicted[in_fold] = mean_vote(forests[fold].tree_predictions(values[in_fold]))
         return {"predicted": predicted}
 
     return map_features(design, compute, "predicted double")

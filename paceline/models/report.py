@@ -13,11 +13,11 @@ from paceline.models.design import Design
 from paceline.models.forest import Forest
 from paceline.models.linear import linear_coefficients
 from paceline.models.prediction import error_measures
-from paceline.operators.concurrency import run_together
-from paceline.operators.sizing import small_frame
+from paceline.runtime.concurrency import run_together
+from paceline.runtime.scratch import materialize
+from paceline.runtime.sizing import small_frame
 from paceline.schemas import DAY
 from paceline.sources.exports import export_attributions
-from paceline.sources.scratch import materialize
 from paceline.sources.store import Warehouse
 
 WHAT_IF_FEATURES = 5

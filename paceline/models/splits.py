@@ -4,6 +4,7 @@ A node is known by `tree << 32 | slot`. The root has slot 1, and slot s has the
 2s + 1, so a node's id is all that tasks need to agree on.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -23,12 +24,15 @@ SPLIT = np.dtype(
         ("left_total", np.float64),
     ]
 )
+NO_SPLITS = np.empty(0, SPLIT)
 
 # Upper ends of the hash ranges for being drawn 0, 1, 2, ... times: a Poisson law with mean 1.
 _DRAW_LIMITS = (np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])) * 2.0**64).astype(np.uint64)
 
-# Draws are handled in runs that stay within the processor's cache.
+# Draws and nodes are handled in amounts that stay near the size of the processor's cache.
 _RUN = 32_768
+_NODES_AT_ONCE = 1_024
+
 _ROUNDING = 1e-9
 
 
@@ -37,11 +41,6 @@ def slot_of(node: np.ndarray) -> np.ndarray:
     return node & ((1 << SLOT_BITS) - 1)
 
 
-def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Bin numbers, features by rows, for values given as rows by features. NaN sorts last."""
-    return np.array([np.searchsorted(*pair) for pair in zip(edges, values.T)], np.uint8)
-
-
 def times_drawn(row_hashes: np.ndarray, trees: np.ndarray) -> np.ndarray:
     """How often each tree's bootstrap sample holds each row, as trees by rows.
 
@@ -70,8 +69,9 @@ def best_splits(nodes: np.ndarray, histograms: np.ndarray) -> np.ndarray:
     found.feature, found.bin = np.divmod(best, histograms.shape[-1])
     found.left_cover = left_cover[np.arange(len(nodes)), best]
     found.left_total = left_total[np.arange(len(nodes)), best]
-    is_even = np.isclose(found.left_total * found.cover, found.total * found.left_cover, _ROUNDING, 0)
-    found.feature[is_even | (found.left_cover == 0) | (found.left_cover == found.cover)] = -1
+    is_one_sided = (found.left_cover == 0) | (found.left_cover == found.cover)
+    expected_left = found.total * found.left_cover / found.cover
+    found.feature[is_one_sided | np.isclose(found.left_total, expected_left, _ROUNDING, 0)] = -1
     return np.asarray(found)
 
 
@@ -105,7 +105,8 @@ class Shard(NamedTuple):
         at = np.searchsorted(splits["node"], draws.node)
         feature = splits["feature"][at]
         goes_right = self.bins[feature, draws.row] > splits["bin"][at]
-        return draws._replace(node=draws.node + slot_of(draws.node) + goes_right).where(feature >= 0)
+        child = draws.node + slot_of(draws.node) + goes_right
+        return draws._replace(node=child).where(feature >= 0)
 
     def histograms(self, draws: Draws, nodes: np.ndarray) -> np.ndarray:
         """Sums up to each bin, as sorted `nodes` by features by bins.
@@ -124,12 +125,12 @@ class Shard(NamedTuple):
 
     def grow(self, trees: np.ndarray, depth: int) -> np.ndarray:
         """All splits of trees that have no training rows outside this shard."""
-        together = int(np.clip(_RUN // len(self.labels), 1, max(1024 >> depth, 1)))
+        together = max(min(_RUN // len(self.labels), _NODES_AT_ONCE >> depth), 1)
         groups = (trees[start : start + together] for start in range(0, len(trees), together))
         levels = [level for group in groups for level in self._levels(group, depth)]
-        return np.concatenate([np.empty(0, SPLIT), *levels])
+        return np.concatenate([NO_SPLITS, *levels])
 
-    def _levels(self, trees: np.ndarray, depth: int):
+    def _levels(self, trees: np.ndarray, depth: int) -> Iterator[np.ndarray]:
         """Only the smaller child of a split is counted; the other is the parent minus that."""
         draws = self.draw(trees)
         nodes = np.unique(draws.node)
@@ -145,6 +146,7 @@ class Shard(NamedTuple):
             parents = order[splits["feature"][order] >= 0]
             left_is_larger = 2 * splits["left_cover"][parents] > splits["cover"][parents]
             smaller = nodes[parents] + slot_of(nodes[parents]) + left_is_larger
+            # Siblings differ in their last bit only.
             is_counted = smaller[np.searchsorted(smaller | 1, draws.node)] == draws.node
             counted = self.histograms(draws.where(is_counted), smaller)
             nodes = np.concatenate([smaller, smaller ^ 1])

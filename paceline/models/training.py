@@ -1,181 +1,166 @@
 """Training random forests as Spark jobs over shards of rows and groups of trees.
 
-Features are cut into quantile bins, and rows are hashed into shards of bounded size. A task takes
-one shard and one group of trees. Level by level, tasks count label histograms, a shuffle adds them
-up per tree, and only the chosen splits are collected. Rows that fit a single shard have nothing
-to add up, so their tasks go through all levels at once and find the same trees.
+Binned rows are hashed into shards of bounded size, and a task takes one shard and one group of
+trees. Level by level, tasks count label histograms, a shuffle adds them up per tree, and only the
+chosen splits are collected. Rows that fit a single shard have nothing to add up, so their tasks
+go through all levels at once and find the same trees.
 
 MLlib's forest would not do here: it hides its bootstrap samples, which leave-one-out validation
 needs, and it fits one fold at a time.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.models.design import Design, feature_matrix, row_hash
-from paceline.models.forest import MAX_NODES, Forest
-from paceline.models.splits import SPLIT, Shard, best_splits, to_bins
-from paceline.operators.sizing import collect_small
+from paceline.models.binning import FoldQuantiles, binned_rows, unpack_bins
+from paceline.models.design import Design
+from paceline.models.forest import Forest
+from paceline.models.spec import DEFAULT_SPEC, ForestSpec
+from paceline.models.splits import NO_SPLITS, SPLIT, Shard, best_splits
 
 NO_FOLD = -1
-MAX_FOLDS = 32
 HISTOGRAMS_PER_SUM = 32
 
-_SUMMARY_POINTS = 128
 _MIN_TREES_PER_TASK = 8
-_TASKS_PER_CORE = 2
 _HISTOGRAM_ROWS = "forest int, tree int, shard int, nodes binary, sums binary"
 _SPLIT_ROWS = "forest int, splits binary"
 
+# Each forest's splits, sorted by node.
+Splits = dict[int, np.ndarray]
 
-@dataclass(frozen=True)
-class ForestSpec:
-    """How forests are grown. Every tree gets a bootstrap sample and may split on any feature."""
-
-    trees: int = 500
-    depth: int = 7
-    bins: int = 16
-    seed: int = 42
-    shard_rows: int = 1_000_000
-
-    def __post_init__(self):
-        if min(self.trees, self.depth, self.shard_rows) < 1 or not 2 <= self.bins <= 256:
-            raise ValueError("A forest needs a tree, a level, and from 2 to 256 bins")
-        if self.trees * 2 ** (self.depth + 1) > MAX_NODES:
-            raise ValueError(f"A forest this large could exceed {MAX_NODES:,} nodes")
-
-    @property
-    def edge_shares(self) -> np.ndarray:
-        """The quantiles at which bins meet."""
-        return np.arange(1, self.bins) / self.bins
 
-    def bootstrap_hash(self) -> Column:
-        """The per-row number that decides which trees draw the row."""
-        return row_hash("bootstrap", self.seed).alias("row_hash")
-
-
-def fit_forest(design: Design, spec: ForestSpec = ForestSpec()) -> Forest:
+def fit_forest(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> Forest:
     """A forest on all labelled rows; an empty one if there are none."""
     rows = design.labelled().rows.withColumn("fold", F.lit(0))
     return fit_forests(design.with_rows(rows), [NO_FOLD], spec)[NO_FOLD]
 
 
 def fit_forests(
-    design: Design, held_out: Sequence[int], spec: ForestSpec = ForestSpec()
+    design: Design, held_out: Sequence[int], spec: ForestSpec = DEFAULT_SPEC
 ) -> dict[int, Forest]:
     """For each fold in `held_out`, a forest on the rows of all other folds, in the same jobs.
 
     The rows need a label and a `fold` from 0; `NO_FOLD` holds nothing out. A forest learns
     nothing from its fold, not even bin edges.
     """
-    edges, row_count = _bin_edges(design, held_out, spec)
-    empty = Forest.from_splits(design.features, np.empty(0, SPLIT), np.empty((0, 0)))
-    forests = dict.fromkeys(held_out, empty)
-    if not edges:
-        return forests
-
-    cores = design.rows.sparkSession.sparkContext.defaultParallelism
-    shards = math.ceil(row_count / spec.shard_rows)
-    wanted = math.ceil(_TASKS_PER_CORE * cores / shards)
-    tree_groups = max(min(wanted, spec.trees // _MIN_TREES_PER_TASK), 1)
-
-    tasks = _task_rows(design, edges, spec, shards, tree_groups)
-    if shards == 1:
-        splits = _grow_within_shard(tasks, spec, tree_groups)
-    else:
-        splits = _grow_across_shards(tasks, spec, tree_groups, shards)
-    for forest, found in splits.items():
-        forests[forest] = Forest.from_splits(design.features, found, edges[forest])
-    return forests
-
-
-def _bin_edges(
-    design: Design, held_out: Sequence[int], spec: ForestSpec
-) -> tuple[dict[int, np.ndarray], int]:
-    """Each forest's edges, pooled from quantile sketches of its folds, and the number of rows."""
-    width = len(design.features)
-    shares = ", ".join(f"{point + 0.5}D / {_SUMMARY_POINTS}" for point in range(_SUMMARY_POINTS))
-    sketches = (
-        design.rows.select("fold", F.posexplode("features").alias("feature", "value"))
-        .groupBy("fold", "feature")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("value").alias("values"),
-            F.expr(f"percentile_approx(value, array({shares}))").alias("points"),
-        )
-    )
-    table = collect_small(sketches, MAX_FOLDS * width, "The summary of folds and features")
-    table = table.sort_by([("feature", "ascending"), ("fold", "ascending")])
-    folds = np.unique(table["fold"])
-    points = pc.list_flatten(table["points"].fill_null([0.0] * _SUMMARY_POINTS)).to_numpy()
-    points = points.reshape(width, len(folds) * _SUMMARY_POINTS)
-
-    edges = {}
-    for forest in held_out:
-        if (folds != forest).any():
-            counts = table["values"].to_numpy().reshape(width, len(folds)) * (folds != forest)
-            known, weights = counts.any(axis=1), counts.repeat(_SUMMARY_POINTS, axis=1)
-            edges[forest] = np.zeros((width, spec.bins - 1))
-            for feature in np.flatnonzero(known):
-                edges[forest][feature] = np.quantile(
-                    points[feature], spec.edge_shares, weights=weights[feature], method="inverted_cdf"
-                )
-    return edges, int(table["rows"].to_numpy().sum()) // width
-
-
-def _task_rows(
-    design: Design, edges: Mapping[int, np.ndarray], spec: ForestSpec, shards: int, tree_groups: int
-) -> DataFrame:
-    """Rows of one byte per feature, in one partition per forest, shard and group of trees."""
-    width = len(design.features)
-
-    def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for forest, forest_edges in edges.items():
-                rows = batch.filter(pc.not_equal(batch["fold"], forest))
-                packed = pa.py_buffer(to_bins(feature_matrix(rows, width), forest_edges).T.tobytes())
-                bins = pa.Array.from_buffers(pa.binary(width), rows.num_rows, [None, packed])
-                yield (
-                    rows.select(["row_hash", "label"])
-                    .append_column("forest", pa.array(np.full(rows.num_rows, forest, np.int32)))
-                    .append_column("bins", bins.cast(pa.binary()))
-                )
-
-    forest_index = F.array_position(F.lit(list(edges)), F.col("forest")) - 1
-    task = (forest_index * shards + F.col("shard")) * tree_groups + F.col("tree_group")
-    return (
-        design.rows.select(spec.bootstrap_hash(), "label", "fold", "features")
-        .mapInArrow(bin_rows, "row_hash bigint, label double, forest int, bins binary")
-        .withColumn("shard", F.pmod("row_hash", shards).cast("int"))
-        .withColumn("tree_group", F.explode(F.sequence(F.lit(0), F.lit(tree_groups - 1))))
-        .repartitionById(len(edges) * shards * tree_groups, task.cast("int"))
-    )
+    quantiles = FoldQuantiles.of(design)
+    edges = {fold: quantiles.edges_without(fold, spec.edge_shares) for fold in held_out}
+    splits = {}
+    if quantiles.row_count:
+        cores = design.rows.sparkSession.sparkContext.defaultParallelism
+        shards = math.ceil(quantiles.row_count / spec.shard_rows)
+        tree_groups = min(math.ceil(cores / shards), math.ceil(spec.trees / _MIN_TREES_PER_TASK))
+        growth = _Growth(spec, shards, tree_groups)
+        tasks = growth.deal(binned_rows(design, edges, spec), held_out)
+        splits = growth.within_shard(tasks) if shards == 1 else growth.across_shards(tasks)
+    return {
+        fold: Forest.from_splits(design.features, splits.get(fold, NO_SPLITS), edges[fold])
+        for fold in held_out
+    }
 
 
-def _read_task(
-    batches: Iterable[pa.RecordBatch], spec: ForestSpec, tree_groups: int
-) -> Iterator[tuple[dict, np.ndarray, Shard]]:
-    """A task's forest and shard numbers, its trees and its rows; nothing if it has no rows."""
-    if not (batches := list(batches)):
-        return
-    rows = pa.Table.from_batches(batches).sort_by("row_hash")
-    task = rows.select(["forest", "shard", "tree_group"]).slice(0, 1).to_pylist()[0]
-    packed = rows["bins"].combine_chunks()
-    bins = np.frombuffer(packed.buffers()[2], np.uint8, packed.total_values_length)
-    bins = np.ascontiguousarray(bins.reshape(rows.num_rows, -1).T)
-    shard = Shard(bins, spec.bins, rows["label"].to_numpy(), rows["row_hash"].to_numpy())
-    yield task, np.arange(task["tree_group"], spec.trees, tree_groups), shard
+@dataclass(frozen=True)
+class _Growth:
+    """How training is divided among tasks, and the jobs that run on that division."""
+
+    spec: ForestSpec
+    shards: int
+    tree_groups: int
+
+    def deal(self, binned: DataFrame, forests: Sequence[int]) -> DataFrame:
+        """One partition of rows for each forest, shard and group of trees."""
+        forest_index = F.array_position(F.lit(list(forests)), F.col("forest")) - 1
+        shard_index = forest_index * self.shards + F.col("shard")
+        task = (shard_index * self.tree_groups + F.col("tree_group")).cast("int")
+        return (
+            binned.withColumn("shard", F.pmod("row_hash", self.shards).cast("int"))
+            .withColumn("tree_group", F.explode(F.sequence(F.lit(0), F.lit(self.tree_groups - 1))))
+            .repartitionById(len(forests) * self.shards * self.tree_groups, task)
+        )
 
+    def within_shard(self, tasks: DataFrame) -> Splits:
+        """Grow all levels in one job."""
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for forest, _, trees, shard in self._read_task(batches):
+                yield _one_row(forest=forest, splits=shard.grow(trees, self.spec.depth))
+
+        return _collect_splits(tasks.mapInArrow(grow, _SPLIT_ROWS))
+
+    def across_shards(self, tasks: DataFrame) -> Splits:
+        """Grow one level per job. Lineage does not lengthen, as every job starts from `tasks`."""
+        levels = []
+        tasks = tasks.persist()
+        try:
+            while len(levels) < self.spec.depth:
+                histograms = self._count_level(tasks, tuple(levels))
+                levels.append(_collect_splits(self._choose_splits(histograms)))
+        finally:
+            tasks.unpersist()
+        return {
+            forest: np.concatenate([level.get(forest, NO_SPLITS) for level in levels])
+            for forest in levels[0]
+        }
 
-def _record(**values: int | np.ndarray) -> pa.RecordBatch:
-    """One row, in which arrays travel as bytes."""
+    def _read_task(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[int, int, np.ndarray, Shard]]:
+        """A task's forest, shard number, trees and rows; nothing if it has no rows.
+
+        Rows are put in a fixed order, so that a retried task adds up the same sums.
+        """
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches).sort_by("row_hash")
+            forest, number, group = (rows[c][0].as_py() for c in ("forest", "shard", "tree_group"))
+            labels, hashes = rows["label"].to_numpy(), rows["row_hash"].to_numpy()
+            trees = np.arange(group, self.spec.trees, self.tree_groups)
+            yield forest, number, trees, Shard(unpack_bins(rows), self.spec.bins, labels, hashes)
+
+    def _count_level(self, tasks: DataFrame, levels: Sequence[Splits]) -> DataFrame:
+        """Per shard and tree: the histograms of the nodes below the `levels` found so far."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for forest, number, trees, shard in self._read_task(batches):
+                for tree in trees:
+                    draws = shard.draw(np.array([tree]))
+                    for level in levels:
+                        draws = shard.descend(draws, level.get(forest, NO_SPLITS))
+                    if len(nodes := np.unique(draws.node)):
+                        sums = shard.histograms(draws, nodes)
+                        yield _histogram_row(forest, tree, number, nodes, sums)
+
+        return tasks.mapInArrow(count, _HISTOGRAM_ROWS)
+
+    def _choose_splits(self, histograms: DataFrame) -> DataFrame:
+        """Add up each tree's histograms, a bounded number at a time, and pick its splits."""
+
+        def merge(key: tuple, parts: pa.Table) -> pa.Table:
+            return pa.table(_histogram_row(*(value.as_py() for value in key), *_add_up(parts)))
+
+        def choose(key: tuple, parts: pa.Table) -> pa.Table:
+            nodes, sums = _add_up(parts)
+            splits = best_splits(nodes, sums.reshape(len(nodes), -1, self.spec.bins))
+            return pa.table(_one_row(forest=key[0].as_py(), splits=splits))
+
+        parts_per_tree = self.shards
+        while parts_per_tree > HISTOGRAMS_PER_SUM:
+            parts_per_tree = math.ceil(parts_per_tree / HISTOGRAMS_PER_SUM)
+            histograms = (
+                histograms.withColumn("shard", F.col("shard") % parts_per_tree)
+                .groupBy("forest", "tree", "shard")
+                .applyInArrow(merge, _HISTOGRAM_ROWS)
+            )
+        return histograms.groupBy("forest", "tree").applyInArrow(choose, _SPLIT_ROWS)
+
+
+def _one_row(**values: int | np.ndarray) -> pa.RecordBatch:
+    """A batch of one row, in which arrays travel as bytes."""
     return pa.RecordBatch.from_pydict(
         {
             name: [value.tobytes()] if isinstance(value, np.ndarray) else np.int32([value])
@@ -184,82 +169,28 @@ def _record(**values: int | np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _collect_splits(rows: DataFrame) -> dict[int, np.ndarray]:
-    """Each forest's splits sorted by node. `ForestSpec` bounds how many there can be."""
+def _histogram_row(
+    forest: int, tree: int, shard: int, nodes: np.ndarray, sums: np.ndarray
+) -> pa.RecordBatch:
+    return _one_row(forest=forest, tree=tree, shard=shard, nodes=nodes, sums=sums)
+
+
+def _add_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that any of a tree's histogram rows reached, and one row of sums for each."""
+    parts = parts.sort_by("shard")
+    ids = [np.frombuffer(part.as_buffer(), np.int64) for part in parts["nodes"]]
+    sums = [np.frombuffer(part.as_buffer(), complex) for part in parts["sums"]]
+    nodes = np.unique(np.concatenate(ids))
+    total = np.zeros((len(nodes), len(sums[0]) // len(ids[0])), complex)
+    for part_nodes, part_sums in zip(ids, sums, strict=True):
+        total[np.searchsorted(nodes, part_nodes)] += part_sums.reshape(len(part_nodes), -1)
+    return nodes, total
+
+
+def _collect_splits(rows: DataFrame) -> Splits:
+    """Fetch the splits, whose number `ForestSpec` bounds."""
     parts = {}
     for forest, splits in rows.collect():
         parts.setdefault(forest, []).append(np.frombuffer(splits, SPLIT))
     joined = {forest: np.concatenate(arrays) for forest, arrays in parts.items()}
     return {forest: splits[np.argsort(splits["node"])] for forest, splits in joined.items()}
-
-
-def _grow_within_shard(tasks: DataFrame, spec: ForestSpec, tree_groups: int) -> dict[int, np.ndarray]:
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task, trees, shard in _read_task(batches, spec, tree_groups):
-            yield _record(forest=task["forest"], splits=shard.grow(trees, spec.depth))
-
-    return _collect_splits(tasks.mapInArrow(grow, _SPLIT_ROWS))
-
-
-def _grow_across_shards(
-    tasks: DataFrame, spec: ForestSpec, tree_groups: int, shards: int
-) -> dict[int, np.ndarray]:
-    levels = []
-    tasks = tasks.persist()
-    try:
-        while len(levels) < spec.depth:
-            histograms = _count_level(tasks, spec, tree_groups, tuple(levels))
-            levels.append(_collect_splits(_choose_splits(histograms, spec, shards)))
-    finally:
-        tasks.unpersist()
-    return {
-        forest: np.concatenate([level[forest] for level in levels if forest in level])
-        for forest in levels[0]
-    }
-
-
-def _count_level(
-    tasks: DataFrame, spec: ForestSpec, tree_groups: int, levels: Sequence[Mapping[int, np.ndarray]]
-) -> DataFrame:
-    """Per shard and tree: the histograms of the nodes below the `levels` found so far."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task, trees, shard in _read_task(batches, spec, tree_groups):
-            forest = task["forest"]
-            for tree in trees:
-                draws = shard.draw(np.array([tree]))
-                for level in levels:
-                    draws = shard.descend(draws, level.get(forest, np.empty(0, SPLIT)))
-                if len(nodes := np.unique(draws.node)):
-                    sums = shard.histograms(draws, nodes)
-                    yield _record(forest=forest, tree=tree, shard=task["shard"], nodes=nodes, sums=sums)
-
-    return tasks.mapInArrow(count, _HISTOGRAM_ROWS)
-
-
-def _choose_splits(histograms: DataFrame, spec: ForestSpec, shards: int) -> DataFrame:
-    """Add up each tree's histograms, a bounded number at a time, and pick its splits."""
-
-    def add_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        parts = parts.sort_by("shard")
-        ids = [np.frombuffer(part.as_buffer(), np.int64) for part in parts["nodes"]]
-        sums = [np.frombuffer(part.as_buffer(), complex) for part in parts["sums"]]
-        nodes = np.unique(np.concatenate(ids))
-        total = np.zeros((len(nodes), len(sums[0]) // len(ids[0])), complex)
-        for part_nodes, part_sums in zip(ids, sums, strict=True):
-            total[np.searchsorted(nodes, part_nodes)] += part_sums.reshape(len(part_nodes), -1)
-        return nodes, total.reshape(len(nodes), -1, spec.bins)
-
-    def merge(key: tuple, parts: pa.Table) -> pa.Table:
-        forest, tree, shard = (value.as_py() for value in key)
-        nodes, sums = add_up(parts)
-        return pa.table(_record(forest=forest, tree=tree, shard=shard, nodes=nodes, sums=sums))
-
-    def choose(key: tuple, parts: pa.Table) -> pa.Table:
-        return pa.table(_record(forest=key[0].as_py(), splits=best_splits(*add_up(parts))))
-
-    while shards > HISTOGRAMS_PER_SUM:
-        shards = math.ceil(shards / HISTOGRAMS_PER_SUM)
-        regrouped = histograms.withColumn("shard", F.col("shard") % shards)
-        histograms = regrouped.groupBy("forest", "tree", "shard").applyInArrow(merge, _HISTOGRAM_ROWS)
-    return histograms.groupBy("forest", "tree").applyInArrow(choose, _SPLIT_ROWS)

@@ -1,29 +1,23 @@
 """Ways of predicting rows with forests that never saw them."""
 
-from itertools import count
+import itertools
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.statistics import mean_absolute_error, r_squared
-from paceline.models.design import Design, feature_matrix, row_hash
-from paceline.models.forest import Forest
-from paceline.models.prediction import mean_vote, predict, predict_out_of_bag, predict_out_of_fold
-from paceline.models.splits import Shard, to_bins
-from paceline.models.training import MAX_FOLDS, ForestSpec, fit_forest, fit_forests
+from paceline.models.binning import MAX_FOLDS
+from paceline.models.design import Design, row_hash
+from paceline.models.prediction import predict, predict_out_of_bag, predict_out_of_fold
+from paceline.models.spec import DEFAULT_SPEC, ForestSpec
+from paceline.models.training import fit_forest, fit_forests
 from paceline.operators.ranks import with_ordinal
-from paceline.operators.sizing import collect_small, spread
+from paceline.runtime.scratch import materialize
+from paceline.runtime.sizing import collect_small
 from paceline.schemas import ATHLETE, DAY
-from paceline.sources.scratch import materialize
 
 FOLDS = 5
 MIN_ROWS = 5
 
-_MIN_ATHLETE_ROWS = 10
-_ATHLETE_SPEC = ForestSpec(trees=32, depth=4, bins=8)
-
 
 def usable_rows(design: Design) -> Design:
     """The labelled rows, or none if they are too few to validate anything."""
@@ -37,7 +31,7 @@ def with_shuffled_folds(design: Design, seed: int) -> Design:
     Should a handful of rows all land in one fold, they are dealt again.
     """
     rows = design.labelled().rows
-    for deal in count():
+    for deal in itertools.count():
         dealt = rows.withColumn("fold", F.pmod(row_hash("fold", seed + deal), FOLDS).cast("int"))
         row_count, is_mixed = dealt.agg(F.count("*"), F.min("fold") < F.max("fold")).first()
         if row_count < MIN_ROWS:
@@ -54,7 +48,7 @@ def with_athlete_folds(design: Design) -> Design:
     return design.with_rows(rows.join(materialize(folds), ATHLETE))
 
 
-def cross_validate(design: Design, spec: ForestSpec = ForestSpec()) -> DataFrame:
+def cross_validate(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> DataFrame:
     """Predict each row from the other folds, beside their mean label as a `baseline`.
 
     The rows may bring any `fold` column of whole numbers from 0. Under two folds give no rows.
@@ -78,20 +72,21 @@ def cross_validate(design: Design, spec: ForestSpec = ForestSpec()) -> DataFrame
     return predictions.select(*DAY, "fold", "actual", baseline.alias("baseline"), "predicted")
 
 
-def leave_one_out(design: Design, spec: ForestSpec = ForestSpec()) -> DataFrame:
+def leave_one_out(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> DataFrame:
     """Predict each usable row with trees for which every row but itself could be drawn."""
     usable = usable_rows(design)
     return predict_out_of_bag(usable, fit_forest(usable, spec), spec)
 
 
-def validate_forward(design: Design, spec: ForestSpec = ForestSpec()) -> DataFrame:
+def validate_forward(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> DataFrame:
     """Predict the latest fifth of each athlete's rows from everyone's earlier rows.
 
     Neighbouring days resemble each other, which flatters shuffled folds but not this test.
     `baseline` is the mean label of the athlete's own training rows.
     """
     athlete = Window.partitionBy(*ATHLETE)
-    is_latest = F.row_number().over(athlete.orderBy(F.desc("date"))) * FOLDS <= F.count("*").over(athlete)
+    recency = F.row_number().over(athlete.orderBy(F.desc("date")))
+    is_latest = recency * FOLDS <= F.count("*").over(athlete)
     baseline = F.avg(F.when(~F.col("is_held_out"), F.col("label"))).over(athlete)
     rows = design.labelled().rows.withColumn("is_held_out", is_latest)
     rows = materialize(rows.withColumn("baseline", baseline))
@@ -99,56 +94,3 @@ def validate_forward(design: Design, spec: ForestSpec = ForestSpec()) -> DataFra
     forest = fit_forest(design.with_rows(rows.where(~F.col("is_held_out"))), spec)
     predictions = predict(design.with_rows(rows.where("is_held_out")), forest)
     return predictions.select(*DAY, "actual", "baseline", "predicted")
-
-
-def validate_per_athlete(design: Design, spec: ForestSpec = _ATHLETE_SPEC) -> DataFrame:
-    """Cross-validate a forest of each athlete's own, and name the feature that drives it.
-
-    An athlete has at most one row a day, so all of theirs fit one task.
-    """
-    features = design.features
-
-    def fit(rows: pa.Table) -> Forest:
-        values = feature_matrix(rows, len(features))
-        ranks = np.outer(spec.edge_shares, np.isfinite(values).sum(axis=0)).astype(int)
-        edges = np.nan_to_num(np.take_along_axis(np.sort(values, axis=0), ranks, axis=0).T)
-        labels, hashes = rows["label"].to_numpy(), rows["row_hash"].to_numpy()
-        shard = Shard(to_bins(values, edges), spec.bins, labels, hashes)
-        return Forest.from_splits(features, shard.grow(np.arange(spec.trees), spec.depth), edges)
-
-    def validate(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("row_hash")
-        values, predicted = feature_matrix(rows, len(features)), np.empty(rows.num_rows)
-        for fold in range(FOLDS):
-            held_out = np.arange(rows.num_rows) % FOLDS == fold
-            forest = fit(rows.filter(~held_out))
-            predicted[held_out] = mean_vote(forest.tree_predictions(values[held_out]))
-        importances, actual = fit(rows).importances(), rows["label"].to_numpy()
-        top_feature = features[importances.argmax()] if importances.any() else None
-        return pa.table(
-            {
-                "athlete_id": rows["athlete_id"],
-                "top_feature": pa.array([top_feature] * rows.num_rows, pa.string()),
-                "actual": actual,
-                "baseline": np.full(rows.num_rows, actual.mean()),
-                "predicted": predicted,
-            }
-        )
-
-    actual, predicted = F.col("actual"), F.col("predicted")
-    schema = "athlete_id bigint, top_feature string, actual double, baseline double, predicted double"
-    return (
-        spread(design.labelled().rows, *ATHLETE)
-        .select("*", spec.bootstrap_hash(), F.count("*").over(Window.partitionBy(*ATHLETE)).alias("n"))
-        .where(F.col("n") >= _MIN_ATHLETE_ROWS)
-        .groupBy(*ATHLETE)
-        .applyInArrow(validate, schema)
-        .groupBy(*ATHLETE)
-        .agg(
-            F.count("*").alias("n_rows"),
-            mean_absolute_error(actual, F.col("baseline")).alias("baseline_mae"),
-            mean_absolute_error(actual, predicted).alias("mae"),
-            r_squared(actual, predicted).alias("r2"),
-            F.max("top_feature").alias("top_feature"),
-        )
-    )

@@ -49,6 +49,12 @@ def with_span(days: DataFrame, keys: Sequence[str], counts: Column | None = None
     ).where(F.col("date").between(F.col("first_day"), F.col("last_day")))
 
 
+def keys_with_days(days: DataFrame, keys: Sequence[str], at_least: int) -> DataFrame:
+    """The rows of the keys that have enough of them."""
+    counted = days.withColumn("_days", F.count("*").over(Window.partitionBy(*keys)))
+    return counted.where(F.col("_days") >= at_least).drop("_days")
+
+
 def forward_fill(days: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Give null values the latest earlier day's; nulls before the first value stay."""
     so_far = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)

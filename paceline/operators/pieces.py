@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paceline.operators.ranks import with_weight_before
-from paceline.sources.scratch import materialize
+from paceline.runtime.scratch import materialize
 
 PIECE_ROWS_SETTING = "spark.paceline.pieceRows"
 WHOLE = -1
@@ -38,7 +38,7 @@ def distinct_in_word(order: str) -> Column:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where a table's oversized sequences are cut: one row per page of each."""
+    """Where a table's oversized sequences are cut: one row per page and piece that needs it."""
 
     pages: DataFrame
     keys: list[str]
@@ -67,29 +67,10 @@ class Cuts:
 
         page_bits = min(size.bit_length() - 1, _MAX_PAGE_BITS)
         page = F.shiftright(order, page_bits).alias("_page")
-        counted = (
-            rows.groupBy(*keys, page, F.shiftright(order, WORD_BITS))
-            .agg(F.count("*").alias("_rows"), distinct_in_word(order).alias("_distinct"))
-            .groupBy(*keys, "_page")
-            .agg(F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"))
-            .join(oversized, keys)
-        )
-        bucket = F.expr(f"_page div {size}")
-        located = with_weight_before(materialize(counted), keys, "_page", bucket, F.col("_distinct"))
-
+        counted = _count_pages(rows, keys, order, page).join(oversized, keys)
         # A piece owns the pages that start in it, so it may end up to a page late.
-        first = F.expr(f"greatest(weight_before - {reach_ahead + (1 << page_bits)}, 0) div {size}")
-        last = F.expr(f"(least(weight_before + _distinct + {reach_back}, total_weight) - 1) div {size}")
-        piece = Window.partitionBy(*keys, "_piece")
-        pages = located.withColumn("_piece", F.explode(F.sequence(first, last))).select(
-            *oversized.columns,
-            "_page",
-            "_piece",
-            (F.col("_piece") != F.expr(f"weight_before div {size}")).alias("_is_overlap"),
-            (F.col("_rows") > 2 * F.col("_distinct")).alias("_is_crowded"),
-            F.min("weight_before").over(piece).alias("_offset"),
-            F.col("total_weight").alias("length"),
-        )
+        reach_ahead += 1 << page_bits
+        pages = _assign_pieces(materialize(counted), keys, size, reach_back, reach_ahead)
         return cls(materialize(pages), keys, page)
 
     def place(self, rows: DataFrame) -> DataFrame:
@@ -110,3 +91,35 @@ class Cuts:
         """Salt a table with one row per key, so that joining it does not reunite the pieces."""
         pieces = self.pages.select(*self.keys, "_piece").distinct()
         return materialize(attributes.join(pieces, self.keys, "left").fillna({"_piece": WHOLE}))
+
+
+def _count_pages(rows: DataFrame, keys: list[str], order: str, page: Column) -> DataFrame:
+    """The number of `_rows` in each page, and how many of them are `_distinct`."""
+    words = rows.groupBy(*keys, page, F.shiftright(order, WORD_BITS)).agg(
+        F.count("*").alias("_rows"), distinct_in_word(order).alias("_distinct")
+    )
+    return words.groupBy(*keys, "_page").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct")
+    )
+
+
+def _assign_pieces(
+    counted: DataFrame, keys: list[str], size: int, reach_back: int, reach_ahead: int
+) -> DataFrame:
+    """Each page once per piece that needs it, with the `_offset` at which that piece begins."""
+    bucket = F.expr(f"_page div {size}")
+    located = with_weight_before(counted, keys, "_page", bucket, F.col("_distinct"))
+    located = located.withColumnsRenamed({"weight_before": "_start", "total_weight": "length"})
+    first_piece = F.expr(f"greatest(_start - {reach_ahead}, 0) div {size}")
+    last_piece = F.expr(f"(least(_start + _distinct + {reach_back}, length) - 1) div {size}")
+    return (
+        located.withColumn("_piece", F.explode(F.sequence(first_piece, last_piece)))
+        .withColumns(
+            {
+                "_is_overlap": F.col("_piece") != F.expr(f"_start div {size}"),
+                "_is_crowded": F.col("_rows") > 2 * F.col("_distinct"),
+                "_offset": F.min("_start").over(Window.partitionBy(*keys, "_piece")),
+            }
+        )
+        .drop("_start", "_rows", "_distinct")
+    )

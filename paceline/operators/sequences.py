@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paceline.operators.pieces import WHOLE, Cuts
-from paceline.sources.scratch import materialize
+from paceline.runtime.scratch import materialize
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 

@@ -15,7 +15,7 @@ _MICROS = 1_000_000
 
 
 def _combine(fragments: DataFrame, keys: Sequence[str], *groups: Column | str) -> DataFrame:
-    totals = [c for c in fragments.columns if c not in (*keys, "first_ts", "last_ts") and c[0] != "_"]
+    totals = fragments.drop(*keys, "first_ts", "last_ts", "_scope", "_opens", "_session").columns
     combined = fragments.groupBy(*keys, *groups).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
@@ -54,5 +54,7 @@ def join_sessions(fragments: DataFrame, keys: Sequence[str], gap: int) -> DataFr
     """
     day = utc_day_number("first_ts")
     margin = F.make_dt_interval(secs=F.lit(gap))
-    stays_in_day = utc_day_number(F.col("first_ts") - margin) == utc_day_number(F.col("last_ts") + margin)
-    return _join_within(_join_within(fragments, keys, day, gap), keys, F.when(stays_in_day, day), gap)
+    earliest, latest = F.col("first_ts") - margin, F.col("last_ts") + margin
+    stays_in_day = utc_day_number(earliest) == utc_day_number(latest)
+    within_days = _join_within(fragments, keys, day, gap)
+    return _join_within(within_days, keys, F.when(stays_in_day, day), gap)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.plans.inputs import Inputs
+from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, ATHLETE
-from paceline.sources.scratch import materialize
 from paceline.sources.store import Warehouse
 from paceline.transforms import activities, samples, scoring
 
@@ -50,7 +50,8 @@ def store_scores(warehouse: Warehouse, raw_samples: DataFrame, routed: DataFrame
         unscored_activities=scoring.failures(outcomes),
         scoring_report=scoring.count_outcomes(outcomes),
     )
-    return warehouse.replace("activities", scoring.merge_scores(outcomes, stored["enriched_samples"]))
+    scored = scoring.merge_scores(outcomes, stored["enriched_samples"])
+    return warehouse.replace("activities", scored)
 
 
 def score_activities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from paceline.models import explain, prediction, report, training, validation
 from paceline.models.design import DECOUPLING, RACE_EFFICIENCY, Design
 from paceline.models.forest import Forest
-from paceline.models.training import NO_FOLD, ForestSpec
-from paceline.operators.sizing import spread
+from paceline.models.per_athlete import validate_per_athlete
+from paceline.models.spec import DEFAULT_SPEC, ForestSpec
+from paceline.models.training import NO_FOLD
 from paceline.plans.inputs import Inputs
+from paceline.runtime.scratch import materialize
+from paceline.runtime.sizing import spread
 from paceline.schemas import DAY
-from paceline.sources.scratch import materialize
 from paceline.sources.store import Warehouse
 
 
@@ -22,14 +24,15 @@ def fit_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     design = _design(spark, data_dir, RACE_EFFICIENCY)
     table = Warehouse(spark, out_dir).table("efficiency_forest")
     training.fit_forest(design).save(table)
-    predictions = prediction.predict(design.with_rows(spread(design.rows, *DAY)), Forest.load(table))
+    every_day = design.with_rows(spread(design.rows, *DAY))
+    predictions = prediction.predict(every_day, Forest.load(table))
     return predictions.select(*DAY, "actual", "predicted")
 
 
 def kfold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each day's race efficiency from the other four of five shuffled folds."""
     design = _design(spark, data_dir, RACE_EFFICIENCY)
-    folded = validation.with_shuffled_folds(design, ForestSpec.seed)
+    folded = validation.with_shuffled_folds(design, DEFAULT_SPEC.seed)
     return validation.cross_validate(folded).drop("baseline")
 
 
@@ -51,7 +54,7 @@ def unseen_athlete_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validate an efficiency model for every athlete, and name what drives each."""
-    return validation.validate_per_athlete(_design(spark, data_dir, RACE_EFFICIENCY))
+    return validate_per_athlete(_design(spark, data_dir, RACE_EFFICIENCY))
 
 
 def explain_fitted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,8 @@ def explain_fitted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     design = _design(spark, data_dir, DECOUPLING).labelled()
     explained = explain.explain_rows(design, training.fit_forest(design))
     attributions = explain.unpivot_attributions(explained, design.features)
-    return attributions.select(*DAY, "feature", "feature_value", "impact", "base_value", "predicted")
+    columns = ("feature", "feature_value", "impact", "base_value", "predicted")
+    return attributions.select(*DAY, *columns)
 
 
 def efficiency_from_history(
@@ -75,7 +79,7 @@ def efficiency_from_history(
 
 
 def report_decoupling(
-    days: DataFrame, warehouse: Warehouse, spec: ForestSpec = ForestSpec()
+    days: DataFrame, warehouse: Warehouse, spec: ForestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The decoupling model's report on a feature table. Its few rows are validated one by one."""
     design = validation.usable_rows(Design.of(days, DECOUPLING))
@@ -85,14 +89,15 @@ def report_decoupling(
 
 
 def report_efficiency(
-    days: DataFrame, warehouse: Warehouse, spec: ForestSpec = ForestSpec()
+    days: DataFrame, warehouse: Warehouse, spec: ForestSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The efficiency model's report on a feature table, with linear what-if coefficients."""
     warehouse = warehouse.within("efficiency")
     design = validation.with_shuffled_folds(Design.of(days, RACE_EFFICIENCY), spec.seed)
     forests = training.fit_forests(design, [NO_FOLD, *range(validation.FOLDS)], spec)
     forest = forests.pop(NO_FOLD)
-    rows = report.report_on(design, forest, prediction.predict_out_of_fold(design, forests), warehouse)
+    validated = prediction.predict_out_of_fold(design, forests)
+    rows = report.report_on(design, forest, validated, warehouse)
     leading = [name for name, _ in report.ranked_features(forest)[: report.WHAT_IF_FEATURES]]
     return report.with_what_if_model(rows, days, leading, RACE_EFFICIENCY, warehouse)
 

@@ -2,7 +2,8 @@
 -- uses: ride_samples
 WITH runs AS (
     SELECT *,
-        place - row_number() OVER (PARTITION BY athlete_id, activity_id, is_work ORDER BY seq) AS run
+        place - row_number() OVER (PARTITION BY athlete_id, activity_id, is_work ORDER BY seq)
+            AS run
     FROM ride_samples
 ), bridged AS (
     SELECT *,
@@ -16,5 +17,6 @@ WITH runs AS (
     FROM bridged
 )
 SELECT *,
-    count(*) FILTER (changed) OVER (PARTITION BY athlete_id, activity_id ORDER BY seq) AS interval_id
+    count(*) FILTER (changed) OVER (PARTITION BY athlete_id, activity_id ORDER BY seq)
+        AS interval_id
 FROM changes

@@ -28,13 +28,14 @@ WITH halved AS (
         round_even(if(bool_or(has_hr), avg(filled_hr), min(filled_hr)) * 1000, 0) / 1000 AS avg_hr,
         round_even(avg(power) * 1000, 0) / 1000 AS avg_power,
         round_even(
-            CASE WHEN count(*) < 30 THEN avg(power) ELSE pow(avg(pow(rolling, 4)), 0.25) END * 1000, 0
+            if(count(*) < 30, avg(power), pow(avg(pow(rolling, 4)), 0.25)) * 1000, 0
         ) / 1000 AS np_power
     FROM halved
     GROUP BY ALL
 ), blocks AS (
     SELECT *, avg_power / ftp AS intensity,
-        lead(duration, 1, 0) OVER (PARTITION BY athlete_id, activity_id ORDER BY interval_id) AS rest,
+        lead(duration, 1, 0) OVER (PARTITION BY athlete_id, activity_id ORDER BY interval_id)
+            AS rest,
         CASE WHEN duration < 60 OR with_pulse < 2 OR early = 0 THEN 0
             ELSE round_even(100 * (early - late) / early * 1000, 0) / 1000 END AS decoupling
     FROM means

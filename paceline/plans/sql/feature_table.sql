@@ -2,7 +2,8 @@
 WITH wide AS (
     FROM (
         SELECT * REPLACE (
-            rtrim(regexp_replace(lower(interval_label), '[^a-z0-9]+', '_', 'g'), '_') AS interval_label
+            rtrim(regexp_replace(lower(interval_label), '[^a-z0-9]+', '_', 'g'), '_')
+                AS interval_label
         )
         FROM label_ewma_features
     )

@@ -2,8 +2,9 @@
 WITH efforts AS (
     SELECT *,
         row_number() OVER (PARTITION BY athlete_id, activity_id ORDER BY interval_id)
-        - row_number() OVER (PARTITION BY athlete_id, activity_id, interval_label ORDER BY interval_id)
-            AS run
+        - row_number() OVER (
+            PARTITION BY athlete_id, activity_id, interval_label ORDER BY interval_id
+        ) AS run
     FROM labelled_blocks
     WHERE status = 1
 )

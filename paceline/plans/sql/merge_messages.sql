@@ -1,6 +1,7 @@
 -- uses: message_entries
 WITH files AS (
-    SELECT athlete_id, source_file, max(message_seq) FILTER (message_name = 'session') AS last_session
+    SELECT athlete_id, source_file,
+        max(message_seq) FILTER (message_name = 'session') AS last_session
     FROM file_messages
     GROUP BY ALL
 ), last_writes AS (
@@ -10,7 +11,8 @@ WITH files AS (
     WHERE turn > 0 AND (message_seq = last_session
         OR name NOT IN ('avg_speed', 'enhanced_avg_speed', 'total_ascent', 'enhanced_total_ascent'))
     QUALIFY row_number() OVER (
-        PARTITION BY athlete_id, source_file, name ORDER BY turn DESC, message_seq DESC, entry_no DESC
+        PARTITION BY athlete_id, source_file, name
+        ORDER BY turn DESC, message_seq DESC, entry_no DESC
     ) = 1
 )
 SELECT athlete_id, source_file,

@@ -20,7 +20,8 @@ WITH ranked AS (
     FROM (SELECT *, unnest(range(n % 2, n + 1, 2)) AS k FROM correlated)
 )
 SELECT target, athlete_id, feature, n, r AS spearman_r,
-    1 - if(n % 2 = 0, abs(r) * sum(term), 2 / pi() * (asin(abs(r)) + abs(r) * sum(term))) AS p_value,
+    1 - if(n % 2 = 0, abs(r) * sum(term), 2 / pi() * (asin(abs(r)) + abs(r) * sum(term)))
+        AS p_value,
     CASE WHEN p_value < 0.001 THEN '***' WHEN p_value < 0.01 THEN '**' WHEN p_value < 0.05 THEN '*'
         ELSE 'n.s.' END AS significance
 FROM terms

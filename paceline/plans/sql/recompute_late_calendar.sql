@@ -23,7 +23,8 @@ WITH RECURSIVE marked AS (
         pow(2, -1 / 42) * ctl + (1 - pow(2, -1 / 42)) * coalesce(total, 0),
         pow(2, -1 / 7) * atl + (1 - pow(2, -1 / 7)) * coalesce(total, 0)
     FROM smoothed s
-    LEFT JOIN loads l ON l.edition = s.edition AND l.athlete_id = s.athlete_id AND l.date = s.date + 1
+    LEFT JOIN loads l ON l.edition = s.edition AND l.athlete_id = s.athlete_id
+        AND l.date = s.date + 1
     WHERE s.date < last_day
 )
 SELECT athlete_id, date, n.etrimp, n.ctl AS ctl_today, n.atl AS atl_today,

@@ -3,7 +3,8 @@ WITH measures AS (
     SELECT athlete_id, count(*) AS n_rows, avg(abs(actual - predicted)) AS mae,
         CASE WHEN min(actual) < max(actual)
             THEN 1 - sum(pow(actual - predicted, 2)) / regr_sxx(actual, actual) END AS r2,
-        least(min(actual), min(predicted)) AS lowest, greatest(max(actual), max(predicted)) AS highest
+        least(min(actual), min(predicted)) AS lowest,
+        greatest(max(actual), max(predicted)) AS highest
     FROM forest_predictions
     WHERE actual IS NOT NULL
     GROUP BY ROLLUP (athlete_id)

@@ -55,7 +55,8 @@ def cluster_intervals(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Group work blocks into kinds of effort without the rules, and store the `effort_centres`."""
     points = clustering.effort_points(labels.distinct_blocks(Inputs(spark, data_dir).ride_blocks))
     centres = clustering.learn_centres(points)
-    Warehouse(spark, out_dir).replace("effort_centres", clustering.describe_centres(points, centres))
+    described = clustering.describe_centres(points, centres)
+    Warehouse(spark, out_dir).replace("effort_centres", described)
     return clustering.with_nearest_centre(points.rows, centres)
 
 

@@ -7,9 +7,9 @@ from paceline.models import explain, linear, prediction
 from paceline.models.design import RACE_EFFICIENCY, Design, feature_names
 from paceline.models.forest import Forest
 from paceline.models.report import WHAT_IF_FEATURES
+from paceline.runtime.scratch import materialize
 from paceline.schemas import DAY
 from paceline.sources.exports import export_attributions
-from paceline.sources.scratch import materialize
 from paceline.sources.store import Warehouse
 from paceline.sources.tables import InputTables
 
@@ -47,7 +47,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shap_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split each day's prediction into one impact per feature, and export them as `attributions`."""
+    """Split each day's prediction into one impact per feature, and export the `attributions`."""
     model = _StoredModel(spark, data_dir)
     attributions = explain.unpivot_attributions(materialize(model.explained()), model.features)
     export_attributions(attributions, Warehouse(spark, out_dir).table("attributions"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from paceline.functions.numbers import to_number
-from paceline.operators.sizing import small_frame
+from paceline.runtime import filesystem
+from paceline.runtime.sizing import small_frame
 from paceline.schemas import SAMPLES
-from paceline.sources import files
 
 _ATHLETE_FOLDER = r"\Aathlete_id=([0-9]+)/"
 _PATH_HASH_BITS = 30
@@ -26,7 +26,7 @@ def read_file_tree(
     does not list empty files, nor names that start with a dot or an underscore.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
-    below_root = F.substr("path", F.lit(len(files.qualified(spark, root).rstrip("/")) + 2))
+    below_root = F.substr("path", F.lit(len(filesystem.qualified(spark, root).rstrip("/")) + 2))
     athlete = F.regexp_extract(below_root, _ATHLETE_FOLDER, 1).try_cast("bigint")
     modified = F.shiftleft(F.unix_seconds("modificationTime"), _PATH_HASH_BITS)
     return reader.load(root).select(
@@ -60,6 +60,6 @@ def union_batches(spark: SparkSession, folders: Sequence[str], schema: str = SAM
     batches = [
         conform(spark.read.parquet(folder), schema).withColumn("batch", F.lit(index))
         for index, folder in enumerate(folders)
-        if any(name[0] not in "._" for name in files.list_names(spark, folder))
+        if any(name[0] not in "._" for name in filesystem.list_names(spark, folder))
     ]
     return reduce(DataFrame.unionByName, batches, small_frame(spark, [], f"{schema}, batch int"))

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from paceline.operators.concurrency import run_together
-from paceline.operators.sizing import small_frame
-from paceline.sources import files
-from paceline.sources.scratch import new_folder
+from paceline.runtime import filesystem
+from paceline.runtime.concurrency import run_together
+from paceline.runtime.scratch import new_folder
+from paceline.runtime.sizing import small_frame
 
 MERGES_BEFORE_REWRITE = 32
 
@@ -136,7 +136,7 @@ class StoredTable:
         return f"{self.path}/{commit.name}"
 
     def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, f"{self.path}/_commits")
+        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
         return [_Commit(*name.split("-")) for name in names]
 
     def _live_commits(self, before_batch: int | None = None) -> list[_Commit]:
@@ -161,7 +161,7 @@ class StoredTable:
     def _commit(self, kind: str, batch: str, write: Callable[[str], None]) -> str:
         commit = _Commit(f"{self._next_number():010d}", kind, batch, uuid.uuid4().hex[:8])
         write(self._folder(commit))
-        files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+        filesystem.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
         return self._folder(commit)
 
 

@@ -5,9 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline import schemas, settings
-from paceline.operators.sizing import collect_small
+from paceline.runtime import filesystem
+from paceline.runtime.sizing import collect_small
 from paceline.settings import IntervalRule, Sports
-from paceline.sources import files
 from paceline.sources.folders import read_file_tree
 
 _MAX_SETTING_ROWS = 1_000
@@ -24,7 +24,7 @@ class InputTables:
         return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(name))
+        return filesystem.exists(self.spark, self.path(name))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

@@ -18,15 +18,17 @@ def maintain_label_seconds(
     blocks: DataFrame, rules: Sequence[IntervalRule], warehouse: Warehouse
 ) -> DataStreamWriter:
     """Keep the table `weekly_labels` current; each batch writes only the totals it changed."""
-    weeks = periods.label_seconds_by_week(labels.label_blocks(labels.distinct_blocks(blocks), rules))
-    return each_batch(weeks, warehouse, warehouse.table("weekly_labels", _WEEK_LABEL).merge, "update")
+    labelled = labels.label_blocks(labels.distinct_blocks(blocks), rules)
+    table = warehouse.table("weekly_labels", _WEEK_LABEL)
+    return each_batch(periods.label_seconds_by_week(labelled), warehouse, table.merge, "update")
 
 
 def stream_label_seconds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Label blocks as they arrive, and keep each athlete's weekly time per label current."""
-    tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, out_dir).within("live_labels")
+    tables = InputTables(spark, data_dir)
+    warehouse = Warehouse(spark, out_dir).within("live_labels")
     blocks = as_stream(tables.ride_blocks, tables.path("ride_blocks"), warehouse)
     catch_up(maintain_label_seconds(blocks, tables.rules, warehouse))
     return warehouse.table("weekly_labels", _WEEK_LABEL).read()

@@ -43,10 +43,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], number: str) -> DataF
         state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
 
     paged = stream.withColumn("_page", F.shiftright(number, _PAGE_BITS))
-    schema = paged.select(*page, *(F.array(name).alias(name) for name in values)).schema.toNullable()
-    return (
-        paged.mapInArrow(pack, schema)
-        .groupBy(*page)
-        .applyInPandasWithState(keep_new, schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
-        .select(*keys, F.inline(F.arrays_zip(*values)))
-    )
+    as_arrays = paged.select(*page, *(F.array(name).alias(name) for name in values))
+    schema = as_arrays.schema.toNullable()
+    pages = paged.mapInArrow(pack, schema).groupBy(*page)
+    never = GroupStateTimeout.NoTimeout
+    new_rows = pages.applyInPandasWithState(keep_new, schema, "seen binary", "append", never)
+    return new_rows.select(*keys, F.inline(F.arrays_zip(*values)))

@@ -38,7 +38,8 @@ def stream_model_errors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Score arriving training days with the stored forest, and track its error month by month."""
-    tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, out_dir).within("live_errors")
+    tables = InputTables(spark, data_dir)
+    warehouse = Warehouse(spark, out_dir).within("live_errors")
     days = as_stream(tables.training_days, tables.path("training_days"), warehouse)
     catch_up(maintain_predictions(days, Forest.from_nodes(tables.forest_nodes), warehouse))
     return read_monthly_errors(warehouse)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from paceline.operators.concurrency import run_together
+from paceline.runtime.concurrency import run_together
 from paceline.schemas import ACTIVITY, FILE_SAMPLES, FILE_SUMMARIES
 from paceline.sources.store import StoredTable, Warehouse
 from paceline.sources.tables import InputTables
@@ -44,7 +44,8 @@ def stream_ingest_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Ingest activity files as they are uploaded, and list what is stored of each activity."""
-    tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, out_dir).within("live_files")
+    tables = InputTables(spark, data_dir)
+    warehouse = Warehouse(spark, out_dir).within("live_files")
     uploads = as_stream(tables.activity_files, tables.path("activity_files"), warehouse)
     catch_up(maintain_ingested_files(uploads, warehouse))
 

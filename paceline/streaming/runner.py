@@ -8,25 +8,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paceline.sources.store import Warehouse
 
-BATCHES = 3
+_BACKLOG_BATCHES = 3
+_MAX_FILES_PER_BATCH = 4_000
 
 
-def as_stream(rows: DataFrame, path: str, warehouse: Warehouse, batches: int = BATCHES) -> DataFrame:
-    """Stream the columns of `rows` from their Parquet table at `path`, in about `batches` steps.
+def as_stream(rows: DataFrame, path: str, warehouse: Warehouse) -> DataFrame:
+    """Stream the columns of `rows` from their Parquet table at `path`, in several batches.
 
     A folder of several files is followed in place, so a later run picks up files added to it.
-    Spark takes whole files per step, so a table in one file is first split, once.
+    Spark takes whole files per batch, so a table in one file is first split, once.
     """
     spark, file_count = rows.sparkSession, len(rows.inputFiles())
     if file_count == 1:
         parts = warehouse.table("arrivals")
         if not parts.folders():
-            rows_per_file = math.ceil(rows.count() / batches)
+            rows_per_file = math.ceil(rows.count() / _BACKLOG_BATCHES)
             parts.publish(rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
         (path,) = parts.folders()
         file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    files_per_batch = max(math.ceil(file_count / batches), 1)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    files_per_batch = min(math.ceil(max(file_count, 1) / _BACKLOG_BATCHES), _MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def each_batch(

@@ -10,9 +10,9 @@ from paceline.functions import physiology
 from paceline.operators.sessions import condense_fragments, join_sessions
 from paceline.plans.inputs import Inputs
 from paceline.plans.intervals import labelled_intervals
+from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, BLOCK
 from paceline.settings import IntervalRule
-from paceline.sources.scratch import materialize
 from paceline.sources.store import Warehouse
 from paceline.streaming.copies import first_arrivals
 from paceline.streaming.runner import as_stream, catch_up, each_batch
@@ -35,7 +35,9 @@ def _new_timed_samples(samples: DataFrame, *channels: str) -> DataFrame:
     return first_arrivals(plain, ACTIVITY, "seq").withColumn("ts", F.timestamp_micros("ts"))
 
 
-def maintain_scores(samples: DataFrame, routed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_scores(
+    samples: DataFrame, routed: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep the table `activity_scores` current; each batch writes only the scores it changed."""
     thresholds = materialize(routed.select(*ACTIVITY, "thhr"))
     new = first_arrivals(samples.select(*ACTIVITY, "seq", "heart_rate", "has_hr"), ACTIVITY, "seq")
@@ -46,7 +48,8 @@ def maintain_scores(samples: DataFrame, routed: DataFrame, warehouse: Warehouse)
         .agg(F.count("*").alias("sample_count"), F.sum(points).alias("points"))
         .withColumn("etrimp", physiology.etrimp(F.col("points")))
     )
-    return each_batch(scores, warehouse, warehouse.table("activity_scores", ACTIVITY).merge, "update")
+    table = warehouse.table("activity_scores", ACTIVITY)
+    return each_batch(scores, warehouse, table.merge, "update")
 
 
 def stream_activity_scores(
@@ -73,7 +76,8 @@ def maintain_intervals(
     intervals = warehouse.table("intervals", ACTIVITY)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = kept.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        arrived = kept.append(stamped, batch_id)
         touched = sightings.append(arrived.select(*ACTIVITY, "batch_id").distinct(), batch_id)
         seen = sightings.read().join(touched, ACTIVITY, "left_semi")
         (first_batch,) = seen.agg(F.min("batch_id")).first()

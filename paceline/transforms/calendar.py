@@ -15,7 +15,7 @@ from paceline.operators.daily import (
     with_ewmas,
     with_span,
 )
-from paceline.operators.sizing import spread
+from paceline.runtime.sizing import spread
 from paceline.schemas import ATHLETE, DAY
 from paceline.settings import FATIGUE_HALFLIFE, FITNESS_HALFLIFE
 

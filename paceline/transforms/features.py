@@ -13,7 +13,7 @@ from paceline.functions.dates import utc_date
 from paceline.functions.names import label_column
 from paceline.functions.statistics import pearson
 from paceline.operators.daily import Ewma, densify_days, with_ewmas, with_span
-from paceline.operators.sizing import spread
+from paceline.runtime.sizing import spread
 from paceline.schemas import ATHLETE, DAY
 from paceline.settings import BASE_LABELS, FEATURE_HALFLIVES, RACE_LABELS
 

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from paceline.functions.names import file_name, file_stem, has_fit_extension
 from paceline.functions.numbers import prefer_nonzero
+from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, FILE_SAMPLES, FILE_SUMMARIES
 from paceline.sources.fit import decode_content, fit_instant, manufacturer_name
-from paceline.sources.scratch import materialize
 
 
 def list_files(files: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ The rules become one CASE expression, so labelling needs neither a join nor a sh
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions import physiology
 from paceline.functions.numbers import double_sql
-from paceline.operators.sizing import small_frame
+from paceline.runtime.sizing import small_frame
 from paceline.schemas import ACTIVITY, BLOCK
 from paceline.settings import (
     DEFAULT_RULES,

@@ -21,7 +21,7 @@ def _total(value: Column | str) -> Column:
 
 
 def volume_by_week(activities: DataFrame) -> DataFrame:
-    """Per athlete, week and category: distance, climbing, load and its change on the week before."""
+    """Per athlete, week and category: distance, climbing, load and its change on last week."""
     weekdays = F.bit_or(F.expr("shiftleft(1, weekday(date))"))
     weeks = (
         activities.where(F.col("date").isNotNull())
@@ -86,8 +86,9 @@ def structure_by_month(labelled: DataFrame) -> DataFrame:
         .when(label.startswith("Z2_"), "endurance")
         .otherwise("structured")
     )
-    seconds = [_total(F.when(F.col("kind") == name, F.col("duration"))).alias(name) for name in kinds]
-    days = dated_blocks(labelled).withColumn("kind", kind).groupBy(*DAY).agg(*seconds, *target_measures())
+    blocks = dated_blocks(labelled).withColumn("kind", kind)
+    seconds = [_total(F.when(F.col("kind") == k, F.col("duration"))).alias(k) for k in kinds]
+    days = blocks.groupBy(*DAY).agg(*seconds, *target_measures())
     months = days.groupBy("athlete_id", month_start("date").alias("month_start")).agg(
         *(F.sum(name).alias(f"{name}_seconds") for name in kinds),
         F.try_divide(F.sum("surge"), F.sum("surge") + F.sum("structured")).alias("surge_share"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from paceline.operators.rolling import trailing
 from paceline.operators.sequences import Sequences
 from paceline.operators.versions import top_per_key
+from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, DAY
-from paceline.sources.scratch import materialize
 from paceline.transforms.scoring import power_rides
 
 CURVE_SECONDS = (5, 30, 60, 300, 1200, 3600)

@@ -133,8 +133,12 @@ def audit_recordings(samples: DataFrame) -> DataFrame:
     """Per recording: copies, missing values, pauses, clock faults and the longest HR dropout."""
     position, seconds = F.col("position"), F.unix_seconds("ts")
     has_pulse = F.col("heart_rate") != 0
-    needed = samples.select(*ACTIVITY, "seq", "ts", "heart_rate", F.isnull("power").alias("no_power"))
-    looks_back = {"last_seconds": previous(seconds), "last_pulse": previous(F.when(has_pulse, position))}
+    no_power = F.isnull("power").alias("no_power")
+    needed = samples.select(*ACTIVITY, "seq", "ts", "heart_rate", no_power)
+    looks_back = {
+        "last_seconds": previous(seconds),
+        "last_pulse": previous(F.when(has_pulse, position)),
+    }
     rows = Sequences.of(needed, ACTIVITY, "seq").scan(looks_back).result()
 
     step = seconds - F.col("last_seconds")
@@ -172,6 +176,6 @@ def sensor_quantiles(samples: DataFrame) -> DataFrame:
             *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
         )
 
-    distinct = samples.select(*ACTIVITY, "seq", *_CHANNELS).distinct()
-    sketches = distinct.groupBy("athlete_id").agg(F.array(*map(sketch, _CHANNELS)).alias("channels"))
+    athletes = samples.select(*ACTIVITY, "seq", *_CHANNELS).distinct().groupBy("athlete_id")
+    sketches = athletes.agg(F.array(*map(sketch, _CHANNELS)).alias("channels"))
     return sketches.select("athlete_id", F.inline("channels")).where(F.col("value_count") > 0)

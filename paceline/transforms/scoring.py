@@ -76,6 +76,7 @@ def work_flags(samples: DataFrame, routed: DataFrame, work_share: float = WORK_S
 def enrich_samples(samples: DataFrame, routed: DataFrame) -> DataFrame:
     """Every distinct, usable sample with its filled heart rate, zone, points and work flag."""
     carried = ("ts", "heart_rate", "cadence", "has_hr")
+    added = ("filled_hr", "hr_zone", "points", "is_work")
     recordings = usable_recordings(samples, routed, carried, SMOOTHING_REACH, SMOOTHING_REACH)
     return (
         with_work_flags(recordings)
@@ -83,7 +84,7 @@ def enrich_samples(samples: DataFrame, routed: DataFrame) -> DataFrame:
         .withColumn("filled_hr", filled_heart_rate())
         .withColumn("points", physiology.zone_points(F.col("filled_hr"), F.col("thhr")))
         .withColumn("hr_zone", physiology.zone_name(F.col("points")))
-        .select(*ACTIVITY, "date", "seq", "power", *carried, "filled_hr", "hr_zone", "points", "is_work")
+        .select(*ACTIVITY, "date", "seq", "power", *carried, *added)
     )
 
 

@@ -95,7 +95,7 @@ def recording(activity_id: str, power: Sequence, **columns) -> list[dict]:
         "has_hr": True,
     } | columns
     return [
-        {name: value[index] if isinstance(value, list) else value for name, value in columns.items()}
+        {name: v[index] if isinstance(v, list) else v for name, v in columns.items()}
         for index in range(len(power))
     ]
 
@@ -119,7 +119,7 @@ def block(interval_id: int, avg_power: float | None, duration: int, day: int = 0
 
 
 def study_days(count: int, athletes: int = 4, **columns: Sequence) -> pa.Table:
-    """Days on which both targets follow `ctl` and `tempo_7d_ewma`, with a few odd feature values."""
+    """Days whose targets follow `ctl` and `tempo_7d_ewma`, with a few odd feature values."""
     random = np.random.default_rng(7)
     fitness, tempo = random.uniform(20, 90, count), random.uniform(0, 600, count)
     temperature = random.integers(-5, 30, count).astype(float)
@@ -145,6 +145,7 @@ def study_days(count: int, athletes: int = 4, **columns: Sequence) -> pa.Table:
 
 def column(rows: DataFrame, *names: str, by: str | Sequence[str] = "activity_id") -> list:
     """One column as a list, or several as a list of tuples, in the order of `by`."""
-    table = rows.toArrow().sort_by([(key, "ascending") for key in ([by] if isinstance(by, str) else by)])
+    keys = [by] if isinstance(by, str) else by
+    table = rows.toArrow().sort_by([(key, "ascending") for key in keys])
     values = [table[name].to_pylist() for name in names]
     return values[0] if len(names) == 1 else list(zip(*values, strict=True))

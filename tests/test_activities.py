@@ -86,7 +86,7 @@ def test_zone_edges_belong_to_the_lower_zone(spark, data_folder):
     assert zones == [(n, f"z{n}" if n else None) for n in (0, 1, 2, 2, 3, 3, 4, 4, 5, 5, 0, 2)]
 
 
-def test_scores_come_from_samples_then_the_stored_load_then_a_default(spark, data_folder, warehouse):
+def test_scores_come_from_samples_or_stored_loads_or_a_default(spark, data_folder, warehouse):
     uploads = [
         upload(1, "a_no_monitor", stored_load=99),
         upload(2, "b_silent_monitor", unknown_110="Run"),
@@ -104,7 +104,8 @@ def test_scores_come_from_samples_then_the_stored_load_then_a_default(spark, dat
     expected = [(20, "samples"), (40, "samples"), (55, "stored"), (10, "default")]
     assert column(scores, "etrimp", "origin") == expected
 
-    unscored, enriched = (warehouse.table(n).read() for n in ("unscored_activities", "enriched_samples"))
+    unscored = warehouse.table("unscored_activities").read()
+    enriched = warehouse.table("enriched_samples").read()
     assert column(unscored, "reason") == ["no_power", "no_samples"]
     assert column(enriched, "hr_zone", "is_work") == [("z1", 1)] * 1200 + [("z2", None)] * 1200
     report = warehouse.table("scoring_report").read()
@@ -123,7 +124,7 @@ def test_scores_come_from_samples_then_the_stored_load_then_a_default(spark, dat
 
 def test_an_upsert_takes_only_newer_uploads_and_replaces_rows_whole(spark, warehouse):
     table = warehouse.table("uploads", ACTIVITY, UPLOADS)
-    first = [upload(2, "a", threshold_power=200), upload(1, "a"), upload(5, "b", threshold_power=300)]
+    first = [upload(2, "a", threshold_power=2), upload(1, "a"), upload(5, "b", threshold_power=300)]
     second = [upload(3, "a"), upload(4, "b", threshold_power=1), upload(6, "A")]
     for batch in (first, second, first):
         upsert_uploads(table, spark.createDataFrame(as_table("activities_raw", batch)))

@@ -7,8 +7,8 @@ import pandas as pd
 from pytest import approx
 
 from paceline.operators.daily import Ewma, densify_days, with_ewmas, with_span
-from paceline.operators.sizing import small_frame
 from paceline.plans import features, load
+from paceline.runtime.sizing import small_frame
 from paceline.schemas import ATHLETE, DAY
 from tests.builders import START, block, column, upload
 from tests.comparing import assert_same_rows
@@ -18,7 +18,7 @@ def test_smoothing_follows_the_recurrence_over_a_century(spark):
     random = np.random.default_rng(1)
     loads = np.where(random.random(36_500) < 0.2, random.uniform(1, 9_000, 36_500), 0)
     loads[[0, -1]], loads[9_000:20_000] = 100, 0
-    rows = [(1, date(1950, 1, 1) + timedelta(int(day)), loads[day]) for day in np.flatnonzero(loads)]
+    rows = [(1, date(1950, 1, 1) + timedelta(day), x) for day, x in enumerate(loads) if x]
     ewmas = [Ewma(f"h{halflife}", "load", halflife) for halflife in (1, 7, 42, 365)]
 
     days = with_span(small_frame(spark, rows, "athlete_id int, date date, load double"), ATHLETE)
@@ -28,7 +28,8 @@ def test_smoothing_follows_the_recurrence_over_a_century(spark):
     for ewma in ewmas:
         expected = pd.Series(loads).ewm(halflife=ewma.halflife, adjust=False).mean()
         np.testing.assert_allclose(dense[ewma.today], expected, rtol=0, atol=1e-9)
-        np.testing.assert_allclose(dense[ewma.name], expected.shift(fill_value=0), rtol=0, atol=1e-9)
+        lagged = expected.shift(fill_value=0)
+        np.testing.assert_allclose(dense[ewma.name], lagged, rtol=0, atol=1e-9)
 
 
 def test_the_calendar_fills_rest_days_and_lags_by_one_day(spark, data_folder):
@@ -51,7 +52,10 @@ def test_the_calendar_fills_rest_days_and_lags_by_one_day(spark, data_folder):
 
 def test_features_never_see_their_own_day_and_end_with_the_last_block(spark, data_folder):
     folder = data_folder(
-        activities_raw=[upload(1, stored_load=40, unknown_110="Run"), upload(2, day=4, stored_load=9)],
+        activities_raw=[
+            upload(1, stored_load=40, unknown_110="Run"),
+            upload(2, day=4, stored_load=9),
+        ],
         ride_blocks=[block(1, 100, 200, day=1), block(1, 100, 200, day=3, avg_hr=0)],
     )
     table = features.export_features(spark, folder)

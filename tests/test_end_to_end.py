@@ -8,7 +8,9 @@ from tests.builders import column
 from tests.fit_files import ride_file
 
 
-def test_one_athletes_folder_becomes_an_explained_model(spark, small_dir, tmp_path, warehouse, monkeypatch):
+def test_one_athletes_folder_becomes_an_explained_model(
+    spark, small_dir, tmp_path, warehouse, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     (tmp_path / "files").mkdir()
     for ride in range(8):

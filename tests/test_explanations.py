@@ -23,9 +23,10 @@ def random_forest(random, features: int, depth: int) -> Forest:
     nodes = []
 
     def grow(tree: int, slot: int) -> int:
-        is_split = slot < 2**depth and random.random() < 0.8
-        cover = grow(tree, 2 * slot) + grow(tree, 2 * slot + 1) if is_split else random.integers(1, 50)
-        feature = random.integers(features) if is_split else -1
+        feature, cover = -1, random.integers(1, 50)
+        if slot < 2**depth and random.random() < 0.8:
+            feature = random.integers(features)
+            cover = grow(tree, 2 * slot) + grow(tree, 2 * slot + 1)
         nodes.append((tree << 32 | slot, feature, random.integers(4) / 1, cover, random.normal()))
         return cover
 
@@ -56,6 +57,8 @@ def test_impacts_are_exact_shapley_values(seed, features, depth):
     rows = random.choice([0, 1, 1.5, 3, 9, np.nan], (2, features))
     impacts = shapley_values(forest, rows)
 
+    looked_up = shapley_values(forest, np.tile(rows, (70, 1)))
+    np.testing.assert_allclose(looked_up, np.tile(impacts, (70, 1)), rtol=0, atol=1e-12)
     assert base_value(forest) == pytest.approx(worth(forest, rows[0], set()))
     predictions = forest.tree_predictions(rows).mean(axis=0)
     assert base_value(forest) + impacts.sum(axis=1) == pytest.approx(predictions)

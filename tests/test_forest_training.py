@@ -7,16 +7,21 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from paceline.models import training, validation
 from paceline.models.design import RACE_EFFICIENCY, Design
 from paceline.models.explain import variance_importances
 from paceline.models.forest import Forest
+from paceline.models.prediction import predict
+from paceline.models.spec import ForestSpec
 from paceline.models.splits import Shard, times_drawn
-from paceline.models.training import ForestSpec
 from paceline.plans import forests
+from paceline.runtime.scratch import materialize
 from paceline.schemas import FOREST_NODES
+from paceline.sources.tables import InputTables
 from tests.builders import column, study_days
 
 SMALL = ForestSpec(trees=40, depth=4)
@@ -64,7 +69,8 @@ def test_every_node_takes_the_split_that_an_exhaustive_search_finds(seed, rows):
         check(forest.left[at], weights * goes_left, levels_left - 1)
         check(forest.left[at] + 1, weights * ~goes_left, levels_left - 1)
 
-    for root, weights in zip(forest.roots, times_drawn(shard.row_hashes, forest.trees), strict=True):
+    samples = times_drawn(shard.row_hashes, forest.trees)
+    for root, weights in zip(forest.roots, samples, strict=True):
         check(root, weights, 3)
 
 
@@ -85,12 +91,14 @@ def test_many_shards_grow_the_same_forest_as_one(spark, monkeypatch):
 
 
 def test_a_saved_forest_loads_unchanged_and_keeps_its_importances(spark, warehouse):
-    forest, table = training.fit_forest(design_of(spark, study_days(200)), SMALL), warehouse.table("f")
+    forest = training.fit_forest(design_of(spark, study_days(200)), SMALL)
+    table = warehouse.table("forest")
     forest.save(table)
     assert_same_forest(Forest.load(table), forest)
 
     nodes = spark.read.schema(FOREST_NODES).parquet(f"{table.folders()[0]}/nodes")
-    ranked = dict(column(variance_importances(nodes), "feature", "importance", by="importance_rank"))
+    importances = variance_importances(nodes)
+    ranked = dict(column(importances, "feature", "importance", by="importance_rank"))
     assert list(ranked)[:2] == ["ctl", "tempo_7d_ewma"]
     assert [ranked.get(name, 0) for name in forest.features] == pytest.approx(forest.importances())
 
@@ -108,11 +116,12 @@ def test_a_row_has_no_say_in_its_own_leave_one_out_prediction(spark):
 
 def test_nothing_is_learned_from_a_callers_held_out_fold(spark):
     def predictions(**changes: np.ndarray) -> list[tuple]:
-        design = design_of(spark, study_days(90, fold=np.arange(90) % 3 * 4, **changes), carried=["fold"])
+        folded = study_days(90, fold=np.arange(90) % 3 * 4, **changes)
+        design = design_of(spark, folded, carried=["fold"])
         return column(validation.cross_validate(design, SMALL), "predicted", "baseline", by="date")
 
     days, others_in_fold = study_days(90), (np.arange(90) % 3 == 0) & (np.arange(90) > 0)
-    shifted = {name: days[name].to_numpy() + 30 * others_in_fold for name in ("ctl", RACE_EFFICIENCY)}
+    shifted = {n: days[n].to_numpy() + 30 * others_in_fold for n in ("ctl", RACE_EFFICIENCY)}
     before, after = predictions(), predictions(**shifted)
     assert after[0] == pytest.approx(before[0], abs=1e-12)
     assert after[1] != pytest.approx(before[1])
@@ -120,7 +129,11 @@ def test_nothing_is_learned_from_a_callers_held_out_fold(spark):
 
 @pytest.mark.parametrize(
     ("job", "least_r2"),
-    [(forests.fit_forest, 0.8), (forests.kfold_predictions, 0.6), (forests.leave_one_out_predictions, 0.5)],
+    [
+        (forests.fit_forest, 0.8),
+        (forests.kfold_predictions, 0.6),
+        (forests.leave_one_out_predictions, 0.5),
+    ],
 )
 def test_accuracy_on_the_supplied_days(spark, medium_dir, job, least_r2):
     rows = job(spark, medium_dir).toPandas()
@@ -169,6 +182,25 @@ def test_a_forest_that_could_not_be_sent_to_executors_is_refused():
 
 
 def test_too_many_folds_are_refused(spark):
-    design = design_of(spark, study_days(40))
+    design = design_of(spark, study_days(40, fold=np.arange(40)), carried=["fold"])
     with pytest.raises(ValueError, match="folds"):
-        validation.cross_validate(design.with_rows(design.rows.withColumn("fold", F.dayofyear("date"))))
+        validation.cross_validate(design)
+
+
+def test_held_out_accuracy_matches_that_of_mllibs_forest(spark, medium_dir):
+    design = Design.of(InputTables(spark, medium_dir).training_days, RACE_EFFICIENCY).labelled()
+    rows = materialize(design.rows.withColumn("features", F.transform("features", F.zeroifnull)))
+    seen, unseen = (rows.where(F.dayofmonth("date") % 2 == parity) for parity in (0, 1))
+
+    ours = predict(design.with_rows(unseen), training.fit_forest(design.with_rows(seen), SMALL))
+    as_vectors = {"features": array_to_vector(F.col("features")), "actual": F.col("label")}
+    learner = RandomForestRegressor(
+        numTrees=SMALL.trees,
+        maxDepth=SMALL.depth,
+        featureSubsetStrategy="all",
+        predictionCol="predicted",
+        seed=SMALL.seed,
+    )
+    theirs = learner.fit(seen.withColumns(as_vectors)).transform(unseen.withColumns(as_vectors))
+    expected = r_squared(theirs.drop("features").toPandas())
+    assert r_squared(ours.toPandas()) == pytest.approx(expected, abs=0.04)

@@ -41,7 +41,7 @@ def test_the_test_checksum_is_the_standard_one():
     assert crc(b"123456789") == 0xBB3D
 
 
-def test_each_fault_gets_its_verdict_and_only_readable_files_supersede(spark, data_folder, warehouse):
+def test_faults_get_verdicts_and_only_readable_files_supersede(spark, data_folder, warehouse):
     good, record = ride_file([100, 200]), Message(RECORD, {7: "H"})
     cases = [
         ("empty.fit", b"", "bad_header", None),
@@ -121,7 +121,8 @@ def test_supplied_and_scrambled_files_read_as_a_plain_reader_reads_them(
     for length in range(1, 150):
         damaged = bytearray(ride_file([200] * length))
         damaged[random.integers(14, len(damaged))] = random.integers(256)
-        contents += [bytes(damaged), fit_file(bytes(damaged[14:-2])), fit_file(random.bytes(length))]
+        resealed = fit_file(bytes(damaged[14:-2]))
+        contents += [bytes(damaged), resealed, fit_file(random.bytes(length))]
     files = uploaded(*((f"{number:04d}", content) for number, content in enumerate(contents)))
 
     faults, records = [], []
@@ -172,7 +173,7 @@ def test_a_folder_tree_is_ingested_and_a_rerun_leaves_the_same_table(spark, tmp_
 
 
 def test_stems_and_copies(spark, data_folder):
-    files = [("a.b/.hidden", b""), ("x.tar.FiT", b"1"), ("bare", b""), ("d/end.", b"1"), ("..", b"2")]
+    files = {"a.b/.hidden": b"", "x.tar.FiT": b"1", "bare": b"", "d/end.": b"1", "..": b"2"}.items()
     listing = ingest.scan_activity_files(spark, data_folder(activity_files=uploaded(*files)))
     assert column(listing, "activity_id", "is_fit", "top_level", "copy_of", by="file_id") == [
         (".hidden", False, False, None),

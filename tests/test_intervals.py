@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pytest import approx
 
 from paceline.plans import intervals, recordings
-from paceline.schemas import BLOCK
+from paceline.schemas import ACTIVITY, BLOCK
 from tests.builders import block, column, recording, upload
 
 
@@ -105,6 +105,6 @@ def test_the_compact_store_keeps_each_activity_together_and_in_order(spark, medi
     for path in Path(folder).glob("*.parquet"):
         keys = pq.read_table(path, columns=["athlete_id", "activity_id", "seq"])
         assert keys.equals(keys.sort_by([(name, "ascending") for name in keys.column_names]))
-        activities_per_file.append(keys.group_by(["athlete_id", "activity_id"]).aggregate([]).num_rows)
+        activities_per_file.append(keys.group_by(ACTIVITY).aggregate([]).num_rows)
     assert min(activities_per_file) > 1
     assert sum(activities_per_file) == manifest.count()

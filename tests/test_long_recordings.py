@@ -30,7 +30,7 @@ def awkward_ride(random, name: str, count: int, seq_steps: list[int]) -> list[di
         name,
         in_runs(random, [None, 0, 120, 199, 200, 260, 420], [1, 2, 13, 15, 16, 17, 33, 210], count),
         seq=(np.cumsum(random.choice(seq_steps, count)) - 300).tolist(),
-        ts=[START + timedelta(seconds=s) if known else None for s, known in zip(seconds, has_clock)],
+        ts=[START + timedelta(0, seconds[n]) if has_clock[n] else None for n in range(count)],
         heart_rate=in_runs(random, [None, 0, 120, 150, 175], [1, 5, 20, 150], count),
     )
 

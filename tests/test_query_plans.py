@@ -17,7 +17,10 @@ def plan_of(spark, capsys):
         rows.explain()
         return capsys.readouterr().out
 
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield plan
@@ -45,7 +48,7 @@ def test_interval_detection_shuffles_samples_once_and_stays_in_the_jvm(spark, sm
 
 def test_normalized_power_reads_only_the_columns_that_it_needs(spark, small_dir, plan_of):
     plan = plan_of(jobs()["normalized_power"](spark, small_dir))
-    assert "ReadSchema: struct<athlete_id:bigint,activity_id:string,seq:bigint,power:double>" in plan
+    assert "struct<athlete_id:bigint,activity_id:string,seq:bigint,power:double>" in plan
     assert shuffles_above(plan, "samples") == 1
 
 

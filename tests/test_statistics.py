@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from paceline.functions.statistics import correlation_p_value
 from paceline.models.linear import leave_one_out_linear, linear_coefficients
 from paceline.operators.ranks import with_ordinal
-from paceline.operators.sizing import small_frame
 from paceline.plans import intervals, load, recordings, statistics, stored_forest
+from paceline.runtime.sizing import small_frame
 from paceline.schemas import BLOCK, DAY
 from paceline.statements import statement
 from tests.builders import column, study_days
@@ -37,14 +37,16 @@ def test_rank_correlation_with_ties_signs_and_extreme_magnitudes(spark, data_fol
 
 
 def test_p_values_at_known_points(spark):
-    rows = small_frame(spark, [(0.8, 5), (-1.0, 6), (None, 7), (1e-9, 1_000_002)], "r double, n long")
+    cases = [(0.8, 5), (-1.0, 6), (None, 7), (1e-9, 1_000_002)]
+    rows = small_frame(spark, cases, "r double, n bigint")
     rows = rows.withColumn("p", correlation_p_value(F.col("r"), F.col("n")))
     near_one = 1 - 1e-6 * np.sqrt(2 / np.pi)
     assert column(rows, "p", by="n") == pytest.approx([0.1040880387, 0, None, near_one], abs=1e-10)
 
 
 def test_the_what_if_model_is_least_squares_on_the_five_leading_features(spark, medium_dir):
-    leading = list(stated("feature_importances", medium_dir).nsmallest(5, "importance_rank").feature)
+    importances = stated("feature_importances", medium_dir)
+    leading = list(importances.nsmallest(5, "importance_rank").feature)
     days = pd.read_parquet(f"{medium_dir}/training_days.parquet")[[*leading, "target_race_ef"]]
     days = days[np.isfinite(days).all(axis=1)]
     terms = stored_forest.linear_surrogate(spark, medium_dir).toPandas().set_index("term")
@@ -77,7 +79,8 @@ def test_a_row_that_alone_makes_the_fit_unique_gets_no_prediction(spark):
 
 
 def test_fitted_halflives_are_the_best_of_the_grid(spark, small_dir):
-    days = stated("training_calendar", small_dir).merge(stated("daily_targets", small_dir), "left", DAY)
+    targets = stated("daily_targets", small_dir)
+    days = stated("training_calendar", small_dir).merge(targets, "left", DAY)
     fits = statistics.fit_load_response(spark, small_dir).collect()
     assert len(fits) == (days.groupby("athlete_id").target_race_ef.count() >= 10).sum() > 0
     for fit in fits:
@@ -109,13 +112,14 @@ def efforts(medium_dir) -> tuple[pd.DataFrame, np.ndarray]:
 
 def test_clusters_are_tight_and_blocks_join_the_nearest(spark, medium_dir, warehouse, efforts):
     blocks, points = efforts
-    rows = statistics.cluster_intervals(spark, medium_dir, warehouse.root).toPandas().sort_values(BLOCK)
+    clustered = statistics.cluster_intervals(spark, medium_dir, warehouse.root)
+    rows = clustered.toPandas().sort_values(BLOCK)
     np.testing.assert_allclose(rows[["z_intensity", "z_duration", "z_cadence"]], points, atol=1e-9)
     assert (rows.distance**2).mean() < 0.75
 
     centres = warehouse.table("effort_centres").read().toPandas().sort_values("cluster_no")
     assert list(centres.block_count) == list(np.bincount(rows.cluster_no, minlength=18))
-    raw, at = (np.column_stack([t.intensity, np.log(t.duration), t.cadence]) for t in (blocks, centres))
+    raw, at = (np.c_[t.intensity, np.log(t.duration), t.cadence] for t in (blocks, centres))
     distances = np.linalg.norm((raw[:, None] - at) / raw.std(axis=0), axis=2)
     np.testing.assert_allclose(rows.distance, distances.min(axis=1), atol=1e-9)
 
@@ -155,7 +159,8 @@ def test_effort_standings_are_close_and_keep_the_order(spark, medium_dir):
     rows = intervals.approx_effort_percentiles(spark, medium_dir).toPandas().sort_values("ef")
     assert len(rows) == stated("labelled_blocks", medium_dir).query("status == 1").ef.count()
     for _, peers in rows.groupby("interval_label"):
-        below, up_to = (peers.ef.rank(method="min") - 1) / len(peers), peers.ef.rank(method="max", pct=True)
+        below = (peers.ef.rank(method="min") - 1) / len(peers)
+        up_to = peers.ef.rank(method="max") / len(peers)
         assert peers.standing.between(below - 0.01, up_to + 0.01).all()
         assert peers.standing.is_monotonic_increasing
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paceline.operators.sizing import small_frame
+from paceline.runtime.scratch import new_folder
+from paceline.runtime.sizing import small_frame
 from paceline.sources import store
-from paceline.sources.scratch import new_folder
 
 SCHEMA = "ride string, block int"
 

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from paceline.cli import jobs
 from paceline.plans import ingest
+from paceline.runtime import filesystem
 from paceline.schemas import ACTIVITY, DAY
-from paceline.sources import files
 from paceline.statements import statement
 from paceline.streaming.files import stream_ingest_files
 from paceline.streaming.samples import stream_intervals, stream_recording_sessions
@@ -30,7 +30,7 @@ def deliver(folder: str, table: str, *arrivals: list[dict]) -> None:
 
 def run_with_a_stop(spark, name: str, data_dir: str, out_dir: str, monkeypatch):
     """Stop the job right after its second batch first commits something, then run it again."""
-    create_marker = files.create_marker
+    create_marker = filesystem.create_marker
 
     def commit_then_stop(session, path: str) -> None:
         create_marker(session, path)
@@ -38,7 +38,7 @@ def run_with_a_stop(spark, name: str, data_dir: str, out_dir: str, monkeypatch):
             raise OSError("a stop made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "create_marker", commit_then_stop)
+        patch.setattr(filesystem, "create_marker", commit_then_stop)
         jobs()[name](spark, data_dir, out_dir)
     return jobs()[name](spark, data_dir, out_dir)
 
@@ -53,7 +53,7 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(
     assert_same_rows(result, run_sql(statement(name), small_dir))
 
 
-def test_streamed_files_end_up_as_the_batch_jobs_store_them(spark, medium_dir, warehouse, monkeypatch):
+def test_streamed_files_end_up_as_batch_jobs_store_them(spark, medium_dir, warehouse, monkeypatch):
     run_with_a_stop(spark, "stream_ingest_files", medium_dir, warehouse.root, monkeypatch)
     for table, job in (("summaries", ingest.ingest_activities), ("samples", ingest.ingest_samples)):
         streamed = warehouse.within("live_files").table(table, ACTIVITY).read()
@@ -65,12 +65,14 @@ def test_only_a_newer_readable_file_replaces_stored_samples(spark, data_folder,
         return {"file_id": file_id, "athlete_id": 1, "path": path, "content": content}
 
     folder = data_folder()
-    deliver(folder, "activity_files", *([file(5 + n, f"{n}.fit", ride_file([9]))] for n in range(3)))
+    originals = [[file(5 + number, f"{number}.fit", ride_file([9]))] for number in range(3)]
+    deliver(folder, "activity_files", *originals)
     stream_ingest_files(spark, folder, warehouse.root)
-    resent = [file(10, "0.fit", ride_file([])), file(1, "1.fit", ride_file([1])), file(11, "2", b"")]
+    resent = [file(10, "0.fit", ride_file([])), file(1, "1", ride_file([1])), file(11, "2", b"")]
     deliver(folder, "activity_files", resent)
     stored = stream_ingest_files(spark, folder, warehouse.root)
-    assert column(stored, "file_id", "sample_count", "power_sum") == [(10, 0, None), (6, 1, 9), (7, 1, 9)]
+    expected = [(10, 0, None), (6, 1, 9), (7, 1, 9)]
+    assert column(stored, "file_id", "sample_count", "power_sum") == expected
     rejected = warehouse.within("live_files").table("rejected_files").read()
     assert column(rejected, "reason") == ["superseded", "bad_header"]
 
@@ -104,7 +106,8 @@ def test_a_late_sample_unites_sessions_across_midnight(spark, data_folder, wareh
 
 def test_an_edit_withdraws_load_from_the_day_that_it_leaves(spark, data_folder, warehouse):
     folder = data_folder()
-    deliver(folder, "activities_raw", [upload(2, "a", stored_load=50)], [upload(5, "b", 1, stored_load=7)])
+    originals = [upload(2, "a", stored_load=50)], [upload(5, "b", day=1, stored_load=7)]
+    deliver(folder, "activities_raw", *originals)
     stream_daily_load(spark, folder, warehouse.root)
     edits = [upload(3, "a", day=1, stored_load=60), upload(4, "b", day=9, stored_load=1)]
     deliver(folder, "activities_raw", edits)
