@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.models.design import RACE_EFFICIENCY, feature_matrix
-from paceline.operators.daily import Ewma, with_ewmas, with_span
+from paceline.operators.daily import Ewma, keys_with_days, with_ewmas, with_span
 from paceline.runtime.sizing import spread
 from paceline.schemas import ATHLETE, DAY
 from paceline.settings import FATIGUE_HALFLIFE, FITNESS_HALFLIFE
