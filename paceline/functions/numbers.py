@@ -33,4 +33,5 @@ def round_half_even(value: Column, digits: int) -> Column:
 
 def double_sql(number: float) -> str:
     """A SQL literal that reads back as exactly this double."""
-    return f"double('{float(number)!r}')"
+    number = float(number)
+    return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"

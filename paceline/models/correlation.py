@@ -18,7 +18,7 @@ def pooled_spearman(design: Design) -> DataFrame:
     ties = rows.groupBy("label").agg(F.count("*").alias("ties"))
     ranks = with_weight_before(ties, [], "label", value_bucket(F.col("label")), F.col("ties"))
     centred = F.col("weight_before") + (F.col("ties") - F.col("total_weight")) / 2
-    ranked = rows.join(ranks.select("label", centred.alias("label_rank")), "label")
+    ranked = rows.join(ranks.select("label", centred.alias("label_rank")), "label", "left")
     return _correlate(ranked, [], design.features)
 
 

@@ -45,7 +45,7 @@ def with_athlete_folds(design: Design) -> Design:
     rows = design.labelled().rows
     athletes = with_ordinal(rows.select(*ATHLETE).distinct(), "athlete_id")
     folds = athletes.select(*ATHLETE, (F.col("ordinal") % FOLDS).cast("int").alias("fold"))
-    return design.with_rows(rows.join(materialize(folds), ATHLETE))
+    return design.with_rows(rows.join(materialize(folds), ATHLETE, "left"))
 
 
 def cross_validate(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> DataFrame:

@@ -5,7 +5,7 @@ however much the key recorded. Days without a row count as 0. Smoothing runs on
 and `densify_days` derives the days between them by decay, so no date spine is joined.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,53 +66,52 @@ def previous_day(column: str, keys: Sequence[str]) -> Column:
     return F.lag(column, 1, 0).over(Window.partitionBy(*keys).orderBy("date"))
 
 
-def _epoch_lengths(halflives: Iterable[int]) -> dict[int, int]:
-    """Days per epoch for each half-life. Similar half-lives share one, and so share a window."""
-    lengths, length = {}, 0
-    for halflife in sorted(set(halflives)):
-        if length < _MIN_EPOCH_HALFLIVES * halflife:
-            length = _MAX_EPOCH_HALFLIVES * halflife
-        lengths[halflife] = length
-    return lengths
-
-
 def with_ewmas(days: DataFrame, keys: Sequence[str], ewmas: Sequence[Ewma]) -> DataFrame:
-    """Add both columns of each average, counting from the key's `first_day`.
+    """Add both columns of each average to days that have their span.
 
     The recurrence unrolls into a running sum of values scaled up by 2 ** (age / halflife) and
     scaled back afterwards. That factor would overflow within twenty years, so ages restart with
-    every epoch and the previous epoch's total is carried in.
+    every epoch. Similar half-lives share an epoch length, and so a window.
     """
-    lengths = _epoch_lengths(ewma.halflife for ewma in ewmas)
-    partition = ", ".join(f"`{key}`" for key in keys)
+    groups, length = {}, 0
+    for ewma in sorted(ewmas, key=lambda ewma: ewma.halflife):
+        if length < _MIN_EPOCH_HALFLIVES * ewma.halflife:
+            length = _MAX_EPOCH_HALFLIVES * ewma.halflife
+        groups.setdefault(length, []).append(ewma)
+    for length, group in groups.items():
+        days = _smooth_in_epochs(days, keys, group, length)
+    return days
+
+
+def _smooth_in_epochs(
+    days: DataFrame, keys: Sequence[str], ewmas: Sequence[Ewma], length: int
+) -> DataFrame:
+    """Each epoch's window opens with copies of the previous epoch's rows, at negative ages."""
     age = "datediff(date, first_day)"
+    own_epoch, last_epoch = f"{age} div {length}", f"datediff(last_day, first_day) div {length}"
+    epochs = {"_epoch": f"explode(sequence({own_epoch}, least({own_epoch} + 1, {last_epoch})))"}
+    earlier_rows = f"""PARTITION BY {", ".join(f"`{key}`" for key in keys)}, _epoch
+        ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
 
-    helpers = {}
-    for halflife, length in lengths.items():
-        helpers[f"_epoch_{length}"] = f"{age} div {length}"
-        helpers[f"_growth_{halflife}"] = f"pow(2, {age} % {length} / {halflife})"
-        helpers[f"_weight_{halflife}"] = f"if({age} = 0, 1, 1 - pow(2, -1 / {halflife}))"
-
-    terms, yesterday, today = {}, {}, {}
+    factors, yesterday, today = {}, {}, {}
     for ewma in ewmas:
-        halflife, length = ewma.halflife, lengths[ewma.halflife]
-        epoch, retention = f"_epoch_{length}", double_sql(ewma.retention)
-        weighted = f"coalesce(`{ewma.source}`, 0) * _weight_{halflife}"
-        this_epoch = f"""sum(`{ewma.name}`) OVER (
-            PARTITION BY {partition}, {epoch} ORDER BY date
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-        last_epoch = f"""sum(`{ewma.name}`) OVER (
-            PARTITION BY {partition} ORDER BY {epoch}
-            RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
-        terms[ewma.name] = f"{weighted} * _growth_{halflife}"
-        yesterday[ewma.name] = f"""
-            (coalesce({this_epoch}, 0) + coalesce({last_epoch}, 0) / pow(2, {length} / {halflife}))
-            / (_growth_{halflife} * {retention})"""
+        growth, weight = f"_growth_{ewma.halflife}", f"_weight_{ewma.halflife}"
+        retention = double_sql(ewma.retention)
+        weighted = f"coalesce(`{ewma.source}` * {weight}, 0D)"
+        factors[growth] = f"pow(2, ({age} - _epoch * {length}) / {ewma.halflife})"
+        factors[weight] = f"if({age} = 0, 1, 1 - {retention})"
+        scaled_sum = f"coalesce(sum({weighted} * {growth}) OVER ({earlier_rows}), 0D)"
+        yesterday[ewma.name] = f"{scaled_sum} / ({growth} * {retention})"
         today[ewma.today] = f"`{ewma.name}` * {retention} + {weighted}"
 
-    for step in (helpers, terms, yesterday, today):
-        days = days.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    return days.drop(*helpers)
+    for step in (epochs, factors, yesterday, today):
+        days = _with_sql(days, step)
+    return days.where(f"_epoch = {own_epoch}").drop("_epoch", *factors)
+
+
+def _with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns from SQL text, which reaches the JVM in one call each however long it is."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
 def densify_days(
@@ -125,20 +124,14 @@ def densify_days(
     by_date = Window.partitionBy(*keys).orderBy("date")
     start = F.when(F.row_number().over(by_date) == 1, F.col("first_day")).otherwise(F.col("date"))
     end = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), F.col("last_day"))
-    decays = {f"_decay_{h}": F.expr(f"pow(2, -_idle / {h})") for h in {e.halflife for e in ewmas}}
+    filled = days.withColumns({"_from": F.datediff(start, "date"), "_to": F.datediff(end, "date")})
+    filled = filled.withColumn("_idle", F.explode(F.sequence("_from", "_to")))
 
-    values = {"date": "date_add(date, _idle)"}
-    values |= {amount: f"if(_idle = 0, coalesce(`{amount}`, 0), 0)" for amount in amounts}
+    decays, values = {}, {"date": "date_add(date, _idle)"}
+    values |= {amount: f"coalesce(if(_idle = 0, `{amount}`, 0), 0)" for amount in amounts}
     for ewma in ewmas:
-        decayed = f"if(_idle < 0, 0, `{ewma.today}` * _decay_{ewma.halflife})"
-        retention = double_sql(ewma.retention)
-        values[ewma.today] = decayed
-        values[ewma.name] = f"if(_idle = 0, `{ewma.name}`, {decayed} / {retention})"
-
-    return (
-        days.withColumns({"_from": F.datediff(start, "date"), "_to": F.datediff(end, "date")})
-        .withColumn("_idle", F.explode(F.sequence("_from", "_to")))
-        .withColumns(decays)
-        .withColumns({name: F.expr(sql) for name, sql in values.items()})
-        .drop("_from", "_to", "_idle", *decays)
-    )
+        decay, growth = f"_decay_{ewma.halflife}", double_sql(1 / ewma.retention)
+        decays[decay] = f"if(_idle < 0, 0, pow(2, -_idle / {ewma.halflife}))"
+        values[ewma.today] = f"`{ewma.today}` * {decay}"
+        values[ewma.name] = f"if(_idle = 0, `{ewma.name}`, `{ewma.today}` * {decay} * {growth})"
+    return _with_sql(_with_sql(filled, decays), values).drop("_from", "_to", "_idle", *decays)

@@ -45,7 +45,7 @@ def with_weight_before(
     )
     in_bucket = earlier(Window.partitionBy(*cell).orderBy(order))
     return (
-        rows.join(offsets, cell)
+        rows.join(offsets, cell, "left")
         .withColumn("weight_before", F.col("_offset") + in_bucket)
         .drop("_bucket", "_weight", "_offset")
     )

@@ -111,7 +111,8 @@ class Sequences:
         rows, window = sequences.rows, sequences.window
         if attributes is not None:
             salted = cuts.repeat_per_piece(attributes) if cuts else attributes
-            rows = rows.join(salted, sequences.partition)
+            # Sensor rows compress so well that Spark might otherwise broadcast them instead.
+            rows = rows.join(salted.hint("shuffle_hash"), sequences.partition)
 
         position = F.dense_rank().over(window).cast("bigint") - 1
         columns = {"position": position + F.col("_offset") if cuts else position}

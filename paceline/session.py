@@ -10,10 +10,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Windows keep a whole recording in memory instead of in a spillable buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
-    # Where a side's measured partitions are this small, join by hashing and spare a sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Samples compress to about two bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Streams and model jobs run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,8 +34,10 @@ def local_session(
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
             ),
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": str(cores),
             **(settings or {}),
         }

@@ -22,6 +22,8 @@ _SESSION_GAP_SECONDS = 15
 _SPAN_SECONDS = 30
 _SLIDE_SECONDS = 10
 
+_SCORES = "athlete_id bigint, activity_id string, sample_count bigint, points bigint, etrimp double"
+
 
 def _sample_stream(inputs: Inputs, warehouse: Warehouse, *columns: str) -> DataFrame:
     needed = inputs.samples.select(*ACTIVITY, "seq", *columns)
@@ -38,18 +40,31 @@ def _new_timed_samples(samples: DataFrame, *channels: str) -> DataFrame:
 def maintain_scores(
     samples: DataFrame, routed: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Keep the table `activity_scores` current; each batch writes only the scores it changed."""
+    """Keep the table `activity_scores` current; each batch writes only the scores it changed.
+
+    New samples are counted per heart rate before they meet their activity's threshold, so the
+    join sees a few hundred rows of an activity however many samples it sent.
+    """
     thresholds = materialize(routed.select(*ACTIVITY, "thhr"))
+    scores = warehouse.table("activity_scores", ACTIVITY, _SCORES)
+    points = physiology.zone_points(filled_heart_rate(), F.col("thhr")) * F.col("count")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        readings = materialize(batch.groupBy(*ACTIVITY, "has_hr", "heart_rate").count())
+        gains = (
+            readings.join(thresholds, ACTIVITY)
+            .groupBy(*ACTIVITY)
+            .agg(F.sum("count").alias("new_samples"), F.sum(points).alias("new_points"))
+        )
+        totals = gains.join(scores.read(before_batch=batch_id), ACTIVITY, "left").select(
+            *ACTIVITY,
+            (F.zeroifnull("sample_count") + F.col("new_samples")).alias("sample_count"),
+            (F.zeroifnull("points") + F.col("new_points")).alias("points"),
+        )
+        scores.merge(totals.withColumn("etrimp", physiology.etrimp(F.col("points"))), batch_id)
+
     new = first_arrivals(samples.select(*ACTIVITY, "seq", "heart_rate", "has_hr"), ACTIVITY, "seq")
-    points = physiology.zone_points(filled_heart_rate(), F.col("thhr"))
-    scores = (
-        new.join(thresholds, ACTIVITY)
-        .groupBy(*ACTIVITY)
-        .agg(F.count("*").alias("sample_count"), F.sum(points).alias("points"))
-        .withColumn("etrimp", physiology.etrimp(F.col("points")))
-    )
-    table = warehouse.table("activity_scores", ACTIVITY)
-    return each_batch(scores, warehouse, table.merge, "update")
+    return each_batch(new, warehouse, store)
 
 
 def stream_activity_scores(

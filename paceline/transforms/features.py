@@ -120,9 +120,10 @@ def correlate_halflives(
     """
     target, seconds = F.col("target_race_ef"), F.col("seconds")
     by_label = F.map_from_arrays(F.lit(list(labels)), F.array(*map(label_column, labels)))
+    per_label = F.explode(by_label).alias("interval_label", "seconds")
     series = (
         _days_with_blocks(labelled, labels)
-        .select(*DAY, "first_day", target, F.explode(by_label).alias("interval_label", "seconds"))
+        .select(*DAY, "first_day", "last_day", target, per_label)
         .where(seconds.isNotNull() | target.isNotNull())
     )
     ewmas = [Ewma(f"ewma_{halflife}d", "seconds", halflife) for halflife in halflives]

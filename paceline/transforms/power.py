@@ -84,6 +84,6 @@ def threshold_estimates(samples: DataFrame, routed: DataFrame) -> DataFrame:
         .agg(F.max("best_20min").alias("best_of_day"))
         .select(*DAY, (F.max("best_of_day").over(recent) * _TEST_SHARE).alias("estimated_ftp"))
     )
-    return tests.join(estimates, DAY).select(
+    return tests.join(estimates, DAY, "left").select(
         *ACTIVITY, "date", "best_20min", "estimated_ftp", F.col("ftp").alias("recorded_ftp")
     )

@@ -15,7 +15,6 @@ def spark():
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "2",
-        "spark.sql.ui.explainMode": "simple",
     }
     session = local_session(4, "4g", settings)
     session.sparkContext.setLogLevel("ERROR")
