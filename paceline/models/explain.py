@@ -13,12 +13,13 @@ from paceline.models.design import Design, row_hash
 from paceline.models.forest import Forest
 from paceline.models.prediction import map_features, mean_vote
 from paceline.models.shapley import base_value, shapley_values
-from paceline.runtime.sizing import small_frame, spread
+from paceline.runtime.sizing import in_tasks_of, small_frame
 from paceline.schemas import DAY
 
 TOP_FEATURES = 15
 FIRST_SAMPLE_ROWS = 2_048
 
+_ROWS_PER_TASK = 50_000
 _STANDARD_ERRORS = 4.5
 _TICKETS = 2**53
 
@@ -68,7 +69,7 @@ def explain_rows(design: Design, forest: Forest) -> DataFrame:
         }
 
     return map_features(
-        design.with_rows(spread(design.rows, *DAY)),
+        design.with_rows(in_tasks_of(design.rows, _ROWS_PER_TASK, *DAY)),
         compute,
         "impacts array<double>, feature_values array<double>, base_value double, predicted double",
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day_number
 
+Pick = Literal["latest", "next"]
+
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -17,10 +19,9 @@ def asof_fill(
     time: str,
     columns: Sequence[str],
     *,
-    row_id: str,
     among: Column,
     backfill: Sequence[str] = (),
-    pick: Literal["latest", "next"] = "latest",
+    pick: Pick = "latest",
 ) -> DataFrame:
     """Fill nulls in `columns` with the latest value that the key recorded strictly earlier.
 
@@ -28,65 +29,73 @@ def asof_fill(
     of all or the `next` one. Among equal times the greatest value wins. Only rows that meet
     `among` and have a time give or take. `<column>_recorded_at` tells when a value was recorded.
 
-    No task sorts all rows of a key. Rows look among their own day first and then at one summary
-    per day, so the largest window is a key's day or its calendar. `row_id` spreads the rows that
-    have no time.
+    No task sorts the rows of a key. They are reduced to distinct instants, which look among their
+    own day and then at one summary per day, so a window holds at most a day or a calendar.
     """
-    takes_part = among & F.col(time).isNotNull()
-    micros = F.unix_micros(time)
-    direction = {"latest": 1, "next": -1}[pick]
+    instants = (
+        rows.where(among & F.isnotnull(time))
+        .groupBy(*keys, time)
+        .agg(*(F.max(column).alias(column) for column in columns))
+    )
+    stand_ins = _stand_ins(instants, keys, time, columns, backfill, pick)
+
+    filled = {}
+    for column in columns:
+        stand_in = F.when(among, F.col(f"_for_{column}"))
+        own_time = F.when(F.isnotnull(column), F.col(time))
+        filled[column] = F.coalesce(column, stand_in["value"])
+        filled[f"{column}_recorded_at"] = F.coalesce(own_time, stand_in["time"])
+    joined = rows.join(stand_ins, [*keys, time], "left").withColumns(filled)
+    return joined.select(*rows.columns, *(f"{column}_recorded_at" for column in columns))
 
-    def reading(column: str, sign: int) -> Column:
+
+def _stand_ins(
+    instants: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Sequence[str],
+    backfill: Sequence[str],
+    pick: Pick,
+) -> DataFrame:
+    """Per instant, `_for_<column>`: the `value` that would fill a null there, and its `time`."""
+
+    def reading(column: str, prefer: Pick) -> Column:
         """A struct that is greatest for the preferred reading."""
-        fields = F.struct(
-            (micros * sign).alias("preference"),
-            F.col(column).alias("value"),
-            F.col(time).alias("time"),
-        )
-        return F.when(takes_part & F.col(column).isNotNull(), fields)
+        preference = F.unix_micros(time) * (1 if prefer == "latest" else -1)
+        fields = F.struct(preference, F.col(column).alias("value"), F.col(time).alias("time"))
+        return F.when(F.isnotnull(column), fields)
 
-    earlier = {f"_earlier_{column}": reading(column, 1) for column in columns}
-    later = {f"_later_{column}": reading(column, direction) for column in backfill}
+    earlier = {f"earlier_{column}": reading(column, "latest") for column in columns}
+    later = {f"later_{column}": reading(column, pick) for column in backfill}
 
-    def best_readings(partition: Sequence[str], order: Column) -> Column:
+    def best_readings(scope: str, partition: Sequence[str], order: str) -> list[Column]:
         window = Window.partitionBy(*partition)
-        behind = window.orderBy(order).rangeBetween(_START, -1)
+        behind = window.orderBy(order).rowsBetween(_START, -1)
         if pick == "next":
-            ahead = window.orderBy(order.desc()).rangeBetween(_START, -1)
+            ahead = window.orderBy(F.desc(order)).rowsBetween(_START, -1)
         else:
-            ahead = window.orderBy(order).rangeBetween(_START, _END)
-        return F.struct(
-            *(F.max(name).over(behind).alias(name) for name in earlier),
-            *(F.max(name).over(ahead).alias(name) for name in later),
-        )
+            ahead = window.orderBy(order).rowsBetween(_START, _END)
+        frames = dict.fromkeys(earlier, behind) | dict.fromkeys(later, ahead)
+        return [F.max(name).over(frame).alias(f"{scope}_{name}") for name, frame in frames.items()]
 
     day = [*keys, "_day"]
-    readings = rows.withColumns(
-        {"_day": F.coalesce(utc_day_number(time), F.xxhash64(row_id)), **earlier, **later}
-    )
+    readings = instants.withColumn("_day", utc_day_number(time)).repartition(*day)
+    readings = readings.withColumns(earlier | later)
     other_days = (
-        readings.where(takes_part)
-        .groupBy(*day)
-        .agg(*(F.max(name).alias(name) for name in [*earlier, *later]))
-        .select(*day, best_readings(keys, F.col("_day")).alias("_other_days"))
-    )
-    candidates = (
-        readings.join(other_days, day, "left")
-        .withColumn("_micros", micros)
-        .withColumn("_own_day", best_readings(day, F.col("_micros")))
+        readings.groupBy(*day)
+        .agg(*(F.max(name).alias(name) for name in earlier | later))
+        .select(*day, *best_readings("other_days", keys, "_day"))
     )
+    candidates = readings.select(*day, time, *best_readings("own_day", day, time))
 
-    filled = {}
-    own_day, elsewhere = F.col("_own_day"), F.col("_other_days")
-    for column in columns:
-        name = f"_earlier_{column}"
-        source = F.coalesce(name, own_day[name], elsewhere[name])
+    def best(name: str) -> Column:
+        return F.greatest(f"own_day_{name}", f"other_days_{name}")
+
+    def stand_in(column: str) -> Column:
+        choices = [best(f"earlier_{column}")]
         if column in backfill:
-            name = f"_later_{column}"
-            after = F.greatest(own_day[name], elsewhere[name])
-            source = F.coalesce(source, F.when(after["time"] > F.col(time), after))
-        source = F.when(takes_part, source)
-        filled[column] = F.coalesce(column, source["value"])
-        filled[f"{column}_recorded_at"] = source["time"]
-    names = [*rows.columns, *(f"{column}_recorded_at" for column in columns)]
-    return candidates.withColumns(filled).select(*names)
+            after = best(f"later_{column}")
+            choices.append(F.when(after["time"] > F.col(time), after))
+        return F.coalesce(*choices).alias(f"_for_{column}")
+
+    return candidates.join(other_days, day, "left").select(*keys, time, *map(stand_in, columns))

@@ -5,7 +5,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from paceline.sources.tables import InputTables
-from paceline.transforms import activities, calendar, features, labels
+from paceline.transforms.activities import (
+    assume_temperatures,
+    current_activities,
+    current_uploads,
+    describe_activities,
+    route,
+)
+from paceline.transforms.calendar import build_calendar, with_stored_load
+from paceline.transforms.features import assemble_features
+from paceline.transforms.labels import all_labels, distinct_blocks, label_blocks
 
 
 class Inputs(InputTables):
@@ -14,38 +23,41 @@ class Inputs(InputTables):
     @cached_property
     def activities(self) -> DataFrame:
         """Each activity's current upload, described, with its stored load as `etrimp`."""
-        return calendar.with_stored_load(activities.current_activities(self.uploads, self.sports))
+        return with_stored_load(current_activities(self.uploads, self.sports))
 
     @cached_property
     def routed(self) -> DataFrame:
         """Each activity with its route and the thresholds that apply to it."""
-        return activities.route(self.activities)
+        return route(self.activities)
 
     @cached_property
     def labelled_blocks(self) -> DataFrame:
         """Each stored block once, with its label and efficiency factor."""
-        return labels.label_blocks(labels.distinct_blocks(self.ride_blocks), self.rules)
+        return label_blocks(distinct_blocks(self.ride_blocks), self.rules)
 
     @cached_property
     def labels(self) -> list[str]:
         """Every label that a block can get."""
-        return labels.all_labels(self.rules)
+        return all_labels(self.rules)
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The training calendar of all uploads."""
+        return self.calendar_of(self.uploads)
 
     @cached_property
     def features(self) -> DataFrame:
         """The daily feature table of all uploads and stored blocks."""
-        return features.assemble_features(self.calendar(), self.labelled_blocks, self.labels)
+        return assemble_features(self.calendar, self.labelled_blocks, self.labels)
 
     def with_temperatures(self, described: DataFrame) -> DataFrame:
         """Activities with their temperatures assumed by this folder's settings."""
-        return activities.assume_temperatures(described, self.sports, self.month_temperatures)
+        return assume_temperatures(described, self.sports, self.month_temperatures)
 
-    def loads(self, uploads: DataFrame) -> DataFrame:
+    def loads_of(self, uploads: DataFrame) -> DataFrame:
         """Uploads as the calendar takes them, with category, temperature and load."""
-        described = activities.describe_activities(uploads, self.sports)
-        return calendar.with_stored_load(self.with_temperatures(described))
+        return with_stored_load(self.with_temperatures(describe_activities(uploads, self.sports)))
 
-    def calendar(self, uploads: DataFrame | None = None) -> DataFrame:
-        """The training calendar of the given uploads, or of all of them."""
-        current = activities.current_uploads(self.uploads if uploads is None else uploads)
-        return calendar.build_calendar(self.loads(current))
+    def calendar_of(self, uploads: DataFrame) -> DataFrame:
+        """The training calendar that follows from some uploads alone."""
+        return build_calendar(self.loads_of(current_uploads(uploads)))

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.operators.joins import keep_keys
 from paceline.plans.inputs import Inputs
 from paceline.schemas import ATHLETE
 from paceline.sources.store import Warehouse
 from paceline.transforms import calendar, features, periods, scoring
 
-_LATE_PERIOD = timedelta(days=30)
+_LATE_MICROS = timedelta(days=30) // timedelta(microseconds=1)
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each athlete's gapless `calendar` of load, fitness, fatigue and form."""
-    return Warehouse(spark, out_dir).replace("calendar", Inputs(spark, data_dir).calendar())
+    return Warehouse(spark, out_dir).replace("calendar", Inputs(spark, data_dir).calendar)
 
 
 def recompute_late_calendar(
@@ -35,12 +36,13 @@ def recompute_late_calendar(
     inputs = Inputs(spark, data_dir)
     uploads, uploaded = inputs.uploads, F.unix_micros("uploaded_at")
     (newest,) = uploads.agg(F.max(uploaded)).first()
-    is_late = uploaded > (newest or 0) - _LATE_PERIOD // timedelta(microseconds=1)
+    is_late = uploaded > (newest or 0) - _LATE_MICROS
     touched = uploads.where(is_late).select(*ATHLETE).distinct()
 
     table = Warehouse(spark, out_dir).table("calendar", ATHLETE)
-    old = table.replace(inputs.calendar(uploads.where(~is_late)))
-    new = table.merge(inputs.calendar(uploads.join(touched, ATHLETE, "left_semi")), touched=touched)
+    old = table.replace(inputs.calendar_of(uploads.where(~is_late)))
+    histories = keep_keys(uploads, touched, ATHLETE, salt_by="upload_id")
+    new = table.merge(inputs.calendar_of(histories), touched=touched)
     return calendar.calendar_changes(old.join(touched, ATHLETE, "left_semi"), new)
 
 

@@ -1,5 +1,6 @@
 """Checked moves of small data out of and into Spark, and control of parallelism."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -35,3 +36,10 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Adaptive execution sizes partitions by bytes, and would leave such a step to a few tasks.
     """
     return rows.repartition(parallelism(rows.sparkSession), *keys)
+
+
+def in_tasks_of(rows: DataFrame, rows_per_task: int, *keys: Column | str) -> DataFrame:
+    """Like `spread`, for work so heavy that a task's length must be bounded by counting rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil(rows.count() / (rows_per_task * cores)), 1)
+    return rows.repartition(waves * cores, *keys)

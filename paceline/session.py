@@ -12,6 +12,11 @@ _DEFAULTS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
     # Samples compress to about two bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Stream state never expires, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams and model jobs run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down building wide plans.

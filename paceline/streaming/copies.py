@@ -18,15 +18,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], number: str) -> DataF
 
     Without a watermark, `dropDuplicates` would keep a state row for every sample ever seen. This
     keeps a bitmap per page of consecutive numbers, which also spreads a long recording over tasks.
-    Rows are packed into arrays by page before the shuffle, so the state is met once per page. The
-    other columns must be doubles, or booleans and whole numbers without nulls.
+    Distinct rows are packed into arrays by page before the shuffle, so the state is met once per
+    page. The other columns must be doubles, or booleans and whole numbers without nulls.
     """
     page = [*keys, "_page"]
     values = [name for name in stream.columns if name not in keys]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pages = pa.table(batch).group_by(page, use_threads=False)
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            pages = distinct.group_by(page, use_threads=False)
             packed = pages.aggregate([(name, "list") for name in values])
             packed = packed.rename_columns({f"{name}_list": name for name in values})
             yield from packed.select([*page, *values]).to_batches()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from paceline.operators.joins import keep_keys
 from paceline.operators.versions import newer_versions
 from paceline.plans.inputs import Inputs
 from paceline.schemas import ACTIVITY, ATHLETE, DAY
@@ -33,7 +34,7 @@ def _maintain_summary(
         changed = current.merge(newer_versions(batch, before, ACTIVITY, "upload_id"), batch_id)
         withdrawn = before.join(changed, ACTIVITY, "left_semi")
         touched = changed.unionByName(withdrawn).select(*summary.keys).dropna().distinct()
-        affected = current.read().join(touched, summary.keys, "left_semi")
+        affected = keep_keys(current.read(), touched, summary.keys, salt_by="upload_id")
         summary.merge(summarize(affected), batch_id, touched)
 
     return each_batch(loads, warehouse, store)
@@ -41,7 +42,7 @@ def _maintain_summary(
 
 def _load_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return inputs.loads(as_stream(inputs.uploads, inputs.path("activities_raw"), warehouse))
+    return inputs.loads_of(as_stream(inputs.uploads, inputs.path("activities_raw"), warehouse))
 
 
 def maintain_daily_load(loads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -1,7 +1,6 @@
 """Cleaning activity summaries, filling their thresholds and routing them."""
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from paceline import settings
 from paceline.functions.dates import utc_clock, utc_date
 from paceline.functions.numbers import prefer_nonzero
-from paceline.operators.asof import asof_fill
+from paceline.operators.asof import Pick, asof_fill
 from paceline.operators.versions import latest_versions, newer_versions
 from paceline.schemas import ACTIVITY, ATHLETE
 from paceline.settings import DEFAULT_MONTH_TEMPERATURES, DEFAULT_SPORTS, Sports
@@ -108,7 +107,7 @@ def assume_temperatures(
     )
 
 
-def fill_thresholds(activities: DataFrame, pick: Literal["latest", "next"] = "latest") -> DataFrame:
+def fill_thresholds(activities: DataFrame, pick: Pick = "latest") -> DataFrame:
     """Give rides without thresholds those of the athlete's earlier, or else later, rides.
 
     Threshold power changes too fast with training to be taken from a later ride.
@@ -118,7 +117,6 @@ def fill_thresholds(activities: DataFrame, pick: Literal["latest", "next"] = "la
         ATHLETE,
         "start_time",
         _THRESHOLDS,
-        row_id="activity_id",
         among=F.col("activity_cat") == "cycling",
         backfill=_BACKFILLED_THRESHOLDS,
         pick=pick,
@@ -155,15 +153,17 @@ def assign_routes(activities: DataFrame) -> DataFrame:
     return activities.withColumn("route", F.when(is_power_ride, "power").otherwise("heart_rate"))
 
 
-def default_thresholds(activities: DataFrame) -> DataFrame:
-    """Add the `ftp` and `thhr` that apply, and whether each is the default."""
-    ftp, thhr = F.col("threshold_power"), F.col("thhr")
+def default_thresholds(
+    activities: DataFrame, ftp: int = settings.DEFAULT_FTP, thhr: int = settings.DEFAULT_THHR
+) -> DataFrame:
+    """Add the `ftp` and `thhr` that apply, and whether each is the given default."""
+    own_ftp, own_thhr = F.col("threshold_power"), F.col("thhr")
     return activities.withColumns(
         {
-            "ftp": prefer_nonzero(ftp, settings.DEFAULT_FTP),
-            "thhr": prefer_nonzero(thhr, settings.DEFAULT_THHR),
-            "default_ftp": F.coalesce(ftp, F.lit(0)) == 0,
-            "default_thhr": F.coalesce(thhr, F.lit(0)) == 0,
+            "ftp": prefer_nonzero(own_ftp, ftp),
+            "thhr": prefer_nonzero(own_thhr, thhr),
+            "default_ftp": F.zeroifnull(own_ftp) == 0,
+            "default_thhr": F.zeroifnull(own_thhr) == 0,
         }
     )
 

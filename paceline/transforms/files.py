@@ -8,7 +8,7 @@ from paceline.functions.names import file_name, file_stem, has_fit_extension
 from paceline.functions.numbers import prefer_nonzero
 from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, FILE_SAMPLES, FILE_SUMMARIES
-from paceline.sources.fit import decode_content, fit_instant, manufacturer_name
+from paceline.sources.fit import decode_content, fit_instant, manufacturer_name, unpack_records
 
 
 def list_files(files: DataFrame) -> DataFrame:
@@ -99,13 +99,8 @@ def file_summaries(accepted: DataFrame) -> DataFrame:
 
 def file_samples(accepted: DataFrame) -> DataFrame:
     """One sample per record. A file's samples come out together and in order without a sort."""
-    of_file = [*ACTIVITY, "has_hr", "source_file"]
-    records = (
-        accepted.select(*of_file, F.posexplode("records").alias("seq", "record"))
-        .select(*of_file, "seq", "record.*")
-        .withColumn("ts", fit_instant(F.col("timestamp")))
-    )
-    return _typed(records, FILE_SAMPLES)
+    records = unpack_records(accepted.select(*ACTIVITY, "has_hr", "source_file", "records"))
+    return _typed(records.withColumn("ts", fit_instant(F.col("timestamp"))), FILE_SAMPLES)
 
 
 def ingest_report(decoded: DataFrame) -> DataFrame:
