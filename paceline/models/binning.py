@@ -36,8 +36,8 @@ class FoldQuantiles(NamedTuple):
         width = len(design.features)
         shares = ", ".join(f"{point + 0.5}D / {_POINTS}" for point in range(_POINTS))
         sketches = (
-            design.rows.select("fold", F.posexplode("features").alias("feature", "value"))
-            .groupBy("fold", "feature")
+            design.by_value("fold")
+            .groupBy("fold", "index")
             .agg(
                 F.count("*").alias("rows"),
                 F.count("value").alias("values"),
@@ -45,7 +45,7 @@ class FoldQuantiles(NamedTuple):
             )
         )
         table = collect_small(sketches, MAX_FOLDS * width, "The summary of folds and features")
-        table = table.sort_by([("feature", "ascending"), ("fold", "ascending")])
+        table = table.sort_by([("index", "ascending"), ("fold", "ascending")])
         folds = np.unique(table["fold"])
         points = pc.list_flatten(table["points"].fill_null([0.0] * _POINTS))
         return cls(

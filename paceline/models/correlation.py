@@ -19,7 +19,7 @@ def pooled_spearman(design: Design) -> DataFrame:
     ranks = with_weight_before(ties, [], "label", value_bucket(F.col("label")), F.col("ties"))
     centred = F.col("weight_before") + (F.col("ties") - F.col("total_weight")) / 2
     ranked = rows.join(ranks.select("label", centred.alias("label_rank")), "label", "left")
-    return _correlate(ranked, [], design.features)
+    return _correlate(design.with_rows(ranked), [])
 
 
 def athlete_spearman(design: Design) -> DataFrame:
@@ -29,14 +29,14 @@ def athlete_spearman(design: Design) -> DataFrame:
     below = F.rank().over(by_label) - 1
     above = F.count("*").over(everything) - F.count("*").over(by_label)
     ranked = spread(design.labelled().rows, *ATHLETE).withColumn("label_rank", (below - above) / 2)
-    return _correlate(ranked, ATHLETE, design.features)
+    return _correlate(design.with_rows(ranked), ATHLETE)
 
 
 def _rows_so_far(window: WindowSpec) -> Column:
     return F.sum("rows").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _correlate(ranked: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+def _correlate(ranked: Design, keys: Sequence[str]) -> DataFrame:
     """Correlate feature ranks with `label_rank`, the label's mean rank minus the middle rank.
 
     No feature is sorted as a whole. Ties collapse into one row, values are ranked within narrow
@@ -44,7 +44,7 @@ def _correlate(ranked: DataFrame, keys: Sequence[str], features: Sequence[str])
     """
     series, rows = [*keys, "index"], F.col("rows")
     values = (
-        ranked.select(*keys, "label_rank", F.posexplode("features").alias("index", "value"))
+        ranked.by_value(*keys, "label_rank")
         .groupBy(*series, "value")
         .agg(
             F.count("*").alias("rows"),
@@ -70,10 +70,11 @@ def _correlate(ranked: DataFrame, keys: Sequence[str], features: Sequence[str])
     products = F.sum(F.col("products") + F.col("below") * F.col("ranks"))
     feature_squares = (n.cast("double") * n * n - F.sum("cubed_ties")) / 12
     r = F.try_divide(products, F.sqrt(feature_squares * F.sum("squares")))
+    feature = F.get(F.lit(list(ranked.features)), "index").alias("feature")
     return (
         buckets.groupBy(*series)
         .agg(n.alias("n"), F.when((n >= 3) & ~F.bool_or("has_gaps"), r).alias("spearman_r"))
-        .select(*keys, F.get(F.lit(list(features)), "index").alias("feature"), "n", "spearman_r")
+        .select(*keys, feature, "n", "spearman_r")
         .withColumn("p_value", correlation_p_value(F.col("spearman_r"), F.col("n")))
         .withColumn("significance", significance_stars(F.col("p_value")))
     )

@@ -32,7 +32,11 @@ def feature_names(columns: Sequence[str], target: str) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class Design:
-    """Athlete days with a `label` and a `features` array, in which non-finite values are null."""
+    """Athlete days with a `features` array and a `label`, which is null unless it is finite.
+
+    Features that are not finite count as missing. They are blanked where the array is read, by
+    `by_value` or `feature_matrix`, which costs far less than doing it inside the array.
+    """
 
     rows: DataFrame
     features: tuple[str, ...]
@@ -52,7 +56,7 @@ class Design:
             *DAY,
             *carried,
             finite(F.col(target)).alias("label"),
-            F.transform(values.cast("array<double>"), finite).alias("features"),
+            values.cast("array<double>").alias("features"),
         )
         return cls(rows, features)
 
@@ -60,6 +64,11 @@ class Design:
         """Only the days that have a label."""
         return self.with_rows(self.rows.where(F.col("label").isNotNull()))
 
+    def by_value(self, *columns: str) -> DataFrame:
+        """The `columns` of each row once per feature, with its `index` and finite `value`."""
+        values = self.rows.select(*columns, F.posexplode("features").alias("index", "value"))
+        return values.withColumn("value", finite(F.col("value")))
+
     def with_rows(self, rows: DataFrame) -> Self:
         """The same features over other rows."""
         return replace(self, rows=rows)
@@ -71,6 +80,6 @@ def row_hash(*salts: int | str) -> Column:
 
 
 def feature_matrix(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
-    """The `features` of a batch as rows by features, with NaN for null."""
+    """The `features` of a batch as rows by features, with NaN for missing values."""
     values = pc.list_flatten(rows["features"]).to_numpy(zero_copy_only=False)
-    return values.reshape(rows.num_rows, width)
+    return np.where(np.isfinite(values), values, np.nan).reshape(rows.num_rows, width)

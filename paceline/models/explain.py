@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.functions.numbers import finite
 from paceline.functions.statistics import pearson
 from paceline.models.design import Design, row_hash
 from paceline.models.forest import Forest
@@ -82,7 +83,7 @@ def unpivot_attributions(explained: DataFrame, features: Sequence[str]) -> DataF
         *DAY,
         "feature",
         F.get("impacts", "index").alias("impact"),
-        F.get("feature_values", "index").alias("feature_value"),
+        finite(F.get("feature_values", "index")).alias("feature_value"),
         "base_value",
         "predicted",
     )

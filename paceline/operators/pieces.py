@@ -19,7 +19,8 @@ PIECE_ROWS_SETTING = "spark.paceline.pieceRows"
 WHOLE = -1
 WORD_BITS = 6
 
-_DEFAULT_PIECE_ROWS = 250_000
+# A little over a whole day at one sample per second.
+_DEFAULT_PIECE_ROWS = 100_000
 _MAX_PAGE_BITS = 12
 
 

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.functions.numbers import finite
 from paceline.models import clustering, correlation, linear, load_response
 from paceline.models.design import DECOUPLING, RACE_EFFICIENCY, TARGETS, Design
 from paceline.plans.inputs import Inputs
@@ -23,7 +24,8 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the training rows of both models, and count each row's missing features."""
     days = Inputs(spark, data_dir).training_days
     rows = _stacked({target: Design.of(days, target).labelled().rows for target in TARGETS})
-    return rows.withColumn("missing_count", F.size(F.filter("features", F.isnull)))
+    blanked = rows.withColumn("features", F.transform("features", finite))
+    return blanked.withColumn("missing_count", F.size(F.filter("features", F.isnull)))
 
 
 def spearman_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

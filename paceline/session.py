@@ -9,7 +9,7 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Windows keep a whole recording in memory instead of in a spillable buffer.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     # Samples compress to about two bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Stream state never expires, so it is kept on disk rather than on the heap.

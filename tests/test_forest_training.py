@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from paceline.functions.numbers import finite
 from paceline.models import training, validation
 from paceline.models.design import RACE_EFFICIENCY, Design
 from paceline.models.explain import variance_importances
@@ -189,7 +190,8 @@ def test_too_many_folds_are_refused(spark):
 
 def test_held_out_accuracy_matches_that_of_mllibs_forest(spark, medium_dir):
     design = Design.of(InputTables(spark, medium_dir).training_days, RACE_EFFICIENCY).labelled()
-    rows = materialize(design.rows.withColumn("features", F.transform("features", F.zeroifnull)))
+    complete = F.transform("features", lambda value: F.zeroifnull(finite(value)))
+    rows = materialize(design.rows.withColumn("features", complete))
     seen, unseen = (rows.where(F.dayofmonth("date") % 2 == parity) for parity in (0, 1))
 
     ours = predict(design.with_rows(unseen), training.fit_forest(design.with_rows(seen), SMALL))
