@@ -100,7 +100,7 @@ class Sequences:
         anywhere: Mapping[str, Column] | None = None,
         attributes: DataFrame | None = None,
     ) -> Self:
-        """Arrange rows by the whole number `order`. This counts the rows of each key at once.
+        """Arrange rows by the whole number `order`. Runs a job that counts rows per key.
 
         Each condition in `anywhere` becomes a column that says whether any row of the sequence
         meets it. `attributes` has one row per key; its columns are added on the same shuffle, and

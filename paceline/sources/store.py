@@ -151,12 +151,12 @@ class StoredTable:
 
     def _commit_once(self, kind: str, rows: DataFrame, batch_id: int | None) -> str:
         batch = _batch_name(batch_id)
-        for done in self._commits() if batch_id is not None else ():
-            if done.batch == batch:
-                # A stream only saves its state while its batch is being read.
-                rows.write.format("noop").mode("append").save()
-                return self._folder(done)
-        return self._commit(kind, batch, rows.write.parquet)
+        done = [commit for commit in self._commits() if commit.batch == batch != _NO_BATCH]
+        if not done:
+            return self._commit(kind, batch, rows.write.parquet)
+        # A stream only saves its state while its batch is being read.
+        rows.write.format("noop").mode("append").save()
+        return self._folder(done[0])
 
     def _commit(self, kind: str, batch: str, write: Callable[[str], None]) -> str:
         commit = _Commit(f"{self._next_number():010d}", kind, batch, uuid.uuid4().hex[:8])

@@ -50,9 +50,9 @@ def maintain_scores(
     points = physiology.zone_points(filled_heart_rate(), F.col("thhr")) * F.col("count")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(batch.groupBy(*ACTIVITY, "has_hr", "heart_rate").count())
+        readings = batch.groupBy(*ACTIVITY, "has_hr", "heart_rate").count()
         gains = (
-            readings.join(thresholds, ACTIVITY)
+            readings.join(thresholds.hint("shuffle_hash"), ACTIVITY)
             .groupBy(*ACTIVITY)
             .agg(F.sum("count").alias("new_samples"), F.sum(points).alias("new_points"))
         )

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from paceline.cli import jobs
+from paceline.schemas import ACTIVITY, BLOCK, DECODED_FILE
 from paceline.statements import statement, statement_names
 from tests.builders import write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -18,15 +19,25 @@ NEVER_NULL = {
     "message_seq", "message_name", "interval_id", "status", "duration", "rest", "date",
 }
 
+# The tables that may hold exact copies of a row, and what identifies one.
+COPY_KEYS = {
+    "samples": [*ACTIVITY, "seq"],
+    "ride_blocks": BLOCK,
+    "file_messages": [*DECODED_FILE, "message_seq"],
+}
+
 
-def roughen(table: pa.Table, with_copies: bool) -> pa.Table:
-    """Blank values, repeat rows and shuffle. The damage is made up for the test."""
+def roughen(table: pa.Table, copy_keys: list[str] | None) -> pa.Table:
+    """Blank values, then repeat rows and shuffle. The damage is made up for the test."""
     random = np.random.default_rng(11)
+    if copy_keys:
+        table = table.filter(~table.select(copy_keys).to_pandas().duplicated().to_numpy())
     for index, name in enumerate(table.column_names):
+        # Some features stay complete, so that there are correlations to compare.
         if name not in NEVER_NULL and "_28d" not in name:
             blanked = pc.if_else(random.random(table.num_rows) < 0.03, None, table[name])
             table = table.set_column(index, name, blanked)
-    copies = random.integers(0, table.num_rows, table.num_rows // 10 if with_copies else 0)
+    copies = random.integers(0, table.num_rows, table.num_rows // 10 if copy_keys else 0)
     return table.take(random.permutation(np.concatenate([np.arange(table.num_rows), copies])))
 
 
@@ -35,12 +46,10 @@ def rough_dir(spark, small_dir, tmp_path_factory) -> str:
     def read(name: str) -> pa.Table:
         return pq.read_table(Path(small_dir) / f"{name}.parquet")
 
-    return write_tables(
-        tmp_path_factory.mktemp("rough"),
-        **{name: read(name) for name in ("activity_files", "forest_nodes")},
-        **{name: roughen(read(name), False) for name in ("activities_raw", "training_days")},
-        **{name: roughen(read(name), True) for name in ("samples", "ride_blocks", "file_messages")},
-    )
+    tables = {name: read(name) for name in ("activity_files", "forest_nodes")}
+    for name in ("activities_raw", "training_days", *COPY_KEYS):
+        tables[name] = roughen(read(name), COPY_KEYS.get(name))
+    return write_tables(tmp_path_factory.mktemp("rough"), **tables)
 
 
 @pytest.mark.parametrize("name", sorted(jobs().keys() & statement_names()))
