@@ -1,6 +1,5 @@
 """The full account of one model: how well it predicts, what it relies on, and by how much."""
 
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -92,18 +91,19 @@ def report_on(
     )
 
 
-def with_what_if_model(
-    report: DataFrame, days: DataFrame, features: Sequence[str], target: str, warehouse: Warehouse
+def store_what_if_model(
+    days: DataFrame, forest: Forest, target: str, warehouse: Warehouse
 ) -> DataFrame:
-    """Store the linear `coefficients` of some features, and add them to their report rows."""
-    terms = linear_coefficients(days, features, target)
-    warehouse.replace("coefficients", terms.coalesce(1))
-    intercept = terms.where(F.col("term") == "intercept").first().coefficient
-    overall = ("n_rows", "mae", "r2")
+    """Fit a line on the forest's leading features, and store and return its `coefficients`."""
+    leading = [name for name, _ in ranked_features(forest)[:WHAT_IF_FEATURES]]
+    return warehouse.replace("coefficients", linear_coefficients(days, leading, target).coalesce(1))
+
+
+def with_coefficients(report: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add the what-if model's `intercept`, and a `coefficient` to the features that it uses."""
+    intercept = terms.where(F.col("term") == "intercept").select("coefficient").scalar()
     slopes = terms.select(F.col("term").alias("feature"), "coefficient")
+    overall = ("n_rows", "mae", "r2")
     return report.join(slopes, "feature", "left").select(
-        *report.drop(*overall).columns,
-        "coefficient",
-        F.lit(intercept).cast("double").alias("intercept"),
-        *overall,
+        *report.drop(*overall).columns, "coefficient", intercept.alias("intercept"), *overall
     )

@@ -1,5 +1,7 @@
 """Jobs that train, validate and explain forests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.models import explain, prediction, report, training, validation
@@ -9,6 +11,7 @@ from paceline.models.per_athlete import validate_per_athlete
 from paceline.models.spec import DEFAULT_SPEC, ForestSpec
 from paceline.models.training import NO_FOLD
 from paceline.plans.inputs import Inputs
+from paceline.runtime.concurrency import run_together
 from paceline.runtime.scratch import materialize
 from paceline.runtime.sizing import spread
 from paceline.schemas import DAY
@@ -97,9 +100,12 @@ def report_efficiency(
     forests = training.fit_forests(design, [NO_FOLD, *range(validation.FOLDS)], spec)
     forest = forests.pop(NO_FOLD)
     validated = prediction.predict_out_of_fold(design, forests)
-    rows = report.report_on(design, forest, validated, warehouse)
-    leading = [name for name, _ in report.ranked_features(forest)[: report.WHAT_IF_FEATURES]]
-    return report.with_what_if_model(rows, days, leading, RACE_EFFICIENCY, warehouse)
+    rows, terms = run_together(
+        warehouse.spark,
+        partial(report.report_on, design, forest, validated, warehouse),
+        partial(report.store_what_if_model, days, forest, RACE_EFFICIENCY, warehouse),
+    )
+    return report.with_coefficients(rows, terms)
 
 
 def decoupling_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

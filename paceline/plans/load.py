@@ -9,7 +9,7 @@ from paceline.operators.joins import keep_keys
 from paceline.plans.inputs import Inputs
 from paceline.schemas import ATHLETE
 from paceline.sources.store import Warehouse
-from paceline.transforms import calendar, features, periods, scoring
+from paceline.transforms import calendar, features, periods
 
 _LATE_MICROS = timedelta(days=30) // timedelta(microseconds=1)
 
@@ -61,7 +61,7 @@ def weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_zone_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how weekly time spreads over the heart-rate zones, and how much of it is imputed."""
     inputs = Inputs(spark, data_dir)
-    return periods.zone_minutes_by_week(scoring.enrich_samples(inputs.samples, inputs.routed))
+    return periods.zone_minutes_by_week(inputs.samples, inputs.routed)
 
 
 def training_structure(spark: SparkSession, data_dir: str) -> DataFrame:

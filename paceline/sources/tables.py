@@ -21,9 +21,11 @@ class InputTables:
         self.folder = folder
 
     def path(self, name: str) -> str:
+        """Where the named table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds the named table."""
         return filesystem.exists(self.spark, self.path(name))
 
     def _read(self, name: str, schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Dropping repeated rows from a stream, for good, with one bit of state per row."""
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 _PAGE_BITS = 13
 _PAGE_ROWS = 1 << _PAGE_BITS
 
+# Packing many Arrow batches at once fills the pages even if rows arrive in no order.
+_BATCHES_PER_PACKING = 100
+_PAGES_PER_BATCH = 1_000
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Each row once, however late its copies come. `keys` and the whole `number` identify a row.
@@ -25,14 +30,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], number: str) -> DataF
     values = [name for name in stream.columns if name not in keys]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        for run in batched(batches, _BATCHES_PER_PACKING):
+            rows = pa.Table.from_batches(run)
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
             pages = distinct.group_by(page, use_threads=False)
             packed = pages.aggregate([(name, "list") for name in values])
             packed = packed.rename_columns({f"{name}_list": name for name in values})
-            yield from packed.select([*page, *values]).to_batches()
+            yield from packed.select([*page, *values]).to_batches(_PAGES_PER_BATCH)
 
-    def keep_new(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
+    def keep_new(
+        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         bitmap = bytes(state.get[0]) if state.exists else b""
         seen = np.unpackbits(np.frombuffer(bitmap.ljust(_PAGE_ROWS // 8, b"\0"), np.uint8))
         for chunk in chunks:

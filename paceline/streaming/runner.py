@@ -11,6 +11,9 @@ from paceline.sources.store import Warehouse
 _BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 4_000
 
+# Small row groups let several tasks share one file.
+_ROWS_PER_ROW_GROUP = 100_000
+
 
 def as_stream(rows: DataFrame, path: str, warehouse: Warehouse) -> DataFrame:
     """Stream the columns of `rows` from their Parquet table at `path`, in several batches.
@@ -22,8 +25,9 @@ def as_stream(rows: DataFrame, path: str, warehouse: Warehouse) -> DataFrame:
     if file_count == 1:
         parts = warehouse.table("arrivals")
         if not parts.folders():
+            writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
             rows_per_file = math.ceil(rows.count() / _BACKLOG_BATCHES)
-            parts.publish(rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
+            parts.publish(writer.option("maxRecordsPerFile", rows_per_file).parquet)
         (path,) = parts.folders()
         file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
 

@@ -59,14 +59,16 @@ def merge_summaries(messages: DataFrame) -> DataFrame:
 def record_samples(messages: DataFrame) -> DataFrame:
     """One typed sample per record message; fields without a column are kept in `extras`."""
     entries = F.col("entries")
-    records = messages.where(F.col("message_name") == "record").select(
+    texts = messages.where(F.col("message_name") == "record").select(
         *DECODED_FILE,
         "message_seq",
-        parse_instant(field_value(entries, "timestamp")).alias("ts"),
-        *(parse_number(field_value(entries, name)).alias(name) for name in _CHANNELS),
+        field_value(entries, "timestamp").alias("ts"),
+        *(field_value(entries, name).alias(name) for name in _CHANNELS),
         has_field(entries, "heart_rate").alias("names_hr"),
         other_fields(entries, ["timestamp", *_CHANNELS]).alias("extras"),
     )
+    numbers = {name: parse_number(F.col(name)) for name in _CHANNELS}
+    records = texts.withColumns({"ts": parse_instant(F.col("ts")), **numbers})
     anywhere = {"has_hr": F.col("names_hr")}
     files = Sequences.of(records, DECODED_FILE, "message_seq", anywhere=anywhere)
     return files.result().select(

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import month_start, week_start
+from paceline.functions.physiology import zone_points
 from paceline.schemas import ACTIVITY, DAY
 from paceline.settings import FALLBACK_LABELS, ZONE_EDGES
 from paceline.transforms.features import dated_blocks, target_measures
+from paceline.transforms.samples import count_samples
+from paceline.transforms.scoring import filled_heart_rate
 
 ACTIVE_SPANS = (7, 28, 42)
 
@@ -43,18 +46,29 @@ def volume_by_week(activities: DataFrame) -> DataFrame:
     return weeks.withColumn("load_change", F.col("total_load") - load_before)
 
 
-def zone_minutes_by_week(enriched: DataFrame) -> DataFrame:
-    """Per athlete and week: minutes in each heart-rate zone, and the share of them imputed."""
+def zone_minutes_by_week(samples: DataFrame, routed: DataFrame) -> DataFrame:
+    """Per athlete and week: minutes in each heart-rate zone, and the share of them imputed.
+
+    Time in zones needs no order, so samples are counted per heart rate before any shuffle.
+    """
     zones = {f"z{zone}_minutes": zone for zone in range(1, len(ZONE_EDGES) + 2)}
     zones["no_zone_minutes"] = 0
+
+    def seconds(condition: Column) -> Column:
+        return _total(F.when(condition, F.col("sample_count")))
+
     per_activity = (
-        enriched.where(F.col("date").isNotNull())
-        .groupBy(*ACTIVITY, "date")
+        count_samples(samples, "has_hr", "heart_rate")
+        .join(routed.where(F.col("date").isNotNull()), ACTIVITY)
+        .withColumn("points", zone_points(filled_heart_rate(), F.col("thhr")))
+        .groupBy(*ACTIVITY, "date", "route")
         .agg(
-            F.count("*").alias("seconds"),
-            F.count_if(~F.col("has_hr") | F.isnull("heart_rate")).alias("imputed"),
-            *(F.count_if(F.col("points") == points).alias(name) for name, points in zones.items()),
+            F.bool_or("has_power").alias("has_power"),
+            F.sum("sample_count").alias("seconds"),
+            seconds(~F.col("has_hr") | F.isnull("heart_rate")).alias("imputed"),
+            *(seconds(F.col("points") == points).alias(name) for name, points in zones.items()),
         )
+        .where((F.col("route") != "power") | F.col("has_power"))
     )
     return per_activity.groupBy("athlete_id", week_start("date").alias("week_start")).agg(
         F.count("*").alias("activity_count"),

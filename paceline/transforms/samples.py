@@ -19,12 +19,12 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1_000
 
 
-def count_samples(samples: DataFrame) -> DataFrame:
-    """Per recording: its distinct `sample_count`, and whether it `has_power` anywhere."""
-    words = samples.groupBy(*ACTIVITY, F.shiftright("seq", WORD_BITS)).agg(
+def count_samples(samples: DataFrame, *by: str) -> DataFrame:
+    """Per recording, and any columns `by`: the distinct `sample_count`, and if any `has_power`."""
+    words = samples.groupBy(*ACTIVITY, *by, F.shiftright("seq", WORD_BITS)).agg(
         distinct_in_word("seq").alias("distinct"), F.bool_or(F.isnotnull("power")).alias("powered")
     )
-    return words.groupBy(*ACTIVITY).agg(
+    return words.groupBy(*ACTIVITY, *by).agg(
         F.sum("distinct").alias("sample_count"), F.bool_or("powered").alias("has_power")
     )
 

@@ -84,7 +84,7 @@ def enrich_samples(samples: DataFrame, routed: DataFrame) -> DataFrame:
         .withColumn("filled_hr", filled_heart_rate())
         .withColumn("points", physiology.zone_points(F.col("filled_hr"), F.col("thhr")))
         .withColumn("hr_zone", physiology.zone_name(F.col("points")))
-        .select(*ACTIVITY, "date", "seq", "power", *carried, *added)
+        .select(*ACTIVITY, "seq", "power", *carried, *added)
     )
 
 

@@ -3,10 +3,13 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pytest import approx
 
 from paceline.plans import intervals, recordings
+from paceline.plans.inputs import Inputs
 from paceline.schemas import ACTIVITY, BLOCK
+from paceline.transforms.segmentation import find_blocks
 from tests.builders import block, column, recording, upload
 
 
@@ -108,3 +111,18 @@ def test_the_compact_store_keeps_each_activity_together_and_in_order(spark, medi
         activities_per_file.append(keys.group_by(ACTIVITY).aggregate([]).num_rows)
     assert min(activities_per_file) > 1
     assert sum(activities_per_file) == manifest.count()
+
+
+@pytest.mark.parametrize("max_coast", [0, 40])
+def test_blocks_alternate_and_cover_each_ride_under_any_setting(spark, small_dir, max_coast):
+    inputs = Inputs(spark, small_dir)
+    found = find_blocks(inputs.samples, inputs.routed, work_share=0.9, max_coast=max_coast)
+    blocks = found.toPandas().sort_values(BLOCK)
+    samples = inputs.samples.select(*ACTIVITY, "seq").toPandas()
+    sample_counts = samples.groupby(ACTIVITY).seq.nunique()
+    assert (blocks.duration[blocks.status == 0] > max_coast).all()
+    for key, ride in blocks.groupby(ACTIVITY):
+        assert list(ride.interval_id) == list(range(1, len(ride) + 1))
+        assert ride.status.diff().ne(0).all()
+        assert ride.duration.sum() == sample_counts[key]
+        assert list(ride.rest) == [*ride.duration[1:], 0]

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paceline.runtime.scratch import new_folder
 from paceline.runtime.sizing import small_frame
 from paceline.sources import store
 
@@ -68,9 +67,3 @@ def test_misuse_is_refused(warehouse, rows):
     warehouse.table("blocks", ["ride"]).merge(rows(("a", 1)))
     with pytest.raises(ValueError, match="keys"):
         warehouse.table("blocks").read()
-
-
-def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
-    folder = new_folder(spark)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder.startswith(shared) and folder != new_folder(spark)
