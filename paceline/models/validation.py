@@ -1,7 +1,5 @@
 """Ways of predicting rows with forests that never saw them."""
 
-import itertools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,8 @@ from paceline.schemas import ATHLETE, DAY
 FOLDS = 5
 MIN_ROWS = 5
 
+_MAX_DEALS = 10
+
 
 def usable_rows(design: Design) -> Design:
     """The labelled rows, or none if they are too few to validate anything."""
@@ -31,13 +31,14 @@ def with_shuffled_folds(design: Design, seed: int) -> Design:
     Should a handful of rows all land in one fold, they are dealt again.
     """
     rows = design.labelled().rows
-    for deal in itertools.count():
+    for deal in range(_MAX_DEALS):
         dealt = rows.withColumn("fold", F.pmod(row_hash("fold", seed + deal), FOLDS).cast("int"))
         row_count, is_mixed = dealt.agg(F.count("*"), F.min("fold") < F.max("fold")).first()
         if row_count < MIN_ROWS:
             return design.with_rows(dealt.limit(0))
         if is_mixed:
             return design.with_rows(dealt)
+    raise ValueError("The rows cannot be dealt into folds: they share one athlete and date")
 
 
 def with_athlete_folds(design: Design) -> Design:

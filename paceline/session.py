@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -25,9 +26,14 @@ _DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; the master and resources come from `spark-submit`."""
-    options = {**_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("paceline").config(map=options).getOrCreate()
+    """Start or reuse a session. `settings` win over `spark-submit`'s, and those over ours."""
+    chosen = list((settings or {}).items())
+    # Only a running JVM knows what it was started with.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in _DEFAULTS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("paceline").getOrCreate()
 
 
 def local_session(

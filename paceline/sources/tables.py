@@ -9,9 +9,17 @@ from paceline.runtime import filesystem
 from paceline.runtime.sizing import collect_small
 from paceline.settings import IntervalRule, Sports
 from paceline.sources.folders import read_file_tree
+from paceline.sources.store import Warehouse
 
 _MAX_SETTING_ROWS = 1_000
 
+# Inputs that an earlier job's output folder can supply: its stored table and the part of it.
+_STORED_AS = {
+    "samples": ("samples", ""),
+    "training_days": ("features", ""),
+    "forest_nodes": ("efficiency_forest", "/nodes"),
+}
+
 
 class InputTables:
     """Reads a folder's tables with their declared schemas."""
@@ -21,8 +29,14 @@ class InputTables:
         self.folder = folder
 
     def path(self, name: str) -> str:
-        """Where the named table lies."""
-        return f"{self.folder}/{name}.parquet"
+        """Where the named table lies, or else the stored result that stands in for it."""
+        path = f"{self.folder}/{name}.parquet"
+        if name in _STORED_AS and not filesystem.exists(self.spark, path):
+            table, part = _STORED_AS[name]
+            folders = Warehouse(self.spark, self.folder).table(table).folders()
+            if len(folders) == 1:
+                return folders[0] + part
+        return path
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the named table."""

@@ -3,8 +3,11 @@
 import pytest
 
 from paceline import cli
+from paceline.plans.forests import fit_forest
+from paceline.plans.stored_forest import forest_predictions
 from paceline.sources.tables import InputTables
 from tests.builders import column
+from tests.comparing import assert_same_rows
 from tests.fit_files import ride_file
 
 
@@ -30,6 +33,10 @@ def test_one_athletes_folder_becomes_an_explained_model(
     report = warehouse.within("results").table("models_from_files").read()
     assert column(report, "model", "n_rows", by="feature") == [("efficiency", 8)] * 79
 
+    # The output folder is in turn the data folder of the model jobs.
+    fitted = fit_forest(spark, warehouse.root, warehouse.root)
+    assert_same_rows(forest_predictions(spark, warehouse.root).select(*fitted.columns), fitted)
+
 
 def test_the_help_lists_every_job_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
