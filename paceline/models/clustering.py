@@ -72,7 +72,8 @@ def learn_centres(points: EffortPoints, clusters: int = 18, seed: int = 42) -> l
     if points.size == 0:
         return []
     vectors = points.rows.select(array_to_vector(F.array(*AXES)).alias("features"))
-    model = KMeans(k=clusters, seed=seed).fit(vectors)
+    # The block solver fails on fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row").fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

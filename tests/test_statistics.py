@@ -14,7 +14,7 @@ from paceline.plans import intervals, load, recordings, statistics, stored_fores
 from paceline.runtime.sizing import small_frame
 from paceline.schemas import BLOCK, DAY
 from paceline.statements import statement
-from tests.builders import column, study_days
+from tests.builders import block, column, study_days
 from tests.comparing import run_sql
 
 
@@ -124,6 +124,14 @@ def test_clusters_are_tight_and_blocks_join_the_nearest(spark, medium_dir, wareh
     np.testing.assert_allclose(rows.distance, distances.min(axis=1), atol=1e-9)
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_effort_than_clusters_each_get_their_own(spark, data_folder, kinds):
+    blocks = [block(number, 100 + number % kinds, 60) for number in range(6)]
+    rows = statistics.cluster_intervals(spark, data_folder(ride_blocks=blocks))
+    expected = [(number % kinds, 0, 0) for number in range(6)]
+    assert column(rows, "cluster_no", "distance", "z_cadence", by="interval_id") == expected
+
+
 def test_refined_centres_follow_ten_plain_iterations(spark, medium_dir, efforts):
     blocks, points = efforts
     labels = blocks.dropna(subset="priority").sort_values("priority").interval_label.unique()
