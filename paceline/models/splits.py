@@ -5,6 +5,8 @@ A node is known by `tree << 32 | slot`. The root has slot 1, and slot s has the
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -33,6 +35,7 @@ _DRAW_LIMITS = (np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])) * 2.0**64
 _RUN = 32_768
 _NODES_AT_ONCE = 1_024
 
+_DRAWS_PER_PAIR_CELL = 2
 _ROUNDING = 1e-9
 
 
@@ -86,7 +89,8 @@ class Draws(NamedTuple):
         return Draws(*(column[keep] for column in self))
 
 
-class Shard(NamedTuple):
+@dataclass(frozen=True)
+class Shard:
     """A bounded share of the training rows, with `bins` as features by rows."""
 
     bins: np.ndarray
@@ -113,15 +117,33 @@ class Shard(NamedTuple):
 
         The cover is the real part and the label total the imaginary one, so one pass adds both.
         """
-        sums = np.zeros((len(nodes), len(self.bins), self.bin_count), complex)
+        size = self.bin_count
+        if len(draws.row) <= _DRAWS_PER_PAIR_CELL * len(nodes) * size**2:
+            sums = self._count(self.bins, size, draws, nodes)
+        else:
+            # With many draws per node, counting two features at a time halves the work.
+            joint = self._count(self._pairs, size**2, draws, nodes).reshape(-1, size, size)
+            margins = np.stack([joint.sum(axis=2), joint.sum(axis=1)], axis=1)
+            sums = margins.reshape(len(nodes), -1, size)[:, : len(self.bins)]
+        return sums.cumsum(axis=2, out=sums)
+
+    @cached_property
+    def _pairs(self) -> np.ndarray:
+        """One code for the bins of every two neighbouring features."""
+        codes = self.bins[::2].astype(np.uint16) * self.bin_count
+        codes[: len(self.bins) // 2] += self.bins[1::2]
+        return codes
+
+    def _count(self, codes: np.ndarray, size: int, draws: Draws, nodes: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(nodes), len(codes), size), complex)
         cells = sums.reshape(-1)
         for start in range(0, len(draws.row), _RUN):
             row, weight, node = draws.where(slice(start, start + _RUN))
             node_cell = np.searchsorted(nodes, node) * sums[0].size
             amounts = weight * (1 + 1j * self.labels[row])
-            for feature, bins in enumerate(self.bins):
-                np.add.at(cells[feature * self.bin_count :], node_cell + bins.take(row), amounts)
-        return sums.cumsum(axis=2, out=sums)
+            for index, column in enumerate(codes):
+                np.add.at(cells[index * size :], node_cell + column.take(row), amounts)
+        return sums
 
     def grow(self, trees: np.ndarray, depth: int) -> np.ndarray:
         """All splits of trees that have no training rows outside this shard."""

@@ -43,7 +43,7 @@ def assert_same_forest(first: Forest, second: Forest) -> None:
     np.testing.assert_allclose(first.prediction, second.prediction, rtol=1e-10)
 
 
-@given(seed=st.integers(0, 10**6), rows=st.integers(1, 60))
+@given(seed=st.integers(0, 10**6), rows=st.integers(1, 300))
 @settings(max_examples=40, deadline=None, derandomize=True)
 def test_every_node_takes_the_split_that_an_exhaustive_search_finds(seed, rows):
     random = np.random.default_rng(seed)
