@@ -23,6 +23,7 @@ from paceline.models.design import Design
 from paceline.models.forest import Forest
 from paceline.models.spec import DEFAULT_SPEC, ForestSpec
 from paceline.models.splits import NO_SPLITS, SPLIT, Shard, best_splits
+from paceline.runtime.scratch import cached
 
 NO_FOLD = -1
 HISTOGRAMS_PER_SUM = 32
@@ -96,13 +97,10 @@ class _Growth:
     def across_shards(self, tasks: DataFrame) -> Splits:
         """Grow one level per job. Lineage does not lengthen, as every job starts from `tasks`."""
         levels = []
-        tasks = tasks.persist()
-        try:
+        with cached(tasks):
             while len(levels) < self.spec.depth:
                 histograms = self._count_level(tasks, tuple(levels))
                 levels.append(_collect_splits(self._choose_splits(histograms)))
-        finally:
-            tasks.unpersist()
         return {
             forest: np.concatenate([level.get(forest, NO_SPLITS) for level in levels])
             for forest in levels[0]

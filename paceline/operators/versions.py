@@ -26,8 +26,12 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataF
 def newer_versions(
     arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], version: str
 ) -> DataFrame:
-    """The latest arrival of each key, if the key is new or its stored version is smaller."""
-    known = stored.select(*keys, F.col(version).alias("_stored_version"))
+    """The latest arrival of each key, if the key is new or its stored version is smaller.
+
+    The stored table is first narrowed to the arriving keys, so a small batch never shuffles it.
+    """
+    affected = stored.join(arrivals.select(*keys).distinct(), list(keys), "left_semi")
+    known = affected.select(*keys, F.col(version).alias("_stored_version"))
     is_newer = F.coalesce(F.col(version) > F.col("_stored_version"), F.lit(True))
     latest = latest_versions(arrivals, keys, version)
     return latest.join(known, list(keys), "left").where(is_newer).select(*arrivals.columns)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +32,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows and keep them on the executors for a while. Lost parts are computed again."""
+    rows = rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

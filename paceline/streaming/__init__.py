@@ -3,5 +3,5 @@
 Each `maintain_*` function returns a stream writer that is ready to start with any trigger. Each
 `stream_*` job runs one over a data folder until it has caught up, and returns the result; given
 the same `out_dir` again, it resumes where it stopped. Uploads come weeks late and still count, so
-no stream has a watermark.
+no stream has a watermark. Static inputs, such as thresholds and rules, are read once per run.
 """

@@ -10,7 +10,7 @@ from paceline.functions import physiology
 from paceline.operators.sessions import condense_fragments, join_sessions
 from paceline.plans.inputs import Inputs
 from paceline.plans.intervals import labelled_intervals
-from paceline.runtime.scratch import materialize
+from paceline.runtime.scratch import cached, materialize
 from paceline.schemas import ACTIVITY, BLOCK
 from paceline.settings import IntervalRule
 from paceline.sources.store import Warehouse
@@ -37,6 +37,21 @@ def _new_timed_samples(samples: DataFrame, *channels: str) -> DataFrame:
     return first_arrivals(plain, ACTIVITY, "seq").withColumn("ts", F.timestamp_micros("ts"))
 
 
+def _updated_scores(readings: DataFrame, thresholds: DataFrame, stored: DataFrame) -> DataFrame:
+    """The scores of the activities in `readings`, which counts new samples per heart rate."""
+    points = physiology.zone_points(filled_heart_rate(), F.col("thhr")) * F.col("count")
+    gains = readings.join(thresholds, ACTIVITY).select(
+        *ACTIVITY, F.col("count").alias("sample_count"), points.alias("points")
+    )
+    so_far = stored.join(readings, ACTIVITY, "left_semi").select(*gains.columns)
+    return (
+        gains.unionByName(so_far)
+        .groupBy(*ACTIVITY)
+        .agg(F.sum("sample_count").alias("sample_count"), F.sum("points").alias("points"))
+        .withColumn("etrimp", physiology.etrimp(F.col("points")))
+    )
+
+
 def maintain_scores(
     samples: DataFrame, routed: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
@@ -47,21 +62,12 @@ def maintain_scores(
     """
     thresholds = materialize(routed.select(*ACTIVITY, "thhr"))
     scores = warehouse.table("activity_scores", ACTIVITY, _SCORES)
-    points = physiology.zone_points(filled_heart_rate(), F.col("thhr")) * F.col("count")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        readings = batch.groupBy(*ACTIVITY, "has_hr", "heart_rate").count()
-        gains = (
-            readings.join(thresholds.hint("shuffle_hash"), ACTIVITY)
-            .groupBy(*ACTIVITY)
-            .agg(F.sum("count").alias("new_samples"), F.sum(points).alias("new_points"))
-        )
-        totals = gains.join(scores.read(before_batch=batch_id), ACTIVITY, "left").select(
-            *ACTIVITY,
-            (F.zeroifnull("sample_count") + F.col("new_samples")).alias("sample_count"),
-            (F.zeroifnull("points") + F.col("new_points")).alias("points"),
-        )
-        scores.merge(totals.withColumn("etrimp", physiology.etrimp(F.col("points"))), batch_id)
+        # Once it is cached, Spark knows when the batch is small enough to join without a shuffle.
+        with cached(batch.groupBy(*ACTIVITY, "has_hr", "heart_rate").count()) as readings:
+            stored = scores.read(before_batch=batch_id)
+            scores.merge(_updated_scores(readings, thresholds, stored), batch_id)
 
     new = first_arrivals(samples.select(*ACTIVITY, "seq", "heart_rate", "has_hr"), ACTIVITY, "seq")
     return each_batch(new, warehouse, store)

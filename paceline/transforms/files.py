@@ -54,7 +54,8 @@ def decode_files(
     )
     readable = decoded.where(F.col("fault").isNull()).select(*ACTIVITY, "file_id")
     if stored is not None:
-        readable = readable.unionByName(stored.select(*readable.columns))
+        namesakes = stored.join(readable, ACTIVITY, "left_semi")
+        readable = readable.unionByName(namesakes.select(*readable.columns))
     contested = (
         readable.groupBy(*ACTIVITY)
         .agg(F.max("file_id").alias("winner"), F.count("*").alias("rivals"))

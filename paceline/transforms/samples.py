@@ -102,7 +102,7 @@ def split_halves(sequences: Sequences, start: Column, end: Column, rolling: Colu
 def decoupling_measures() -> dict[str, Column]:
     """Aggregates: the efficiency of both halves of a stretch, and the percentage lost between.
 
-    Decoupling is 0 where it cannot be judged: halves shorter than a rolling window, no heart
+    Decoupling is 0 where it cannot be measured: halves shorter than a rolling window, no heart
     rate, or no output in the first half.
     """
     in_second = F.col("is_second_half")
@@ -116,8 +116,8 @@ def decoupling_measures() -> dict[str, Column]:
 
     first, first_has_pulse = half(~in_second, "rolling_power")
     second, second_has_pulse = half(in_second, "second_rolling_power")
-    can_judge = is_long_enough & first_has_pulse & second_has_pulse & ~first.eqNullSafe(0.0)
-    decoupling = F.when(can_judge, physiology.percent_drop(first, second)).otherwise(0.0)
+    is_measurable = is_long_enough & first_has_pulse & second_has_pulse & ~first.eqNullSafe(0.0)
+    decoupling = F.when(is_measurable, physiology.percent_drop(first, second)).otherwise(0.0)
     return {"ef_first": first, "ef_second": second, "decoupling": decoupling}
 
 

@@ -12,11 +12,8 @@ from tests.builders import write_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC, so that any reliance on its time zone shows."""
-    settings = {
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "2",
-    }
-    session = local_session(4, "4g", settings)
+    settings = {"spark.master": "local[*]", "spark.sql.session.timeZone": "America/St_Johns"}
+    session = local_session(8, "4g", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

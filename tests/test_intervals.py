@@ -46,7 +46,7 @@ def test_normalized_power_counts_partial_windows_from_thirty_samples_on(spark, d
     assert column(result, "np_power") == approx([10.345, 130.746, 190.884, None], abs=5e-4)
 
 
-def test_decoupling_is_zero_where_it_cannot_be_judged(spark, data_folder):
+def test_decoupling_is_zero_where_it_cannot_be_measured(spark, data_folder):
     drifting = [140] * 30 + [154] * 30
     samples = [
         *recording("a_drifts", [200] * 60, heart_rate=drifting),
