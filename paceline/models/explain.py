@@ -57,7 +57,7 @@ def variance_importances(nodes: DataFrame) -> DataFrame:
 
 
 def explain_rows(design: Design, forest: Forest) -> DataFrame:
-    """Per row: arrays of `impacts` and `feature_values`, which add up from `base_value`."""
+    """Per row: its `feature_values`, and their `impacts` from `base_value` to `predicted`."""
 
     def compute(values: np.ndarray, batch: pa.RecordBatch) -> dict:
         impacts, base = shapley_values(forest, values), base_value(forest)
@@ -69,6 +69,8 @@ def explain_rows(design: Design, forest: Forest) -> DataFrame:
             "predicted": mean_vote(forest.tree_predictions(values)),
         }
 
+    if forest.is_empty:
+        design = design.with_rows(design.rows.limit(0))
     return map_features(
         design.with_rows(in_tasks_of(design.rows, _ROWS_PER_TASK, *DAY)),
         compute,

@@ -13,7 +13,9 @@ from paceline.transforms import activities, samples, scoring
 def clean_activities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean each activity's current upload: names, units, sport, temperature and thresholds.
 
-    Stores `clean_activities`, and sets the older uploads aside as `superseded_uploads`.
+    Devices report thresholds only now and then, so a ride without them borrows from the athlete's
+    other rides. Stores `clean_activities`, and sets the older uploads aside as
+    `superseded_uploads`.
     """
     inputs = Inputs(spark, data_dir)
     clean = activities.fill_thresholds(inputs.with_temperatures(inputs.activities))
@@ -25,17 +27,29 @@ def clean_activities(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def fill_thresholds_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each ride's missing thresholds from the nearest ride, and say where they came from."""
+    """Fill each ride's missing thresholds from the nearest ride, and say where they came from.
+
+    One row per timed ride and threshold. Unlike cleaning, which falls back on the athlete's newest
+    value, this takes the next one, which suits an athlete's early seasons better.
+    """
     return activities.nearest_thresholds(Inputs(spark, data_dir).activities)
 
 
 def route_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each activity down the power or heart-rate route, with the thresholds that apply."""
+    """Send each activity down the power or heart-rate route, with the thresholds that apply.
+
+    One row per activity. Only rides with a power meter can be cut into intervals; all activities
+    are scored by heart rate. Flags tell where a default stands in for a missing or zero threshold.
+    """
     return Inputs(spark, data_dir).routed.select(*activities.ROUTE_COLUMNS)
 
 
 def heart_rate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing heart rates, and give every usable sample its zone and load points."""
+    """Fill missing heart rates, and give every usable sample its zone and load points.
+
+    One row per distinct sample. Zones are shares of the activity's threshold heart rate, and a
+    second earns as many points as its zone's number.
+    """
     inputs = Inputs(spark, data_dir)
     enriched = scoring.enrich_samples(inputs.samples, inputs.routed)
     return enriched.select(*ACTIVITY, "seq", "filled_hr", "hr_zone", "points")
@@ -57,8 +71,9 @@ def store_scores(warehouse: Warehouse, raw_samples: DataFrame, routed: DataFrame
 def score_activities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each activity's training load from its samples, or else keep its stored load.
 
-    Stores `enriched_samples`, the scored `activities`, the `unscored_activities` with their
-    reasons, and a `scoring_report` per route.
+    One row per activity. Load is minutes weighted by heart-rate zone, which puts all sports on one
+    scale; `origin` says where the figure came from. Stores `enriched_samples`, the scored
+    `activities`, the `unscored_activities` with their reasons, and a `scoring_report` per route.
     """
     inputs = Inputs(spark, data_dir)
     routed = inputs.with_temperatures(inputs.routed)
@@ -71,7 +86,8 @@ def quarantine_activities(
 ) -> DataFrame:
     """List the activities whose summary and samples do not add up, with the reason.
 
-    Stores them as `quarantined_activities`, and all other samples as `accepted_samples`.
+    The reasons are `no_summary`, `no_samples` (and no stored load either) and `no_power`. Stores
+    them as `quarantined_activities`, and all other samples as `accepted_samples`.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     routed = activities.assign_routes(inputs.activities)
@@ -83,7 +99,10 @@ def quarantine_activities(
 
 
 def processing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per athlete and route the activities that were scored, failed or used defaults."""
+    """Count per athlete and route the activities that were scored, failed or used defaults.
+
+    It shows whose figures rest on assumptions rather than on their own data.
+    """
     inputs = Inputs(spark, data_dir)
     outcomes = scoring.with_outcomes(inputs.routed, samples.count_samples(inputs.samples))
     return scoring.count_outcomes(outcomes, ATHLETE)

@@ -39,7 +39,10 @@ def features_from_files(
 
 
 def models_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the features from device files, then validate, fit and explain both models."""
+    """Build the features from device files, then validate, fit and explain both models.
+
+    One row per model and feature. A model with fewer than five target days has none.
+    """
     warehouse = Warehouse(spark, out_dir)
     days = features_from_files(spark, data_dir, warehouse.root)
     efficiency = report_efficiency(days, warehouse).select(F.lit("efficiency").alias("model"), "*")

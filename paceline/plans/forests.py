@@ -23,7 +23,11 @@ def _design(spark: SparkSession, data_dir: str, target: str) -> Design:
 
 
 def fit_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and store the `efficiency_forest`, and predict every day with the stored copy."""
+    """Train and store the `efficiency_forest`, and predict every day with the stored copy.
+
+    One row per day, with or without a target. Days with one were trained on, so they flatter the
+    model.
+    """
     design = _design(spark, data_dir, RACE_EFFICIENCY)
     table = Warehouse(spark, out_dir).table("efficiency_forest")
     training.fit_forest(design).save(table)
@@ -33,35 +37,62 @@ def fit_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def kfold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each day's race efficiency from the other four of five shuffled folds."""
+    """Predict each day's race efficiency from the other four of five shuffled folds.
+
+    One row per day with a target, from a forest that never saw it.
+    """
     design = _design(spark, data_dir, RACE_EFFICIENCY)
     folded = validation.with_shuffled_folds(design, DEFAULT_SPEC.seed)
     return validation.cross_validate(folded).drop("baseline")
 
 
 def leave_one_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each day's aerobic decoupling with trees trained on the other days."""
+    """Predict each day's aerobic decoupling with trees trained on the other days.
+
+    One row per day with a target. Such days are scarce, so only the day itself is held out.
+    """
     return validation.leave_one_out(_design(spark, data_dir, DECOUPLING))
 
 
 def forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the efficiency forest on each athlete's latest days, which it has not seen."""
+    """Test the efficiency forest on each athlete's latest days, which it has not seen.
+
+    One row per held-out day: the latest fifth of each athlete's days with a target.
+    """
     return validation.validate_forward(_design(spark, data_dir, RACE_EFFICIENCY))
 
 
-def unseen_athlete_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the efficiency forest carries over to athletes that it has never seen."""
-    design = _design(spark, data_dir, RACE_EFFICIENCY)
-    return validation.cross_validate(validation.with_athlete_folds(design))
+def unseen_athlete_validation(
+    spark: SparkSession, data_dir: str, fold_column: str | None = None
+) -> DataFrame:
+    """Test whether the efficiency forest carries over to athletes that it has never seen.
+
+    One row per day with a target. Athletes are dealt whole into five folds, unless `fold_column`
+    names a column of whole numbers from 0 that groups the days in another way, such as by club.
+    """
+    days = Inputs(spark, data_dir).training_days
+    if fold_column is None:
+        design = validation.with_athlete_folds(Design.of(days, RACE_EFFICIENCY))
+    else:
+        folded = days.withColumn("fold", days[fold_column])
+        design = Design.of(folded, RACE_EFFICIENCY, carried=["fold"])
+    return validation.cross_validate(design)
 
 
 def athlete_forests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and validate an efficiency model for every athlete, and name what drives each."""
+    """Train and validate an efficiency model for every athlete, and name what drives each.
+
+    One row per athlete with ten target days or more. `baseline_mae` is the error of always guessing
+    their mean.
+    """
     return validate_per_athlete(_design(spark, data_dir, RACE_EFFICIENCY))
 
 
 def explain_fitted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the decoupling forest, and split each of its predictions into feature impacts."""
+    """Train the decoupling forest, and split each of its predictions into feature impacts.
+
+    One row per day with a target and feature. Impacts add up from `base_value` to `predicted`.
+    """
     design = _design(spark, data_dir, DECOUPLING).labelled()
     explained = explain.explain_rows(design, training.fit_forest(design))
     attributions = explain.unpivot_attributions(explained, design.features)
@@ -72,7 +103,10 @@ def explain_fitted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def efficiency_from_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Go from stored activities and blocks straight to a stored `efficiency_forest`."""
+    """Go from stored activities and blocks straight to a stored `efficiency_forest`.
+
+    One row per calendar day with a target, with its fitness, fatigue and the forest's prediction.
+    """
     days = Inputs(spark, data_dir).features
     design = Design.of(days, RACE_EFFICIENCY, carried=("ctl", "atl")).labelled()
     design = design.with_rows(materialize(design.rows))
@@ -109,10 +143,18 @@ def report_efficiency(
 
 
 def decoupling_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate, fit and explain the model of aerobic decoupling; its tables go to `decoupling/`."""
+    """Validate, fit and explain the model of aerobic decoupling; its tables go to `decoupling/`.
+
+    One row per feature: its importance, rank correlation and mean impact, beside the leave-one-out
+    errors of the model.
+    """
     return report_decoupling(Inputs(spark, data_dir).training_days, Warehouse(spark, out_dir))
 
 
 def efficiency_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate, fit and explain the model of race efficiency; its tables go to `efficiency/`."""
+    """Validate, fit and explain the model of race efficiency; its tables go to `efficiency/`.
+
+    One row per feature: its importance, rank correlation, mean impact and, for the leading five, a
+    what-if coefficient, beside the five-fold errors of the model.
+    """
     return report_efficiency(Inputs(spark, data_dir).training_days, Warehouse(spark, out_dir))

@@ -9,12 +9,20 @@ from paceline.transforms import files, messages
 
 
 def scan_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List uploaded files with their stems, sizes and exact copies, without decoding them."""
+    """List uploaded files with their stems, sizes and exact copies, without decoding them.
+
+    One row per file. `copy_of` points to the athlete's first upload of the same bytes, which shows
+    how much of a delivery is really new.
+    """
     return files.list_files(InputTables(spark, data_dir).activity_files)
 
 
 def validate_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give every file a verdict, and store the unreadable and superseded as `rejected_files`."""
+    """Give every file a verdict, and store the unreadable and superseded as `rejected_files`.
+
+    One row per file. The verdict is `bad_header`, `truncated`, `bad_checksum` or `bad_record`, in
+    that order of testing, then `superseded` or `ok`, so that one damaged upload never stops a load.
+    """
     decoded = files.decode_files(InputTables(spark, data_dir).activity_files, keep_records=False)
     Warehouse(spark, out_dir).replace("rejected_files", files.rejected_files(decoded))
     return decoded.select("file_id", *ACTIVITY, "verdict", "record_count")
@@ -23,6 +31,7 @@ def validate_files(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def ingest_activities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load one typed summary per activity from its newest readable file.
 
+    An activity is known by its file's stem. Values keep the device's own units and field names.
     Stores `summaries` and `rejected_files`.
     """
     decoded = files.decode_files(InputTables(spark, data_dir).activity_files, keep_records=False)
@@ -36,7 +45,9 @@ def ingest_activities(spark: SparkSession, data_dir: str, out_dir: str | None =
 def ingest_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the per-second records of each activity's newest readable file.
 
-    Stores `samples`, `rejected_files`, and an `ingest_report` of how many files gave samples.
+    Records keep their order in the file as `seq`, since clocks jump and repeat. A damaged file
+    gives no samples at all rather than half a ride. Stores `samples`, `rejected_files`, and an
+    `ingest_report` of how many files gave samples.
     """
     decoded = files.decode_files(InputTables(spark, data_dir).activity_files)
     stored = Warehouse(spark, out_dir).replace_all(
@@ -48,15 +59,25 @@ def ingest_samples(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each already decoded file into one summary, the last write of a field winning."""
+    """Flatten each already decoded file into one summary, the last write of a field winning.
+
+    One row per file, even without a session. Text that is no plain number or time becomes null.
+    """
     return messages.merge_summaries(InputTables(spark, data_dir).file_messages)
 
 
 def records_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn decoded record messages into typed samples, keeping unknown fields as text."""
+    """Turn decoded record messages into typed samples, keeping unknown fields as text.
+
+    One row per distinct record. `has_hr` tells a monitor that dropped out from one that was never
+    worn, which scoring treats differently.
+    """
     return messages.record_samples(InputTables(spark, data_dir).file_messages)
 
 
 def field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields devices write, how often they are filled and what ranges they hold."""
+    """Show which fields devices write, how often they are filled and what ranges they hold.
+
+    One row per kind of message and field name: the place to look before giving a field a column.
+    """
     return messages.count_fields(InputTables(spark, data_dir).file_messages)

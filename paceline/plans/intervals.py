@@ -13,13 +13,20 @@ from paceline.transforms import activities, efforts, labels, samples, scoring, s
 
 
 def flag_work(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each power ride, and flag the seconds at or above 80% of threshold power."""
+    """Smooth each power ride, and flag the seconds at or above 80% of threshold power.
+
+    One row per distinct sample. Five-second smoothing keeps single pedal strokes from deciding.
+    """
     inputs = Inputs(spark, data_dir)
     return scoring.work_flags(inputs.samples, inputs.routed)
 
 
 def segment_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where work and rest blocks begin and end in each ride, bridging short coasts."""
+    """Find where work and rest blocks begin and end in each ride, bridging short coasts.
+
+    One row per block. Coasts of up to 15 seconds, such as for a corner, count as part of the
+    effort.
+    """
     inputs = Inputs(spark, data_dir)
     return segmentation.find_blocks(inputs.samples, inputs.routed)
 
@@ -35,6 +42,7 @@ def labelled_intervals(
 def detect_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut power rides into work and rest blocks, then measure and label each block.
 
+    One row per block, work or rest, since steady endurance riding lies below the work threshold.
     Stores `intervals`, and the power rides without samples or power as `unsegmented_rides`.
     """
     inputs = Inputs(spark, data_dir)
@@ -48,13 +56,20 @@ def detect_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def detection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the work threshold and the longest bridged coast change each athlete's blocks."""
+    """Show how the work threshold and the longest bridged coast change each athlete's blocks.
+
+    One row per athlete and each of nine settings, to tell whether findings hinge on the defaults.
+    """
     inputs = Inputs(spark, data_dir)
     return segmentation.sweep_settings(inputs.samples, inputs.routed)
 
 
 def classify_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label stored blocks by the first matching rule, and add their efficiency factor."""
+    """Label stored blocks by the first matching rule, and add their efficiency factor.
+
+    One row per distinct block. Blocks that match no rule get an `(Unclassified)` label by
+    intensity.
+    """
     labelled = Inputs(spark, data_dir).labelled_blocks
     return labelled.select(*BLOCK, "intensity", "ef", "interval_label", "priority")
 
@@ -79,6 +94,7 @@ def replace_ride_blocks(
 def relabel_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Relabel stored blocks by current thresholds, and show how time moves between labels.
 
+    One row per pair of old and new label. A wrong threshold power shifts every intensity of a ride.
     Stores `relabelled_intervals`.
     """
     inputs = Inputs(spark, data_dir)
@@ -87,22 +103,36 @@ def relabel_intervals(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the interval rules: how many blocks each matches, wins, or loses to an earlier one."""
+    """Audit the interval rules: how many blocks each matches, wins, or loses to an earlier one.
+
+    One row per rule. Rules overlap, so one can be hidden by those before it without anyone
+    noticing.
+    """
     inputs = Inputs(spark, data_dir)
     return labels.audit_rules(labels.distinct_blocks(inputs.ride_blocks), inputs.rules)
 
 
 def interval_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct the workouts that athletes really did, as sets of repeated efforts."""
+    """Reconstruct the workouts that athletes really did, as sets of repeated efforts.
+
+    One row per run of two or more work blocks with one label, with the rest between them and the
+    power lost from the first to the last.
+    """
     inputs = Inputs(spark, data_dir)
     return efforts.repeated_efforts(labels.label_blocks(inputs.ride_blocks, inputs.rules))
 
 
 def best_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each athlete's three strongest efforts of every kind."""
+    """List each athlete's three strongest efforts of every kind.
+
+    Efforts are work blocks, ranked within their label by mean power and then by duration.
+    """
     return efforts.strongest_efforts(Inputs(spark, data_dir).labelled_blocks)
 
 
 def approx_effort_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell roughly where each effort's efficiency stands among all efforts of its kind."""
+    """Tell roughly where each effort's efficiency stands among all efforts of its kind.
+
+    One row per work block. `standing` runs from 0 to 1 over all athletes' blocks with that label.
+    """
     return efforts.effort_standings(Inputs(spark, data_dir).labelled_blocks)

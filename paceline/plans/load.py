@@ -15,13 +15,21 @@ _LATE_MICROS = timedelta(days=30) // timedelta(microseconds=1)
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each athlete's load and cross-training load on the days on which they trained."""
+    """Total each athlete's load and cross-training load on the days on which they trained.
+
+    A day is the UTC date on which an activity started, and its load is the one stored with the
+    upload.
+    """
     inputs = Inputs(spark, data_dir)
     return calendar.loaded_days(inputs.with_temperatures(inputs.activities))
 
 
 def training_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each athlete's gapless `calendar` of load, fitness, fatigue and form."""
+    """Store each athlete's gapless `calendar` of load, fitness, fatigue and form.
+
+    Fitness and fatigue are the daily load smoothed with half-lives of 42 and 7 days, and form is
+    their difference. Rest days get rows too, because both fade on them.
+    """
     return Warehouse(spark, out_dir).replace("calendar", Inputs(spark, data_dir).calendar)
 
 
@@ -47,28 +55,48 @@ def recompute_late_calendar(
 
 
 def athlete_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each athlete's current fitness, fatigue, form, peak fitness and latest efficiency."""
+    """Give each athlete's current fitness, fatigue, form, peak fitness and latest efficiency.
+
+    One row per athlete, as of the last day on which anyone trained; days since an athlete's own
+    last activity count as rest.
+    """
     inputs = Inputs(spark, data_dir)
     targets = features.targets_by_day(inputs.labelled_blocks)
     return calendar.current_status(inputs.activities, targets)
 
 
 def weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up weekly distance, climbing and load per sport category, with the change in load."""
+    """Sum up weekly distance, climbing and load per sport category, with the change in load.
+
+    One row per athlete, category and week from Monday. A week without activities counts as no load,
+    so that a jump after a break stands out.
+    """
     return periods.volume_by_week(Inputs(spark, data_dir).activities)
 
 
 def weekly_zone_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how weekly time spreads over the heart-rate zones, and how much of it is imputed."""
+    """Show how weekly time spreads over the heart-rate zones, and how much of it is imputed.
+
+    One row per athlete and week from Monday. An activity counts wholly in the week in which it
+    began.
+    """
     inputs = Inputs(spark, data_dir)
     return periods.zone_minutes_by_week(inputs.samples, inputs.routed)
 
 
 def training_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the monthly mix of structured work, surges and endurance beside later efficiency."""
+    """Set the monthly mix of structured work, surges and endurance beside later efficiency.
+
+    One row per athlete and month. It shows whether the same hours do more as intervals than as
+    surges.
+    """
     return periods.structure_by_month(Inputs(spark, data_dir).labelled_blocks)
 
 
 def approx_active_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per day and sport category how many athletes trained in recent weeks."""
+    """Estimate per day and sport category how many athletes trained in recent weeks.
+
+    One row per category and day with an activity, counting distinct athletes over 7, 28 and 42
+    days.
+    """
     return periods.active_athletes(Inputs(spark, data_dir).activities)

@@ -9,39 +9,63 @@ from paceline.transforms import power, samples
 
 
 def compact_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each sample once, ordered by athlete and activity, and return the store's manifest."""
+    """Store each sample once, ordered by athlete and activity, and return the store's manifest.
+
+    Late and repeated deliveries scatter a recording over many files. The manifest describes each
+    activity as read back, so that it can be checked against the source.
+    """
     store = Warehouse(spark, out_dir).table("compact_samples", schema=SAMPLES)
     clustered = samples.cluster_for_storage(Inputs(spark, data_dir).samples)
     return samples.sample_manifest(store.replace(clustered))
 
 
 def recording_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit recordings for the pauses, clock faults and dropouts that bias per-second measures."""
+    """Audit recordings for the pauses, clock faults and dropouts that bias per-second measures.
+
+    One row per recording. Every other job counts a sample as a second; this shows how true that is.
+    """
     return samples.audit_recordings(Inputs(spark, data_dir).samples)
 
 
 def normalized_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the mean and normalized power of every recording."""
+    """Compute the mean and normalized power of every recording.
+
+    One row per recording, of any sport. The gap between the two shows how uneven the effort was.
+    """
     return samples.recording_power(Inputs(spark, data_dir).samples)
 
 
 def aerobic_decoupling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much power per heartbeat fades between the halves of every recording."""
+    """Measure how much power per heartbeat fades between the halves of every recording.
+
+    One row per recording. A well-trained aerobic base keeps the percentage small.
+    """
     return samples.recording_decoupling(Inputs(spark, data_dir).samples)
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each athlete's typical and peak power, heart rate and cadence."""
+    """Estimate each athlete's typical and peak power, heart rate and cadence.
+
+    One row per athlete and channel with any reading. Zeros count, and nothing is imputed.
+    """
     return samples.sensor_quantiles(Inputs(spark, data_dir).samples)
 
 
 def power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each athlete's best sustained power, from five seconds to an hour."""
+    """Find each athlete's best sustained power, from five seconds to an hour.
+
+    One row per athlete and duration, with the ride and sample at which the effort starts. Missing
+    power counts as 0, so a dropout cannot set a record.
+    """
     inputs = Inputs(spark, data_dir)
     return power.best_efforts(inputs.samples, inputs.routed)
 
 
 def estimate_ftp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate threshold power from recent rides, beside the value that devices report."""
+    """Estimate threshold power from recent rides, beside the value that devices report.
+
+    One row per dated power ride of twenty minutes or more. The estimate is 95% of the best twenty
+    minutes of the six weeks up to that date; a wide gap points to a stale device setting.
+    """
     inputs = Inputs(spark, data_dir)
     return power.threshold_estimates(inputs.samples, inputs.routed)

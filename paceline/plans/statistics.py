@@ -21,7 +21,11 @@ def _stacked(per_target: dict[str, DataFrame]) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the training rows of both models, and count each row's missing features."""
+    """Prepare the training rows of both models, and count each row's missing features.
+
+    One row per target and day on which it is finite. Features are sorted by name, and a row stays
+    even if some of them are missing.
+    """
     days = Inputs(spark, data_dir).training_days
     rows = _stacked({target: Design.of(days, target).labelled().rows for target in TARGETS})
     blanked = rows.withColumn("features", F.transform("features", finite))
@@ -29,32 +33,52 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spearman_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank-correlate every feature with both targets, with p-values and significance marks."""
+    """Rank-correlate every feature with both targets, with p-values and significance marks.
+
+    One row per target and feature, all athletes pooled. A feature with any missing value, or
+    without any variation, gets no correlation.
+    """
     days = Inputs(spark, data_dir).training_days
     return _stacked({name: correlation.pooled_spearman(Design.of(days, name)) for name in TARGETS})
 
 
 def athlete_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank-correlate every feature with race efficiency within each athlete's own history."""
+    """Rank-correlate every feature with race efficiency within each athlete's own history.
+
+    One row per athlete and feature. Differences between athletes cannot pass for training effects
+    here.
+    """
     days = Inputs(spark, data_dir).training_days
     return correlation.athlete_spearman(Design.of(days, RACE_EFFICIENCY))
 
 
 def linear_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the decoupling forest a linear baseline on fitness, fatigue and temperature."""
+    """Give the decoupling forest a linear baseline on fitness, fatigue and temperature.
+
+    One row per complete day, predicted by the line through all the others. A forest that does not
+    beat this is not worth its opacity.
+    """
     days = Inputs(spark, data_dir).training_days
     return linear.leave_one_out_linear(days, _BASELINE_FEATURES, DECOUPLING)
 
 
 def fit_load_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each athlete's own fitness and fatigue half-lives to their race efficiency."""
+    """Fit each athlete's own fitness and fatigue half-lives to their race efficiency.
+
+    One row per athlete with ten target days or more. `default_rmse` is the error with the usual 42
+    and 7 days, for comparison.
+    """
     inputs = Inputs(spark, data_dir)
     targets = features.targets_by_day(inputs.labelled_blocks)
     return load_response.fit_halflives(calendar.loaded_days(inputs.activities), targets)
 
 
 def cluster_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group work blocks into kinds of effort without the rules, and store the `effort_centres`."""
+    """Group work blocks into kinds of effort without the rules, and store the `effort_centres`.
+
+    One row per measured work block, with the nearest of at most 18 centres in standardized
+    intensity, log duration and cadence.
+    """
     points = clustering.effort_points(labels.distinct_blocks(Inputs(spark, data_dir).ride_blocks))
     centres = clustering.learn_centres(points)
     described = clustering.describe_centres(points, centres)
@@ -63,5 +87,9 @@ def cluster_intervals(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def refine_interval_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the data move each rule's centre, to show where rules and real efforts disagree."""
+    """Let the data move each rule's centre, to show where rules and real efforts disagree.
+
+    One row per rule in use: where its centre ends up after ten steps of k-means, and whose blocks
+    it then holds.
+    """
     return clustering.refine_rule_centres(Inputs(spark, data_dir).labelled_blocks)

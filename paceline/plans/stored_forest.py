@@ -28,26 +28,40 @@ class _StoredModel:
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict race efficiency for every training day, with the disagreement among the trees."""
+    """Predict race efficiency for every training day, with the disagreement among the trees.
+
+    One row per day, with or without a target. A wide `tree_spread` marks a shaky prediction.
+    """
     model = _StoredModel(spark, data_dir)
     predictions = prediction.predict(model.design, model.forest)
     return predictions.select(*DAY, "predicted", "tree_spread", "actual")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the forest's error and explained variance, per athlete and pooled."""
+    """Measure the forest's error and explained variance, per athlete and pooled.
+
+    One row per athlete with a target. A good pooled R² can hide athletes whom the forest gets
+    wrong.
+    """
     model = _StoredModel(spark, data_dir)
     predictions = prediction.predict(model.design.labelled(), model.forest)
     return prediction.errors_by_athlete(materialize(predictions.drop("date", "tree_spread")))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the forest's features by the variance that their splits remove."""
+    """Rank the forest's features by the variance that their splits remove.
+
+    One row per feature that is split on. Every tree has equal say, and the importances sum to 1.
+    """
     return explain.variance_importances(InputTables(spark, data_dir).forest_nodes)
 
 
 def shap_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split each day's prediction into one impact per feature, and export the `attributions`."""
+    """Split each day's prediction into one impact per feature, and export the `attributions`.
+
+    One row per day with a target and feature. A day's impacts are exact Shapley values, which add
+    up from `base_value` to its prediction.
+    """
     model = _StoredModel(spark, data_dir)
     attributions = explain.unpivot_attributions(materialize(model.explained()), model.features)
     export_attributions(attributions, Warehouse(spark, out_dir).table("attributions"))
@@ -55,20 +69,31 @@ def shap_values(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 15 features that move predictions most, and in which direction."""
+    """List the 15 features that move predictions most, and in which direction.
+
+    `direction` is positive where more of the feature goes with a higher prediction.
+    """
     model = _StoredModel(spark, data_dir)
     attributions = explain.unpivot_attributions(model.explained(), model.features)
     return explain.top_features(explain.summarize_impacts(attributions), "mean_abs_impact")
 
 
 def approx_shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every feature's influence from a sample of days that is just large enough."""
+    """Estimate every feature's influence from a sample of days that is just large enough.
+
+    One row per feature, within about 5% of the leading feature's influence, at a cost that hardly
+    grows with the number of days.
+    """
     model = _StoredModel(spark, data_dir)
     return explain.estimate_influence(model.design.labelled(), model.forest, model.features)
 
 
 def linear_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the linear what-if model on the forest's five most important features."""
+    """Fit the linear what-if model on the forest's five most important features.
+
+    One row per term, in the feature's own units, so that a dashboard slider can use it as it is.
+    Coefficients are null if the fit is not unique.
+    """
     tables = InputTables(spark, data_dir)
     ranked = explain.variance_importances(tables.forest_nodes)
     leading = ranked.where(F.col("importance_rank") <= WHAT_IF_FEATURES).collect()

@@ -26,7 +26,10 @@ def maintain_label_seconds(
 def stream_label_seconds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Label blocks as they arrive, and keep each athlete's weekly time per label current."""
+    """Label blocks as they arrive, and keep each athlete's weekly time per label current.
+
+    One row per athlete, week from Monday and label, counting each block once.
+    """
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse(spark, out_dir).within("live_labels")
     blocks = as_stream(tables.ride_blocks, tables.path("ride_blocks"), warehouse)

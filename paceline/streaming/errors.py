@@ -37,7 +37,10 @@ def read_monthly_errors(warehouse: Warehouse) -> DataFrame:
 def stream_model_errors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Score arriving training days with the stored forest, and track its error month by month."""
+    """Score arriving training days with the stored forest, and track its error month by month.
+
+    One row per month. A growing `bias` shows that the athletes have drifted from the training data.
+    """
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse(spark, out_dir).within("live_errors")
     days = as_stream(tables.training_days, tables.path("training_days"), warehouse)

@@ -76,7 +76,10 @@ def maintain_scores(
 def stream_activity_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each activity's heart-rate load current while its samples arrive."""
+    """Keep each activity's heart-rate load current while its samples arrive.
+
+    One row per activity with a sample, counting each sample once.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir).within("live_scores")
     samples = _sample_stream(inputs, warehouse, "heart_rate", "has_hr")
     catch_up(maintain_scores(samples, inputs.routed, warehouse))
@@ -110,7 +113,10 @@ def maintain_intervals(
 
 
 def stream_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Detect and label intervals while rides arrive, revising them when late samples come in."""
+    """Detect and label intervals while rides arrive, revising them when late samples come in.
+
+    One row per block; once all samples are in, they are the blocks that `detect_intervals` finds.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir).within("live_intervals")
     samples = _sample_stream(inputs, warehouse, "ts", "power", "heart_rate", "cadence", "has_hr")
     catch_up(maintain_intervals(samples, inputs.routed, inputs.rules, warehouse))
@@ -151,7 +157,10 @@ def read_sessions(warehouse: Warehouse) -> DataFrame:
 def stream_recording_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Split live recordings into stretches of movement, wherever they stop for over 15 seconds."""
+    """Split live recordings into stretches of movement, wherever they stop for over 15 seconds.
+
+    One row per stretch, by the samples' clock times. A late sample may unite two stretches.
+    """
     warehouse = Warehouse(spark, out_dir).within("live_sessions")
     samples = _sample_stream(Inputs(spark, data_dir), warehouse, "ts", "power")
     catch_up(maintain_sessions(samples, warehouse))
@@ -195,7 +204,10 @@ def read_rolling_power(warehouse: Warehouse) -> DataFrame:
 def stream_rolling_power(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Report 30-second power and heart rate every ten seconds for live recordings."""
+    """Report 30-second power and heart rate every ten seconds for live recordings.
+
+    One row per recording and span that holds a sample; each sample lies in three spans.
+    """
     warehouse = Warehouse(spark, out_dir).within("live_power")
     samples = _sample_stream(Inputs(spark, data_dir), warehouse, "ts", "power", "heart_rate")
     catch_up(maintain_rolling_power(samples, warehouse))

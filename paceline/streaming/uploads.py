@@ -52,7 +52,10 @@ def maintain_daily_load(loads: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def stream_daily_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep daily load and cross-training load current as uploads arrive late or are edited."""
+    """Keep daily load and cross-training load current as uploads arrive late or are edited.
+
+    One row per athlete and day with load, as `daily_load` gives for the same uploads.
+    """
     warehouse = Warehouse(spark, out_dir).within("live_load")
     catch_up(maintain_daily_load(_load_stream(spark, data_dir, warehouse), warehouse))
     return warehouse.table("daily_load", DAY).read()
@@ -67,7 +70,10 @@ def maintain_fitness_state(loads: DataFrame, warehouse: Warehouse) -> DataStream
 def stream_fitness_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each athlete's latest fitness, fatigue and form current as uploads arrive."""
+    """Keep each athlete's latest fitness, fatigue and form current as uploads arrive.
+
+    One row per athlete, as of their last day with load.
+    """
     warehouse = Warehouse(spark, out_dir).within("live_fitness")
     catch_up(maintain_fitness_state(_load_stream(spark, data_dir, warehouse), warehouse))
     return warehouse.table("fitness_state", ATHLETE).read().drop("peak_fitness")

@@ -164,6 +164,12 @@ def test_unseen_athletes_are_dealt_into_folds_by_id(spark, data_folder):
     assert r_squared(rows) > 0.8
 
 
+def test_a_column_of_the_table_can_name_the_folds_instead(spark, data_folder):
+    folder = data_folder(training_days=study_days(30, club=np.arange(30) // 15))
+    rows = forests.unseen_athlete_validation(spark, folder, fold_column="club")
+    assert column(rows, "fold", by="date") == [0] * 15 + [1] * 15
+
+
 def test_each_athletes_forest_depends_on_their_own_rows_alone(spark, data_folder):
     own = study_days(120, athletes=1)
     flat = study_days(10, athlete_id=[1] * 10, target_race_ef=[1.3] * 10)
