@@ -8,11 +8,18 @@ from paceline.session import local_session
 from paceline.sources.store import Warehouse
 from tests.builders import write_tables
 
+# The tests' jobs are too short to repay the optimizing compiler.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:MetaspaceSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC, so that any reliance on its time zone shows."""
-    settings = {"spark.master": "local[*]", "spark.sql.session.timeZone": "America/St_Johns"}
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.driver.defaultJavaOptions": SHORT_RUN_JVM,
+    }
     session = local_session(8, "4g", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
