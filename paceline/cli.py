@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,23 +13,31 @@ from paceline import plans, streaming
 from paceline.session import build_session
 from paceline.sources.store import Warehouse
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `plans` and `streaming` that takes a session and a data folder."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions that take a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and not name.startswith("_")
+    }
+
+
+def jobs() -> Jobs:
+    """Every job in `plans` and `streaming`."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            for name, function in functions:
-                parameters = list(inspect.signature(function).parameters)
-                if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, known: Jobs | None = None) -> None:
     """Run one job, show its first rows and, given an output folder, store its result there."""
-    known = jobs()
+    known = known or jobs()
     purposes = (f"  {name:27}{job.__doc__.splitlines()[0]}" for name, job in known.items())
     parser = argparse.ArgumentParser(
         prog="paceline",

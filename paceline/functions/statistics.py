@@ -22,7 +22,7 @@ def pearson(x: Column, y: Column) -> Column:
     return F.when(varies(x) & varies(y), r)
 
 
-def _incomplete_beta(x: Column, a: Column, b: Column) -> Column:
+def incomplete_beta(x: Column, a: Column, b: Column) -> Column:
     """The regularized incomplete beta function, from the maths library that Spark ships with."""
     library = F.lit("org.apache.commons.math3.special.Beta")
     return F.try_reflect(library, F.lit("regularizedBeta"), x, a, b).cast("double")
@@ -35,8 +35,8 @@ def correlation_p_value(r: Column, n: Column) -> Column:
     is_weak = explained * n < 1
     return (
         F.when(explained >= 1, 0.0)
-        .when(is_weak, 1 - _incomplete_beta(explained, half, half_freedom))
-        .when(~is_weak, _incomplete_beta(1 - explained, half_freedom, half))
+        .when(is_weak, 1 - incomplete_beta(explained, half, half_freedom))
+        .when(~is_weak, incomplete_beta(1 - explained, half_freedom, half))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.runtime.sizing import parallelism
@@ -21,3 +21,16 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_by:
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
     kept = salted.join(wanted.select(*keys, every_salt), [*keys, "_salt"], "left_semi")
     return kept.select(*rows.columns)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Column | str
+) -> DataFrame:
+    """Left-join a table of one row per key, with each key spread over all tasks by `salt_by`.
+
+    A table row is repeated only for the salts that occur with its key, so rare keys cost nothing
+    extra. `rows` is read twice, the first time only for its keys and salts.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), parallelism(rows.sparkSession)))
+    repeated = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")

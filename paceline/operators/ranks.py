@@ -9,6 +9,7 @@ SLICES = 256
 
 _BUCKETS_PER_DOUBLING = 256
 _SMALLEST_EXPONENT = -1075
+_SELECTION_BINS = 4096
 
 
 def value_bucket(value: Column) -> Column:
@@ -68,6 +69,25 @@ def slice_of(value: Column, edges: Column) -> Column:
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
+def kth_smallest(rows: DataFrame, column: str, k: int) -> float:
+    """The exact k-th smallest finite value, counting from 1 and counting equal values separately.
+
+    Each pass counts the values that are still in question into a histogram and keeps one of its
+    bins, so no row is shuffled.
+    """
+    value = F.col(column)
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        position = F.floor((value - low) / (high - low) * _SELECTION_BINS)
+        in_question = rows.where(value.between(low, high))
+        bins = in_question.groupBy(position).agg(F.count("*"), F.min(value), F.max(value))
+        for _, count, low, high in sorted(bins.collect()):
+            if k <= count:
+                break
+            k -= count
+    return low
+
+
 def with_ordinal(rows: DataFrame, order: str) -> DataFrame:
     """Number rows from 0 as `ordinal` by a unique numeric column, sorting slice by slice."""
     (edges,) = rows.agg(slice_edges(order)).first()

@@ -5,9 +5,16 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paceline.runtime.scratch import materialize
+
+BROADCAST_KEYS_SETTING = "spark.paceline.broadcastKeys"
+
+_DEFAULT_BROADCAST_KEYS = 500_000
+
 
 def collect_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a table of settings or model parameters, refusing one that is larger than it can be."""
@@ -17,6 +24,17 @@ def collect_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Compute and count short rows of keys, and mark them for broadcast if they are few enough.
+
+    A join with them then filters the other side where it is read. With more rows than
+    `spark.paceline.broadcastKeys`, the same join shuffles both sides.
+    """
+    keys = materialize(keys)
+    limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS)))
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few literal rows. Going through Arrow keeps Python workers out of it."""
     struct = StructType.fromDDL(schema)
