@@ -35,7 +35,7 @@ class ResamplingSpec:
     orders: tuple[int, ...] = (1, 2)
     bucket_bits: int = 18
     pseudo_count: float = 8.0
-    example_words: int = 256
+    example_words: int = 128
     max_target_docs: int = 200_000
     loss_ratio: float = 20.0
     seed: int = 42

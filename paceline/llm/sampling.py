@@ -32,16 +32,16 @@ def known_labels(labels: DataFrame) -> DataFrame:
 
 
 def calibrated_cut(labelled: DataFrame, score: Column, loss_ratio: float) -> float:
-    """The score at or below which rejecting rows costs least, judged by their `good` flags.
+    """The score below which rejecting rows costs least, judged by their `good` flags.
 
-    Losing a good row costs as much as keeping `loss_ratio` bad ones. Of equally cheap cuts the
-    lowest wins; it is minus infinity if rejecting never pays or no row is good. All rows count,
-    through a histogram whose size is bounded by the range of doubles.
+    Losing a good row costs as much as keeping `loss_ratio` bad ones. The cut lies midway between
+    two labelled rows, and the lowest of equally cheap ones wins. It is minus infinity if rejecting
+    never pays. All rows count, through a histogram whose size is bounded by the range of doubles.
     """
     good = F.col("good")
-    bins = labelled.groupBy(value_bucket(score)).agg(
-        F.max(score), F.count_if(good), F.count_if(~good)
-    )
-    _, tops, goods, bads = np.array([(-math.inf, -math.inf, 0, 0), *sorted(bins.collect())]).T
-    costs = np.cumsum(loss_ratio * goods - bads)
-    return float(tops[np.argmin(costs)]) if goods.any() else -math.inf
+    measures = F.min(score), F.max(score), F.count_if(good), F.count_if(~good)
+    bins = sorted(labelled.groupBy(value_bucket(score)).agg(*measures).collect())
+    _, lows, highs, goods, bads = np.array(bins, float).reshape(-1, 5).T
+    cuts = np.append(-math.inf, (highs[:-1] + lows[1:]) / 2)
+    costs = np.append(0, np.cumsum(loss_ratio * goods - bads)[:-1])
+    return float(cuts[np.argmin(costs)]) if goods.any() else -math.inf
