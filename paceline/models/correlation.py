@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paceline.functions.statistics import correlation_p_value, significance_stars
-from paceline.models.design import Design
+from paceline.models.design import Design, row_hash
+from paceline.operators.joins import lookup
 from paceline.operators.ranks import value_bucket, with_weight_before
+from paceline.runtime.scratch import materialize
 from paceline.runtime.sizing import spread
 from paceline.schemas import ATHLETE
 
@@ -15,11 +17,14 @@ from paceline.schemas import ATHLETE
 def pooled_spearman(design: Design) -> DataFrame:
     """One correlation per feature over all labelled rows."""
     rows = design.labelled().rows
-    ties = rows.groupBy("label").agg(F.count("*").alias("ties"))
-    ranks = with_weight_before(ties, [], "label", value_bucket(F.col("label")), F.col("ties"))
+    ties = materialize(rows.groupBy("label").agg(F.count("*").alias("ties")))
+    row_count = ties.agg(F.sum("ties")).first()[0] or 0
+    bucket = value_bucket(F.col("label"), row_count)
+    ranks = with_weight_before(ties, [], "label", bucket, F.col("ties"))
     centred = F.col("weight_before") + (F.col("ties") - F.col("total_weight")) / 2
-    ranked = rows.join(ranks.select("label", centred.alias("label_rank")), "label", "left")
-    return _correlate(design.with_rows(ranked), [])
+    ranks = materialize(ranks.select("label", centred.alias("label_rank")))
+    ranked = lookup(rows, ranks, ["label"], salt_by=row_hash())
+    return _correlate(design.with_rows(ranked), [], row_count)
 
 
 def athlete_spearman(design: Design) -> DataFrame:
@@ -36,7 +41,7 @@ def _rows_so_far(window: WindowSpec) -> Column:
     return F.sum("rows").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _correlate(ranked: Design, keys: Sequence[str]) -> DataFrame:
+def _correlate(ranked: Design, keys: Sequence[str], row_count: int = 0) -> DataFrame:
     """Correlate feature ranks with `label_rank`, the label's mean rank minus the middle rank.
 
     No feature is sorted as a whole. Ties collapse into one row, values are ranked within narrow
@@ -51,7 +56,7 @@ def _correlate(ranked: Design, keys: Sequence[str]) -> DataFrame:
             F.sum("label_rank").alias("ranks"),
             F.sum(F.col("label_rank") * F.col("label_rank")).alias("squares"),
         )
-        .withColumn("bucket", value_bucket(F.col("value")))
+        .withColumn("bucket", value_bucket(F.col("value"), row_count))
     )
     in_bucket = Window.partitionBy(*series, "bucket").orderBy("value")
     buckets = (

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day_number
+from paceline.operators.joins import lookup
+from paceline.runtime.scratch import materialize
 
 Pick = Literal["latest", "next"]
 
@@ -20,6 +22,7 @@ def asof_fill(
     columns: Sequence[str],
     *,
     among: Column,
+    salt_by: str,
     backfill: Sequence[str] = (),
     pick: Pick = "latest",
 ) -> DataFrame:
@@ -31,22 +34,22 @@ def asof_fill(
 
     No task sorts the rows of a key. They are reduced to distinct instants, which look among their
     own day and then at one summary per day, so a window holds at most a day or a calendar.
+    `salt_by` spreads rows that share an instant, and rows that take no part are never shuffled.
     """
-    instants = (
-        rows.where(among & F.isnotnull(time))
-        .groupBy(*keys, time)
-        .agg(*(F.max(column).alias(column) for column in columns))
-    )
+    rows, takes_part = materialize(rows), (among & F.isnotnull(time)).eqNullSafe(True)
+    timed = rows.where(takes_part)
+    instants = timed.groupBy(*keys, time).agg(*(F.max(column).alias(column) for column in columns))
     stand_ins = _stand_ins(instants, keys, time, columns, backfill, pick)
 
-    filled = {}
+    filled, own_times = {}, {}
     for column in columns:
-        stand_in = F.when(among, F.col(f"_for_{column}"))
-        own_time = F.when(F.isnotnull(column), F.col(time))
+        stand_in, recorded_at = F.col(f"_for_{column}"), f"{column}_recorded_at"
+        own_times[recorded_at] = F.when(F.isnotnull(column), F.col(time))
         filled[column] = F.coalesce(column, stand_in["value"])
-        filled[f"{column}_recorded_at"] = F.coalesce(own_time, stand_in["time"])
-    joined = rows.join(stand_ins, [*keys, time], "left").withColumns(filled)
-    return joined.select(*rows.columns, *(f"{column}_recorded_at" for column in columns))
+        filled[recorded_at] = F.coalesce(own_times[recorded_at], stand_in["time"])
+    joined = lookup(timed, stand_ins, [*keys, time], salt_by).withColumns(filled)
+    others = rows.where(~takes_part).withColumns(own_times)
+    return joined.select(*others.columns).unionByName(others)
 
 
 def _stand_ins(

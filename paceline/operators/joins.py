@@ -8,6 +8,27 @@ from pyspark.sql import functions as F
 from paceline.runtime.sizing import parallelism
 
 _MAX_SALTS = 256
+_STRETCH_BITS = 16
+_FILTER_WORDS = 1 << 20
+
+
+def stretch_of(number: str) -> Column:
+    """A salt for numbered rows that leaves ordinary sequences whole and cuts only long ones."""
+    return F.shiftright(number, _STRETCH_BITS)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose keys are not in `wanted`, and none whose keys are.
+
+    Each wanted key sets one bit of a bitmap of at most a million words, and only that is broadcast.
+    Beyond some tens of millions of keys it fills up, and lets more and more rows through.
+    """
+    code = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    word, bit = F.pmod(F.shiftright(code, 6), _FILTER_WORDS), F.pmod(code, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:

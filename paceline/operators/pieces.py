@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paceline.operators.joins import prefilter
 from paceline.operators.ranks import with_weight_before
 from paceline.runtime.scratch import materialize
 
@@ -54,21 +55,26 @@ class Cuts:
         reach_back: int = 0,
         reach_ahead: int = 0,
         anywhere: Mapping[str, Column] | None = None,
+        census: DataFrame | None = None,
     ) -> Self | None:
         """Plan pieces that overlap by the given reach, or None if every sequence fits one task.
 
         Each page also learns, for each condition in `anywhere`, whether its sequence meets it.
+        A `census` with those flags and each key's `row_count` spares the scan that counts them.
         """
         keys, size = list(keys), piece_rows(rows.sparkSession)
-        met = [F.bool_or(condition).alias(name) for name, condition in (anywhere or {}).items()]
-        oversized = rows.groupBy(*keys).agg(F.count("*").alias("_all_rows"), *met)
-        oversized = oversized.where(F.col("_all_rows") > size).drop("_all_rows")
+        if census is None:
+            met = [F.bool_or(condition).alias(name) for name, condition in (anywhere or {}).items()]
+            census = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *met)
+        oversized = census.where(F.col("row_count") > size).drop("row_count")
         if oversized.isEmpty():
             return None
 
         page_bits = min(size.bit_length() - 1, _MAX_PAGE_BITS)
         page = F.shiftright(order, page_bits).alias("_page")
-        counted = _count_pages(rows, keys, order, page).join(oversized, keys)
+        oversized = materialize(oversized)
+        long_rows = prefilter(rows, oversized, keys)
+        counted = _count_pages(long_rows, keys, order, page).join(oversized, keys)
         # A piece owns the pages that start in it, so it may end up to a page late.
         reach_ahead += 1 << page_bits
         pages = _assign_pieces(materialize(counted), keys, size, reach_back, reach_ahead)

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 SLICES = 256
 
 _BUCKETS_PER_DOUBLING = 256
+_ROWS_PER_BUCKET = 10_000
 _SMALLEST_EXPONENT = -1075
 _SELECTION_BINS = 4096
 
 
-def value_bucket(value: Column) -> Column:
-    """An order-preserving bucket, about 0.3% wide, of a finite double of any magnitude."""
-    magnitude = F.ceil((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
+def value_bucket(value: Column, row_count: int = 0) -> Column:
+    """An order-preserving bucket of a finite double of any magnitude.
+
+    Buckets are at most 0.3% wide, and narrow as `row_count` grows, so that they do not fill up.
+    """
+    per_doubling = max(_BUCKETS_PER_DOUBLING, row_count // _ROWS_PER_BUCKET)
+    magnitude = F.ceil((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * per_doubling)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 

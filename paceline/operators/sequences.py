@@ -13,6 +13,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paceline.operators.joins import prefilter
 from paceline.operators.pieces import WHOLE, Cuts
 from paceline.runtime.scratch import materialize
 
@@ -99,14 +100,18 @@ class Sequences:
         reach_ahead: int = 0,
         anywhere: Mapping[str, Column] | None = None,
         attributes: DataFrame | None = None,
+        census: DataFrame | None = None,
     ) -> Self:
-        """Arrange rows by the whole number `order`. Runs a job that counts rows per key.
+        """Arrange rows by the whole number `order`. See `Cuts.plan` for the `census`.
 
         Each condition in `anywhere` becomes a column that says whether any row of the sequence
         meets it. `attributes` has one row per key; its columns are added on the same shuffle, and
-        sequences that it does not list are left out.
+        sequences that it does not list are left out, nearly all of them before that shuffle.
         """
-        cuts = Cuts.plan(rows, keys, order, reach_back, reach_ahead, anywhere)
+        if attributes is not None:
+            attributes = materialize(attributes)
+            rows = prefilter(rows, attributes, keys)
+        cuts = Cuts.plan(rows, keys, order, reach_back, reach_ahead, anywhere, census)
         sequences = cls(cuts.place(rows) if cuts else rows, tuple(keys), order, cuts is not None)
         rows, window = sequences.rows, sequences.window
         if attributes is not None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.operators.joins import lookup, stretch_of
 from paceline.plans.inputs import Inputs
 from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, ATHLETE
@@ -76,7 +77,7 @@ def score_activities(spark: SparkSession, data_dir: str, out_dir: str | None = N
     `activities`, the `unscored_activities` with their reasons, and a `scoring_report` per route.
     """
     inputs = Inputs(spark, data_dir)
-    routed = inputs.with_temperatures(inputs.routed)
+    routed = activities.route(inputs.with_temperatures(inputs.activities))
     scored = store_scores(Warehouse(spark, out_dir), inputs.samples, routed)
     return scored.select(*ACTIVITY, "route", "etrimp", "origin")
 
@@ -93,8 +94,9 @@ def quarantine_activities(
     routed = activities.assign_routes(inputs.activities)
     faulty = scoring.needs_attention(routed, samples.count_samples(inputs.samples))
     quarantined = warehouse.replace("quarantined_activities", faulty)
-    with_samples = quarantined.where(F.col("sample_count") > 0)
-    warehouse.replace("accepted_samples", inputs.samples.join(with_samples, ACTIVITY, "left_anti"))
+    with_samples = quarantined.where(F.col("sample_count") > 0).select(*ACTIVITY, "reason")
+    marked = lookup(inputs.samples, with_samples, ACTIVITY, salt_by=stretch_of("seq"))
+    warehouse.replace("accepted_samples", marked.where(F.isnull("reason")).drop("reason"))
     return quarantined
 
 

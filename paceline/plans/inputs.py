@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from paceline.sources.tables import InputTables
 from paceline.transforms.activities import (
+    ROUTING_INPUTS,
     assume_temperatures,
     current_activities,
     current_uploads,
@@ -13,6 +14,7 @@ from paceline.transforms.activities import (
     route,
 )
 from paceline.transforms.calendar import build_calendar, with_stored_load
+from paceline.transforms.efforts import work_blocks
 from paceline.transforms.features import assemble_features
 from paceline.transforms.labels import all_labels, distinct_blocks, label_blocks
 
@@ -28,13 +30,25 @@ class Inputs(InputTables):
     @cached_property
     def routed(self) -> DataFrame:
         """Each activity with its route and the thresholds that apply to it."""
-        return route(self.activities)
+        return route(self.activities.select(*ROUTING_INPUTS))
 
     @cached_property
     def labelled_blocks(self) -> DataFrame:
         """Each stored block once, with its label and efficiency factor."""
+        if (detected := self.stored_instead("ride_blocks", "intervals")) is not None:
+            return detected
         return label_blocks(distinct_blocks(self.ride_blocks), self.rules)
 
+    @cached_property
+    def efforts(self) -> DataFrame:
+        """Each stored work block once. Copies are exact, so the scan can skip the rest blocks."""
+        return distinct_blocks(work_blocks(self.ride_blocks))
+
+    @cached_property
+    def labelled_efforts(self) -> DataFrame:
+        """The `efforts` with their labels and efficiency factors."""
+        return label_blocks(self.efforts, self.rules)
+
     @cached_property
     def labels(self) -> list[str]:
         """Every label that a block can get."""
@@ -42,7 +56,9 @@ class Inputs(InputTables):
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """The training calendar of all uploads."""
+        """The training calendar of all uploads or, in an output folder, of its stored scores."""
+        if (scored := self.stored_instead("activities_raw", "activities")) is not None:
+            return build_calendar(scored)
         return self.calendar_of(self.uploads)
 
     @cached_property

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.plans.inputs import Inputs
+from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, BLOCK
 from paceline.settings import IntervalRule
 from paceline.sources.store import Warehouse
-from paceline.transforms import activities, efforts, labels, samples, scoring, segmentation
+from paceline.transforms import efforts, labels, samples, scoring, segmentation
 
 
 def flag_work(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +47,10 @@ def detect_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Stores `intervals`, and the power rides without samples or power as `unsegmented_rides`.
     """
     inputs = Inputs(spark, data_dir)
-    rides = activities.assign_routes(inputs.activities).where(F.col("route") == "power")
-    outcomes = scoring.with_outcomes(rides, samples.count_samples(inputs.samples))
+    rides = inputs.routed.where(F.col("route") == "power")
+    outcomes = materialize(scoring.with_outcomes(rides, samples.count_samples(inputs.samples)))
     stored = Warehouse(spark, out_dir).replace_all(
-        intervals=labelled_intervals(inputs.samples, inputs.routed, inputs.rules),
+        intervals=labelled_intervals(inputs.samples, outcomes, inputs.rules),
         unsegmented_rides=scoring.failures(outcomes),
     )
     return stored["intervals"]
@@ -85,7 +86,8 @@ def replace_ride_blocks(
     stored = inputs.labelled_blocks.select(*labels.INTERVAL_COLUMNS)
     detected = labelled_intervals(inputs.samples, inputs.routed, inputs.rules)
 
-    history = Warehouse(spark, out_dir).table("interval_history", ACTIVITY)
+    warehouse = Warehouse(spark, out_dir)
+    history = warehouse.table("interval_history", ACTIVITY, numbered_by="interval_id")
     history.replace(stored.withColumn("origin", F.lit("stored")))
     history.merge(detected.withColumn("origin", F.lit("detected")))
     return history.read().drop("cadence", "avg_hr")
@@ -127,7 +129,7 @@ def best_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Efforts are work blocks, ranked within their label by mean power and then by duration.
     """
-    return efforts.strongest_efforts(Inputs(spark, data_dir).labelled_blocks)
+    return efforts.strongest_efforts(Inputs(spark, data_dir).labelled_efforts)
 
 
 def approx_effort_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +137,4 @@ def approx_effort_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per work block. `standing` runs from 0 to 1 over all athletes' blocks with that label.
     """
-    return efforts.effort_standings(Inputs(spark, data_dir).labelled_blocks)
+    return efforts.effort_standings(Inputs(spark, data_dir).labelled_efforts)

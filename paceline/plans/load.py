@@ -30,7 +30,8 @@ def training_calendar(spark: SparkSession, data_dir: str, out_dir: str | None =
     Fitness and fatigue are the daily load smoothed with half-lives of 42 and 7 days, and form is
     their difference. Rest days get rows too, because both fade on them.
     """
-    return Warehouse(spark, out_dir).replace("calendar", Inputs(spark, data_dir).calendar)
+    days = calendar.in_date_order(Inputs(spark, data_dir).calendar)
+    return Warehouse(spark, out_dir).replace("calendar", days)
 
 
 def recompute_late_calendar(

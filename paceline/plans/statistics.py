@@ -10,7 +10,7 @@ from paceline.models import clustering, correlation, linear, load_response
 from paceline.models.design import DECOUPLING, RACE_EFFICIENCY, TARGETS, Design
 from paceline.plans.inputs import Inputs
 from paceline.sources.store import Warehouse
-from paceline.transforms import calendar, features, labels
+from paceline.transforms import calendar, features
 
 _BASELINE_FEATURES = ("ctl", "atl", "avg_temperature")
 
@@ -79,7 +79,7 @@ def cluster_intervals(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per measured work block, with the nearest of at most 18 centres in standardized
     intensity, log duration and cadence.
     """
-    points = clustering.effort_points(labels.distinct_blocks(Inputs(spark, data_dir).ride_blocks))
+    points = clustering.effort_points(Inputs(spark, data_dir).efforts)
     centres = clustering.learn_centres(points)
     described = clustering.describe_centres(points, centres)
     Warehouse(spark, out_dir).replace("effort_centres", described)
@@ -92,4 +92,4 @@ def refine_interval_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per rule in use: where its centre ends up after ten steps of k-means, and whose blocks
     it then holds.
     """
-    return clustering.refine_rule_centres(Inputs(spark, data_dir).labelled_blocks)
+    return clustering.refine_rule_centres(Inputs(spark, data_dir).labelled_efforts)

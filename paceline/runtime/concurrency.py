@@ -7,11 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit all actions at once, so that small ones fill the cores that a large one leaves idle.
+def run_together[T](spark: SparkSession, *actions: Callable[[], T], at_once: int = 32) -> list[T]:
+    """Submit actions side by side, so that small ones fill the cores that others leave idle.
 
     The actions stay in the caller's job group. An error is raised once all have finished.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

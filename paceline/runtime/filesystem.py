@@ -14,10 +14,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute path with its scheme, as Spark reports the paths of files."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
+    return file_system.isDirectory(hadoop_path)
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, escaped as a URI."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -31,6 +43,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        file_system.mkdirs(hadoop_path)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears all at once even on an object store."""
     file_system, hadoop_path = _resolve(spark, path)

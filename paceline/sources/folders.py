@@ -1,4 +1,4 @@
-"""Reading folder trees of device files, and sample folders whose schemas drifted."""
+"""Reading sample folders whose schemas drifted."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -12,31 +12,6 @@ from paceline.runtime import filesystem
 from paceline.runtime.sizing import small_frame
 from paceline.schemas import SAMPLES
 
-_ATHLETE_FOLDER = r"\Aathlete_id=([0-9]+)/"
-_PATH_HASH_BITS = 30
-
-
-def read_file_tree(
-    spark: SparkSession, root: str, default_athlete: int = 0, glob: str = "*"
-) -> DataFrame:
-    """All files below `root`, subfolders included, shaped like the `activity_files` table.
-
-    Files in `root/athlete_id=<number>/` are that athlete's, and all others the `default_athlete`'s.
-    Of two files with one stem, the one modified later gets the greater `file_id` and so wins. Spark
-    does not list empty files, nor names that start with a dot or an underscore.
-    """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
-    below_root = F.substr("path", F.lit(len(filesystem.qualified(spark, root).rstrip("/")) + 2))
-    athlete = F.regexp_extract(below_root, _ATHLETE_FOLDER, 1).try_cast("bigint")
-    modified = F.shiftleft(F.unix_seconds("modificationTime"), _PATH_HASH_BITS)
-    return reader.load(root).select(
-        (modified + F.pmod(F.xxhash64(below_root), 1 << _PATH_HASH_BITS)).alias("file_id"),
-        F.coalesce(athlete, F.lit(default_athlete)).alias("athlete_id"),
-        F.regexp_replace(below_root, _ATHLETE_FOLDER, "").alias("path"),
-        F.col("modificationTime").alias("uploaded_at"),
-        "content",
-    )
-
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Match columns to a schema by name. Missing columns and unreadable values become null."""

@@ -8,7 +8,8 @@ from paceline import schemas, settings
 from paceline.runtime import filesystem
 from paceline.runtime.sizing import collect_small
 from paceline.settings import IntervalRule, Sports
-from paceline.sources.folders import read_file_tree
+from paceline.sources.file_tree import read_file_tree
+from paceline.sources.folders import conform
 from paceline.sources.store import Warehouse
 
 _MAX_SETTING_ROWS = 1_000
@@ -21,6 +22,11 @@ _STORED_AS = {
 }
 
 
+def summaries_as_uploads(summaries: DataFrame) -> DataFrame:
+    """The summaries of ingested files as uploads, numbered by file and without a stored load."""
+    return conform(summaries.withColumnRenamed("file_id", "upload_id"), schemas.UPLOADS)
+
+
 class InputTables:
     """Reads a folder's tables with their declared schemas."""
 
@@ -42,6 +48,11 @@ class InputTables:
         """Whether the folder holds the named table."""
         return filesystem.exists(self.spark, self.path(name))
 
+    def stored_instead(self, name: str, result: str) -> DataFrame | None:
+        """An earlier job's stored `result`, if the folder has that and lacks the named table."""
+        table = Warehouse(self.spark, self.folder).table(result)
+        return table.read() if not self.has(name) and table.folders() else None
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
@@ -65,6 +76,8 @@ class InputTables:
     @cached_property
     def uploads(self) -> DataFrame:
         """Uploaded activity summaries; an activity's greatest `upload_id` is the current one."""
+        if (summaries := self.stored_instead("activities_raw", "summaries")) is not None:
+            return summaries_as_uploads(summaries)
         return self._read("activities_raw", schemas.UPLOADS)
 
     @cached_property

@@ -31,6 +31,7 @@ CLEAN_COLUMNS = (
     "avg_power", "normalized_power", "max_power", "threshold_power", "avg_cadence",
     "avg_heart_rate", "max_heart_rate", "manufacturer", "vo2max", "age", "thhr",
 )
+ROUTING_INPUTS = (*ACTIVITY, "start_time", "date", "activity_cat", "avg_power", *_THRESHOLDS)
 ROUTE_COLUMNS = (*ACTIVITY, "route", "ftp", "thhr", "default_ftp", "default_thhr")
 
 
@@ -118,6 +119,7 @@ def fill_thresholds(activities: DataFrame, pick: Pick = "latest") -> DataFrame:
         "start_time",
         _THRESHOLDS,
         among=F.col("activity_cat") == "cycling",
+        salt_by="activity_id",
         backfill=_BACKFILLED_THRESHOLDS,
         pick=pick,
     )

@@ -77,6 +77,11 @@ def build_calendar(activities: DataFrame) -> DataFrame:
     )
 
 
+def in_date_order(days: DataFrame) -> DataFrame:
+    """Each athlete's days together and by date, as a stored table should hold them."""
+    return days.repartition(*ATHLETE).sortWithinPartitions(*DAY)
+
+
 def fitness_state(activities: DataFrame) -> DataFrame:
     """Each athlete's fitness, fatigue and form on their last loaded day, and their peak fitness.
 

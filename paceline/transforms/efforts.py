@@ -7,6 +7,7 @@ from paceline.functions.physiology import percent_drop
 from paceline.operators.ranks import SLICES, slice_edges, slice_of
 from paceline.operators.sequences import Sequences, previous
 from paceline.operators.versions import top_per_key
+from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, BLOCK
 
 
@@ -55,7 +56,7 @@ def effort_standings(labelled: DataFrame) -> DataFrame:
     Instead of sorting all efforts of a label, each is looked up by binary search in the label's
     quantiles, which places it within half a percent.
     """
-    efforts = work_blocks(labelled).where(F.col("ef").isNotNull())
+    efforts = materialize(work_blocks(labelled).select(*BLOCK, "interval_label", "ef").dropna())
     peers = efforts.groupBy("interval_label").agg(slice_edges("ef").alias("edges"))
     standing = (slice_of(F.col("ef"), F.col("edges")) + 0.5) / SLICES
     # There is one row of peers per label, and the labels are bounded by the rules.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paceline.functions import physiology
 from paceline.functions.numbers import double_sql
 from paceline.runtime.sizing import small_frame
+from paceline.operators.joins import lookup, stretch_of
 from paceline.schemas import ACTIVITY, BLOCK
 from paceline.settings import (
     DEFAULT_RULES,
@@ -87,7 +88,7 @@ def relabel_blocks(
 ) -> DataFrame:
     """Label blocks again with their activity's current `ftp`, keeping the `old_label`."""
     corrected = routed.select(*ACTIVITY, F.col("ftp").alias("current_ftp"))
-    updated = labelled.join(corrected, ACTIVITY, "left").withColumns(
+    updated = lookup(labelled, corrected, ACTIVITY, stretch_of("interval_id")).withColumns(
         {"old_label": F.col("interval_label"), "ftp": F.coalesce("current_ftp", "ftp")}
     )
     return label_blocks(updated, rules).select(*INTERVAL_COLUMNS, "ftp", "old_label")

@@ -20,12 +20,16 @@ _QUANTILE_ACCURACY = 1_000
 
 
 def count_samples(samples: DataFrame, *by: str) -> DataFrame:
-    """Per recording, and any columns `by`: the distinct `sample_count`, and if any `has_power`."""
+    """Per recording and any columns `by`: `row_count`, distinct `sample_count`, and `has_power`."""
     words = samples.groupBy(*ACTIVITY, *by, F.shiftright("seq", WORD_BITS)).agg(
-        distinct_in_word("seq").alias("distinct"), F.bool_or(F.isnotnull("power")).alias("powered")
+        F.count("*").alias("rows"),
+        distinct_in_word("seq").alias("distinct"),
+        F.bool_or(F.isnotnull("power")).alias("powered"),
     )
     return words.groupBy(*ACTIVITY, *by).agg(
-        F.sum("distinct").alias("sample_count"), F.bool_or("powered").alias("has_power")
+        F.sum("rows").alias("row_count"),
+        F.sum("distinct").alias("sample_count"),
+        F.bool_or("powered").alias("has_power"),
     )
 
 

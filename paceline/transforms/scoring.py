@@ -21,8 +21,10 @@ def usable_recordings(
     """The ordered samples of routed activities, each with its activity's route and thresholds.
 
     `columns` are the sample columns needed besides `power`. Samples without a summary are left
-    out, as are power rides whose power meter never reported.
+    out, as are power rides whose power meter never reported. Activities that went through
+    `with_outcomes` bring their row counts along, and the samples are not counted again.
     """
+    is_counted = "row_count" in routed.columns
     is_ride = (F.col("route") == "power").alias("is_power_ride")
     recordings = Sequences.of(
         samples.select(*ACTIVITY, "seq", "power", *columns),
@@ -32,6 +34,7 @@ def usable_recordings(
         reach_ahead=reach_ahead,
         anywhere={"has_power": F.isnotnull("power")},
         attributes=routed.select(*ACTIVITY, is_ride, "ftp", "thhr", "date"),
+        census=routed.select(*ACTIVITY, "row_count", "has_power") if is_counted else None,
     )
     return recordings.where(~F.col("is_power_ride") | F.col("has_power"))
 
@@ -89,7 +92,7 @@ def enrich_samples(samples: DataFrame, routed: DataFrame) -> DataFrame:
 
 
 def with_outcomes(routed: DataFrame, sample_counts: DataFrame, how: str = "left") -> DataFrame:
-    """Add each activity's `sample_count` and `outcome`: `scored`, `no_samples` or `no_power`.
+    """Add each activity's sample counts and `outcome`: `scored`, `no_samples` or `no_power`.
 
     A full join also lists recordings that nobody uploaded a summary for, as `no_summary`.
     """
@@ -100,7 +103,7 @@ def with_outcomes(routed: DataFrame, sample_counts: DataFrame, how: str = "left"
         .otherwise("scored")
     )
     joined = routed.join(sample_counts, ACTIVITY, how)
-    return joined.withColumn("outcome", outcome).fillna({"sample_count": 0}).drop("has_power")
+    return joined.withColumn("outcome", outcome).fillna({"row_count": 0, "sample_count": 0})
 
 
 def failures(outcomes: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,3 +53,18 @@ def small_pieces(spark):
     spark.conf.set(PIECE_ROWS_SETTING, "64")
     yield
     spark.conf.unset(PIECE_ROWS_SETTING)
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """Plan as for large tables: nothing is small enough to broadcast or to coalesce."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

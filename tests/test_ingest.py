@@ -144,6 +144,16 @@ def test_supplied_and_scrambled_files_read_as_a_plain_reader_reads_them(
     assert report.files_with_samples == len({record[0] for record in records})
 
 
+def test_no_file_of_a_tree_is_passed_over_for_its_name_or_size(spark, tmp_path):
+    readable = ("a.fit", "_b.fit", ".c.fit", "_old/d.fit", ".trash/deep/e [1].fit")
+    for name, content in (dict.fromkeys(readable, ride_file([1])) | {"empty.fit": b""}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "nothing inside").mkdir()
+    verdicts = dict(column(ingest.validate_files(spark, str(tmp_path)), "activity_id", "verdict"))
+    assert verdicts == dict.fromkeys(["a", "_b", ".c", "d", "e [1]"], "ok") | {"empty": "bad_header"}
+
+
 def test_a_folder_tree_is_ingested_and_a_rerun_leaves_the_same_table(spark, tmp_path, warehouse):
     tree = {
         "athlete_id=7/old device/ride.FIT": ride_file([1]),

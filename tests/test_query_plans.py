@@ -3,29 +3,59 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paceline.cli import jobs
 from paceline.plans.inputs import Inputs
 from paceline.plans.intervals import labelled_intervals
+from paceline.transforms.scoring import power_rides
+from tests.builders import recording, upload
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(plain_shuffles):
     """The plan that a DataFrame gets when no table is small enough to broadcast."""
+    return lambda rows: rows._jdf.queryExecution().executedPlan().toString()
 
-    def plan(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
 
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.maxMetadataStringLength": "999",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield plan
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture
+def plans_of_job(spark, small_dir, plan_of, monkeypatch):
+    """The plans of all that a job writes, tests for emptiness and returns."""
+    plans, frame = [], type(spark.range(0))
+    write, is_empty = DataFrameWriter.parquet, frame.isEmpty
+
+    def recorded_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    def recorded_is_empty(rows):
+        plans.append(plan_of(rows))
+        return is_empty(rows)
+
+    def run(name: str) -> str:
+        result = jobs()[name](spark, small_dir)
+        return "\n".join([*plans, plan_of(result)])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    monkeypatch.setattr(frame, "isEmpty", recorded_is_empty)
+    return run
+
+
+def scans_of(plans: str, table: str) -> list[str]:
+    return [line for line in plans.splitlines() if f"/{table}.parquet" in line]
+
+
+def rows_shuffled(node) -> list[int]:
+    """How many rows went into each shuffle of a plan that has run."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return rows_shuffled(node.plan())
+    children = (node.children().apply(n) for n in range(node.children().size()))
+    below = [count for child in children for count in rows_shuffled(child)]
+    if node.nodeName() != "Exchange":
+        return below
+    return [node.metrics().apply("shuffleRecordsWritten").value(), *below]
 
 
 def shuffles_above(plan: str, table: str) -> int:
@@ -55,3 +85,23 @@ def test_normalized_power_reads_only_the_columns_that_it_needs(spark, small_dir,
 def test_the_feature_table_needs_no_single_task_and_no_pairing_of_rows(spark, small_dir, plan_of):
     plan = plan_of(Inputs(spark, small_dir).features)
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow|Pandas", plan)
+
+
+def test_asking_for_one_ride_shuffles_only_that_ride(spark, data_folder, plain_shuffles):
+    samples = [row for n in range(20) for row in recording(f"ride_{n:02d}", [200] * 50)]
+    inputs = Inputs(spark, data_folder(activities_raw=[upload(7)], samples=samples))
+    ride = power_rides(inputs.samples, inputs.routed).result()
+    assert len(ride.collect()) == 50
+    assert max(rows_shuffled(ride._jdf.queryExecution().executedPlan())) == 50
+
+
+@pytest.mark.parametrize("name", ["score_activities", "detect_intervals"])
+def test_samples_are_scanned_twice_and_uploads_once(plans_of_job, name):
+    plans = plans_of_job(name)
+    assert (len(scans_of(plans, "samples")), len(scans_of(plans, "activities_raw"))) == (2, 1)
+
+
+@pytest.mark.parametrize("name", ["best_intervals", "approx_effort_percentiles"])
+def test_rest_blocks_are_skipped_by_a_single_scan(plans_of_job, name):
+    (scan,) = scans_of(plans_of_job(name), "ride_blocks")
+    assert "EqualTo(status,1)" in scan
