@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from paceline.operators.joins import lookup, stretch_of
 from paceline.runtime import filesystem
 from paceline.runtime.concurrency import run_together
 from paceline.runtime.scratch import new_folder
 from paceline.runtime.sizing import small_frame
 
-MERGES_BEFORE_REWRITE = 32
+MAX_FOLDERS = 32
 
 _MERGE_FIELDS = [StructField("_commit", LongType()), StructField("_is_removal", BooleanType())]
 _NO_BATCH = "job"
+_FOLDS_FROM = "from"
 
 
 class _Commit(NamedTuple):
@@ -42,6 +44,7 @@ class StoredTable:
     """A table that is replaced whole, appended to, or merged into by `keys`.
 
     Passing a stream's `batch_id` makes a write happen once, however often the batch is retried.
+    Where one key can have very many rows, `numbered_by` names a column by which to spread them.
     """
 
     def __init__(
@@ -50,10 +53,12 @@ class StoredTable:
         path: str,
         keys: Sequence[str] = (),
         schema: StructType | str | None = None,
+        numbered_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._numbered_by = numbered_by
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -87,8 +92,6 @@ class StoredTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_commit", F.lit(self._next_number()).cast("bigint"))
         folder = self._commit_once("merge", changes, batch_id)
-        if len(self._live_commits()) > MERGES_BEFORE_REWRITE:
-            self.replace(self.read())
         written = self.spark.read.schema(changes.schema).parquet(folder)
         return written.where(~F.col("_is_removal")).select(*self._schema.names)
 
@@ -107,25 +110,50 @@ class StoredTable:
         if not commits:
             return small_frame(self.spark, [], self._schema.toDDL())
 
-        merges = [self._folder(commit) for commit in commits if commit.kind == "merge"]
-        if not merges:
+        if all(commit.kind != "merge" for commit in commits):
             return self.spark.read.schema(self._schema).parquet(*folders)
         if not self.keys:
             raise ValueError(f"{self.path} was merged into; reading it needs its keys")
-        reader = self.spark.read.schema(StructType(self._schema.fields + _MERGE_FIELDS))
-        latest = reader.parquet(*merges).groupBy(*self.keys).agg(F.max("_commit").alias("_latest"))
-        return (
-            reader.parquet(*folders)
-            .where(~F.col("_is_removal").eqNullSafe(True))
-            .join(latest, self.keys, "left")
-            .where(F.col("_commit").eqNullSafe(F.col("_latest")))
-            .select(*self._schema.names)
-        )
+        current = self._latest_rows(commits).where(~F.col("_is_removal").eqNullSafe(True))
+        return current.select(*self._schema.names)
 
     def folders(self) -> list[str]:
         """The folders that make up the table now. Its owner may delete all other data folders."""
         return [self._folder(commit) for commit in self._live_commits()]
 
+    def _latest_rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows and removals of these commits that no later merge among them replaces."""
+        reader = self.spark.read.schema(StructType(self._schema.fields + _MERGE_FIELDS))
+        merges = reader.parquet(*(self._folder(c) for c in commits if c.kind == "merge"))
+        latest = merges.groupBy(*self.keys).agg(F.max("_commit").alias("_latest"))
+        rows = reader.parquet(*map(self._folder, commits))
+        if self._numbered_by:
+            dated = lookup(rows, latest, self.keys, stretch_of(self._numbered_by))
+        else:
+            dated = rows.join(latest, self.keys, "left")
+        return dated.where(F.col("_commit").eqNullSafe(F.col("_latest"))).select(*rows.columns)
+
+    def _fold_recent(self) -> None:
+        """Bring the newest folders together once there are too many.
+
+        A folder is left alone while it is larger than all later ones together. Small batches thus
+        never rewrite a large table, and a row is copied about once for each doubling of it.
+        """
+        commits = self._live_commits()
+        if len(commits) <= MAX_FOLDERS:
+            return
+        sizes = [filesystem.size_of(self.spark, self._folder(commit)) for commit in commits]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        recent = commits[min(next(outweighed, len(sizes)), len(sizes) - 2) :]
+        if recent == commits:
+            self.replace(self.read())
+            return
+        if self.keys:
+            rows = self._latest_rows(recent)
+        else:
+            rows = self.spark.read.schema(self._schema).parquet(*map(self._folder, recent))
+        self._commit(recent[-1].kind, _FOLDS_FROM + recent[0].number, rows.write.parquet)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._schema is None:
             self._schema = rows.schema.toNullable()
@@ -143,8 +171,14 @@ class StoredTable:
         commits = self._commits()
         if before_batch is not None:
             commits = list(takewhile(lambda c: c.batch != _batch_name(before_batch), commits))
-        replacements = [index for index, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(replacements, default=0) :]
+        live = []
+        for commit in commits:
+            if commit.kind == "replace":
+                live = []
+            elif commit.batch.startswith(_FOLDS_FROM):
+                live = [c for c in live if c.number < commit.batch.removeprefix(_FOLDS_FROM)]
+            live.append(commit)
+        return live
 
     def _next_number(self) -> int:
         return max((int(commit.number) for commit in self._commits()), default=0) + 1
@@ -153,7 +187,9 @@ class StoredTable:
         batch = _batch_name(batch_id)
         done = [commit for commit in self._commits() if commit.batch == batch != _NO_BATCH]
         if not done:
-            return self._commit(kind, batch, rows.write.parquet)
+            folder = self._commit(kind, batch, rows.write.parquet)
+            self._fold_recent()
+            return folder
         # A stream only saves its state while its batch is being read.
         rows.write.format("noop").mode("append").save()
         return self._folder(done[0])
@@ -181,10 +217,14 @@ class Warehouse:
         return Warehouse(self.spark, f"{self.root}/{name}")
 
     def table(
-        self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None
+        self,
+        name: str,
+        keys: Sequence[str] = (),
+        schema: StructType | str | None = None,
+        numbered_by: str | None = None,
     ) -> StoredTable:
         """The table of this name. Reading one that was merged into needs its `keys`."""
-        return StoredTable(self.spark, f"{self.root}/{name}", keys, schema)
+        return StoredTable(self.spark, f"{self.root}/{name}", keys, schema, numbered_by)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its rows as read back."""

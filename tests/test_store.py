@@ -48,7 +48,7 @@ def test_a_retried_batch_is_written_once_and_sees_the_table_as_before(warehouse,
 
 
 def test_many_merges_are_folded_into_one_folder_without_deleting(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(store, "MERGES_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
     table = warehouse.table("blocks", ["ride"])
     for batch_id in (0, 1, 2, 1):
         table.merge(rows(("a", batch_id), (f"new_{batch_id}", 0)), batch_id)
@@ -57,6 +57,27 @@ def test_many_merges_are_folded_into_one_folder_without_deleting(warehouse, rows
     assert len(list(Path(table.path).glob("0*"))) == 4
 
 
+@pytest.mark.parametrize("keys", [["ride"], []], ids=["merged", "appended"])
+def test_small_batches_are_folded_without_rewriting_a_large_table(
+    spark, warehouse, rows, monkeypatch, keys
+):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
+    table = warehouse.table("blocks", keys, numbered_by="block")
+    table.replace(spark.range(20_000).selectExpr("string(id) AS ride", "0 AS block"))
+    (base,) = table.folders()
+    for batch_id in range(1, 8):
+        batch = rows(("new", batch_id))
+        if keys:
+            table.merge(batch, batch_id, touched=rows((str(batch_id), 0)))
+        else:
+            table.append(batch, batch_id)
+        assert table.folders()[0] == base and len(table.folders()) <= 3
+
+    expected = {0: 19_993, 7: 1} if keys else {0: 20_000} | dict.fromkeys(range(1, 8), 1)
+    assert dict(table.read().groupBy("block").count().collect()) == expected
+    assert table.read(before_batch=5).agg(F.max("block")).first()[0] == 4
+
+
 def test_misuse_is_refused(warehouse, rows):
     with pytest.raises(FileNotFoundError):
         warehouse.table("absent").read()
