@@ -9,22 +9,25 @@ from paceline.functions.statistics import mean_absolute_error
 from paceline.models.design import RACE_EFFICIENCY, Design
 from paceline.models.forest import Forest
 from paceline.models.prediction import predict
-from paceline.schemas import DAY
+from paceline.schemas import ATHLETE
 from paceline.sources.store import Warehouse
 from paceline.sources.tables import InputTables
+from paceline.streaming.copies import first_arrivals
 from paceline.streaming.runner import as_stream, catch_up, each_batch
 
 
 def maintain_predictions(days: DataFrame, forest: Forest, warehouse: Warehouse) -> DataStreamWriter:
-    """Add each arriving day to the table `predictions`, which holds a day once."""
+    """Append each day to the table `predictions` when it first arrives."""
     predictions = predict(Design.of(days, RACE_EFFICIENCY, forest.features), forest)
-    return each_batch(predictions, warehouse, warehouse.table("predictions", DAY).merge)
+    new = first_arrivals(predictions.withColumn("date", F.unix_date("date")), ATHLETE, "date")
+    dated = new.withColumn("date", F.date_from_unix_date("date"))
+    return each_batch(dated, warehouse, warehouse.table("predictions").append)
 
 
 def read_monthly_errors(warehouse: Warehouse) -> DataFrame:
     """Per month so far: the mean prediction, and how far and to which side predictions miss."""
     actual, predicted = F.col("actual"), F.col("predicted")
-    predictions = warehouse.table("predictions", DAY).read()
+    predictions = warehouse.table("predictions").read()
     return predictions.groupBy(month_start("date").alias("month_start")).agg(
         F.count("*").alias("day_count"),
         F.avg(predicted).alias("mean_predicted"),

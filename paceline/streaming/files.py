@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from paceline.runtime import filesystem
 from paceline.runtime.concurrency import run_together
-from paceline.schemas import ACTIVITY, FILE_SAMPLES, FILE_SUMMARIES
+from paceline.schemas import ACTIVITY, ACTIVITY_FILES, FILE_SAMPLES, FILE_SUMMARIES
+from paceline.sources.file_tree import read_file_tree
 from paceline.sources.store import StoredTable, Warehouse
 from paceline.sources.tables import InputTables
 from paceline.streaming.runner import as_stream, catch_up, each_batch
@@ -16,7 +18,7 @@ from paceline.transforms import files
 
 def _tables(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
     summaries = warehouse.table("summaries", ACTIVITY, FILE_SUMMARIES)
-    return summaries, warehouse.table("samples", ACTIVITY, FILE_SAMPLES)
+    return summaries, warehouse.table("samples", ACTIVITY, FILE_SAMPLES, numbered_by="seq")
 
 
 def maintain_ingested_files(uploads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -40,13 +42,23 @@ def maintain_ingested_files(uploads: DataFrame, warehouse: Warehouse) -> DataStr
     return each_batch(uploads, warehouse, store)
 
 
+def _upload_stream(tables: InputTables, warehouse: Warehouse) -> DataFrame:
+    """The table of files, or else the files of the folder tree, gathered into such a table."""
+    if tables.has("activity_files"):
+        return as_stream(tables.activity_files, tables.path("activity_files"), warehouse)
+    spark, path = tables.spark, f"{warehouse.root}/uploads"
+    filesystem.create_folder(spark, path)
+    known = spark.read.schema(ACTIVITY_FILES).parquet(path)
+    read_file_tree(spark, tables.folder, known=known).write.mode("append").parquet(path)
+    return as_stream(known, path, warehouse)
+
+
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Ingest activity files as they are uploaded, and list what is stored of each activity."""
-    tables = InputTables(spark, data_dir)
     warehouse = Warehouse(spark, out_dir).within("live_files")
-    uploads = as_stream(tables.activity_files, tables.path("activity_files"), warehouse)
+    uploads = _upload_stream(InputTables(spark, data_dir), warehouse)
     catch_up(maintain_ingested_files(uploads, warehouse))
 
     summaries, samples = (table.read() for table in _tables(warehouse))

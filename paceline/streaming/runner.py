@@ -4,12 +4,15 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from paceline.runtime import filesystem
 from paceline.sources.store import Warehouse
 
 _BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 4_000
+_FILE_VERSIONS = "path string, length bigint, modificationTime timestamp"
 
 # Small row groups let several tasks share one file.
 _ROWS_PER_ROW_GROUP = 100_000
@@ -18,22 +21,46 @@ _ROWS_PER_ROW_GROUP = 100_000
 def as_stream(rows: DataFrame, path: str, warehouse: Warehouse) -> DataFrame:
     """Stream the columns of `rows` from their Parquet table at `path`, in several batches.
 
-    A folder of several files is followed in place, so a later run picks up files added to it.
-    Spark takes whole files per batch, so a table in one file is first split, once.
+    The files of a folder are followed in place. Spark cannot follow a table that is a plain file,
+    and never looks at a file again, so the rows of such a table and of any rewritten file come by
+    way of the folder `arrivals`. The stream always has both sources, so it resumes whatever has
+    become of the table. It may repeat rows of a rewritten file, and never withdraws one.
     """
-    spark, file_count = rows.sparkSession, len(rows.inputFiles())
-    if file_count == 1:
-        parts = warehouse.table("arrivals")
-        if not parts.folders():
-            writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
-            rows_per_file = math.ceil(rows.count() / _BACKLOG_BATCHES)
-            parts.publish(writer.option("maxRecordsPerFile", rows_per_file).parquet)
-        (path,) = parts.folders()
-        file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    spark, arrivals = rows.sparkSession, f"{warehouse.root}/arrivals"
+    is_folder = filesystem.is_folder(spark, path)
+    filesystem.create_folder(spark, arrivals)
 
+    seen = warehouse.table("file_versions", schema=_FILE_VERSIONS)
+    before = seen.read()
+    now = spark.read.format("binaryFile").load(path).select(*before.columns)
+    changed = now.subtract(before)
+    if is_folder:
+        changed = changed.join(before, "path", "left_semi")
+    # These are some of the names that Spark has just listed here anyway.
+    if names := [row.path.rpartition("/")[2] for row in changed.collect()]:
+        table = spark.read.schema(rows.schema).parquet(path)
+        _stage(table.where(F.col("_metadata.file_name").isin(names)), arrivals)
+    seen.replace(now)
+
+    in_place = path if is_folder else f"{warehouse.root}/no_files"
+    filesystem.create_folder(spark, in_place)
+    return _follow(rows, in_place).unionByName(_follow(rows, arrivals))
+
+
+def _stage(rows: DataFrame, folder: str) -> None:
+    """Add the rows that the folder lacks, in a few files. After a stop, this adds just the rest."""
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    new = rows.exceptAll(staged) if staged.inputFiles() else rows
+    writer = new.write.mode("append").option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
+    writer.option("maxRecordsPerFile", math.ceil(new.count() / _BACKLOG_BATCHES)).parquet(folder)
+
+
+def _follow(like: DataFrame, folder: str) -> DataFrame:
+    spark = like.sparkSession
+    file_count = len(spark.read.schema(like.schema).parquet(folder).inputFiles())
     files_per_batch = min(math.ceil(max(file_count, 1) / _BACKLOG_BATCHES), _MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(like.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def each_batch(

@@ -92,20 +92,23 @@ def maintain_intervals(
     """Keep the table `intervals` current by segmenting each touched ride anew.
 
     One late sample can split, merge or relabel any block of its ride, so rides' samples are kept.
-    A small table of which batches each ride came in limits how far back those are read.
+    They are stored by batch and athlete, and a small table says which batches each ride came in.
+    The scan skips other batches and athletes, and other rides are dropped before any shuffle.
     """
     rides = routed.where(F.col("route") == "power")
     rides = materialize(rides.select(*ACTIVITY, "route", "ftp", "thhr", "date"))
     kept, sightings = warehouse.table("samples"), warehouse.table("ride_batches")
-    intervals = warehouse.table("intervals", ACTIVITY)
+    intervals = warehouse.table("intervals", ACTIVITY, numbered_by="interval_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        arrived = kept.append(stamped, batch_id)
+        arrived = kept.append(stamped.sortWithinPartitions(*ACTIVITY, "seq"), batch_id)
         touched = sightings.append(arrived.select(*ACTIVITY, "batch_id").distinct(), batch_id)
         seen = sightings.read().join(touched, ACTIVITY, "left_semi")
-        (first_batch,) = seen.agg(F.min("batch_id")).first()
-        recent = kept.read().where(F.col("batch_id") >= F.lit(first_batch))
+        extent = F.collect_set("batch_id"), F.min("athlete_id"), F.max("athlete_id")
+        batch_ids, *athletes = seen.agg(*extent).first()
+        is_near = F.col("batch_id").isin(batch_ids) & F.col("athlete_id").between(*athletes)
+        recent = kept.read().where(is_near)
         blocks = labelled_intervals(recent, rides.join(touched, ACTIVITY, "left_semi"), rules)
         intervals.merge(blocks, batch_id)
 
@@ -120,7 +123,7 @@ def stream_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = N
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir).within("live_intervals")
     samples = _sample_stream(inputs, warehouse, "ts", "power", "heart_rate", "cadence", "has_hr")
     catch_up(maintain_intervals(samples, inputs.routed, inputs.rules, warehouse))
-    intervals = warehouse.table("intervals", ACTIVITY).read()
+    intervals = warehouse.table("intervals", ACTIVITY, numbered_by="interval_id").read()
     return intervals.select(*BLOCK, "status", "duration", "rest", "avg_power", "interval_label")
 
 

@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paceline.cli import jobs
-from paceline.plans import ingest
+from paceline.plans import ingest, load
 from paceline.runtime import filesystem
 from paceline.schemas import ACTIVITY, DAY
-from paceline.statements import statement
+from paceline.statements import statement, statement_names
 from paceline.streaming.files import stream_ingest_files
 from paceline.streaming.samples import stream_intervals, stream_recording_sessions
 from paceline.streaming.uploads import stream_daily_load
-from tests.builders import START, as_table, column, recording, upload
+from tests.builders import START, as_table, block, column, recording, upload
 from tests.comparing import assert_same_rows, run_sql
 from tests.fit_files import ride_file
 
@@ -43,9 +43,7 @@ def run_with_a_stop(spark, name: str, data_dir: str, out_dir: str, monkeypatch):
     return jobs()[name](spark, data_dir, out_dir)
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_activity_scores", "stream_daily_load", "stream_rolling_power"]
-)
+@pytest.mark.parametrize("name", sorted(n for n in statement_names() if n.startswith("stream_")))
 def test_a_stopped_stream_resumes_without_losing_or_doubling(
     spark, small_dir, warehouse, monkeypatch, name
 ):
@@ -113,3 +111,59 @@ def test_an_edit_withdraws_load_from_the_day_that_it_leaves(spark, data_folder,
     deliver(folder, "activities_raw", edits)
     days = stream_daily_load(spark, folder, warehouse.root)
     assert column(days, "date", "etrimp", by=DAY) == [(START.date() + timedelta(1), 67)]
+
+
+@pytest.mark.parametrize("first_file", ["", "/0.parquet"], ids=["plain file", "folder of one"])
+def test_a_stream_keeps_up_with_added_and_grown_files(spark, data_folder, warehouse, first_file):
+    folder, uploads = data_folder(), [upload(n, day=n, stored_load=10 + n) for n in range(4)]
+    second = ("/1.parquet", uploads[3:]) if first_file else ("", uploads[:2])
+    for file, rows in [(first_file, uploads[:1]), second, (first_file, uploads[:3])]:
+        path = Path(f"{folder}/activities_raw.parquet{file}")
+        path.parent.mkdir(exist_ok=True)
+        pq.write_table(as_table("activities_raw", rows), path)
+        streamed = stream_daily_load(spark, folder, warehouse.root)
+        assert_same_rows(streamed, load.daily_load(spark, folder))
+
+
+def test_files_are_streamed_from_a_folder_tree_too(spark, tmp_path, warehouse):
+    tree = tmp_path / "tree"
+    tree.mkdir()
+    for name, power in (("a.fit", [1]), ("_b.fit", [2, 3])):
+        (tree / name).write_bytes(ride_file(power))
+        stored = stream_ingest_files(spark, str(tree), warehouse.root)
+    assert column(stored, "activity_id", "power_sum") == [("_b", 5), ("a", 1)]
+
+
+def test_live_scores_and_spans_count_a_resent_sample_once(spark, data_folder):
+    times = [START, START + timedelta(seconds=9), START + timedelta(seconds=10), None]
+    ride = recording("ride_01", [100, None, 400, 7], ts=times, heart_rate=[100, 150, None, 200])
+    folder = data_folder(activities_raw=[upload(1)])
+    deliver(folder, "samples", ride[1:], ride[:2])
+
+    (score,) = jobs()["stream_activity_scores"](spark, folder).collect()
+    assert score[2:] == (4, 1 + 3 + 2 + 5, 0.18)
+    spans = jobs()["stream_rolling_power"](spark, folder)
+    assert column(spans, *spans.columns[2:], by="span_start") == [
+        (START - timedelta(seconds=20), 2, 100, 125, 100),
+        (START - timedelta(seconds=10), 3, 250, 125, 400),
+        (START, 3, 250, 125, 400),
+        (START + timedelta(seconds=10), 1, 400, None, 400),
+    ]
+
+
+def test_a_late_first_ride_restarts_the_fitness_state(spark, data_folder):
+    folder = data_folder()
+    arrivals = [upload(1, day=7, stored_load=10)], [upload(2, stored_load=80), upload(3, day=9)]
+    deliver(folder, "activities_raw", *arrivals)
+    (state,) = jobs()["stream_fitness_state"](spark, folder).collect()
+    fitness, fatigue = (80 * 2 ** (-7 / h) + 10 * (1 - 2 ** (-1 / h)) for h in (42, 7))
+    assert state[1:4] == (START.date(), START.date() + timedelta(7), 2)
+    assert state[4:] == pytest.approx((fitness, fatigue, fitness - fatigue))
+
+
+def test_weekly_label_time_counts_a_resent_block_once(spark, data_folder):
+    folder, monday = data_folder(), block(1, 80, 300)
+    later = [monday, block(1, 84, 200, day=6, avg_hr=0), block(1, 76, 150, day=7)]
+    deliver(folder, "ride_blocks", [monday, block(2, 80, 999, start_time=None)], later)
+    weeks = sorted(jobs()["stream_label_seconds"](spark, folder).collect())
+    assert [week[2:] for week in weeks] == [("Tempo", 2, 500, 0.8), ("Tempo", 1, 150, 0.76)]
