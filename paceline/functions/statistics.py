@@ -6,20 +6,29 @@ from pyspark.sql import functions as F
 # Significance marks and the p-values that they lie below.
 _MARKS = {"***": 0.001, "**": 0.01, "*": 0.05}
 
+_ROUNDING = 1e-12
+
 
 def varies(value: Column) -> Column:
     """Aggregate: whether the non-null values differ. Unlike a variance, this cannot round."""
     return F.min(value) < F.max(value)
 
 
-def pearson(x: Column, y: Column) -> Column:
+def _varies_beyond_rounding(value: Column, source: Column) -> Column:
+    largest = F.max(F.greatest(F.abs(value), F.abs(source)))
+    return F.max(value) - F.min(value) > _ROUNDING * largest
+
+
+def pearson(x: Column, y: Column, y_source: Column | None = None) -> Column:
     """Aggregate: the correlation over complete pairs, or null if either side is constant.
 
-    The built-in `corr` raises on a constant side in ANSI mode.
+    Values that differ only by rounding are constant. Where `y` is a difference of larger numbers,
+    `y_source` gives their size. The built-in `corr` raises on a constant side in ANSI mode.
     """
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), r)
+    y_varies = _varies_beyond_rounding(y, y if y_source is None else y_source)
+    return F.when(_varies_beyond_rounding(x, x) & y_varies, r)
 
 
 def incomplete_beta(x: Column, a: Column, b: Column) -> Column:

@@ -97,7 +97,7 @@ def summarize_impacts(attributions: DataFrame) -> DataFrame:
         F.avg(F.abs("impact")).alias("mean_abs_impact"),
         F.min("impact").alias("min_impact"),
         F.max("impact").alias("max_impact"),
-        pearson(F.col("feature_value"), F.col("impact")).alias("direction"),
+        pearson(F.col("feature_value"), F.col("impact"), F.col("predicted")).alias("direction"),
     )
 
 
