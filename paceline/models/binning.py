@@ -1,68 +1,23 @@
 """Cutting features into quantile bins, so that a training row takes one byte per feature."""
 
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple, Self
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.models.design import Design, feature_matrix
 from paceline.models.spec import ForestSpec
-from paceline.runtime.sizing import collect_small
 
-MAX_FOLDS = 32
 
-_POINTS = 128
-
-
-class FoldQuantiles(NamedTuple):
-    """Evenly spaced quantiles of every feature within every fold.
-
-    One pass over the rows thus gives bin edges for any choice of folds. `points` is features by
-    folds by quantiles, and `counts`, the values behind them, is features by folds.
-    """
-
-    folds: np.ndarray
-    points: np.ndarray
-    counts: np.ndarray
-    row_count: int
-
-    @classmethod
-    def of(cls, design: Design) -> Self:
-        """Sketch rows that have a `fold`."""
-        width = len(design.features)
-        shares = ", ".join(f"{point + 0.5}D / {_POINTS}" for point in range(_POINTS))
-        sketches = (
-            design.by_value("fold")
-            .groupBy("fold", "index")
-            .agg(
-                F.count("*").alias("rows"),
-                F.count("value").alias("values"),
-                F.expr(f"percentile_approx(value, array({shares}))").alias("points"),
-            )
-        )
-        table = collect_small(sketches, MAX_FOLDS * width, "The summary of folds and features")
-        table = table.sort_by([("index", "ascending"), ("fold", "ascending")])
-        folds = np.unique(table["fold"])
-        points = pc.list_flatten(table["points"].fill_null([0.0] * _POINTS))
-        return cls(
-            folds,
-            points.to_numpy().reshape(width, len(folds), _POINTS),
-            table["values"].to_numpy().reshape(width, len(folds)),
-            int(table["rows"].to_numpy().sum()) // width,
-        )
-
-    def edges_without(self, fold: int, shares: np.ndarray) -> np.ndarray:
-        """Features by edges: the quantiles of all other folds together, or 0 without any value."""
-        edges = np.zeros((len(self.points), len(shares)))
-        for feature, counts in enumerate(self.counts * (self.folds != fold)):
-            if counts.any():
-                points, weights = self.points[feature].ravel(), counts.repeat(_POINTS)
-                edges[feature] = np.quantile(points, shares, weights=weights, method="inverted_cdf")
-        return edges
+def quantile_edges(design: Design, spec: ForestSpec) -> np.ndarray:
+    """Features by edges, sketched over all rows; 0 for a feature without any value."""
+    quantiles = F.percentile_approx("value", spec.edge_shares.tolist())
+    edges = np.zeros((len(design.features), len(spec.edge_shares)))
+    for index, own_edges in design.by_value().dropna().groupBy("index").agg(quantiles).collect():
+        edges[index] = own_edges
+    return edges
 
 
 def exact_edges(values: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -77,26 +32,19 @@ def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(own_edges, column) for own_edges, column in pairs], np.uint8)
 
 
-def binned_rows(design: Design, edges: Mapping[int, np.ndarray], spec: ForestSpec) -> DataFrame:
-    """Each row once for every `forest`, named by its held-out fold, that trains on it."""
+def binned_rows(design: Design, edges: np.ndarray, spec: ForestSpec) -> DataFrame:
+    """Each row's `row_hash`, `label` and `bins`."""
     width = len(design.features)
 
-    def for_forest(batch: pa.RecordBatch, forest: int) -> pa.RecordBatch:
-        rows = batch.filter(pc.not_equal(batch["fold"], forest))
-        bins = to_bins(feature_matrix(rows, width), edges[forest])
-        buffers = [None, pa.py_buffer(bins.T.tobytes())]
-        packed = pa.Array.from_buffers(pa.binary(width), rows.num_rows, buffers)
-        return (
-            rows.select(["row_hash", "label"])
-            .append_column("forest", pa.array(np.full(rows.num_rows, forest, np.int32)))
-            .append_column("bins", packed.cast(pa.binary()))
-        )
-
     def bin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (for_forest(batch, forest) for batch in batches for forest in edges)
-
-    rows = design.rows.select(spec.bootstrap_hash(), "label", "fold", "features")
-    return rows.mapInArrow(bin_batches, "row_hash bigint, label double, forest int, bins binary")
+        for rows in batches:
+            bins = to_bins(feature_matrix(rows, width), edges)
+            buffers = [None, pa.py_buffer(bins.T.tobytes())]
+            packed = pa.Array.from_buffers(pa.binary(width), rows.num_rows, buffers)
+            yield rows.drop_columns("features").append_column("bins", packed.cast(pa.binary()))
+
+    rows = design.rows.select(spec.bootstrap_hash(), "label", "features")
+    return rows.mapInArrow(bin_batches, "row_hash bigint, label double, bins binary")
 
 
 def unpack_bins(rows: pa.Table) -> np.ndarray:

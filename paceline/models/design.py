@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.numbers import finite
 from paceline.schemas import DAY
+from paceline.settings import FEATURE_HALFLIVES
 
 DECOUPLING = "target_decoupling"
 RACE_EFFICIENCY = "target_race_ef"
@@ -24,12 +25,19 @@ _PLAIN_FEATURES = {
 }
 TARGETS = tuple(_PLAIN_FEATURES)
 
+_CROSS_LOADS = tuple(f"cross_{halflife}d_ewma" for halflife in FEATURE_HALFLIVES)
+
 
 def feature_names(columns: Sequence[str], target: str) -> tuple[str, ...]:
     """The columns of a feature table that predict the target, sorted by name."""
     return tuple(sorted(c for c in columns if "_ewma" in c or c in _PLAIN_FEATURES[target]))
 
 
+def load_features(features: Sequence[str]) -> tuple[str, ...]:
+    """Those features that say how much an athlete trained and in what conditions, but not how."""
+    return tuple(name for name in features if "_ewma" not in name or name in _CROSS_LOADS)
+
+
 @dataclass(frozen=True)
 class Design:
     """Athlete days with a `features` array and a `label`, which is null unless it is finite.
@@ -69,6 +77,12 @@ class Design:
         values = self.rows.select(*columns, F.posexplode("features").alias("index", "value"))
         return values.withColumn("value", finite(F.col("value")))
 
+    def narrowed(self, features: Sequence[str]) -> Self:
+        """The same rows with only some of the features."""
+        picks = ", ".join(f"features[{self.features.index(name)}]" for name in features)
+        rows = self.rows.withColumn("features", F.expr(f"array({picks})"))
+        return replace(self, rows=rows, features=tuple(features))
+
     def with_rows(self, rows: DataFrame) -> Self:
         """The same features over other rows."""
         return replace(self, rows=rows)

@@ -52,6 +52,16 @@ class Forest:
         feature[at], split_at[at] = made["feature"], edges[made["feature"], made["bin"]]
         return cls(tuple(features), node[order], feature, split_at, cover, total / cover)
 
+    @classmethod
+    def united(cls, features: Sequence[str], parts: Sequence[Self]) -> Self:
+        """The trees of several forests over the same features, numbered anew from 0."""
+        node, *columns = (
+            np.concatenate([np.empty(0, np.int64), *(getattr(part, name) for part in parts)])
+            for name in ("node", "feature", "split_at", "cover", "prediction")
+        )
+        tree = np.cumsum(slot_of(node) == 1) - 1
+        return cls(tuple(features), tree << SLOT_BITS | slot_of(node), *columns)
+
     @classmethod
     def from_nodes(cls, nodes: DataFrame, features: Sequence[str] = ()) -> Self:
         """Read a table of nodes. Features that it splits on are added to the end of `features`."""

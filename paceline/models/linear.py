@@ -27,10 +27,10 @@ class _Fit(NamedTuple):
     inverse_covariance: np.ndarray
 
 
-def complete_rows(days: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The days on which all columns are finite."""
-    values = (finite(F.col(name).cast("double")).alias(name) for name in columns)
-    return days.select(*DAY, *values).dropna(subset=list(columns))
+def where_complete(days: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The days on which all of these columns are finite."""
+    values = {name: finite(F.col(name).cast("double")) for name in columns}
+    return days.withColumns(values).dropna(subset=list(columns))
 
 
 def _fit(rows: DataFrame, features: Sequence[str], target: str) -> tuple[int, _Fit | None]:
@@ -58,7 +58,7 @@ def _fit(rows: DataFrame, features: Sequence[str], target: str) -> tuple[int, _F
 
 def linear_coefficients(days: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """The `intercept` and a coefficient per feature, in their own units, over the complete days."""
-    row_count, fit = _fit(complete_rows(days, [*features, target]), features, target)
+    row_count, fit = _fit(where_complete(days, [*features, target]), features, target)
     terms = ["intercept", *features]
     if fit is None:
         values = [None] * len(terms)
@@ -80,7 +80,7 @@ def leave_one_out_linear(days: DataFrame, features: Sequence[str], target: str)
 
     One fit serves for all: leaving a row out divides its residual by one minus its leverage.
     """
-    rows = complete_rows(days, [*features, target])
+    rows = where_complete(days, [*features, target])
     _, fit = _fit(rows, features, target)
     actual, predicted = F.col(target), F.lit(None).cast("double")
     if fit is not None:

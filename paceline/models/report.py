@@ -23,13 +23,15 @@ WHAT_IF_FEATURES = 5
 
 _PREVIEW_ROWS = 20
 
+Ranking = list[tuple[str, float]]
 
-def ranked_features(forest: Forest) -> list[tuple[str, float]]:
-    """Features with their importance, greatest first. Without any split they share equally."""
+
+def ranked_features(forest: Forest, share_without_splits: float = 0.0) -> Ranking:
+    """Features with their importance, greatest first and then by name."""
     if forest.is_empty:
         return []
     shares = forest.importances()
-    shares = shares if shares.any() else np.full(len(shares), 1 / len(shares))
+    shares = shares if shares.any() else np.full(len(shares), share_without_splits)
     return sorted(zip(forest.features, shares.tolist()), key=lambda pair: (-pair[1], pair[0]))
 
 
@@ -58,7 +60,7 @@ def _store_attributions(design: Design, forest: Forest, warehouse: Warehouse) ->
 
 
 def report_on(
-    design: Design, forest: Forest, validated: DataFrame, warehouse: Warehouse
+    design: Design, forest: Forest, ranking: Ranking, validated: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """One row per feature of a forest fitted on `design`, with the errors of `validated`.
 
@@ -73,7 +75,7 @@ def report_on(
     )
     importances = small_frame(
         warehouse.spark,
-        [(*pair, rank) for rank, pair in enumerate(ranked_features(forest), start=1)],
+        [(*pair, rank) for rank, pair in enumerate(ranking, start=1)],
         "feature string, importance double, importance_rank int",
     )
     features = importances.join(correlations, "feature")
@@ -92,10 +94,10 @@ def report_on(
 
 
 def store_what_if_model(
-    days: DataFrame, forest: Forest, target: str, warehouse: Warehouse
+    days: DataFrame, ranking: Ranking, target: str, warehouse: Warehouse
 ) -> DataFrame:
-    """Fit a line on the forest's leading features, and store and return its `coefficients`."""
-    leading = [name for name, _ in ranked_features(forest)[:WHAT_IF_FEATURES]]
+    """Fit a line on the leading features, and store and return its `coefficients`."""
+    leading = [name for name, _ in ranking[:WHAT_IF_FEATURES]]
     return warehouse.replace("coefficients", linear_coefficients(days, leading, target).coalesce(1))
 
 

@@ -13,15 +13,14 @@ from paceline.models.forest import MAX_NODES
 class ForestSpec:
     """Every tree gets a bootstrap sample, and may split any feature between two of its `bins`.
 
-    `shard_rows` is about the most rows that one task holds, at one byte per feature. It decides
-    how the work is divided, not which forest comes out.
+    `shard_rows` is about the most training rows in one partition.
     """
 
     trees: int = 500
-    depth: int = 7
+    depth: int = 6
     bins: int = 16
     seed: int = 42
-    shard_rows: int = 1_000_000
+    shard_rows: int = 100_000
 
     def __post_init__(self):
         if min(self.trees, self.depth, self.shard_rows) < 1 or not 2 <= self.bins <= 256:

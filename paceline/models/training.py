@@ -1,39 +1,33 @@
-"""Training random forests as Spark jobs over shards of rows and groups of trees.
-
-Binned rows are hashed into shards of bounded size, and a task takes one shard and one group of
-trees. Level by level, tasks count label histograms, a shuffle adds them up per tree, and only the
-chosen splits are collected. Rows that fit a single shard have nothing to add up, so their tasks
-go through all levels at once and find the same trees.
-
-MLlib's forest would not do here: it hides its bootstrap samples, which leave-one-out validation
-needs, and it fits one fold at a time.
-"""
+"""Training pooled random forests with MLlib, and reading them back as a `Forest`."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import partial
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.models.binning import FoldQuantiles, binned_rows, unpack_bins
+from paceline.functions.numbers import finite
 from paceline.models.design import Design
-from paceline.models.forest import Forest
+from paceline.models.forest import MAX_NODES, Forest
 from paceline.models.spec import DEFAULT_SPEC, ForestSpec
-from paceline.models.splits import NO_SPLITS, SPLIT, Shard, best_splits
-from paceline.runtime.scratch import cached
+from paceline.models.splits import SLOT_BITS
+from paceline.runtime.concurrency import run_together
+from paceline.runtime.scratch import cached, materialize, new_folder
+from paceline.runtime.sizing import collect_small
+from paceline.schemas import DAY
 
 NO_FOLD = -1
-HISTOGRAMS_PER_SUM = 32
 
-_MIN_TREES_PER_TASK = 8
-_HISTOGRAM_ROWS = "forest int, tree int, shard int, nodes binary, sums binary"
-_SPLIT_ROWS = "forest int, splits binary"
+_TREES_PER_FIT = 125
 
-# Each forest's splits, sorted by node.
-Splits = dict[int, np.ndarray]
+# MLlib takes no missing values. Above every real one, they go right at each split, as in `Forest`.
+_MISSING = 1e300
 
 
 def fit_forest(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> Forest:
@@ -45,150 +39,76 @@ def fit_forest(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> Forest:
 def fit_forests(
     design: Design, held_out: Sequence[int], spec: ForestSpec = DEFAULT_SPEC
 ) -> dict[int, Forest]:
-    """For each fold in `held_out`, a forest on the rows of all other folds, in the same jobs.
+    """For each fold in `held_out`, a forest on all rows of the other folds.
 
-    The rows need a label and a `fold` from 0; `NO_FOLD` holds nothing out. A forest learns
-    nothing from its fold, not even bin edges.
+    The rows need a label and a `fold` from 0; `NO_FOLD` holds nothing out. They are dealt and
+    ordered by their keys, so a forest does not depend on how they came. Folds and groups of trees
+    are fitted side by side for as long as the rows alone leave cores idle.
     """
-    quantiles = FoldQuantiles.of(design)
-    edges = {fold: quantiles.edges_without(fold, spec.edge_shares) for fold in held_out}
-    splits = {}
-    if quantiles.row_count:
-        cores = design.rows.sparkSession.sparkContext.defaultParallelism
-        shards = math.ceil(quantiles.row_count / spec.shard_rows)
-        tree_groups = min(math.ceil(cores / shards), math.ceil(spec.trees / _MIN_TREES_PER_TASK))
-        growth = _Growth(spec, shards, tree_groups)
-        tasks = growth.deal(binned_rows(design, edges, spec), held_out)
-        splits = growth.within_shard(tasks) if shards == 1 else growth.across_shards(tasks)
-    return {
-        fold: Forest.from_splits(design.features, splits.get(fold, NO_SPLITS), edges[fold])
-        for fold in held_out
-    }
-
-
-@dataclass(frozen=True)
-class _Growth:
-    """How training is divided among tasks, and the jobs that run on that division."""
-
-    spec: ForestSpec
-    shards: int
-    tree_groups: int
-
-    def deal(self, binned: DataFrame, forests: Sequence[int]) -> DataFrame:
-        """One partition of rows for each forest, shard and group of trees."""
-        forest_index = F.array_position(F.lit(list(forests)), F.col("forest")) - 1
-        shard_index = forest_index * self.shards + F.col("shard")
-        task = (shard_index * self.tree_groups + F.col("tree_group")).cast("int")
-        return (
-            binned.withColumn("shard", F.pmod("row_hash", self.shards).cast("int"))
-            .withColumn("tree_group", F.explode(F.sequence(F.lit(0), F.lit(self.tree_groups - 1))))
-            .repartitionById(len(forests) * self.shards * self.tree_groups, task)
+    spark = design.rows.sparkSession
+    values = F.transform("features", lambda value: F.coalesce(finite(value), F.lit(_MISSING)))
+    rows = materialize(design.rows.select(*DAY, "fold", "label", values.alias("features")))
+    shards = max(math.ceil(rows.count() / spec.shard_rows), 1)
+    ordered = rows.repartition(shards, *DAY).sortWithinPartitions(*DAY)
+    groups = list(batched(range(spec.trees), _TREES_PER_FIT))
+
+    with cached(ordered.withColumn("features", array_to_vector(F.col("features")))) as vectors:
+        fits = [
+            partial(_fit_trees, design.with_rows(vectors.where(F.col("fold") != fold)), trees, spec)
+            for fold in held_out
+            for trees in groups
+        ]
+        at_once = math.ceil(spark.sparkContext.defaultParallelism / shards)
+        fitted = iter(run_together(spark, *fits, at_once=at_once))
+    return {f: Forest.united(design.features, [next(fitted) for _ in groups]) for f in held_out}
+
+
+def _fit_trees(design: Design, trees: Sequence[int], spec: ForestSpec) -> Forest:
+    """Some of a forest's trees. A tree whose sample of very few rows came out empty is redrawn."""
+    forest = Forest.united(design.features, [])
+    if design.rows.isEmpty():
+        return forest
+    seeds = count(spec.seed + trees[0], spec.trees)
+    while missing := len(trees) - len(forest.roots):
+        learner = RandomForestRegressor(
+            numTrees=missing,
+            maxDepth=spec.depth,
+            maxBins=spec.bins,
+            featureSubsetStrategy="all",
+            # MLlib adds the partition's number to a seed, so neighbouring seeds would share draws.
+            seed=int(np.random.default_rng(next(seeds)).integers(1 << 62)),
         )
-
-    def within_shard(self, tasks: DataFrame) -> Splits:
-        """Grow all levels in one job."""
-
-        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for forest, _, trees, shard in self._read_task(batches):
-                yield _one_row(forest=forest, splits=shard.grow(trees, self.spec.depth))
-
-        return _collect_splits(tasks.mapInArrow(grow, _SPLIT_ROWS))
-
-    def across_shards(self, tasks: DataFrame) -> Splits:
-        """Grow one level per job. Lineage does not lengthen, as every job starts from `tasks`."""
-        levels = []
-        with cached(tasks):
-            while len(levels) < self.spec.depth:
-                histograms = self._count_level(tasks, tuple(levels))
-                levels.append(_collect_splits(self._choose_splits(histograms)))
-        return {
-            forest: np.concatenate([level.get(forest, NO_SPLITS) for level in levels])
-            for forest in levels[0]
-        }
-
-    def _read_task(
-        self, batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[tuple[int, int, np.ndarray, Shard]]:
-        """A task's forest, shard number, trees and rows; nothing if it has no rows.
-
-        Rows are put in a fixed order, so that a retried task adds up the same sums.
-        """
-        if batches := list(batches):
-            rows = pa.Table.from_batches(batches).sort_by("row_hash")
-            forest, number, group = (rows[c][0].as_py() for c in ("forest", "shard", "tree_group"))
-            labels, hashes = rows["label"].to_numpy(), rows["row_hash"].to_numpy()
-            trees = np.arange(group, self.spec.trees, self.tree_groups)
-            yield forest, number, trees, Shard(unpack_bins(rows), self.spec.bins, labels, hashes)
-
-    def _count_level(self, tasks: DataFrame, levels: Sequence[Splits]) -> DataFrame:
-        """Per shard and tree: the histograms of the nodes below the `levels` found so far."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for forest, number, trees, shard in self._read_task(batches):
-                for tree in trees:
-                    draws = shard.draw(np.array([tree]))
-                    for level in levels:
-                        draws = shard.descend(draws, level.get(forest, NO_SPLITS))
-                    if len(nodes := np.unique(draws.node)):
-                        sums = shard.histograms(draws, nodes)
-                        yield _histogram_row(forest, tree, number, nodes, sums)
-
-        return tasks.mapInArrow(count, _HISTOGRAM_ROWS)
-
-    def _choose_splits(self, histograms: DataFrame) -> DataFrame:
-        """Add up each tree's histograms, a bounded number at a time, and pick its splits."""
-
-        def merge(key: tuple, parts: pa.Table) -> pa.Table:
-            return pa.table(_histogram_row(*(value.as_py() for value in key), *_add_up(parts)))
-
-        def choose(key: tuple, parts: pa.Table) -> pa.Table:
-            nodes, sums = _add_up(parts)
-            splits = best_splits(nodes, sums.reshape(len(nodes), -1, self.spec.bins))
-            return pa.table(_one_row(forest=key[0].as_py(), splits=splits))
-
-        parts_per_tree = self.shards
-        while parts_per_tree > HISTOGRAMS_PER_SUM:
-            parts_per_tree = math.ceil(parts_per_tree / HISTOGRAMS_PER_SUM)
-            histograms = (
-                histograms.withColumn("shard", F.col("shard") % parts_per_tree)
-                .groupBy("forest", "tree", "shard")
-                .applyInArrow(merge, _HISTOGRAM_ROWS)
-            )
-        return histograms.groupBy("forest", "tree").applyInArrow(choose, _SPLIT_ROWS)
-
-
-def _one_row(**values: int | np.ndarray) -> pa.RecordBatch:
-    """A batch of one row, in which arrays travel as bytes."""
-    return pa.RecordBatch.from_pydict(
-        {
-            name: [value.tobytes()] if isinstance(value, np.ndarray) else np.int32([value])
-            for name, value in values.items()
-        }
+        nodes = _nodes_of(design.rows.sparkSession, learner.fit(design.rows))
+        forest = Forest.united(design.features, [forest, _as_forest(nodes, design.features)])
+    return forest
+
+
+def _nodes_of(spark: SparkSession, model: RandomForestRegressionModel) -> pa.Table:
+    """The nodes that hold any row, which MLlib shows only in a saved model."""
+    folder = new_folder(spark)
+    model.write().session(spark).save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
+        "bigint(treeID) AS tree",
+        "nodeData.id",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.split.featureIndex AS feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS split_at",
+        "nodeData.impurityStats[0] AS cover",
+        "nodeData.prediction",
     )
-
-
-def _histogram_row(
-    forest: int, tree: int, shard: int, nodes: np.ndarray, sums: np.ndarray
-) -> pa.RecordBatch:
-    return _one_row(forest=forest, tree=tree, shard=shard, nodes=nodes, sums=sums)
-
-
-def _add_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes that any of a tree's histogram rows reached, and one row of sums for each."""
-    parts = parts.sort_by("shard")
-    ids = [np.frombuffer(part.as_buffer(), np.int64) for part in parts["nodes"]]
-    sums = [np.frombuffer(part.as_buffer(), complex) for part in parts["sums"]]
-    nodes = np.unique(np.concatenate(ids))
-    total = np.zeros((len(nodes), len(sums[0]) // len(ids[0])), complex)
-    for part_nodes, part_sums in zip(ids, sums, strict=True):
-        total[np.searchsorted(nodes, part_nodes)] += part_sums.reshape(len(part_nodes), -1)
-    return nodes, total
-
-
-def _collect_splits(rows: DataFrame) -> Splits:
-    """Fetch the splits, whose number `ForestSpec` bounds."""
-    parts = {}
-    for forest, splits in rows.collect():
-        parts.setdefault(forest, []).append(np.frombuffer(splits, SPLIT))
-    joined = {forest: np.concatenate(arrays) for forest, arrays in parts.items()}
-    return {forest: splits[np.argsort(splits["node"])] for forest, splits in joined.items()}
+    table = collect_small(nodes.where(F.col("cover") > 0), MAX_NODES, "The forest")
+    return table.sort_by([("tree", "ascending"), ("id", "ascending")])
+
+
+def _as_forest(nodes: pa.Table, features: Sequence[str]) -> Forest:
+    """Renumber nodes from MLlib's order, depth first from 0 in each tree, to slots."""
+    tree, number, left, right, feature, *measures = (column.to_numpy() for column in nodes.columns)
+    root, slot = np.arange(len(tree)) - number, np.ones(len(tree), np.int64)
+    level = np.flatnonzero(number == 0)
+    while len(splits := level[feature[level] >= 0]):
+        level = np.concatenate([root[splits] + left[splits], root[splits] + right[splits]])
+        slot[level] = np.concatenate([2 * slot[splits], 2 * slot[splits] + 1])
+    node = tree << SLOT_BITS | slot
+    order = np.argsort(node)
+    return Forest(tuple(features), *(column[order] for column in (node, feature, *measures)))

@@ -1,9 +1,12 @@
 """Ways of predicting rows with forests that never saw them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.models.binning import MAX_FOLDS
+from paceline.functions.statistics import r_squared
+from paceline.models.bagging import fit_bagged_forest
 from paceline.models.design import Design, row_hash
 from paceline.models.prediction import predict, predict_out_of_bag, predict_out_of_fold
 from paceline.models.spec import DEFAULT_SPEC, ForestSpec
@@ -14,6 +17,7 @@ from paceline.runtime.sizing import collect_small
 from paceline.schemas import ATHLETE, DAY
 
 FOLDS = 5
+MAX_FOLDS = 32
 MIN_ROWS = 5
 
 _MAX_DEALS = 10
@@ -73,10 +77,33 @@ def cross_validate(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> DataFrame
     return predictions.select(*DAY, "fold", "actual", baseline.alias("baseline"), "predicted")
 
 
+def compare_feature_sets(
+    design: Design, feature_sets: Mapping[str, tuple[str, ...]], spec: ForestSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Cross-validate a model for each named subset of the features, all on the same folds.
+
+    Per athlete: `n_rows`, the `baseline_mse` of guessing the pooled mean, and each model's
+    `<name>_mse`, beside its pooled `<name>_r2`.
+    """
+    folded = with_shuffled_folds(design, spec.seed)
+    rows = folded.rows.select(*DAY, F.col("label").alias("actual"))
+    for name, features in feature_sets.items():
+        predictions = cross_validate(folded.narrowed(features), spec)
+        rows = rows.join(predictions.select(*DAY, F.col("predicted").alias(name)), DAY)
+
+    rows, actual = materialize(rows), F.col("actual")
+    scores = (r_squared(actual, F.col(name)).alias(name) for name in feature_sets)
+    overall = rows.agg(F.avg(actual).alias("baseline"), *scores).first()
+    guesses = {"baseline": F.lit(overall.baseline)} | {name: F.col(name) for name in feature_sets}
+    errors = (F.avg((actual - guess) ** 2).alias(f"{name}_mse") for name, guess in guesses.items())
+    pooled = {f"{name}_r2": F.lit(overall[name]).cast("double") for name in feature_sets}
+    return rows.groupBy(*ATHLETE).agg(F.count("*").alias("n_rows"), *errors).withColumns(pooled)
+
+
 def leave_one_out(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> DataFrame:
     """Predict each usable row with trees for which every row but itself could be drawn."""
     usable = usable_rows(design)
-    return predict_out_of_bag(usable, fit_forest(usable, spec), spec)
+    return predict_out_of_bag(usable, fit_bagged_forest(usable, spec), spec)
 
 
 def validate_forward(design: Design, spec: ForestSpec = DEFAULT_SPEC) -> DataFrame:

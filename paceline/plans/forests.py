@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.models import explain, prediction, report, training, validation
-from paceline.models.design import DECOUPLING, RACE_EFFICIENCY, Design
+from paceline.models.design import DECOUPLING, RACE_EFFICIENCY, Design, load_features
 from paceline.models.forest import Forest
 from paceline.models.per_athlete import validate_per_athlete
 from paceline.models.spec import DEFAULT_SPEC, ForestSpec
@@ -79,6 +79,20 @@ def unseen_athlete_validation(
     return validation.cross_validate(design)
 
 
+def structure_vs_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the structure of training explains race efficiency better than load alone.
+
+    One row per athlete with a target day. Two forests are validated on the same five folds: one
+    sees only load and conditions, the other also the smoothed time per interval label. A positive
+    `structure_gain` is squared error that the labels take away for this athlete.
+    """
+    design = _design(spark, data_dir, RACE_EFFICIENCY)
+    feature_sets = {"load": load_features(design.features), "full": design.features}
+    errors, pooled = validation.compare_feature_sets(design, feature_sets), ("load_r2", "full_r2")
+    gain = (errors["load_mse"] - errors["full_mse"]).alias("structure_gain")
+    return errors.select(*errors.drop(*pooled).columns, gain, *pooled)
+
+
 def athlete_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validate an efficiency model for every athlete, and name what drives each.
 
@@ -120,9 +134,13 @@ def report_decoupling(
 ) -> DataFrame:
     """The decoupling model's report on a feature table. Its few rows are validated one by one."""
     design = validation.usable_rows(Design.of(days, DECOUPLING))
-    forest = training.fit_forest(design, spec)
-    validated = prediction.predict_out_of_bag(design, forest, spec)
-    return report.report_on(design, forest, validated, warehouse.within("decoupling"))
+    forest, validated = run_together(
+        warehouse.spark,
+        partial(training.fit_forest, design, spec),
+        partial(validation.leave_one_out, design, spec),
+    )
+    ranking = report.ranked_features(forest)
+    return report.report_on(design, forest, ranking, validated, warehouse.within("decoupling"))
 
 
 def report_efficiency(
@@ -134,10 +152,11 @@ def report_efficiency(
     forests = training.fit_forests(design, [NO_FOLD, *range(validation.FOLDS)], spec)
     forest = forests.pop(NO_FOLD)
     validated = prediction.predict_out_of_fold(design, forests)
+    ranking = report.ranked_features(forest, share_without_splits=1 / len(forest.features))
     rows, terms = run_together(
         warehouse.spark,
-        partial(report.report_on, design, forest, validated, warehouse),
-        partial(report.store_what_if_model, days, forest, RACE_EFFICIENCY, warehouse),
+        partial(report.report_on, design, forest, ranking, validated, warehouse),
+        partial(report.store_what_if_model, days, ranking, RACE_EFFICIENCY, warehouse),
     )
     return report.with_coefficients(rows, terms)
 

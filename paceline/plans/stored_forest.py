@@ -7,6 +7,7 @@ from paceline.models import explain, linear, prediction
 from paceline.models.design import RACE_EFFICIENCY, Design, feature_names
 from paceline.models.forest import Forest
 from paceline.models.report import WHAT_IF_FEATURES
+from paceline.models.what_if import slider_curves
 from paceline.runtime.scratch import materialize
 from paceline.schemas import DAY
 from paceline.sources.exports import export_attributions
@@ -88,6 +89,12 @@ def approx_shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.estimate_influence(model.design.labelled(), model.forest, model.features)
 
 
+def _leading(tables: InputTables) -> list[str]:
+    ranked = explain.variance_importances(tables.forest_nodes)
+    leading = ranked.where(F.col("importance_rank") <= WHAT_IF_FEATURES)
+    return [row.feature for row in leading.collect()]
+
+
 def linear_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear what-if model on the forest's five most important features.
 
@@ -95,7 +102,18 @@ def linear_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     Coefficients are null if the fit is not unique.
     """
     tables = InputTables(spark, data_dir)
-    ranked = explain.variance_importances(tables.forest_nodes)
-    leading = ranked.where(F.col("importance_rank") <= WHAT_IF_FEATURES).collect()
-    names = [row.feature for row in leading]
-    return linear.linear_coefficients(tables.training_days, names, RACE_EFFICIENCY)
+    return linear.linear_coefficients(tables.training_days, _leading(tables), RACE_EFFICIENCY)
+
+
+def what_if_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each athlete's predicted race efficiency moves with each leading feature.
+
+    One row per athlete, each of the forest's five most important features, and slider position
+    from 0 to 10, the deciles over all athletes. With that one feature set on all of the athlete's
+    complete days, `forest_ef` is the forest's mean prediction and `linear_ef` the linear model's;
+    where they part, a straight slider misleads.
+    """
+    tables = InputTables(spark, data_dir)
+    forest = Forest.from_nodes(tables.forest_nodes)
+    curves = slider_curves(tables.training_days, forest, _leading(tables), RACE_EFFICIENCY)
+    return curves.withColumnsRenamed({"forest_mean": "forest_ef", "linear_mean": "linear_ef"})

@@ -165,3 +165,8 @@ def test_a_report_agrees_with_its_validation_and_its_exports(
 @pytest.mark.parametrize("job", [forests.decoupling_report, forests.efficiency_report])
 def test_four_rows_give_no_report(spark, data_folder, job):
     assert job(spark, data_folder(training_days=study_days(4))).isEmpty()
+
+
+def test_a_decoupling_forest_that_never_splits_finds_nothing_important(spark, data_folder):
+    folder = data_folder(training_days=study_days(8, target_decoupling=[2.0] * 8))
+    assert column(forests.decoupling_report(spark, folder), "importance", by="feature") == [0] * 5

@@ -7,12 +7,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import functions as F
 
-from paceline.functions.numbers import finite
-from paceline.models import training, validation
+from paceline.models import bagging, training, validation
 from paceline.models.design import RACE_EFFICIENCY, Design
 from paceline.models.explain import variance_importances
 from paceline.models.forest import Forest
@@ -20,7 +16,6 @@ from paceline.models.prediction import predict
 from paceline.models.spec import ForestSpec
 from paceline.models.splits import Shard, times_drawn
 from paceline.plans import forests
-from paceline.runtime.scratch import materialize
 from paceline.schemas import FOREST_NODES
 from paceline.sources.tables import InputTables
 from tests.builders import column, study_days
@@ -83,14 +78,36 @@ def test_bootstrap_samples_are_independent_and_as_large_as_the_data():
 
 
 def test_many_shards_grow_the_same_forest_as_one(spark, monkeypatch):
-    monkeypatch.setattr(training, "HISTOGRAMS_PER_SUM", 3)
+    monkeypatch.setattr(bagging, "HISTOGRAMS_PER_SUM", 3)
     design, spec = design_of(spark, study_days(300)), ForestSpec(trees=16, depth=4)
     shuffled = design.with_rows(design.rows.repartition(3, "label"))
-    sharded = training.fit_forest(shuffled, replace(spec, shard_rows=70))
-    assert_same_forest(sharded, training.fit_forest(design, spec))
+    sharded = bagging.fit_bagged_forest(shuffled, replace(spec, shard_rows=70))
+    assert_same_forest(sharded, bagging.fit_bagged_forest(design, spec))
     assert len(sharded.roots) == 16
 
 
+def test_a_pooled_forest_does_not_depend_on_the_order_of_rows(spark):
+    design, spec = design_of(spark, study_days(300)), replace(SMALL, shard_rows=120)
+    shuffled = design.with_rows(design.rows.repartition(3, "label"))
+    assert_same_forest(training.fit_forest(shuffled, spec), training.fit_forest(design, spec))
+
+
+@pytest.mark.parametrize("fit", [training.fit_forest, bagging.fit_bagged_forest])
+def test_two_rows_still_get_every_tree(spark, fit):
+    days = study_days(2, target_race_ef=[1.0, 2.0])
+    forest = fit(design_of(spark, days), ForestSpec(depth=1))
+    assert len(forest.roots) == 500 and forest.cover.min() >= 1
+    assert (forest.prediction.min(), forest.prediction.max()) == (1, 2)
+
+
+def test_a_missing_value_can_itself_be_what_predicts(spark):
+    is_missing = np.arange(60) % 2 == 0
+    days = study_days(60, atl=np.where(is_missing, np.nan, 50.0), target_race_ef=1.0 + is_missing)
+    design = design_of(spark, days)
+    rows = predict(design, training.fit_forest(design, SMALL)).toPandas()
+    assert list(rows.predicted) == pytest.approx(list(rows.actual))
+
+
 def test_a_saved_forest_loads_unchanged_and_keeps_its_importances(spark, warehouse):
     forest = training.fit_forest(design_of(spark, study_days(200)), SMALL)
     table = warehouse.table("forest")
@@ -194,21 +211,11 @@ def test_too_many_folds_are_refused(spark):
         validation.cross_validate(design)
 
 
-def test_held_out_accuracy_matches_that_of_mllibs_forest(spark, medium_dir):
+def test_both_learners_are_equally_accurate_on_held_out_days(spark, medium_dir):
     design = Design.of(InputTables(spark, medium_dir).training_days, RACE_EFFICIENCY).labelled()
-    complete = F.transform("features", lambda value: F.zeroifnull(finite(value)))
-    rows = materialize(design.rows.withColumn("features", complete))
-    seen, unseen = (rows.where(F.dayofmonth("date") % 2 == parity) for parity in (0, 1))
-
-    ours = predict(design.with_rows(unseen), training.fit_forest(design.with_rows(seen), SMALL))
-    as_vectors = {"features": array_to_vector(F.col("features")), "actual": F.col("label")}
-    learner = RandomForestRegressor(
-        numTrees=SMALL.trees,
-        maxDepth=SMALL.depth,
-        featureSubsetStrategy="all",
-        predictionCol="predicted",
-        seed=SMALL.seed,
+    seen, unseen = (design.with_rows(design.rows.where(f"day(date) % 2 = {n}")) for n in (0, 1))
+    pooled, bagged = (
+        r_squared(predict(unseen, fit(seen, SMALL)).toPandas())
+        for fit in (training.fit_forest, bagging.fit_bagged_forest)
     )
-    theirs = learner.fit(seen.withColumns(as_vectors)).transform(unseen.withColumns(as_vectors))
-    expected = r_squared(theirs.drop("features").toPandas())
-    assert r_squared(ours.toPandas()) == pytest.approx(expected, abs=0.04)
+    assert bagged == pytest.approx(pooled, abs=0.04)
