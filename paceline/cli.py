@@ -50,9 +50,13 @@ def main(arguments: Sequence[str] | None = None, known: Jobs | None = None) -> N
     parser.add_argument("--show", type=int, default=20, help="how many rows to print")
     options = parser.parse_args(arguments)
 
-    spark, job = build_session(), known[options.job]
-    stores_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **({"out_dir": options.out} if stores_tables else {}))
+    job = known[options.job]
+    out_dir = inspect.signature(job).parameters.get("out_dir")
+    if out_dir and out_dir.default is out_dir.empty and not options.out:
+        parser.error(f"{options.job} works on stored tables and needs --out")
+
+    spark = build_session()
+    result = job(spark, options.data_dir, **({"out_dir": options.out} if out_dir else {}))
     if options.out:
         result = Warehouse(spark, options.out).within("results").replace(options.job, result)
     result.show(options.show, truncate=False)

@@ -3,48 +3,86 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.plans.activities import store_scores
+from paceline.functions.numbers import finite
+from paceline.models.design import DECOUPLING, RACE_EFFICIENCY
+from paceline.models.validation import MIN_ROWS
+from paceline.operators.joins import lookup
 from paceline.plans.forests import report_decoupling, report_efficiency
-from paceline.plans.inputs import Inputs
-from paceline.plans.intervals import labelled_intervals
+from paceline.plans.stages import STAGES
+from paceline.runtime.scratch import materialize
+from paceline.schemas import ACTIVITY, DAY
 from paceline.sources.store import Warehouse
-from paceline.transforms import activities, calendar, features, files
 
 
 def features_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the daily feature table from nothing but device files.
+    """Build the daily feature table from nothing but device files, by running all six stages."""
+    warehouse = Warehouse(spark, out_dir)
+    for stage in STAGES:
+        stage(spark, data_dir, warehouse.root)
+    return warehouse.table("features").read()
 
-    Stores what ingesting and scoring store, then `intervals`, `calendar` and `features`.
-    """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    decoded = files.decode_files(inputs.activity_files)
-    accepted = files.accepted_files(decoded)
-    ingested = warehouse.replace_all(
-        summaries=files.file_summaries(accepted),
-        samples=files.file_samples(accepted),
-        rejected_files=files.rejected_files(decoded),
-    )
 
-    uploads = ingested["summaries"].withColumn("stored_load", F.lit(None).cast("double"))
-    described = inputs.with_temperatures(activities.describe_activities(uploads, inputs.sports))
-    scored = store_scores(warehouse, ingested["samples"], activities.route(described))
-    stored = warehouse.replace_all(
-        intervals=labelled_intervals(ingested["samples"], scored, inputs.rules),
-        calendar=calendar.build_calendar(scored),
+def trace_files(warehouse: Warehouse) -> DataFrame:
+    """One row per ingested file, with what the stages' stored tables hold for it."""
+
+    def stored(table: str, *columns: str) -> DataFrame:
+        return warehouse.table(table).read().select(*columns)
+
+    scores = ("date", "activity_cat", "route", "ftp", "thhr", "etrimp", "origin", "sample_count")
+    blocks = stored("intervals", *ACTIVITY, "status", "duration").groupBy(*ACTIVITY)
+    work = F.sum(F.col("status") * F.col("duration")).alias("work_seconds")
+    accepted = materialize(
+        stored("activities", "upload_id", *ACTIVITY, *scores)
+        .join(blocks.agg(F.count("*").alias("block_count"), work), ACTIVITY, "left")
+        .select(
+            F.col("upload_id").alias("file_id"),
+            *ACTIVITY,
+            F.lit("ok").alias("verdict"),
+            *scores,
+            *(F.zeroifnull(name).alias(name) for name in ("block_count", "work_seconds")),
+        )
+    )
+    days = (
+        stored("calendar", *DAY, "etrimp", "ctl_today")
+        .withColumnRenamed("etrimp", "day_etrimp")
+        .join(stored("features", *DAY, DECOUPLING, RACE_EFFICIENCY), DAY)
     )
-    days = features.assemble_features(stored["calendar"], stored["intervals"], inputs.labels)
-    return warehouse.replace("features", days)
+    columns = [*accepted.columns, *days.drop(*DAY).columns]
+    traced = lookup(accepted, days, DAY, salt_by="file_id").select(*columns)
+    rejected = stored("rejected_files", "file_id", *ACTIVITY, "reason")
+    return traced.unionByName(rejected.withColumnRenamed("reason", "verdict"), True)
+
+
+def staged_file_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the six stages on each other's stored tables, and trace every file through them.
+
+    One row per file: its verdict and, if that is `ok`, its activity's route, load and blocks, and
+    its day's load, fitness and targets. It answers "what became of the ride that I uploaded?".
+    """
+    warehouse = Warehouse(spark, out_dir)
+    features_from_files(spark, data_dir, warehouse.root)
+    return trace_files(warehouse)
+
+
+def _model_status(days: DataFrame) -> DataFrame:
+    targets = {"efficiency": RACE_EFFICIENCY, "decoupling": DECOUPLING}
+    counts = days.agg(*(F.count(finite(F.col(t))).alias(model) for model, t in targets.items()))
+    left_out = f"left out: fewer than {MIN_ROWS} days with a target"
+    status = F.when(F.col("target_days") < MIN_ROWS, left_out).otherwise("fitted")
+    return counts.unpivot([], list(targets), "model", "target_days").withColumn("status", status)
 
 
 def models_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the features from device files, then validate, fit and explain both models.
 
-    One row per model and feature. A model with fewer than five target days has none.
+    One row per model and feature. A model with too few target days gets a single row without a
+    feature, whose `status` says why; `model_status` stores the same for both.
     """
     warehouse = Warehouse(spark, out_dir)
     days = features_from_files(spark, data_dir, warehouse.root)
     efficiency = report_efficiency(days, warehouse).select(F.lit("efficiency").alias("model"), "*")
     decoupling = report_decoupling(days, warehouse).select(F.lit("decoupling").alias("model"), "*")
-    return efficiency.unionByName(decoupling, allowMissingColumns=True)
+    reports = efficiency.unionByName(decoupling, allowMissingColumns=True)
+    return warehouse.replace("model_status", _model_status(days)).join(reports, "model", "left")

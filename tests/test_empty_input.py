@@ -28,8 +28,11 @@ def empty_dir(spark, small_dir, tmp_path_factory) -> str:
         "recompute_late_calendar",
         "refine_interval_labels",
         "regression_metrics",
+        "staged_file_ledger",
         "stream_rolling_power",
+        "structure_vs_load",
         "unseen_athlete_validation",
+        "what_if_curves",
     ],
 )
 def test_no_rows_give_no_rows(spark, empty_dir, name):

@@ -1,29 +1,39 @@
-"""From a folder of made-up device files to a model, through the command line."""
+"""From a folder of made-up device files to models, in one job and stage by stage."""
 
+from datetime import date
+from pathlib import Path
+
+import pandas as pd
 import pytest
 
 from paceline import cli
+from paceline.plans import stages
+from paceline.plans.end_to_end import models_from_files, staged_file_ledger, trace_files
 from paceline.plans.forests import fit_forest
 from paceline.plans.stored_forest import forest_predictions
+from paceline.sources.store import Warehouse
 from paceline.sources.tables import InputTables
 from tests.builders import column
 from tests.comparing import assert_same_rows
 from tests.fit_files import ride_file
 
 
-def test_one_athletes_folder_becomes_an_explained_model(
+def write_rides(folder: Path, count: int) -> str:
+    """A ride every other day: 41 steady minutes of endurance, then five at threshold."""
+    folder.mkdir()
+    for ride in range(count):
+        power = [170] * 1230 + [160 - ride] * 1230 + [240 + 2 * ride] * 300
+        (folder / f"ride_{ride}.fit").write_bytes(ride_file(power, 10**9 + 2 * ride * 86_400))
+    return str(folder)
+
+
+def test_one_athletes_folder_becomes_two_explained_models(
     spark, small_dir, tmp_path, warehouse, monkeypatch
 ):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    (tmp_path / "files").mkdir()
-    for ride in range(8):
-        power = [100] * 60 + [240 + 2 * ride] * 300 + [100] * 60
-        content = ride_file(power, start=10**9 + 2 * ride * 86_400)
-        (tmp_path / "files" / f"ride_{ride}.fit").write_bytes(content)
-
-    cli.main(["models_from_files", str(tmp_path / "files"), "--out", warehouse.root])
+    cli.main(["models_from_files", write_rides(tmp_path / "files", 8), "--out", warehouse.root])
 
-    assert column(warehouse.table("activities").read(), "etrimp") == [420 * 3 / 60] * 8
+    assert column(warehouse.table("activities").read(), "etrimp") == [2760 * 3 / 60] * 8
     labels = column(warehouse.table("intervals").read().where("status = 1"), "interval_label")
     assert labels == ["Threshold"] * 8
     features = warehouse.table("features").read()
@@ -31,16 +41,67 @@ def test_one_athletes_folder_becomes_an_explained_model(
     has_target = [target is not None for target in column(features, "target_race_ef", by="date")]
     assert has_target == [True, False] * 7 + [True]
     report = warehouse.within("results").table("models_from_files").read()
-    assert column(report, "model", "n_rows", by="feature") == [("efficiency", 8)] * 79
+    assert column(report, "model", "status", "n_rows", by="model") == (
+        [("decoupling", "fitted", 8)] * 78 + [("efficiency", "fitted", 8)] * 79
+    )
 
     # The output folder is in turn the data folder of the model jobs.
     fitted = fit_forest(spark, warehouse.root, warehouse.root)
     assert_same_rows(forest_predictions(spark, warehouse.root).select(*fitted.columns), fitted)
 
 
+def test_separate_jobs_on_one_folder_build_the_same_features(spark, tmp_path, warehouse):
+    files, jobs = write_rides(tmp_path / "files", 3), cli.jobs()
+    for name in ("ingest_activities", "ingest_samples"):
+        jobs[name](spark, files, warehouse.root)
+    later = ("clean_activities", "score_activities", "detect_intervals", "training_calendar")
+    for name in (*later, "feature_table"):
+        chained = jobs[name](spark, warehouse.root, warehouse.root)
+
+    in_one_go = Warehouse(spark, str(tmp_path / "whole"))
+    report = models_from_files(spark, files, in_one_go.root)
+    assert_same_rows(chained, in_one_go.table("features").read())
+    assert column(report, "target_days", "status", "feature", by="model") == (
+        [(3, "left out: fewer than 5 days with a target", None)] * 2
+    )
+
+
+def test_the_ledger_traces_each_file_and_stages_restart_without_the_files(
+    spark, tmp_path, warehouse
+):
+    files = Path(write_rides(tmp_path / "files", 2))
+    (files / "broken.fit").write_bytes(ride_file([100])[:-3])
+    (files / "run.fit").write_bytes(ride_file([], sport=b"Run"))
+    ledger = staged_file_ledger(spark, str(files), warehouse.root)
+
+    broken, first, second, run = sorted(row[2:] for row in ledger.collect())
+    day = pytest.approx((148, 148, 5.882, 1.6))
+    assert broken == ("broken", "truncated", *[None] * 14)
+    assert first[:7] == ("ride_0", "ok", date(2021, 9, 8), "cycling", "power", 250, 170)
+    assert (first[7:12], first[12:]) == ((138, "samples", 2760, 2, 300), day)
+    assert (run[3:12], run[12:]) == (("other", "heart_rate", 250, 170, 10, "default", 0, 0, 0), day)
+    kept = 2 ** (-1 / 42)
+    assert second[12:14] == pytest.approx((138, 148 * kept**2 + 138 * (1 - kept)))
+
+    ingested = warehouse.table("samples").folders()
+    for stage in stages.STAGES[2:]:
+        stage(spark, str(tmp_path / "no files here"), warehouse.root)
+    assert warehouse.table("samples").folders() == ingested
+    assert_same_rows(trace_files(warehouse), ledger)
+    for table in ("calendar", "features"):
+        (folder,) = warehouse.table(table).folders()
+        assert pd.read_parquet(folder).date.is_monotonic_increasing
+
+
 def test_the_help_lists_every_job_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.jobs())
     assert "Cut power rides into work and rest blocks" in listing
+
+
+def test_a_stage_needs_an_output_folder(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["stage_clean", "data"])
+    assert "needs --out" in capsys.readouterr().err
