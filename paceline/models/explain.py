@@ -13,7 +13,7 @@ from paceline.functions.statistics import pearson
 from paceline.models.design import Design, row_hash
 from paceline.models.forest import Forest
 from paceline.models.prediction import map_features, mean_vote
-from paceline.models.shapley import base_value, shapley_values
+from paceline.models.shapley import Explainer, base_value
 from paceline.runtime.sizing import in_tasks_of, small_frame
 from paceline.schemas import DAY
 
@@ -58,9 +58,10 @@ def variance_importances(nodes: DataFrame) -> DataFrame:
 
 def explain_rows(design: Design, forest: Forest) -> DataFrame:
     """Per row: its `feature_values`, and their `impacts` from `base_value` to `predicted`."""
+    explainer = Explainer(forest)
 
     def compute(values: np.ndarray, batch: pa.RecordBatch) -> dict:
-        impacts, base = shapley_values(forest, values), base_value(forest)
+        impacts, base = explainer.shapley_values(values), base_value(forest)
         ends = np.arange(len(values) + 1) * values.shape[1]
         return {
             "impacts": pa.ListArray.from_arrays(ends, impacts.ravel()),

@@ -19,18 +19,28 @@ from paceline.models.splits import slot_of
 _CELLS_PER_RUN = 131_072
 
 _MAX_TABLE_CELLS = 2_000_000
+_MAX_KEPT_CELLS = 32_000_000
 
 
-def shapley_values(forest: Forest, values: np.ndarray) -> np.ndarray:
-    """The impact of every feature on every row, both given and returned as rows by features."""
-    impacts = np.zeros(values.shape[::-1])
-    by_feature = np.ascontiguousarray(values.T)
-    points, weights = np.polynomial.legendre.leggauss(forest.depth // 2 + 1)
-    for start, end in pairwise([*forest.roots, len(forest.node)]):
-        if end - start > 1:
-            paths = _Paths(forest, slice(start, end), (points + 1) / 2, weights / 2)
-            paths.add_impacts(by_feature, impacts)
-    return impacts.T / len(forest.roots)
+class Explainer:
+    """Explains batch after batch. It keeps the tables of each tree, unless the forest is huge."""
+
+    def __init__(self, forest: Forest):
+        self._forest, self._paths = forest, {}
+
+    def shapley_values(self, values: np.ndarray) -> np.ndarray:
+        """The impact of every feature on every row, both given and returned as rows by features."""
+        forest, impacts = self._forest, np.zeros(values.shape[::-1])
+        by_feature = np.ascontiguousarray(values.T)
+        points, weights = np.polynomial.legendre.leggauss(forest.depth // 2 + 1)
+        may_keep = len(forest.node) * forest.depth << forest.depth <= _MAX_KEPT_CELLS
+        for start, end in pairwise([*forest.roots, len(forest.node)]):
+            if end - start > 1:
+                paths = self._paths.get(start)
+                paths = paths or _Paths(forest, slice(start, end), (points + 1) / 2, weights / 2)
+                paths.add_impacts(by_feature, impacts)
+                self._paths[start] = paths if may_keep else None
+        return impacts.T / len(forest.roots)
 
 
 def base_value(forest: Forest) -> float:
@@ -78,6 +88,7 @@ class _Paths:
         # Sibling leaves pass the same splits, and are looked up together.
         _, self.siblings = np.unique(split[:, 0], return_index=True)
         self.splits = split[self.siblings]
+        self.table = None
 
     def _step_impacts(self, turns: np.ndarray) -> np.ndarray:
         """Sibling groups by steps by cases, for `turns` given as groups by cases."""
@@ -98,10 +109,10 @@ class _Paths:
         With more rows than possible turns, each case is worked out once and then looked up.
         """
         groups, cases = len(self.splits), 1 << len(self.steps)
-        table = None
-        if cases < values.shape[1] and cases * self.splits.size <= _MAX_TABLE_CELLS:
-            table = self._step_impacts(np.tile(np.arange(cases), (groups, 1)))
-            table = table.mT.reshape(groups * cases, -1)
+        table_pays = cases < values.shape[1] and cases * self.splits.size <= _MAX_TABLE_CELLS
+        if self.table is None and table_pays:
+            by_case = self._step_impacts(np.tile(np.arange(cases), (groups, 1)))
+            self.table = by_case.mT.reshape(groups * cases, -1)
 
         used = np.unique(self.feature[self.splits])
         credits = (used[:, None] == self.feature[self.splits].ravel()).astype(float)
@@ -110,8 +121,8 @@ class _Paths:
             run = slice(first, first + rows_per_run)
             goes_right = ~(values[self.feature, run] <= self.split_at[:, None])
             turns = sum(goes_right[self.splits[:, step]] << np.int32(step) for step in self.steps)
-            if table is None:
+            if self.table is None:
                 found = self._step_impacts(turns).transpose(2, 0, 1)
             else:
-                found = table.take(turns.T + np.arange(groups) * cases, axis=0)
+                found = self.table.take(turns.T + np.arange(groups) * cases, axis=0)
             impacts[used, run] += credits @ found.reshape(len(found), -1).T

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.numbers import finite
@@ -24,7 +24,8 @@ from paceline.schemas import DAY
 
 NO_FOLD = -1
 
-_TREES_PER_FIT = 125
+# Forests are cut into groups of trees until there are at least so many fits to run side by side.
+_FITS = 8
 
 # MLlib takes no missing values. Above every real one, they go right at each split, as in `Forest`.
 _MISSING = 1e300
@@ -50,7 +51,8 @@ def fit_forests(
     rows = materialize(design.rows.select(*DAY, "fold", "label", values.alias("features")))
     shards = max(math.ceil(rows.count() / spec.shard_rows), 1)
     ordered = rows.repartition(shards, *DAY).sortWithinPartitions(*DAY)
-    groups = list(batched(range(spec.trees), _TREES_PER_FIT))
+    fits_per_forest = math.ceil(_FITS / max(len(held_out), 1))
+    groups = list(batched(range(spec.trees), math.ceil(spec.trees / fits_per_forest)))
 
     with cached(ordered.withColumn("features", array_to_vector(F.col("features")))) as vectors:
         fits = [
@@ -58,7 +60,7 @@ def fit_forests(
             for fold in held_out
             for trees in groups
         ]
-        at_once = math.ceil(spark.sparkContext.defaultParallelism / shards)
+        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / shards)
         fitted = iter(run_together(spark, *fits, at_once=at_once))
     return {f: Forest.united(design.features, [next(fitted) for _ in groups]) for f in held_out}
 

@@ -24,11 +24,11 @@ def lagged(values: list[float], halflife: int) -> list[float]:
 
 
 def test_label_seconds_count_each_dated_block_once(spark, data_folder):
-    tempo = block(1, 80, 300)
-    blocks = [tempo, tempo, block(2, 80, 200), block(3, None, 9), block(4, 80, 999, start_time=None)]
-    (day,) = features.daily_label_seconds(spark, data_folder(ride_blocks=blocks)).drop(*DAY).collect()
-    assert len(day) == 24
-    assert {k: v for k, v in day.asDict().items() if v} == {"tempo": 500, "z1_coast_unclassified": 9}
+    tempo, undated = block(1, 80, 300), block(4, 80, 999, start_time=None)
+    folder = data_folder(ride_blocks=[tempo, tempo, block(2, 80, 200), block(3, None, 9), undated])
+    (day,) = features.daily_label_seconds(spark, folder).drop(*DAY).collect()
+    used = {label: seconds for label, seconds in day.asDict().items() if seconds != 0}
+    assert len(day) == 24 and used == {"tempo": 500, "z1_coast_unclassified": 9}
 
 
 def test_label_averages_lag_a_day_and_span_the_blocks_of_any_label(spark, data_folder):
@@ -147,8 +147,8 @@ def test_weekly_load_is_compared_with_zero_after_a_week_off(spark, data_folder):
 
 def test_status_rests_everyone_up_to_the_latest_day(spark, data_folder):
     uploads = [upload(1, stored_load=80), upload(2, day=42, athlete_id=2, stored_load=5)]
-    blocks = [block(1, 60, 2400, decoupling=4), block(1, 80, 300, day=3), block(1, 100, 300, day=43)]
-    folder = data_folder(activities_raw=uploads, ride_blocks=blocks)
+    blocks = [block(1, 60, 2400, decoupling=4), block(1, 80, 300, day=3)]
+    folder = data_folder(activities_raw=uploads, ride_blocks=[*blocks, block(1, 100, 300, day=43)])
     rested, active = sorted(load.athlete_status(spark, folder).collect())
     assert rested[1:3] == (date(2024, 8, 12), date(2024, 7, 1))
     assert rested[3:] == pytest.approx((40, 1.25, 38.75, 80, 0.8, 4))

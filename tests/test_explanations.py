@@ -12,10 +12,10 @@ from hypothesis import strategies as st
 
 from paceline.models import explain
 from paceline.models.forest import Forest
-from paceline.models.shapley import base_value, shapley_values
+from paceline.models.shapley import Explainer, base_value
 from paceline.plans import forests, stored_forest
 from paceline.schemas import DAY
-from tests.builders import study_days
+from tests.builders import column, study_days
 
 
 def random_forest(random, features: int, depth: int) -> Forest:
@@ -55,9 +55,10 @@ def test_impacts_are_exact_shapley_values(seed, features, depth):
     random = np.random.default_rng(seed)
     forest = random_forest(random, features, depth)
     rows = random.choice([0, 1, 1.5, 3, 9, np.nan], (2, features))
-    impacts = shapley_values(forest, rows)
+    explainer = Explainer(forest)
+    impacts = explainer.shapley_values(rows)
 
-    looked_up = shapley_values(forest, np.tile(rows, (70, 1)))
+    looked_up = explainer.shapley_values(np.tile(rows, (70, 1)))
     np.testing.assert_allclose(looked_up, np.tile(impacts, (70, 1)), rtol=0, atol=1e-12)
     assert base_value(forest) == pytest.approx(worth(forest, rows[0], set()))
     predictions = forest.tree_predictions(rows).mean(axis=0)

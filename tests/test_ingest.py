@@ -151,7 +151,8 @@ def test_no_file_of_a_tree_is_passed_over_for_its_name_or_size(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     (tmp_path / "nothing inside").mkdir()
     verdicts = dict(column(ingest.validate_files(spark, str(tmp_path)), "activity_id", "verdict"))
-    assert verdicts == dict.fromkeys(["a", "_b", ".c", "d", "e [1]"], "ok") | {"empty": "bad_header"}
+    assert verdicts.pop("empty") == "bad_header"
+    assert verdicts == dict.fromkeys(["a", "_b", ".c", "d", "e [1]"], "ok")
 
 
 def test_a_folder_tree_is_ingested_and_a_rerun_leaves_the_same_table(spark, tmp_path, warehouse):
