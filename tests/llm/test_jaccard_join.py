@@ -12,7 +12,16 @@ from paceline.llm.count_tree import BOTH_SIDES, CountTree
 from paceline.llm.jaccard_join import JaccardJoin, JoinSpec
 from paceline.llm.neighbourhoods import covering_tiles
 from paceline.runtime.sizing import BROADCAST_KEYS_SETTING, small_frame
-from tests.llm.texts import bag, documents, lower, odd_rows, prose, stored_rows, windows_of, words_of
+from tests.llm.texts import (
+    bag,
+    documents,
+    lower,
+    odd_rows,
+    prose,
+    stored_rows,
+    windows_of,
+    words_of,
+)
 
 
 def shingles(text: str | None, spec: JoinSpec) -> frozenset:
@@ -94,7 +103,7 @@ def test_the_job_groups_the_supplied_documents_as_all_pairs_do(spark, medium_dir
 
 
 def test_a_connected_group_meets_only_the_outsiders(spark):
-    members = spark.range(2000).selectExpr("0L AS pivot", "id AS node", "if(id < 3, id, 9) AS label")
+    members = spark.range(2000).selectExpr("0L AS pivot", "id AS node", "least(id, 3) AS label")
     cells = covering_tiles(members, tile_sets=50)
     assert cells.count() == 1997 + 3 * 41
     assert cells.groupBy("cell").count().agg({"count": "max"}).first()[0] < 100
@@ -102,14 +111,16 @@ def test_a_connected_group_meets_only_the_outsiders(spark):
 
 def test_the_tree_keeps_exactly_the_pairs_whose_summed_minima_suffice():
     chance = np.random.default_rng(0)
-    counts = chance.poisson(3, (5, 16))[chance.integers(5, size=300)] + chance.poisson(0.3, (300, 16))
+    centres = chance.poisson(3, (5, 16))
+    counts = centres[chance.integers(5, size=300)] + chance.poisson(0.3, (300, 16))
     sizes, cells, labels = counts.sum(axis=1), chance.integers(3, size=300), np.arange(300) // 2
     sides = np.where(cells == 0, BOTH_SIDES, chance.choice([-1, 1], 300))
 
     def survives(a: int, b: int) -> bool:
         common = np.minimum(counts[a], counts[b]).sum()
         meet = cells[a] == cells[b] and (sides[a] != sides[b] or sides[a] == BOTH_SIDES)
-        return meet and labels[a] != labels[b] and 100 * common >= 85 * (sizes[[a, b]].sum() - common)
+        union = sizes[a] + sizes[b] - common
+        return meet and labels[a] != labels[b] and 100 * common >= 85 * union
 
     a, b, _ = CountTree(counts.astype(np.uint8), sizes, cells, sides, labels).surviving_pairs(85)
     expected = [pair for pair in combinations(range(300), 2) if survives(*pair)]

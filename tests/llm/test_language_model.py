@@ -89,7 +89,8 @@ def test_counts_are_exact_whether_tokens_are_looked_up_or_joined(spark):
 
 def test_a_single_state_gives_all_tokens_a_total_probability_of_one(spark):
     probes = ["", "a", "b", "c", "d", "unseen"]
-    rows = [(-1, "a a a b b c", False), (-2, "d a", False), *((i, t, True) for i, t in enumerate(probes))]
+    rows = [(-1, "a a a b b c", False), (-2, "d a", False)]
+    rows += [(doc_id, text, True) for doc_id, text in enumerate(probes)]
     spec = LanguageModelSpec(states=1, symbols=3, iterations=1, head_tokens=3)
     scored = score_texts(documents(spark, rows, "held_out boolean"), spec).where("held_out")
     end, *words = (10**row.score for row in scored.orderBy("doc_id").collect())

@@ -77,7 +77,8 @@ def test_contamination_equals_a_scan_of_every_text(spark, index_of):
     index, benchmark = index_of(rows), small_frame(spark, items, "item_id long, text string")
     passages = phrase_index.find_passages(index, benchmark, block_bytes=150)
     report = phrase_index.contamination(index, passages).collect()
-    assert bag((*r[:3], tuple(r.item_ids), r.contaminated) for r in report) == bag(scan(rows, items))
+    found = ((*row[:3], tuple(row.item_ids), row.contaminated) for row in report)
+    assert bag(found) == bag(scan(rows, items))
     assert {r.doc_id: r.contaminated for r in report if r.doc_id in (3, 4)} == {3: True, 4: False}
 
 
@@ -97,7 +98,8 @@ def test_passages_cover_exactly_the_words_of_near_matches(spark, index_of, slop)
     index = index_of(list(enumerate(map(" ".join, texts))))
     benchmark = small_frame(spark, enumerate(map(" ".join, items)), "item_id long, text string")
     found = phrase_index.find_passages(index, benchmark, window_words=4, slop=slop).collect()
-    assert bag((p.doc_id, p.item_id, i) for p in found for i in range(p.start, p.end)) == bag(expected)
+    covered = ((p.doc_id, p.item_id, position) for p in found for position in range(p.start, p.end))
+    assert bag(covered) == bag(expected)
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark, warehouse):

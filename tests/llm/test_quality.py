@@ -15,7 +15,7 @@ from paceline.llm.sampling import calibrated_cut
 from paceline.runtime.sizing import small_frame
 from tests.llm.texts import bag, documents, labels, odd_rows, prose, stored_rows, words_of
 
-BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def base_statistics(text: str | None) -> tuple:
@@ -23,7 +23,8 @@ def base_statistics(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(5)})
+    starts = (start for start, window in enumerate(windows) if counts[window] > 1)
+    repeated = len({start + offset for start in starts for offset in range(5)})
     return (
         len(words),
         sum(map(len, words)),
@@ -56,7 +57,8 @@ def test_rule_statistics_equal_plain_counts(spark, small_dir):
     rows = [*stored, *enumerate(edges, 5000), *odd_rows()]
     judged = judge_documents(documents(spark, rows), labels(spark, [(None, True), (1, None)]))
     expected = [(doc_id, *base_statistics(text)) for doc_id, text in rows]
-    assert bag(judged, "doc_id", *BASE_COLUMNS, "kept") == bag((*e, not e[-1]) for e in expected)
+    found = bag(judged, "doc_id", *BASE_COUNTS, "base_failed", "kept")
+    assert found == bag((*row, not row[-1]) for row in expected)
 
 
 def test_an_outlier_is_isolated_sooner_than_any_other_point():
@@ -86,12 +88,14 @@ def test_log_weights_are_the_ratio_of_both_models(spark):
     target_model = raw * (target + 1) / (raw * 3 / 23 + 1)
     a, b, c = np.log(target_model / target_model.sum() / (raw / 23))
     found = drawn.orderBy("doc_id").collect()
-    assert [row.log_weight for row in found] == pytest.approx([2 * a + b, b + 3 * c, 2 * (a + c), 0])
+    expected = [2 * a + b, b + 3 * c, 2 * (a + c), 0]
+    assert [row.log_weight for row in found] == pytest.approx(expected)
     assert sum(row.kept for row in found) == 2
 
 
 def test_gumbel_top_k_draws_exactly_k_in_proportion_to_the_weights(spark):
-    weights = spark.range(40_000).selectExpr("id doc_id", "1 n_words", "ln(1 + id % 2 * 3) log_weight")
+    columns = ("id AS doc_id", "1 AS n_words", "ln(1 + id % 2 * 3) AS log_weight")
+    weights = spark.range(40_000).selectExpr(*columns)
     kept = gumbel_top_k(weights, 1000, seed=1).where("kept").collect()
     assert len(kept) == 1000
     assert sum(row.doc_id % 2 for row in kept) == pytest.approx(800, abs=45)

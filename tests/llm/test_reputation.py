@@ -84,7 +84,8 @@ def test_shrunken_rates_are_nearly_as_good_as_with_the_true_prior(spark):
 
 def test_the_bound_is_a_quantile_of_the_beta_distribution(spark):
     shapes = small_frame(spark, [(4.0, 1.0), (1.0, 9.0)], "a double, b double")
-    bounds = [row[0] for row in shapes.select(beta_quantile(0.05, F.col("a"), F.col("b"))).collect()]
+    quantile = beta_quantile(0.05, F.col("a"), F.col("b"))
+    bounds = [row[0] for row in shapes.select(quantile).collect()]
     assert bounds == pytest.approx([0.05 ** (1 / 4), 1 - 0.95 ** (1 / 9)], abs=1e-6)
 
 

@@ -10,9 +10,11 @@ from paceline.llm.secret_ledger import CORE_RULES, SecretRule, open_ledger, scan
 from paceline.runtime.sizing import small_frame
 from tests.llm.texts import bag, documents, odd_rows, stored_rows
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+
 # Per kind: a pattern, one of its groups, and that group's least length.
 CORE = {
-    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -36,7 +38,8 @@ def test_findings_equal_those_of_the_plain_patterns(spark, warehouse):
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(300)]
     rows = [*enumerate(texts + texts[:20]), *odd_rows()]
-    found = scan_history(documents(spark, rows), ["doc_id", "blob"], open_ledger(warehouse)).collect()
+    ledger = open_ledger(warehouse)
+    found = scan_history(documents(spark, rows), ["doc_id", "blob"], ledger).collect()
     assert bag((r.path.doc_id, tuple(map(tuple, r.findings))) for r in found) == bag(
         (doc_id, core_spans(text)) for doc_id, text in rows
     )

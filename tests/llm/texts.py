@@ -52,7 +52,8 @@ def labels(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a supplied table, read without Spark."""
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    rows = pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
