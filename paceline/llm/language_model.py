@@ -6,6 +6,7 @@ vocabulary is thus unbounded: it stays a table, and only its head travels to the
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from paceline.runtime.scratch import materialize
 
 END_TOKEN = b""
 
-_MAX_HEAD_TOKEN_BYTES = 64
+_BYTES_PER_HEAD_SLOT = 64
 _TEXT_BYTES_PER_COUNT = 8 << 20
 _BELIEFS_AT_ONCE = 1 << 22
 _SYMBOL = np.dtype("<u2")
@@ -78,16 +79,18 @@ def count_tokens(texts: DataFrame, head_tokens: int) -> Vocabulary:
 
     partial = texts.select("text").mapInArrow(count, "token binary, n long")
     counts = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")))
-    # Tokens that occur N times in all have fewer than sqrt(2N) different counts.
-    spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    values, tokens_with = (column.to_numpy() for column in spectrum.columns)
-    too_rare = int(values[np.cumsum(tokens_with) > head_tokens].max(initial=0))
-    in_head = (F.col("n") > too_rare) & (F.length("token") <= _MAX_HEAD_TOKEN_BYTES)
+    # A long token takes several of the head's slots, and must be that much commoner to get them.
+    slots = F.floor(F.length("token") / _BYTES_PER_HEAD_SLOT) + 1
+    worth = F.floor(F.col("n") / slots)
+    # Tokens that occur N times in all have fewer than sqrt(2N) different worths.
+    spectrum = counts.groupBy(worth.alias("worth")).agg(F.sum(slots), F.sum("n"), F.count("*"))
+    spectrum = spectrum.toArrow().sort_by([("worth", "descending")])
+    worths, taken, *totals = (column.to_numpy() for column in spectrum.columns)
+    in_head = worth > int(worths[np.cumsum(taken) > head_tokens].max(initial=0))
     head = counts.where(in_head).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-    totals = int(values @ tokens_with), int(tokens_with.sum())
-    return Vocabulary(
-        head["token"].combine_chunks(), head["n"].to_numpy(), counts.where(~in_head), *totals
-    )
+    tokens, distinct = (int(total.sum()) for total in totals)
+    tail = counts.where(~in_head)
+    return Vocabulary(head["token"].combine_chunks(), head["n"].to_numpy(), tail, tokens, distinct)
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary, rare_symbol: int) -> DataFrame:
@@ -120,7 +123,8 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, rare_symbol: int) -> DataFr
     return materialize(by_length.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _sequences(batches: Batches, states: int):
+def _sequences(batches: Batches, states: int) -> Iterator[tuple]:
+    """Chunks of rows, each with its symbols end to end and their bounds."""
     for chunk in arrays.chunks(batches, "symbols", _BELIEFS_AT_ONCE * _SYMBOL.itemsize // states):
         data, bounds = arrays.flat_bytes(chunk["symbols"])
         yield chunk, data.view(_SYMBOL), bounds // _SYMBOL.itemsize
