@@ -52,12 +52,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     the end id alone, a very long one gets a block to itself, and an empty table an empty store.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Batches) -> Batches:
-        encoder, offset = None, 0
+        worker, offset = shared.value, 0
         for chunk in chunks(batches, "text"):
-            encoder = encoder or Encoder(definition, end_id)
-            ids, boundaries = encoder.encode(chunk["text"])
+            if "encoder" not in worker:
+                worker["encoder"] = Encoder(worker["definition"], end_id)
+            ids, boundaries = worker["encoder"].encode(chunk["text"])
             yield pa.record_batch(_pack(chunk["doc_id"], ids, boundaries, offset))
             offset += len(ids)
 

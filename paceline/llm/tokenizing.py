@@ -5,13 +5,14 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from paceline.llm.arrays import binary_rows, bounds_of, flat_bytes, slices_of
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 160 << 20
 _BYTES_PER_CACHE_ENTRY = 140
-_BYTES_PER_CALL = 1 << 14
+_BYTES_PER_CALL = 1 << 12
 
 _STOPS = ".,"
 _IS_SPACE = bytes(byte in string.whitespace.encode() for byte in range(256))
@@ -20,6 +21,7 @@ _IS_LETTER = bytes(byte in string.ascii_letters.encode() for byte in range(256))
 # The last two bytes of each character beyond ASCII that a tokenizer may take for white space.
 _WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace() or code == 0x180E]
 _WIDE_SPACE_ENDS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
+_SPACE_AND_WORD = f"^ [^{string.whitespace}{''.join(_WIDE_SPACES)}]+$"
 
 
 def _splits_after_words(definition: dict) -> bool:
@@ -47,6 +49,20 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends[~np.isin(endings, _WIDE_SPACE_ENDS, kind="table")]
 
 
+def _objects(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _valid_utf8(texts: pa.Array) -> pa.Array:
+    """Spark lets damaged strings through; their bad bytes become replacement characters."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = _objects(texts.cast(pa.large_binary()).fill_null(b""))
+        return pa.array([text.decode(errors="replace") for text in raw])
+    return texts
+
+
 class Encoder:
     """Gives the ids that the `tokenizers` library gives for whole texts, with no ids added.
 
@@ -58,41 +74,62 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_after_words(json.loads(definition))
-        self._end_id = end_id
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
+        self._end_id, parsed = end_id, json.loads(definition)
+        self._may_cut, vocabulary = _splits_after_words(parsed), self._tokenizer.get_vocab()
+        largest = max(end_id, *vocabulary.values())
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+
+        # A byte-level token has one character for each byte that it stands for.
+        self._token_bytes = np.zeros(largest + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token in parsed.get("added_tokens", []):
+            self._token_bytes[token["id"]] = len(token["content"].encode())
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's ids."""
-        data, bounds = flat_bytes(texts)
+        data, bounds = flat_bytes(_valid_utf8(texts))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._may_cut:
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_rows(data, cuts).dictionary_encode()
-        distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, piece_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
+        ids, piece_bounds = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         id_bounds = piece_bounds[np.searchsorted(cuts, bounds)] // self.dtype.itemsize
         ended = np.insert(ids.view(self.dtype), id_bounds[1:], self._end_id)
         return ended, id_bounds + np.arange(len(id_bounds))
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        for part in slices_of(np.fromiter(map(len, new), np.int64, len(new)), _BYTES_PER_CALL):
-            self._learn(new[part])
-        return list(map(self._known.__getitem__, pieces))
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        words = [piece.decode(errors="replace") for piece in pieces]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(pieces))
-        bounds = (bounds_of(counts) * self.dtype.itemsize).tolist()
-        self._known.update(zip(pieces, (ids[a:b] for a, b in zip(bounds, bounds[1:]))))
-        self._known_bytes += len(ids) + sum(map(len, pieces)) + _BYTES_PER_CACHE_ENTRY * len(pieces)
+        found = self._look_up(pieces)
+        new = pieces.filter(found.is_null())
+        is_word = pc.and_(pc.match_substring_regex(new.cast("str"), _SPACE_AND_WORD), self._may_cut)
+        words, others = new.filter(is_word), new.filter(pc.invert(is_word))
+        self._remember(words, self._encode_in_a_row(words))
+        self._remember(others, self._encode_each(others))
+        return pc.replace_with_mask(found, found.is_null(), self._look_up(new))
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._known.get, _objects(pieces))), pa.large_binary())
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        self._known.update(zip(_objects(pieces), _objects(ids), strict=True))
+        self._known_bytes += pieces.nbytes + ids.nbytes + _BYTES_PER_CACHE_ENTRY * len(pieces)
+
+    def _encode_text(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        return pa.array([self._encode_text(p).tobytes() for p in _objects(pieces)], pa.binary())
+
+    def _encode_in_a_row(self, words: pa.Array) -> pa.Array:
+        """Words that each follow a space make one text, whose ids part again by their bytes."""
+        data, bounds = flat_bytes(words)
+        rows = slices_of(np.diff(bounds), _BYTES_PER_CALL)
+        texts = (data[bounds[row.start] : bounds[row.stop]].tobytes() for row in rows)
+        ids = np.concatenate([np.empty(0, self.dtype), *map(self._encode_text, texts)])
+        return binary_rows(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
