@@ -23,7 +23,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     Each wanted key sets one bit of a bitmap of at most a million words, and only that is broadcast.
     Beyond some tens of millions of keys it fills up, and lets more and more rows through.
     """
-    code = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    types = rows.schema.toNullable()
+    code = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in keys))
     word, bit = F.pmod(F.shiftright(code, 6), _FILTER_WORDS), F.pmod(code, 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
