@@ -3,7 +3,7 @@
 1. Equal sets collapse to one node.
 2. Nodes are dealt into cells such that every similar pair shares one (`neighbourhoods`).
 3. Within a cell, an R-tree over count vectors bounds the overlaps (`count_tree`).
-4. Surviving pairs are verified on their whole sets. Only their texts are ever shuffled.
+4. Surviving pairs are verified on their whole sets.
 
 No step can lose a pair, short of a collision of 64-bit shingle hashes.
 """
@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 from paceline.llm.arrays import Batches, chunks, flat_bytes, gathered
 from paceline.llm.components import connected_components, spanning_edges
 from paceline.llm.count_tree import CountTree
-from paceline.llm.neighbourhoods import covering_tiles, find_neighbourhoods, overlapping_tiles
+from paceline.llm.neighbourhoods import (
+    covering_tiles,
+    find_neighbourhoods,
+    overlapping_tiles,
+    with_crowd_sizes,
+)
+from paceline.llm.recounting import exactly_rarest
 from paceline.llm.shingles import GROUPS, shingle_sets, summarize_sets
-from paceline.operators.joins import lookup
+from paceline.operators.joins import lookup, prefilter
 from paceline.runtime.scratch import materialize
 from paceline.runtime.sizing import broadcast_if_few, spread
 
@@ -31,12 +37,14 @@ _SETS_PER_TREE = 1 << 12
 class JoinSpec:
     """Texts link if their sets of `shingle_words`-word shingles are `percent` similar or more.
 
-    `tile_sets` bounds the work of one cell, and changes no result.
+    `tile_sets` bounds the work of one cell, and neighbourhoods of over `crowd_sets` are dealt
+    again by exact counts. Neither changes any result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     tile_sets: int = 256
+    crowd_sets: int = 16_384
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:
@@ -101,7 +109,9 @@ class JaccardJoin:
         self._rows = materialize(rows.select("doc_id", "node", "size", first))
 
         copies = broadcast_if_few(self._rows.where(F.col("node") != F.col("first")).select("node"))
-        self._members = find_neighbourhoods(self._sets.join(copies, "node", "left_anti"))
+        distinct = self._sets.join(copies, "node", "left_anti")
+        entries = distinct.select("node", "size", F.explode("rarest").alias("shingle"))
+        self._members = self._without_chance_crowds(find_neighbourhoods(entries))
 
     def components(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`, the least id that links lead to.
@@ -145,6 +155,27 @@ class JaccardJoin:
         named = links.join(ids.toDF("a", "left_id"), "a").join(ids.toDF("b", "right_id"), "b")
         return named.select("left_id", "right_id", "similarity")
 
+    def _without_chance_crowds(self, members: DataFrame) -> DataFrame:
+        """Deal the members of crowded neighbourhoods again, by their exactly rarest shingles.
+
+        In a huge corpus, a shared passage can hide in the sketch's noise and draw a crowd of
+        unrelated texts, which would cost its size squared. Exact counts leave only true crowds.
+        """
+        spec = self._spec
+        if members.groupBy("pivot").count().where(F.col("count") > spec.crowd_sets).isEmpty():
+            return members
+        sized = materialize(with_crowd_sizes(members, spec.crowd_sets))
+        texts = self._with_texts(sized.where(F.isnotnull("members")).select("node").distinct())
+        entries = materialize(exactly_rarest(texts, spec.shingle_words, spec.percent))
+        others = sized.where(F.isnull("members")).select("pivot", "node")
+        return materialize(find_neighbourhoods(entries).union(others).distinct())
+
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        """Add the `text` to rows with a `node`. Most other texts never leave their scan."""
+        addressed = materialize(nodes.join(self._sets.select("node", "address"), "node"))
+        texts = prefilter(self._texts, addressed, ["address"]).dropDuplicates(["address"])
+        return addressed.join(texts, "address").drop("address")
+
     def _survivors(self, cells: DataFrame, spanning: bool = False) -> DataFrame:
         """The pairs `a` < `b` that the R-tree cannot rule out, or a spanning forest of them."""
         percent = self._spec.percent
@@ -163,12 +194,7 @@ class JaccardJoin:
         once = pairs.groupBy("a", "b").agg(F.min("cell").alias("cell"))
         ends = once.select("cell", "a", F.explode(F.array("a", "b")).alias("node"))
         partners = F.collect_list(F.when(F.col("a") < F.col("node"), F.col("a"))).alias("partners")
-        visits = ends.groupBy("cell", "node").agg(partners)
-        visits = materialize(visits.join(self._sets.select("node", "address"), "node"))
-
-        wanted = broadcast_if_few(visits.select("address").distinct())
-        texts = self._texts.dropDuplicates(["address"]).join(wanted, "address", "left_semi")
-        dealt = spread(visits.join(texts, "address").drop("address"), "cell")
+        dealt = spread(self._with_texts(ends.groupBy("cell", "node").agg(partners)), "cell")
         links = dealt.sortWithinPartitions("cell", "node").mapInArrow(
             lambda batches: _verify_cells(batches, spec), "a long, b long, similarity double"
         )

@@ -14,9 +14,8 @@ from paceline.runtime.scratch import materialize
 _MAX_HOT_SHINGLES = 50_000
 
 
-def find_neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Each `pivot` with every `node` around it, given sets with `node`, `size` and `rarest`."""
-    entries = sets.select("node", "size", F.explode("rarest").alias("shingle"))
+def find_neighbourhoods(entries: DataFrame) -> DataFrame:
+    """Each `pivot` with every `node` around it, given rows of `node`, `size` and a `shingle`."""
     smallest_first = F.shiftleft("size", 32) + F.hash("node")
     shared = materialize(
         entries.groupBy("shingle")
@@ -32,6 +31,12 @@ def find_neighbourhoods(sets: DataFrame) -> DataFrame:
     return materialize(members.select("pivot", "node").distinct())
 
 
+def with_crowd_sizes(members: DataFrame, above: int) -> DataFrame:
+    """Add the number of `members` to the rows of neighbourhoods that have more than so many."""
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("members"))
+    return lookup(members, sizes.where(F.col("members") > above), ["pivot"], salt_by="node")
+
+
 def _tile(tiles: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", "pivot", F.lit(draw)), tiles)
 
@@ -46,11 +51,9 @@ def overlapping_tiles(members: DataFrame, tile_sets: int) -> DataFrame:
     A member enters two random tiles of its neighbourhood, and each tile is a cell. `is_whole`
     marks the neighbourhoods that fit in a single one.
     """
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("members"))
-    crowded = sizes.where(F.col("members") > tile_sets)
     tiles = F.coalesce(F.ceil(2 * F.col("members") / tile_sets), F.lit(1))
     own_tiles = F.explode(F.array_distinct(F.array(_tile(tiles, 0), _tile(tiles, 1))))
-    dealt = lookup(members, crowded, ["pivot"], salt_by="node").withColumn("tile", own_tiles)
+    dealt = with_crowd_sizes(members, tile_sets).withColumn("tile", own_tiles)
     return dealt.select(
         *members.columns,
         _cell(F.col("tile")),

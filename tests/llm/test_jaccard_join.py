@@ -11,6 +11,7 @@ from paceline.llm.components import connected_components, spanning_edges
 from paceline.llm.count_tree import BOTH_SIDES, CountTree
 from paceline.llm.jaccard_join import JaccardJoin, JoinSpec
 from paceline.llm.neighbourhoods import covering_tiles
+from paceline.llm.recounting import exactly_rarest
 from paceline.runtime.sizing import BROADCAST_KEYS_SETTING, small_frame
 from tests.llm.texts import (
     bag,
@@ -68,7 +69,7 @@ def shuffled_rows(texts: list[str]) -> list[tuple]:
     return list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize("spec", [JoinSpec(3, 90, tile_sets=8), JoinSpec(5, 80)])
+@pytest.mark.parametrize("spec", [JoinSpec(3, 90, tile_sets=8), JoinSpec(5, 80, crowd_sets=20)])
 def test_components_equal_those_of_all_pairs(spark, spec):
     texts = drifting_family(1, 120, 90, 3) + drifting_family(2, 30, 300, 9)
     rows = [*shuffled_rows([*texts, "ONE", "one two", "one\ntwo ", "école", "École"]), *odd_rows()]
@@ -102,6 +103,12 @@ def test_the_job_groups_the_supplied_documents_as_all_pairs_do(spark, medium_dir
     assert bag(jobs.near_duplicates(spark, medium_dir)) == bag(expected)
 
 
+def test_exact_counts_never_pick_a_shared_passage_over_a_texts_own_words(spark):
+    texts = ((n, f"{prose(500, 60)} {prose(n, 40)}") for n in range(30))
+    entries = exactly_rarest(small_frame(spark, texts, "node long, text string"), 5, 80).collect()
+    assert len({entry.shingle for entry in entries}) == len(entries) == 30 * (96 // 5 + 1)
+
+
 def test_a_connected_group_meets_only_the_outsiders(spark):
     members = spark.range(2000).selectExpr("0L AS pivot", "id AS node", "least(id, 3) AS label")
     cells = covering_tiles(members, tile_sets=50)

@@ -32,10 +32,10 @@ def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
         "one",
         "ÉCOLE École 😀 a\u00a0b \u2003 c\x00d\x1ce",
         "x" * 100_000,
-        prose(-1, 30_000),
+        prose(9001, 30_000),
     ]
-    repeated = (first_id - 1, prose(-2, 40))
-    return [*enumerate(texts, first_id), repeated, repeated, (None, prose(-3, 40)), (None, None)]
+    repeated = (first_id - 1, prose(9002, 40))
+    return [*enumerate(texts, first_id), repeated, repeated, (None, prose(9003, 40)), (None, None)]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], columns: str = "") -> DataFrame:
