@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,8 @@ from paceline.llm.words import LOWER_CASE, ngrams, split_words
 GROUPS = 256
 
 _SKETCH_CELLS = 1 << 20
-_RANK_BITS = 16
+_RANK_BITS = 10
+_LENGTH_BITS = 6
 
 
 class ShingleSets(NamedTuple):
@@ -33,13 +35,22 @@ def _sort_each(hashes: np.ndarray, bounds: np.ndarray) -> None:
         run.sort()
 
 
+def _prefixed(hashes: np.ndarray, prefixes: np.ndarray, bits: int) -> np.ndarray:
+    return prefixes.astype(np.uint64) << np.uint64(64 - bits) | hashes >> np.uint64(bits)
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> ShingleSets:
     """64-bit hashes of the runs of so many words, with A to Z lower-cased.
 
-    A text of fewer words is one shingle, and one without words has none.
+    A text of fewer words is one shingle, and one without words has none. The top bits of a hash
+    fall as the shingle's bytes rise, so that long shingles come first.
     """
     words = split_words(texts, LOWER_CASE)
-    hashes, _, bounds = ngrams(words.hashes(), words.bounds, shingle_words, short_as_one=True)
+    hashes, firsts, bounds = ngrams(words.hashes(), words.bounds, shingle_words, short_as_one=True)
+    bytes_before = arrays.bounds_of(pc.binary_length(words.vocabulary).to_numpy()[words.codes])
+    ends = np.minimum(firsts + shingle_words, np.repeat(words.bounds[1:], np.diff(bounds)))
+    brevity = np.maximum((1 << _LENGTH_BITS) - 1 - bytes_before[ends] + bytes_before[firsts], 0)
+    hashes = _prefixed(hashes, brevity, _LENGTH_BITS)
     _sort_each(hashes, bounds)
     is_new = np.ones(len(hashes) + 1, bool)
     is_new[1:-1] = hashes[1:] != hashes[:-1]
@@ -52,7 +63,11 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 
 
 def rarity_ranks(docs: DataFrame, shingle_words: int) -> np.ndarray:
-    """Count all shingles in a fixed number of hashed cells, and rank the cells, emptiest first."""
+    """Count all shingles in a fixed number of hashed cells, and rank the fuller half of the cells.
+
+    That sends boilerplate to the back. Counts cannot tell the other shingles apart, so they share
+    rank 0, and length decides among them: long words are rare in a corpus of any size.
+    """
 
     def tally(batches: arrays.Batches) -> np.ndarray:
         counts = np.zeros(_SKETCH_CELLS, np.int64)
@@ -61,9 +76,8 @@ def rarity_ranks(docs: DataFrame, shingle_words: int) -> np.ndarray:
         return counts
 
     counts = arrays.summed(docs.select("text"), tally, _SKETCH_CELLS, np.int64)
-    ranks = np.empty(_SKETCH_CELLS, np.uint16)
-    ranks[np.argsort(counts, kind="stable")] = (np.arange(len(ranks)) << _RANK_BITS) // len(ranks)
-    return ranks
+    fullness = np.searchsorted(np.sort(counts), counts) / len(counts)
+    return (np.maximum(2 * fullness - 1, 0) * (1 << _RANK_BITS)).astype(np.uint16)
 
 
 def _count_vectors(sets: ShingleSets) -> pa.Array:
@@ -76,8 +90,7 @@ def _count_vectors(sets: ShingleSets) -> pa.Array:
 
 def _rarest(sets: ShingleSets, ranks: np.ndarray, percent: int) -> pa.Array:
     """The first shingles of each set in one global order: one more than a similar set can lack."""
-    rank = ranks[_cells(sets.hashes)].astype(np.uint64)
-    keys = rank << np.uint64(64 - _RANK_BITS) | sets.hashes >> np.uint64(_RANK_BITS)
+    keys = _prefixed(sets.hashes, ranks[_cells(sets.hashes)], _RANK_BITS)
     _sort_each(keys, sets.bounds)
     sizes = np.diff(sets.bounds)
     lengths = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
