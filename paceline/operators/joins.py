@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.runtime.sizing import parallelism
+from paceline.runtime.sizing import fits_broadcast, parallelism
 
 _MAX_SALTS = 256
 _STRETCH_BITS = 16
@@ -17,19 +17,23 @@ def stretch_of(number: str) -> Column:
     return F.shiftright(number, _STRETCH_BITS)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, most rows whose keys are not in `wanted`, and none whose keys are.
-
-    Each wanted key sets one bit of a bitmap of at most a million words, and only that is broadcast.
-    Beyond some tens of millions of keys it fills up, and lets more and more rows through.
-    """
+def _bitmap(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words in which each wanted key sets one bit, and the test of a row against a word."""
     types = rows.schema.toNullable()
     code = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in keys))
     word, bit = F.pmod(F.shiftright(code, 6), _FILTER_WORDS), F.pmod(code, 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose keys are not in `wanted`, and none whose keys are.
+
+    Only a bitmap of at most a million words is broadcast. Beyond some tens of millions of keys it
+    fills up, and lets more and more rows through.
+    """
+    return rows.join(*_bitmap(rows, wanted, keys), "left_semi")
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
@@ -51,8 +55,22 @@ def lookup(
     """Left-join a table of one row per key, with each key spread over all tasks by `salt_by`.
 
     A table row is repeated only for the salts that occur with its key, so rare keys cost nothing
-    extra. `rows` is read twice, the first time only for its keys and salts.
+    extra. `rows` is read twice, the first time only for its keys and salts. A table that Spark
+    would broadcast needs none of this.
     """
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), parallelism(rows.sparkSession)))
     repeated = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+
+
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Column | str
+) -> DataFrame:
+    """Like `lookup`, for a table that few rows match: nearly all others skip the shuffle."""
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), "left")
+    bitmap = _bitmap(rows, table, keys)
+    found = lookup(rows.join(*bitmap, "left_semi"), table, keys, salt_by)
+    return found.unionByName(rows.join(*bitmap, "left_anti"), allowMissingColumns=True)

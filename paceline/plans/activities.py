@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.operators.joins import lookup, stretch_of
+from paceline.operators.joins import sparse_lookup, stretch_of
 from paceline.plans.inputs import Inputs
 from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, ATHLETE
@@ -95,7 +95,7 @@ def quarantine_activities(
     faulty = scoring.needs_attention(routed, samples.count_samples(inputs.samples))
     quarantined = warehouse.replace("quarantined_activities", faulty)
     with_samples = quarantined.where(F.col("sample_count") > 0).select(*ACTIVITY, "reason")
-    marked = lookup(inputs.samples, with_samples, ACTIVITY, salt_by=stretch_of("seq"))
+    marked = sparse_lookup(inputs.samples, with_samples, ACTIVITY, salt_by=stretch_of("seq"))
     warehouse.replace("accepted_samples", marked.where(F.isnull("reason")).drop("reason"))
     return quarantined
 

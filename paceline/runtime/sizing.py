@@ -24,6 +24,13 @@ def collect_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by its size estimate and its threshold, would broadcast these rows."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= threshold
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Compute and count short rows of keys, and mark them for broadcast if they are few enough.
 

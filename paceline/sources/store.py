@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from paceline.operators.joins import lookup, stretch_of
+from paceline.operators.joins import sparse_lookup, stretch_of
 from paceline.runtime import filesystem
 from paceline.runtime.concurrency import run_together
 from paceline.runtime.scratch import new_folder
@@ -127,10 +127,8 @@ class StoredTable:
         merges = reader.parquet(*(self._folder(c) for c in commits if c.kind == "merge"))
         latest = merges.groupBy(*self.keys).agg(F.max("_commit").alias("_latest"))
         rows = reader.parquet(*map(self._folder, commits))
-        if self._numbered_by:
-            dated = lookup(rows, latest, self.keys, stretch_of(self._numbered_by))
-        else:
-            dated = rows.join(latest, self.keys, "left")
+        salt = stretch_of(self._numbered_by) if self._numbered_by else F.lit(0)
+        dated = sparse_lookup(rows, latest, self.keys, salt)
         return dated.where(F.col("_commit").eqNullSafe(F.col("_latest"))).select(*rows.columns)
 
     def _fold_recent(self) -> None:

@@ -1,8 +1,9 @@
 """Joins and selections that must not gather a hot key in one task."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from paceline.operators.joins import lookup, prefilter
+from paceline.operators.joins import lookup, prefilter, sparse_lookup
 from paceline.operators.ranks import kth_smallest
 from paceline.plans.inputs import Inputs
 from tests.builders import upload
@@ -13,10 +14,11 @@ def largest_partition(rows) -> int:
     return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
-def test_a_lookup_is_a_left_join_that_spreads_its_hot_key(spark, plain_shuffles):
+@pytest.mark.parametrize("join", [lookup, sparse_lookup])
+def test_a_lookup_is_a_left_join_that_spreads_its_hot_key(spark, plain_shuffles, join):
     rows = spark.range(9000).selectExpr("nullif(if(id % 2 = 0, 0, id % 500), 7) AS key", "id")
     table = spark.range(400).selectExpr("id AS key", "-id AS value")
-    found = lookup(rows, table, ["key"], salt_by="id")
+    found = join(rows, table, ["key"], salt_by="id")
     assert_same_rows(found, rows.join(table, "key", "left"))
     assert largest_partition(found.where(~F.col("value").eqNullSafe(1))) < 3000
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrameWriter
 from paceline.cli import jobs
 from paceline.plans.inputs import Inputs
 from paceline.plans.intervals import labelled_intervals
-from paceline.transforms.scoring import power_rides
-from tests.builders import recording, upload
+from paceline.sources.store import StoredTable
+from tests.builders import deliver, recording, upload
 
 
 @pytest.fixture
@@ -87,12 +87,23 @@ def test_the_feature_table_needs_no_single_task_and_no_pairing_of_rows(spark, sm
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow|Pandas", plan)
 
 
-def test_asking_for_one_ride_shuffles_only_that_ride(spark, data_folder, plain_shuffles):
-    samples = [row for n in range(20) for row in recording(f"ride_{n:02d}", [200] * 50)]
-    inputs = Inputs(spark, data_folder(activities_raw=[upload(7)], samples=samples))
-    ride = power_rides(inputs.samples, inputs.routed).result()
-    assert len(ride.collect()) == 50
-    assert max(rows_shuffled(ride._jdf.queryExecution().executedPlan())) == 50
+def test_a_late_sample_shuffles_only_its_own_ride(
+    spark, data_folder, warehouse, plain_shuffles, monkeypatch
+):
+    rides = [recording(f"ride_{n:02d}", [200] * 50) for n in range(20)]
+    folder, late = data_folder(activities_raw=[upload(n) for n in range(20)]), rides[7].pop()
+    deliver(folder, "samples", [sample for ride in rides for sample in ride])
+    jobs()["stream_intervals"](spark, folder, warehouse.root)
+    shuffled = []
+
+    def measure(table, blocks, batch_id):
+        assert [block.duration for block in blocks.collect()] == [50]
+        shuffled.extend(rows_shuffled(blocks._jdf.queryExecution().executedPlan()))
+
+    monkeypatch.setattr(StoredTable, "merge", measure)
+    deliver(folder, "samples", [late])
+    jobs()["stream_intervals"](spark, folder, warehouse.root)
+    assert max(shuffled) == 50
 
 
 @pytest.mark.parametrize("name", ["score_activities", "detect_intervals"])

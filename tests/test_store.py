@@ -21,7 +21,7 @@ def content(table: store.StoredTable, **options) -> list[tuple]:
     return sorted(map(tuple, table.read(**options).collect()))
 
 
-def test_a_merge_replaces_whole_keys_and_removes_touched_ones(warehouse, rows):
+def test_a_merge_replaces_whole_keys_and_removes_touched_ones(warehouse, rows, plain_shuffles):
     table = warehouse.table("blocks", ["ride"])
     table.replace(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1)))
     table.merge(rows(("a", 9), ("d", 1)), touched=rows(("a", 0), ("b", 0)))
@@ -59,7 +59,7 @@ def test_many_merges_are_folded_into_one_folder_without_deleting(warehouse, rows
 
 @pytest.mark.parametrize("keys", [["ride"], []], ids=["merged", "appended"])
 def test_small_batches_are_folded_without_rewriting_a_large_table(
-    spark, warehouse, rows, monkeypatch, keys
+    spark, warehouse, rows, monkeypatch, plain_shuffles, keys
 ):
     monkeypatch.setattr(store, "MAX_FOLDERS", 3)
     table = warehouse.table("blocks", keys, numbered_by="block")

@@ -15,19 +15,11 @@ from paceline.statements import statement, statement_names
 from paceline.streaming.files import stream_ingest_files
 from paceline.streaming.samples import stream_intervals, stream_recording_sessions
 from paceline.streaming.uploads import stream_daily_load
-from tests.builders import START, as_table, block, column, recording, upload
+from tests.builders import START, as_table, block, column, deliver, recording, upload
 from tests.comparing import assert_same_rows, run_sql
 from tests.fit_files import ride_file
 
 
-def deliver(folder: str, table: str, *arrivals: list[dict]) -> None:
-    """Add one file per arrival to a table's folder."""
-    target = Path(folder) / f"{table}.parquet"
-    target.mkdir(exist_ok=True)
-    for rows in arrivals:
-        pq.write_table(as_table(table, rows), target / f"{len(list(target.iterdir()))}.parquet")
-
-
 def run_with_a_stop(spark, name: str, data_dir: str, out_dir: str, monkeypatch):
     """Stop the job right after its second batch first commits something, then run it again."""
     create_marker = filesystem.create_marker
