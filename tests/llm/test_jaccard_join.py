@@ -77,7 +77,7 @@ def test_components_equal_those_of_all_pairs(spark, spec):
     assert bag(found) == bag(expected_components(rows, spec))
 
 
-def test_links_join_representatives_and_include_a_tie_with_the_threshold(spark):
+def test_links_join_representatives_and_include_a_tie_with_the_threshold(spark, plain_shuffles):
     letters, spec = "a b c d e f g h i j", JoinSpec(1, 90, tile_sets=4)
     rows = shuffled_rows([letters, letters[:-2], letters[:-4], *drifting_family(3, 40, 60, 3)])
     sets = {doc_id: shingles(text, spec) for doc_id, text in rows}

@@ -36,7 +36,7 @@ def test_shares_that_are_even_enough_stay_as_they_are():
         MixSpec(max_epochs=1, budget_ratio=2)
 
 
-def test_each_source_is_read_up_to_its_budget_in_permuted_blocks(spark):
+def test_each_source_is_read_up_to_its_budget_in_permuted_blocks(spark, plain_shuffles):
     sources = ["hot"] * 900 + ["small"] * 120 + [None] * 180
     rows = [(i, source, 5 + i % 11, "extra") for i, source in enumerate(sources)]
     docs, spec = small_frame(spark, rows, SCHEMA), MixSpec(0.99, max_epochs=2.5, block_tokens=100)
