@@ -118,7 +118,8 @@ def judge_documents(
 
     Every input row gives one output row; equal texts get equal verdicts, and a null `doc_id` is
     merely unlabelled. Null and empty texts fail the base rules, and long ones are read whole.
-    With no usable labels, only the base rules reject.
+    With no usable labels, only the base rules reject. Other columns are ignored, and an empty
+    table gives no rows.
     """
     statistics = materialize(text_statistics(docs.select("doc_id", "text")))
     point = _rule_point(statistics)

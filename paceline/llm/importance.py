@@ -106,7 +106,8 @@ def resample(
 
     Every input row gives one output row; repeated rows share a key and so a verdict, and a null
     `doc_id` is merely unlabelled. Null and empty texts have log weight 0, and long ones are read
-    whole. With no usable labels all weights are equal and everything is kept.
+    whole. With no usable labels all weights are equal and everything is kept. Other columns
+    are ignored, and an empty table gives no rows.
     """
     labels = materialize(known_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
     good = labels.where("good").select("doc_id")

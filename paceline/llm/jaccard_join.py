@@ -90,7 +90,8 @@ class JaccardJoin:
     Words lie between ASCII white space, with A to Z lower-cased. A text of fewer words than a
     shingle is one shingle; a null, empty or blank one has none and links with nothing; a very long
     one is compared whole. A similarity equal to the threshold links. Every row is a document of
-    its own, also if it is repeated or its `doc_id` is null. An empty table gives empty results.
+    its own, also if it is repeated or its `doc_id` is null. An empty table gives empty results,
+    and other columns are ignored.
     """
 
     def __init__(self, docs: DataFrame, spec: JoinSpec = JoinSpec()):

@@ -109,6 +109,7 @@ def mix_sources(docs: DataFrame, spec: MixSpec = MixSpec()) -> DataFrame:
     A null source is a source like any other. Repeated rows and rows with a null `doc_id` are
     documents of their own, and sources that tie in size get equal weights. A document with null
     or no tokens is never read, a very long one is never cut, and an empty table has an empty mix.
+    Other columns are ignored.
     """
     # Unlike the bare column, this struct still joins when the source is null.
     origin = F.struct("source").alias("origin")

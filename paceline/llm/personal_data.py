@@ -193,6 +193,7 @@ def find_personal_data(
 
     Every input row gives one output row, also if it is repeated or has a null `doc_id`. A null or
     empty text has no spans, a score equal to `min_score` is enough, and no text is too long.
+    Other columns are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     markers = sorted({recognizer.marker for recognizer in recognizers})

@@ -38,6 +38,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
 
     Each row is a document of its own, also if it is repeated or has a null `doc_id`. A null or
     empty text has no words, a very long one is a segment by itself, and no rows give no segments.
+    Other columns are ignored.
     """
 
     def index(batches: Batches) -> Batches:

@@ -122,6 +122,7 @@ def judge_urls(
     Every input row gives one output row, and a repeated row is evidence each time. An address
     that is null, empty or without `://` has the empty host, and none is too long. Of equally long
     rules the first wins, and a bound equal to the limit allows, as does a table without labels.
+    Other columns are ignored, and an empty table gives no rows.
     """
     pages = materialize(pages.select("page_id", "url", "bad"))
     host, path = urls.host_of(F.col("url")), urls.path_of(F.col("url"))

@@ -122,6 +122,7 @@ def scan_history(
 
     Every input row gives one output row, also if it is repeated or its path is null. A null text
     is the empty blob, texts of any length are scanned whole, and an empty table adds nothing.
+    Path columns may have any name, and other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     addressed = versions.select(

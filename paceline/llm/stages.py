@@ -41,7 +41,11 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that importance resampling towards the good ones does not draw."""
+    """Drop the documents that importance resampling towards the good ones does not draw.
+
+    Long texts are weighed whole. Null and empty ones have a neutral weight and normally stay, and
+    rows that tie for the last place all stay.
+    """
     drawn = resample(docs, corpus.quality_labels(spark, data_dir))
     return _without(docs, _ids_where(drawn, ~F.col("kept")))
 
@@ -50,6 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the least `doc_id` of each group linked by 80% similarity of five-word shingles.
 
     An id that stays keeps one row: of several, that with the first text in alphabetical order.
+    Long texts are compared whole. Null and empty ones are copies of nothing, and stay.
     """
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
     ids = JaccardJoin(docs).components().groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
@@ -62,13 +67,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Long texts are searched whole, null and empty ones stay, and repeated rows stay or go together.
+    """
     report = phrase_index.index_and_check(docs, corpus.benchmark(spark, data_dir), Warehouse(spark))
     return _without(docs, _ids_where(report, F.col("contaminated")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return each document as often as the mix of sources reads it: never, once or repeatedly."""
+    """Return each document as often as the mix of sources reads it: never, once or repeatedly.
+
+    Tokens are words, so null and empty texts are never read, and long ones are never cut. A null
+    source is a source of its own, and sources of equal size get equal weights.
+    """
     plan = mix_sources(with_word_counts(docs.select("doc_id", "source", "text"), "n_tokens"))
     epochs = broadcast_if_few(plan.groupBy("doc_id").agg(F.max("epoch").alias("last_epoch")))
     readings = F.explode(F.sequence(F.lit(0), "last_epoch"))
@@ -86,6 +98,7 @@ def export_tokens(
 
     A row has `doc_id`, `start`, `n_tokens` and `ids_crc32`. The tokenizer is by default
     `TOKENIZER_NAME` in the folder that the environment variable `TOKENIZER_DIR` names.
+    `write_tokens` says what becomes of null, empty, very long and repeated rows.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     table = Warehouse(spark, out_dir).table("tokens")

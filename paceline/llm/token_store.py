@@ -50,6 +50,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     Every row is stored, repeated ones as often as they occur. Rows that tie on `doc_id` are
     ordered by a hash of their text, and those with a null one come last. A null or empty text is
     the end id alone, a very long one gets a block to itself, and an empty table an empty store.
+    Other columns are ignored.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
