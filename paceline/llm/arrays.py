@@ -1,6 +1,8 @@
 """NumPy views of Arrow batches, and sums of arrays across tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,8 @@ Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _CELLS_PER_STRIPE = 1 << 12
 
 
@@ -66,9 +70,31 @@ def slices_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Batches:
     """Cut batches between rows, so that working memory follows `limit` bytes of the column."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for rows in slices_of(sizes, limit):
-            yield batch[rows]
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
+        size = ends.max(initial=0)
+        # Equal parts, so that a batch just over the limit does not leave a crumb behind.
+        marks = np.linspace(0, size, max(round(size / limit), 1) + 1)[1:]
+        for start, stop in pairwise(np.unique([0, *np.searchsorted(ends, marks, "right")])):
+            yield batch[start:stop]
+
+
+def map_wide_rows(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for rows of kilobytes or more, within a small and steady amount of memory.
+
+    A batch exists in several copies outside the heap. Unless the session has a limit of its own on
+    the bytes of a batch, this gives it one, and workers hand back their buffers after each task.
+    """
+    conf = rows.sparkSession.conf
+    conf.set(_BATCH_BYTES_SETTING, conf.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+
+    @wraps(function)
+    def mapped(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def map_texts(rows: DataFrame, kernel: Callable[[pa.Array], dict], schema: str) -> DataFrame:
@@ -81,7 +107,7 @@ def map_texts(rows: DataFrame, kernel: Callable[[pa.Array], dict], schema: str)
             yield pa.record_batch({name: chunk[name] for name in names} | kernel(chunk["text"]))
 
     fields = others.schema.toNullable().fields + StructType.fromDDL(schema).fields
-    return rows.mapInArrow(apply, StructType(fields))
+    return map_wide_rows(rows, apply, StructType(fields))
 
 
 def write_large_rows(rows: DataFrame, path: str) -> None:
@@ -136,7 +162,7 @@ def summed(
         for first, stripe in sums.items():
             yield pa.record_batch({"first_cell": [first], "cells": [stripe.tobytes()]})
 
-    stripes = rows.mapInArrow(cut, schema).repartition("first_cell").mapInArrow(add, schema)
+    stripes = map_wide_rows(map_wide_rows(rows, cut, schema).repartition("first_cell"), add, schema)
     total = np.zeros(cells, dtype)
     for first, stripe in stripes.collect():
         total[first : first + _CELLS_PER_STRIPE] = np.frombuffer(stripe, dtype)

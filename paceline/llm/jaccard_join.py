@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.arrays import Batches, chunks, flat_bytes, gathered
+from paceline.llm.arrays import Batches, chunks, flat_bytes, gathered, map_wide_rows
 from paceline.llm.components import connected_components, spanning_edges
 from paceline.llm.count_tree import CountTree
 from paceline.llm.neighbourhoods import (
@@ -31,6 +31,7 @@ from paceline.runtime.scratch import materialize
 from paceline.runtime.sizing import broadcast_if_few, spread
 
 _SETS_PER_TREE = 1 << 12
+_LINK = "a long, b long, similarity double"
 
 
 @dataclass(frozen=True)
@@ -196,7 +197,5 @@ class JaccardJoin:
         ends = once.select("cell", "a", F.explode(F.array("a", "b")).alias("node"))
         partners = F.collect_list(F.when(F.col("a") < F.col("node"), F.col("a"))).alias("partners")
         dealt = spread(self._with_texts(ends.groupBy("cell", "node").agg(partners)), "cell")
-        links = dealt.sortWithinPartitions("cell", "node").mapInArrow(
-            lambda batches: _verify_cells(batches, spec), "a long, b long, similarity double"
-        )
-        return materialize(links)
+        in_order = dealt.sortWithinPartitions("cell", "node")
+        return materialize(map_wide_rows(in_order, lambda rows: _verify_cells(rows, spec), _LINK))

@@ -77,7 +77,7 @@ def count_tokens(texts: DataFrame, head_tokens: int) -> Vocabulary:
             tokens = _tokenize(chunk["text"])
             yield pa.record_batch({"token": tokens.vocabulary, "n": np.bincount(tokens.codes)})
 
-    partial = texts.select("text").mapInArrow(count, "token binary, n long")
+    partial = arrays.map_wide_rows(texts.select("text"), count, "token binary, n long")
     counts = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")))
     # A long token takes several of the head's slots, and must be that much commoner to get them.
     slots = F.floor(F.length("token") / _BYTES_PER_HEAD_SLOT) + 1
@@ -151,7 +151,7 @@ def _with_likelihood(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame:
             yield chunk.drop_columns("symbols").append_column("likelihood", likelihoods)
 
     schema = f"{encoded.drop('symbols').schema.toDDL()}, likelihood double"
-    return encoded.mapInArrow(score, schema)
+    return arrays.map_wide_rows(encoded, score, schema)
 
 
 def score_texts(docs: DataFrame, spec: LanguageModelSpec = LanguageModelSpec()) -> DataFrame:

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm.arrays import Batches, chunks, list_rows, write_large_rows
+from paceline.llm.arrays import Batches, chunks, list_rows, map_wide_rows, write_large_rows
 from paceline.llm.postings import Segment, Windows, invert
 from paceline.llm.words import ALPHANUMERIC, split_words
 from paceline.sources.store import Warehouse
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 QUERY_BLOCK_BYTES = 8 << 20
 
 _SEGMENT = (
@@ -37,7 +37,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
     """Store the postings of every word of every `text` at a new path.
 
     Each row is a document of its own, also if it is repeated or has a null `doc_id`. A null or
-    empty text has no words, a very long one is a segment by itself, and no rows give no segments.
+    empty text has no words, a very long one is never cut, and no rows give no segments.
     Other columns are ignored.
     """
 
@@ -54,7 +54,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
             columns = {name: list_rows(values, [0, len(values)]) for name, values in lists.items()}
             yield pa.record_batch(columns | {"gaps": [gaps.tobytes()]})
 
-    segments = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, _SEGMENT)
+    segments = map_wide_rows(docs.select(F.col("doc_id").cast("long"), "text"), index, _SEGMENT)
     write_large_rows(segments.withColumn("segment", F.monotonically_increasing_id()), path)
 
 
@@ -89,7 +89,7 @@ def _search_block(index: DataFrame, items: DataFrame, window_words: int, slop: i
             for row in batch.to_struct_array():
                 yield pa.record_batch(_search_segment(row, windows, item_ids, slop))
 
-    return index.mapInArrow(search, _MATCH)
+    return map_wide_rows(index, search, _MATCH)
 
 
 def find_passages(

@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.arrays import Batches, binary_rows, bounds_of, chunks, write_large_rows
+from paceline.llm.arrays import (
+    Batches,
+    binary_rows,
+    bounds_of,
+    chunks,
+    map_wide_rows,
+    write_large_rows,
+)
 from paceline.llm.elias_fano import EliasFano
 from paceline.llm.tokenizing import Encoder
 
@@ -49,7 +56,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
 
     Every row is stored, repeated ones as often as they occur. Rows that tie on `doc_id` are
     ordered by a hash of their text, and those with a null one come last. A null or empty text is
-    the end id alone, a very long one gets a block to itself, and an empty table an empty store.
+    the end id alone, a very long one is never cut, and an empty table is an empty store.
     Other columns are ignored.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
@@ -67,8 +74,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tiebreak"))
     order = (F.col("doc_id").asc_nulls_last(), F.col("tiebreak"))
-    blocks = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, _BLOCK)
-    write_large_rows(blocks.withColumn("shard", F.spark_partition_id()), f"{path}/blocks")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = map_wide_rows(ordered, encode, _BLOCK).withColumn("shard", F.spark_partition_id())
+    write_large_rows(blocks, f"{path}/blocks")
 
     # This window sees one row per partition of the write above.
     sizes = _read_blocks(spark, path).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
@@ -120,5 +128,5 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Sequence[int] | None =
     schema = "shard int, doc_id long, offset long, n_tokens long, ids binary"
     shards = spark.read.schema(_SHARD).parquet(f"{path}/shards")
     start = (F.col("shard_start") + F.col("offset")).alias("start")
-    located = blocks.mapInArrow(decode, schema).join(shards, "shard")
+    located = map_wide_rows(blocks, decode, schema).join(shards, "shard")
     return located.select("doc_id", start, "n_tokens", "ids")

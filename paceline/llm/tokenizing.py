@@ -10,8 +10,7 @@ from tokenizers import Tokenizer
 
 from paceline.llm.arrays import binary_rows, bounds_of, flat_bytes, slices_of
 
-_CACHE_BYTES = 160 << 20
-_BYTES_PER_CACHE_ENTRY = 140
+_CACHE_BYTES = 16 << 20
 _BYTES_PER_CALL = 1 << 12
 
 _STOPS = ".,"
@@ -49,7 +48,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends[~np.isin(endings, _WIDE_SPACE_ENDS, kind="table")]
 
 
-def _objects(values: pa.Array) -> np.ndarray:
+def _as_numpy(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
@@ -58,7 +57,7 @@ def _valid_utf8(texts: pa.Array) -> pa.Array:
     try:
         texts.validate(full=True)
     except pa.ArrowInvalid:
-        raw = _objects(texts.cast(pa.large_binary()).fill_null(b""))
+        raw = _as_numpy(texts.cast(pa.large_binary()).fill_null(b""))
         return pa.array([text.decode(errors="replace") for text in raw])
     return texts
 
@@ -84,8 +83,7 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token in parsed.get("added_tokens", []):
             self._token_bytes[token["id"]] = len(token["content"].encode())
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's ids."""
@@ -102,29 +100,29 @@ class Encoder:
         return ended, id_bounds + np.arange(len(id_bounds))
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = self._look_up(pieces)
-        new = pieces.filter(found.is_null())
-        is_word = pc.and_(pc.match_substring_regex(new.cast("str"), _SPACE_AND_WORD), self._may_cut)
-        words, others = new.filter(is_word), new.filter(pc.invert(is_word))
-        self._remember(words, self._encode_in_a_row(words))
-        self._remember(others, self._encode_each(others))
-        return pc.replace_with_mask(found, found.is_null(), self._look_up(new))
-
-    def _look_up(self, pieces: pa.Array) -> pa.Array:
-        return pa.array(list(map(self._known.get, _objects(pieces))), pa.large_binary())
-
-    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
-        self._known.update(zip(_objects(pieces), _objects(ids), strict=True))
-        self._known_bytes += pieces.nbytes + ids.nbytes + _BYTES_PER_CACHE_ENTRY * len(pieces)
+        """The ids of distinct pieces. Those met first, which the common ones are, stay known."""
+        asked = pc.index_in(self._known, pieces)
+        places = np.full(len(pieces), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+
+        new = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(pieces.take(new).cast(pa.string()), _SPACE_AND_WORD)
+        is_word = _as_numpy(is_word) & self._may_cut
+        places[np.append(new[is_word], new[~is_word])] = len(self._known) + np.arange(len(new))
+        words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
+        encoded = [self._known_ids, self._encode_in_a_row(words), self._encode_each(others)]
+        known, ids = pa.concat_arrays([self._known, words, others]), pa.concat_arrays(encoded)
+
+        kept = len(known) if known.nbytes + ids.nbytes <= _CACHE_BYTES else len(self._known) // 2
+        self._known, self._known_ids = known[:kept], ids[:kept]
+        return ids.take(places)
 
     def _encode_text(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, self.dtype)
 
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
-        return pa.array([self._encode_text(p).tobytes() for p in _objects(pieces)], pa.binary())
+        return pa.array([self._encode_text(p).tobytes() for p in _as_numpy(pieces)], pa.binary())
 
     def _encode_in_a_row(self, words: pa.Array) -> pa.Array:
         """Words that each follow a space make one text, whose ids part again by their bytes."""
