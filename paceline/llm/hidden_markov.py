@@ -85,7 +85,7 @@ class HiddenMarkovModel(NamedTuple):
         # and `beliefs` into the posterior of the states.
         onward = self.emissions.take(steps.symbols, axis=0)
         onward /= scales
-        pairs, backwards = np.zeros_like(self.transitions), self.transitions.T.copy()
+        pairs, backwards = np.zeros(self.transitions.shape), self.transitions.T.copy()
         edges = steps.bounds[::-1]
         for end, start, earlier in zip(edges, edges[1:], edges[2:]):
             before, later = slice(earlier, earlier + end - start), onward[start:end]
@@ -101,7 +101,7 @@ class HiddenMarkovModel(NamedTuple):
     def _forward(self, steps: _Steps) -> tuple[np.ndarray, np.ndarray]:
         """The states' probabilities given the symbols so far, and each symbol's given the past."""
         beliefs = self.emissions.take(steps.symbols, axis=0)
-        scales, ones = np.empty((len(beliefs), 1)), np.ones((len(self.initial), 1))
+        scales, ones = np.empty_like(beliefs[:, :1]), np.ones_like(self.initial)[:, None]
         predicted = self.initial[None]
         for start, end in zip(steps.bounds, steps.bounds[1:]):
             current = beliefs[start:end]

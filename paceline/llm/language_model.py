@@ -132,6 +132,8 @@ def _sequences(batches: Batches, states: int) -> Iterator[tuple]:
 
 def _reestimate(model: HiddenMarkovModel, sequences: DataFrame) -> HiddenMarkovModel:
     """One Baum-Welch iteration: each partition's expected counts, added up, give the next model."""
+    # Single precision is plenty for posteriors. Their totals, and all scores, are doubles.
+    model = HiddenMarkovModel(*(table.astype(np.float32) for table in model))
     shape = model.counts_shape
 
     def tally(batches: Batches) -> np.ndarray:
@@ -164,7 +166,8 @@ def score_texts(docs: DataFrame, spec: LanguageModelSpec = LanguageModelSpec())
     Every input row gives one output row, and repeated rows count each time. A null `held_out` is
     false, and a null or empty text is the end token alone. Scaling keeps any length from
     underflowing. Tokens that tie in count are ranked by their bytes. Without training rows every
-    token is the one unseen token, and both scores are 0.
+    token is the one unseen token, and both scores are 0. Other columns are ignored, and an empty
+    table gives no rows.
     """
     docs = docs.select("doc_id", F.col("held_out").eqNullSafe(True).alias("held_out"), "text")
     vocabulary = count_tokens(docs.where(~F.col("held_out")), spec.head_tokens)
