@@ -9,6 +9,7 @@ No step can lose a pair, short of a collision of 64-bit shingle hashes.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -151,12 +152,29 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between `representatives`, once: `left_id`, `right_id` and `similarity`."""
-        alone = self._members.withColumn("label", F.col("node"))
-        links = self._verified(self._survivors(covering_tiles(alone, self._spec.tile_sets)))
         ids = self._rows.select("node", "doc_id")
-        named = links.join(ids.toDF("a", "left_id"), "a").join(ids.toDF("b", "right_id"), "b")
+        named = lookup(self._all_links, ids.toDF("a", "left_id"), ["a"], salt_by="b")
+        named = lookup(named, ids.toDF("b", "right_id"), ["b"], salt_by="a")
         return named.select("left_id", "right_id", "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """Each row's `doc_id` and `n_links`: how many other rows it links with, copies included.
+
+        Rows of an equal set are counted, never paired, so this costs about as much as `links`.
+        """
+        copies = materialize(self._rows.groupBy("first").agg(F.count("*").alias("copies")))
+        ends = self._all_links.select("a", "b").union(self._all_links.select("b", "a"))
+        partners = lookup(ends, copies.toDF("b", "copies"), ["b"], salt_by="a")
+        reached = copies.union(partners.select("a", "copies"))
+        totals = materialize(reached.groupBy("first").agg((F.sum("copies") - 1).alias("n_links")))
+        return lookup(self._rows, totals, ["first"], salt_by="node").select("doc_id", "n_links")
+
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        """Every link between the nodes of different sets, verified once and stored."""
+        alone = self._members.withColumn("label", F.col("node"))
+        return self._verified(self._survivors(covering_tiles(alone, self._spec.tile_sets)))
+
     def _without_chance_crowds(self, members: DataFrame) -> DataFrame:
         """Deal the members of crowded neighbourhoods again, by their exactly rarest shingles.
 

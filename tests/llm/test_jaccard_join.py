@@ -97,6 +97,23 @@ def test_links_join_representatives_and_include_a_tie_with_the_threshold(spark,
     assert min(link.similarity for link in links) == 0.9
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, plain_shuffles):
+    spec, family = JoinSpec(3, 90, tile_sets=8), drifting_family(4, 40, 120, 2)
+    rows = [*shuffled_rows([*family, *family[:3] * 4, " "]), *odd_rows()]
+    sets = [shingles(text, spec) for _, text in rows]
+    expected = [
+        (doc_id, sum(are_linked(sets[own], other, spec) for other in sets[:own] + sets[own + 1 :]))
+        for own, (doc_id, _) in enumerate(rows)
+    ]
+    assert len({count for _, count in expected}) > 5
+    assert bag(JaccardJoin(documents(spark, rows), spec).link_counts()) == bag(expected)
+
+
+def test_an_empty_table_has_no_links(spark):
+    join = JaccardJoin(documents(spark, []))
+    assert join.links().isEmpty() and join.link_counts().isEmpty()
+
+
 def test_the_job_groups_the_supplied_documents_as_all_pairs_do(spark, medium_dir):
     rows = stored_rows(medium_dir, "documents", "doc_id", "text")
     expected = expected_components(rows, JoinSpec(shingle_words=3, percent=90))
