@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Windows keep a whole recording in memory instead of in a spillable buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
@@ -48,6 +47,8 @@ def local_session(
                 "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
             ),
             "spark.buffer.pageSize": "2m",
+            # Python's launcher turns the progress bar on, so a mere default would not hold.
+            "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": str(cores),
             **(settings or {}),

@@ -15,6 +15,12 @@ def cluster_session(**settings: str) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
+def test_a_local_session_shows_no_web_page_and_no_progress_bar(spark):
+    settings = spark.sparkContext.getConf()
+    assert spark.sparkContext.uiWebUrl is None
+    assert settings.get("spark.ui.showConsoleProgress") == "false"
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder():
     session = cluster_session(**{"spark.checkpoint.dir": "hdfs:///shared/"})
     assert new_folder(session).startswith("hdfs:///shared/paceline-app/")
