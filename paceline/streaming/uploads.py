@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from paceline.operators.joins import keep_keys
 from paceline.operators.versions import newer_versions
 from paceline.plans.inputs import Inputs
+from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY, ATHLETE, DAY
 from paceline.sources.store import StoredTable, Warehouse
 from paceline.streaming.runner import as_stream, catch_up, each_batch
@@ -33,7 +34,8 @@ def _maintain_summary(
         before = current.read(before_batch=batch_id)
         changed = current.merge(newer_versions(batch, before, ACTIVITY, "upload_id"), batch_id)
         withdrawn = before.join(changed, ACTIVITY, "left_semi")
-        touched = changed.unionByName(withdrawn).select(*summary.keys).dropna().distinct()
+        moved = changed.unionByName(withdrawn)
+        touched = materialize(moved.select(*summary.keys).dropna().distinct())
         affected = keep_keys(current.read(), touched, summary.keys, salt_by="upload_id")
         summary.merge(summarize(affected), batch_id, touched)
 

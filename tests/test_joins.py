@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.operators.joins import lookup, prefilter, sparse_lookup
+from paceline.operators.joins import keep_keys, lookup, prefilter, sparse_lookup
 from paceline.operators.ranks import kth_smallest
 from paceline.plans.inputs import Inputs
+from paceline.runtime.sizing import BROADCAST_KEYS_SETTING
 from tests.builders import upload
 from tests.comparing import assert_same_rows
+from tests.test_query_plans import rows_shuffled
 
 
 def largest_partition(rows) -> int:
@@ -43,3 +45,19 @@ def test_selection_is_exact_among_ties_and_far_outliers(spark):
     ordered = sorted(row.value for row in rows.collect())
     ranks = (1, 2, 3, 4, 1000)
     assert [kth_smallest(rows, "value", k) for k in ranks] == [ordered[k - 1] for k in ranks]
+
+
+def test_wanted_keys_are_not_repeated_for_every_task(spark, plain_shuffles):
+    rows = spark.range(9000).selectExpr("nullif(if(id % 2 = 0, 0, id), 7) AS key", "id")
+    wanted = spark.range(8000).selectExpr("id AS key")
+    broadcast = keep_keys(rows, wanted, ["key"], salt_by="id")
+    spark.conf.set(BROADCAST_KEYS_SETTING, "0")
+    try:
+        salted = keep_keys(rows, wanted, ["key"], salt_by="id")
+    finally:
+        spark.conf.unset(BROADCAST_KEYS_SETTING)
+
+    for kept, most_rows in ((broadcast, 0), (salted, 9000)):
+        assert sorted(kept.collect()) == sorted(rows.where("key < 8000").collect())
+        assert max(rows_shuffled(kept._jdf.queryExecution().executedPlan()), default=0) <= most_rows
+    assert largest_partition(salted) < 4000
