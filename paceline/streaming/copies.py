@@ -6,6 +6,7 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -13,9 +14,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 _PAGE_BITS = 13
 _PAGE_ROWS = 1 << _PAGE_BITS
 
-# Packing many Arrow batches at once fills the pages even if rows arrive in no order.
-_BATCHES_PER_PACKING = 100
-_PAGES_PER_BATCH = 1_000
+# Packing several Arrow batches at once gives fuller arrays if rows arrive in no order.
+_BATCHES_PER_PACKING = 10
+
+# Spark passes a fixed number of rows to and from Python at a time, so arrays must be short.
+_VALUES_PER_ARRAY = 32
+
+
+def _in_short_arrays(pages: pa.RecordBatch, values: Sequence[str]) -> pa.RecordBatch:
+    """Cut the equally long arrays of each row into as many rows as it takes to keep them short."""
+    owner = pc.list_parent_indices(pages[values[0]]).to_numpy()
+    is_due = np.arange(len(owner)) % _VALUES_PER_ARRAY == 0
+    starts = np.flatnonzero(is_due | (np.diff(owner, prepend=-1) != 0))
+    rows, bounds = pages.drop_columns(values).take(owner[starts]), np.append(starts, len(owner))
+    for name in values:
+        rows = rows.append_column(name, pa.ListArray.from_arrays(bounds, pages[name].flatten()))
+    return rows
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
@@ -36,7 +50,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], number: str) -> DataF
             pages = distinct.group_by(page, use_threads=False)
             packed = pages.aggregate([(name, "list") for name in values])
             packed = packed.rename_columns({f"{name}_list": name for name in values})
-            yield from packed.select([*page, *values]).to_batches(_PAGES_PER_BATCH)
+            for batch in packed.select([*page, *values]).combine_chunks().to_batches():
+                yield _in_short_arrays(batch, values)
 
     def keep_new(
         key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
@@ -48,7 +63,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], number: str) -> DataF
             bits, first = np.unique(columns[number] % _PAGE_ROWS, return_index=True)
             new = first[seen[bits] == 0]
             seen[bits] = 1
-            yield pd.DataFrame([(*key, *(c[new] for c in columns.values()))], columns=chunk.columns)
+            pieces = np.split(new, range(_VALUES_PER_ARRAY, len(new), _VALUES_PER_ARRAY))
+            rows = [(*key, *(column[piece] for column in columns.values())) for piece in pieces]
+            yield pd.DataFrame(rows, columns=chunk.columns)
         state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
 
     paged = stream.withColumn("_page", F.shiftright(number, _PAGE_BITS))
