@@ -12,6 +12,7 @@ from paceline.models.forest import Forest
 from paceline.models.prediction import predict
 from paceline.models.spec import ForestSpec
 from paceline.models.splits import Shard
+from paceline.plans import forests
 from tests.builders import column, study_days
 from tests.test_forest_training import assert_same_forest, design_of, r_squared
 
@@ -63,3 +64,11 @@ def test_a_large_forest_tells_missing_values_from_high_ones(spark, as_if_large):
     rows = predict(design, training.fit_forest(design, TINY)).toPandas()
     assert list(rows.predicted) == pytest.approx(list(rows.actual))
     assert rows.predicted.between(rows.actual.min(), rows.actual.max()).all()
+
+
+def test_the_efficiency_report_of_a_large_table(spark, warehouse, as_if_large):
+    days = spark.createDataFrame(study_days(300))
+    rows = forests.report_efficiency(days, warehouse, TINY).toPandas()
+    assert list(rows.sort_values("importance_rank").feature[:2]) == ["ctl", "tempo_7d_ewma"]
+    assert rows.importance.sum() == pytest.approx(1)
+    assert (rows.n_rows == 300).all() and (rows.r2 > 0.8).all()
