@@ -72,3 +72,11 @@ def test_the_efficiency_report_of_a_large_table(spark, warehouse, as_if_large):
     assert list(rows.sort_values("importance_rank").feature[:2]) == ["ctl", "tempo_7d_ewma"]
     assert rows.importance.sum() == pytest.approx(1)
     assert (rows.n_rows == 300).all() and (rows.r2 > 0.8).all()
+
+
+def test_feature_sets_of_a_large_table_are_compared(spark, as_if_large):
+    design = design_of(spark, study_days(300))
+    feature_sets = {"load": ("ctl",), "full": design.features}
+    rows = validation.compare_feature_sets(design, feature_sets, TINY).toPandas()
+    assert rows.n_rows.sum() == 300
+    assert (rows.load_r2 > 0.3).all() and (rows.full_r2 > rows.load_r2 + 0.05).all()
