@@ -80,3 +80,10 @@ def test_feature_sets_of_a_large_table_are_compared(spark, as_if_large):
     rows = validation.compare_feature_sets(design, feature_sets, TINY).toPandas()
     assert rows.n_rows.sum() == 300
     assert (rows.load_r2 > 0.3).all() and (rows.full_r2 > rows.load_r2 + 0.05).all()
+
+
+def test_shuffled_folds_of_a_large_table_predict_every_day(spark, as_if_large):
+    folded = validation.with_shuffled_folds(design_of(spark, study_days(300)), TINY.seed)
+    rows = validation.cross_validate(folded, TINY).toPandas()
+    assert len(rows) == 300 and set(rows.fold) == set(range(5))
+    assert r_squared(rows) > 0.8
