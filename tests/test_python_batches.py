@@ -5,6 +5,7 @@ from pyspark.sql import GroupedData
 
 from paceline.cli import jobs
 from tests.builders import column, deliver, recording, upload
+from tests.fit_files import ride_file
 
 
 @pytest.fixture
@@ -35,3 +36,30 @@ def test_rolling_power_takes_a_long_ride_in_short_arrays(spark, long_ride):
     seconds = [range(max(start, 0), min(start + 30, 1000)) for start in range(-20, 1000, 10)]
     expected = [(len(span), sum(span) / len(span)) for span in seconds]
     assert column(spans, "sample_count", "avg_power", by="span_start") == expected
+
+
+@pytest.fixture
+def many_files(spark, data_folder, monkeypatch) -> str:
+    """Made-up device files, for jobs that fail if Python returns over 4 MB at a time."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def checked(rows, function, schema):
+        def step(batches):
+            for batch in function(batches):
+                if batch.nbytes > 4 << 20:
+                    raise ValueError("A batch is too large")
+                yield batch
+
+        return map_in_arrow(rows, step, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", checked)
+    file = {"athlete_id": 1, "content": ride_file(list(range(1000)))}
+    files = [file | {"file_id": number, "path": f"{number}.fit"} for number in range(400)]
+    return data_folder(activity_files=files)
+
+
+def test_files_are_decoded_a_few_at_a_time(spark, many_files):
+    samples = jobs()["ingest_samples"](spark, many_files)
+    counts = samples.where("power = seq").groupBy("activity_id").count()
+    assert column(counts, "count") == [1000] * 400 and samples.count() == 400_000
