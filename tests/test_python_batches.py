@@ -63,3 +63,8 @@ def test_files_are_decoded_a_few_at_a_time(spark, many_files):
     samples = jobs()["ingest_samples"](spark, many_files)
     counts = samples.where("power = seq").groupBy("activity_id").count()
     assert column(counts, "count") == [1000] * 400 and samples.count() == 400_000
+
+
+def test_the_first_stage_decodes_files_a_few_at_a_time(spark, many_files, warehouse):
+    assert jobs()["stage_ingest"](spark, many_files, warehouse.root).count() == 400
+    assert warehouse.table("samples").read().count() == 400_000
