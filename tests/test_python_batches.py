@@ -68,3 +68,8 @@ def test_files_are_decoded_a_few_at_a_time(spark, many_files):
 def test_the_first_stage_decodes_files_a_few_at_a_time(spark, many_files, warehouse):
     assert jobs()["stage_ingest"](spark, many_files, warehouse.root).count() == 400
     assert warehouse.table("samples").read().count() == 400_000
+
+
+def test_sessions_take_a_long_ride_in_short_arrays(spark, long_ride):
+    sessions = jobs()["stream_recording_sessions"](spark, long_ride)
+    assert column(sessions, "sample_count", "avg_power") == [(1000, 499.5)]
