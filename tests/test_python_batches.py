@@ -73,3 +73,8 @@ def test_the_first_stage_decodes_files_a_few_at_a_time(spark, many_files, wareho
 def test_sessions_take_a_long_ride_in_short_arrays(spark, long_ride):
     sessions = jobs()["stream_recording_sessions"](spark, long_ride)
     assert column(sessions, "sample_count", "avg_power") == [(1000, 499.5)]
+
+
+def test_live_scores_take_a_long_ride_in_short_arrays(spark, long_ride):
+    scores = jobs()["stream_activity_scores"](spark, long_ride)
+    assert column(scores, "sample_count") == [1000]
