@@ -87,3 +87,9 @@ def test_shuffled_folds_of_a_large_table_predict_every_day(spark, as_if_large):
     rows = validation.cross_validate(folded, TINY).toPandas()
     assert len(rows) == 300 and set(rows.fold) == set(range(5))
     assert r_squared(rows) > 0.8
+
+
+def test_a_long_history_is_fitted(spark, small_dir, as_if_large):
+    rows = forests.efficiency_from_history(spark, small_dir).toPandas()
+    assert rows.predicted.between(rows.actual.min(), rows.actual.max()).all()
+    assert r_squared(rows) > 0
