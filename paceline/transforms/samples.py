@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions import physiology
+from paceline.operators.joins import sparse_distinct
 from paceline.operators.pieces import WORD_BITS, Cuts, distinct_in_word
 from paceline.operators.rolling import TrailingMean
 from paceline.operators.sequences import Sequences, drop_copies, previous
+from paceline.runtime.scratch import materialize
 from paceline.schemas import ACTIVITY
 from paceline.settings import POWER_WINDOW
 
@@ -33,6 +35,15 @@ def count_samples(samples: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """Each sample once. Only the runs of 64 sample numbers that hold a copy are shuffled."""
+    word = [*ACTIVITY, "_seq_word"]
+    rows = samples.withColumn("_seq_word", F.shiftright("seq", WORD_BITS))
+    has_copy = ~F.count("*").eqNullSafe(distinct_in_word("seq"))
+    words = rows.groupBy(*word).agg(has_copy.alias("has_copy"))
+    return sparse_distinct(rows, materialize(words.where("has_copy")), word).drop("_seq_word")
+
+
 def cluster_for_storage(samples: DataFrame) -> DataFrame:
     """Distinct samples in key ranges, so that a reader of one athlete opens few row groups.
 

@@ -9,6 +9,7 @@ from paceline.cli import jobs
 from paceline.plans.inputs import Inputs
 from paceline.plans.intervals import labelled_intervals
 from paceline.sources.store import StoredTable
+from paceline.transforms.samples import distinct_samples
 from tests.builders import deliver, recording, upload
 
 
@@ -116,3 +117,11 @@ def test_samples_are_scanned_twice_and_uploads_once(plans_of_job, name):
 def test_rest_blocks_are_skipped_by_a_single_scan(plans_of_job, name):
     (scan,) = scans_of(plans_of_job(name), "ride_blocks")
     assert "EqualTo(status,1)" in scan
+
+
+def test_only_the_samples_near_a_copy_are_shuffled_to_drop_it(spark, data_folder, plain_shuffles):
+    ride = recording("ride_01", [200] * 1000)
+    samples = Inputs(spark, data_folder(samples=[*ride, ride[70], ride[70], ride[99]])).samples
+    distinct = distinct_samples(samples)
+    assert sorted(distinct.collect()) == sorted(samples.distinct().collect())
+    assert max(rows_shuffled(distinct._jdf.queryExecution().executedPlan())) == 64
