@@ -21,6 +21,7 @@ TOP_FEATURES = 15
 FIRST_SAMPLE_ROWS = 2_048
 
 _ROWS_PER_TASK = 50_000
+_ROWS_AT_ONCE = 2_500
 _STANDARD_ERRORS = 4.5
 _TICKETS = 2**53
 
@@ -76,6 +77,7 @@ def explain_rows(design: Design, forest: Forest) -> DataFrame:
         design.with_rows(in_tasks_of(design.rows, _ROWS_PER_TASK, *DAY)),
         compute,
         "impacts array<double>, feature_values array<double>, base_value double, predicted double",
+        _ROWS_AT_ONCE,
     )
 
 

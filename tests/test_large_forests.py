@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from paceline.models import bagging, training, validation
+from paceline.models import bagging, explain, training, validation
 from paceline.models.binning import sampled_edges, to_bins
 from paceline.models.design import RACE_EFFICIENCY, feature_matrix
 from paceline.models.forest import Forest
@@ -93,3 +93,19 @@ def test_a_long_history_is_fitted(spark, small_dir, as_if_large):
     rows = forests.efficiency_from_history(spark, small_dir).toPandas()
     assert rows.predicted.between(rows.actual.min(), rows.actual.max()).all()
     assert r_squared(rows) > 0
+
+
+def test_rows_are_explained_in_short_batches(spark, monkeypatch):
+    class Checked(explain.Explainer):
+        def shapley_values(self, values: np.ndarray) -> np.ndarray:
+            if len(values) > 2_500:
+                raise ValueError("A batch is too long")
+            return super().shapley_values(values)
+
+    monkeypatch.setattr(explain, "Explainer", Checked)
+    monkeypatch.setattr(explain, "in_tasks_of", lambda rows, *_: rows.coalesce(1))
+    design = design_of(spark, study_days(6_000), carried=["ctl"])
+    rows = explain.explain_rows(design, bagging.fit_bagged_forest(design, TINY)).toPandas()
+    assert len(rows) == 6_000
+    assert list(rows.impacts.map(sum) + rows.base_value) == pytest.approx(list(rows.predicted))
+    assert list(rows.feature_values.str[design.features.index("ctl")]) == list(rows.ctl)
