@@ -95,6 +95,17 @@ def test_a_long_history_is_fitted(spark, small_dir, as_if_large):
     assert r_squared(rows) > 0
 
 
+def test_a_large_table_gets_every_tree_on_all_its_rows(
+    spark, data_folder, warehouse, without_mllib
+):
+    folder = data_folder(training_days=study_days(12_000))
+    rows = forests.fit_forest(spark, folder, warehouse.root).toPandas()
+    forest = Forest.load(warehouse.table("efficiency_forest"))
+    assert (len(forest.roots), forest.depth, len(rows)) == (500, 6, 12_000)
+    assert forest.cover[forest.roots].mean() == pytest.approx(12_000, rel=0.005)
+    assert r_squared(rows) > 0.9
+
+
 def test_rows_are_explained_in_short_batches(spark, monkeypatch):
     class Checked(explain.Explainer):
         def shapley_values(self, values: np.ndarray) -> np.ndarray:
