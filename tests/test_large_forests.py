@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from paceline.models import bagging, explain, training, validation
 from paceline.models.binning import sampled_edges, to_bins
@@ -136,3 +137,23 @@ def test_a_few_hundred_draws_are_counted_for_all_features_in_one_pass(bin_count)
     np.testing.assert_array_equal(sums.real, is_up_to @ draws.weight)
     np.testing.assert_allclose(sums.imag, is_up_to @ (draws.weight * labels[draws.row]), 1e-12)
     assert sum(call.callcount for call in profile.getstats() if "'at'" in str(call.code)) == 1
+
+
+@pytest.fixture
+def shuffled_per_tree(as_if_large, monkeypatch) -> list[int]:
+    """For each level grown as if on two cores, the most histograms that a tree has shuffled."""
+    counts, choose_splits = [], bagging._choose_splits
+
+    def counting(counted, *others):
+        counts.append(max(column(counted.groupBy("tree").count(), "count")))
+        return choose_splits(counted, *others)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(bagging, "_choose_splits", counting)
+    return counts
+
+
+def test_each_fold_adds_up_its_shards_before_the_shuffle(spark, shuffled_per_tree):
+    design = design_of(spark, study_days(200, fold=np.arange(200) % 5), carried=["fold"])
+    assert validation.cross_validate(design, replace(TINY, depth=1, shard_rows=20)).count() == 200
+    assert shuffled_per_tree == [1] * 5
