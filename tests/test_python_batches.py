@@ -78,3 +78,22 @@ def test_sessions_take_a_long_ride_in_short_arrays(spark, long_ride):
 def test_live_scores_take_a_long_ride_in_short_arrays(spark, long_ride):
     scores = jobs()["stream_activity_scores"](spark, long_ride)
     assert column(scores, "sample_count") == [1000]
+
+
+def test_files_reach_python_a_few_megabytes_at_a_time(spark, many_files, warehouse, monkeypatch):
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def small(batches):
+        for batch in batches:
+            if batch.nbytes > 4.2 * 2**20:
+                raise ValueError("A batch is too large")
+            yield batch
+
+    def checked(rows, function, schema):
+        return map_in_arrow(rows.coalesce(1), lambda batches: function(small(batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", checked)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert jobs()["stage_ingest"](spark, many_files, warehouse.root).count() == 400
+    assert warehouse.table("samples").read().count() == 400_000
