@@ -2,6 +2,7 @@
 
 import cProfile
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -97,6 +98,15 @@ def test_a_long_history_is_fitted(spark, small_dir, as_if_large):
     assert r_squared(rows) > 0
 
 
+def test_a_long_history_shuffles_fewer_histograms_than_it_has_shards(
+    spark, small_dir, shuffled_per_tree, monkeypatch
+):
+    spec = replace(TINY, depth=1, shard_rows=1)
+    monkeypatch.setattr(training, "fit_forest", partial(training.fit_forest, spec=spec))
+    shards = forests.efficiency_from_history(spark, small_dir).count()
+    assert max(shuffled_per_tree) <= shards / 8 + 2 < shards / 2
+
+
 def test_a_large_table_gets_every_tree_on_all_its_rows(
     spark, data_folder, warehouse, without_mllib
 ):
