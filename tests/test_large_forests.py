@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 
-from paceline.models import bagging, explain, training, validation
+from paceline.models import bagging, explain, splits, training, validation
 from paceline.models.binning import sampled_edges, to_bins
 from paceline.models.design import RACE_EFFICIENCY, feature_matrix
 from paceline.models.forest import Forest
@@ -155,7 +155,7 @@ def shuffled_per_tree(as_if_large, monkeypatch) -> list[int]:
     counts, choose_splits = [], bagging._choose_splits
 
     def counting(counted, *others):
-        counts.append(max(column(counted.groupBy("tree").count(), "count")))
+        counts.append(max(column(counted.groupBy("tree").count(), "count", by="tree")))
         return choose_splits(counted, *others)
 
     monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
@@ -167,3 +167,21 @@ def test_each_fold_adds_up_its_shards_before_the_shuffle(spark, shuffled_per_tre
     design = design_of(spark, study_days(200, fold=np.arange(200) % 5), carried=["fold"])
     assert validation.cross_validate(design, replace(TINY, depth=1, shard_rows=20)).count() == 200
     assert shuffled_per_tree == [1] * 5
+
+
+def test_bootstrap_draws_are_exact_though_few_are_searched_for(monkeypatch):
+    def plain_draws(row_hash: int, tree: int) -> int:
+        mixed = (row_hash + tree * 0x9E3779B97F4A7C15) % 2**64
+        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB % 2**64
+        return sum(limit < mixed for limit in splits._DRAW_LIMITS.tolist())
+
+    def counting(limits: np.ndarray, values: np.ndarray) -> np.ndarray:
+        searched.append(values.size)
+        return limits.searchsorted(values)
+
+    searched, hashes = [], np.random.default_rng(0).integers(-(2**63), 2**63, 20_000)
+    monkeypatch.setattr(np, "searchsorted", counting)
+    drawn = splits.times_drawn(hashes, np.array([0, 499]))
+    assert drawn.tolist() == [[plain_draws(h, tree) for h in hashes.tolist()] for tree in (0, 499)]
+    assert sum(searched) < drawn.size / 100
