@@ -12,7 +12,7 @@ from paceline.models import bagging, explain, splits, training, validation
 from paceline.models.binning import sampled_edges, to_bins
 from paceline.models.design import RACE_EFFICIENCY, feature_matrix
 from paceline.models.forest import Forest
-from paceline.models.prediction import predict
+from paceline.models.prediction import predict, predict_out_of_bag
 from paceline.models.spec import ForestSpec
 from paceline.models.splits import Shard
 from paceline.plans import forests
@@ -69,6 +69,13 @@ def test_a_large_forest_tells_missing_values_from_high_ones(spark, as_if_large):
     assert rows.predicted.between(rows.actual.min(), rows.actual.max()).all()
 
 
+def test_some_trees_may_stop_growing_before_others(spark):
+    design = design_of(spark, study_days(4, target_race_ef=[1.0, 1.0, 1.0, 2.0]))
+    forest = bagging.fit_bagged_forest(design, replace(TINY, trees=40))
+    assert len(forest.roots) == 40 and 0 < (forest.feature[forest.roots] < 0).sum() < 40
+    assert set(forest.prediction[forest.feature < 0]) == {1, 2}
+
+
 def test_the_efficiency_report_of_a_large_table(spark, warehouse, as_if_large):
     days = spark.createDataFrame(study_days(300))
     rows = forests.report_efficiency(days, warehouse, TINY).toPandas()
@@ -185,3 +192,18 @@ def test_bootstrap_draws_are_exact_though_few_are_searched_for(monkeypatch):
     drawn = splits.times_drawn(hashes, np.array([0, 499]))
     assert drawn.tolist() == [[plain_draws(h, tree) for h in hashes.tolist()] for tree in (0, 499)]
     assert sum(searched) < drawn.size / 100
+
+
+def test_trees_vote_on_short_batches(spark):
+    class Checked(Forest):
+        def tree_predictions(self, values: np.ndarray) -> np.ndarray:
+            if len(values) > 2_500:
+                raise ValueError("A batch is too long")
+            return super().tree_predictions(values)
+
+    design = design_of(spark, study_days(6_000))
+    design = design.with_rows(design.rows.coalesce(1))
+    forest = Checked(**vars(bagging.fit_bagged_forest(design, TINY)))
+    for predictions in (predict(design, forest), predict_out_of_bag(design, forest, TINY)):
+        rows = predictions.toPandas()
+        assert len(rows) == 6_000 and r_squared(rows) > 0.8
