@@ -125,6 +125,14 @@ def test_a_large_table_gets_every_tree_on_all_its_rows(
     assert r_squared(rows) > 0.9
 
 
+@pytest.mark.parametrize(("shards", "parts"), [(1, 1), (3, 2), (16, 2), (17, 4)])
+def test_one_forest_fills_the_cores_in_whole_waves(spark, shuffled_per_tree, shards, parts):
+    design, spec = design_of(spark, study_days(10 * shards)), replace(TINY, depth=1)
+    sharded = training.fit_forest(design, replace(spec, shard_rows=10))
+    assert shuffled_per_tree == [parts]
+    assert_same_forest(sharded, training.fit_forest(design, spec))
+
+
 def test_rows_are_explained_in_short_batches(spark, monkeypatch):
     class Checked(explain.Explainer):
         def shapley_values(self, values: np.ndarray) -> np.ndarray:
