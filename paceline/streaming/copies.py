@@ -1,77 +1,68 @@
-"""Dropping repeated rows from a stream, for good, with one bit of state per row."""
+"""Dropping repeated rows from a stream, for good, with one stored bit per row."""
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_PAGE_BITS = 13
+from paceline.operators.joins import prefilter, sift
+from paceline.runtime.scratch import materialize
+from paceline.sources.store import Warehouse
+
+# A page's bitmap is one bigint.
+_PAGE_BITS = 6
 _PAGE_ROWS = 1 << _PAGE_BITS
 
-# Packing several Arrow batches at once gives fuller arrays if rows arrive in no order.
-_BATCHES_PER_PACKING = 10
 
-# Spark passes a fixed number of rows to and from Python at a time, so arrays must be short.
-_VALUES_PER_ARRAY = 32
+def _pages_with_copies(arrived: DataFrame, earlier: DataFrame, page: Sequence[str]) -> DataFrame:
+    """The pages in which a row arrives twice or again. `_resent` marks those that came before."""
+    known = earlier.select(*page, F.col("_bitmap").alias("_known"))
+    pages = arrived.unionByName(known, allowMissingColumns=True).groupBy(*page)
+    return pages.agg(
+        F.bit_or("_bitmap").bitwiseAND(F.bit_or("_known")).alias("_resent"),
+        F.bool_or(F.col("_rows") > F.bit_count("_bitmap")).alias("_repeats"),
+    ).where((F.col("_resent") != 0) | F.col("_repeats"))
 
 
-def _in_short_arrays(pages: pa.RecordBatch, values: Sequence[str]) -> pa.RecordBatch:
-    """Cut the equally long arrays of each row into as many rows as it takes to keep them short."""
-    owner = pc.list_parent_indices(pages[values[0]]).to_numpy()
-    is_due = np.arange(len(owner)) % _VALUES_PER_ARRAY == 0
-    starts = np.flatnonzero(is_due | (np.diff(owner, prepend=-1) != 0))
-    rows, bounds = pages.drop_columns(values).take(owner[starts]), np.append(starts, len(owner))
-    for name in values:
-        rows = rows.append_column(name, pa.ListArray.from_arrays(bounds, pages[name].flatten()))
-    return rows
+def _resent_rows(pages: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The keys and number of each row that `_resent` marks."""
+    places = F.explode(F.sequence(F.lit(0), F.lit(_PAGE_ROWS - 1)))
+    return (
+        pages.where(F.col("_resent") != 0)
+        .withColumn("_place", places)
+        .where(F.getbit("_resent", "_place") == 1)
+        .select(*keys, (F.shiftleft("_page", _PAGE_BITS) + F.col("_place")).alias(number))
+    )
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+def first_arrivals(
+    batch: DataFrame, keys: Sequence[str], number: str, warehouse: Warehouse, batch_id: int
+) -> DataFrame:
     """Each row once, however late its copies come. `keys` and the whole `number` identify a row.
 
     Without a watermark, `dropDuplicates` would keep a state row for every sample ever seen. This
-    keeps a bitmap per page of consecutive numbers, which also spreads a long recording over tasks.
-    Distinct rows are packed into arrays by page before the shuffle, so the state is met once per
-    page. The other columns must be doubles, or booleans and whole numbers without nulls.
+    appends a bitmap per page of consecutive numbers to the table `seen_pages`, which also spreads
+    a long recording over tasks. Pages without copies mostly skip the shuffle. A batch that is
+    retried gives the same rows again. The batch is read three times, so do costly work afterwards.
     """
     page = [*keys, "_page"]
-    values = [name for name in stream.columns if name not in keys]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in batched(batches, _BATCHES_PER_PACKING):
-            rows = pa.Table.from_batches(run)
-            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-            pages = distinct.group_by(page, use_threads=False)
-            packed = pages.aggregate([(name, "list") for name in values])
-            packed = packed.rename_columns({f"{name}_list": name for name in values})
-            for batch in packed.select([*page, *values]).combine_chunks().to_batches():
-                yield _in_short_arrays(batch, values)
+    paged = batch.withColumn("_page", F.shiftright(number, _PAGE_BITS))
+    place = F.coalesce(F.col(number).bitwiseAND(_PAGE_ROWS - 1).cast("int"), F.lit(0))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    marked = paged.groupBy(*page).agg(F.bit_or(bit).alias("_bitmap"), F.count("*").alias("_rows"))
 
-    def keep_new(
-        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        bitmap = bytes(state.get[0]) if state.exists else b""
-        seen = np.unpackbits(np.frombuffer(bitmap.ljust(_PAGE_ROWS // 8, b"\0"), np.uint8))
-        for chunk in chunks:
-            columns = {name: np.concatenate(chunk[name].to_numpy()) for name in values}
-            bits, first = np.unique(columns[number] % _PAGE_ROWS, return_index=True)
-            new = first[seen[bits] == 0]
-            seen[bits] = 1
-            pieces = np.split(new, range(_VALUES_PER_ARRAY, len(new), _VALUES_PER_ARRAY))
-            rows = [(*key, *(column[piece] for column in columns.values())) for piece in pieces]
-            yield pd.DataFrame(rows, columns=chunk.columns)
-        state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
+    seen = warehouse.table("seen_pages")
+    arrived = seen.append(marked, batch_id)
+    earlier = prefilter(seen.read(before_batch=batch_id), arrived, keys)
+    with_copies = materialize(_pages_with_copies(arrived, earlier, page))
 
-    paged = stream.withColumn("_page", F.shiftright(number, _PAGE_BITS))
-    as_arrays = paged.select(*page, *(F.array(name).alias(name) for name in values))
-    schema = as_arrays.schema.toNullable()
-    pages = paged.mapInArrow(pack, schema).groupBy(*page)
-    never = GroupStateTimeout.NoTimeout
-    new_rows = pages.applyInPandasWithState(keep_new, schema, "seen binary", "append", never)
-    return new_rows.select(*keys, F.inline(F.arrays_zip(*values)))
+    doubtful, certain = sift(paged, with_copies, page)
+    resent = _resent_rows(with_copies, keys, number).withColumn("_is_resent", F.lit(True))
+    values = [F.first(name).alias(name) for name in batch.drop(*keys, number).columns]
+    new = (
+        doubtful.unionByName(resent, allowMissingColumns=True)
+        .groupBy(*keys, number)
+        .agg(F.bool_or("_is_resent").alias("_is_resent"), *values)
+        .where(F.col("_is_resent").isNull())
+    )
+    return certain.select(*batch.columns).union(new.select(*batch.columns))

@@ -18,10 +18,15 @@ from paceline.streaming.runner import as_stream, catch_up, each_batch
 
 def maintain_predictions(days: DataFrame, forest: Forest, warehouse: Warehouse) -> DataStreamWriter:
     """Append each day to the table `predictions` when it first arrives."""
-    predictions = predict(Design.of(days, RACE_EFFICIENCY, forest.features), forest)
-    new = first_arrivals(predictions.withColumn("date", F.unix_date("date")), ATHLETE, "date")
-    dated = new.withColumn("date", F.date_from_unix_date("date"))
-    return each_batch(dated, warehouse, warehouse.table("predictions").append)
+    design = Design.of(days, RACE_EFFICIENCY, forest.features)
+    predictions = warehouse.table("predictions")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = first_arrivals(batch, ATHLETE, "date", warehouse, batch_id)
+        dated = new.withColumn("date", F.date_from_unix_date("date"))
+        predictions.append(predict(design.with_rows(dated), forest), batch_id)
+
+    return each_batch(design.rows.withColumn("date", F.unix_date("date")), warehouse, store)
 
 
 def read_monthly_errors(warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,11 +30,14 @@ def _sample_stream(inputs: Inputs, warehouse: Warehouse, *columns: str) -> DataF
     return as_stream(needed, inputs.path("samples"), warehouse)
 
 
-def _new_timed_samples(samples: DataFrame, *channels: str) -> DataFrame:
-    """First arrivals with a time. Times cross Python as numbers, out of reach of time zones."""
+def _reading(channel: str) -> Column:
+    """A sensor's value, where NaN counts as missing."""
+    return F.nanvl(channel, F.lit(None)).alias(channel)
+
+
+def _timed_samples(samples: DataFrame, *channels: str) -> DataFrame:
     timed = samples.where(F.col("ts").isNotNull())
-    plain = timed.select(*ACTIVITY, "seq", F.unix_micros("ts").alias("ts"), *channels)
-    return first_arrivals(plain, ACTIVITY, "seq").withColumn("ts", F.timestamp_micros("ts"))
+    return timed.select(*ACTIVITY, "seq", "ts", *map(_reading, channels))
 
 
 def _updated_scores(readings: DataFrame, thresholds: DataFrame, stored: DataFrame) -> DataFrame:
@@ -64,13 +67,14 @@ def maintain_scores(
     scores = warehouse.table("activity_scores", ACTIVITY, _SCORES)
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        new = first_arrivals(batch, ACTIVITY, "seq", warehouse, batch_id)
         # Once it is cached, Spark knows when the batch is small enough to join without a shuffle.
-        with cached(batch.groupBy(*ACTIVITY, "has_hr", "heart_rate").count()) as readings:
+        with cached(new.groupBy(*ACTIVITY, "has_hr", "heart_rate").count()) as readings:
             stored = scores.read(before_batch=batch_id)
             scores.merge(_updated_scores(readings, thresholds, stored), batch_id)
 
-    new = first_arrivals(samples.select(*ACTIVITY, "seq", "heart_rate", "has_hr"), ACTIVITY, "seq")
-    return each_batch(new, warehouse, store)
+    pulses = samples.select(*ACTIVITY, "seq", _reading("heart_rate"), "has_hr")
+    return each_batch(pulses, warehouse, store)
 
 
 def stream_activity_scores(
@@ -129,20 +133,20 @@ def stream_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def maintain_sessions(samples: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each batch's stretches of movement; `read_sessions` joins them up."""
-    instants = _new_timed_samples(samples, "power").select(
-        *ACTIVITY,
-        F.col("ts").alias("first_ts"),
-        F.col("ts").alias("last_ts"),
-        F.lit(1).alias("sample_count"),
-        F.col("power").alias("power_sum"),
-        F.isnotnull("power").cast("int").alias("power_count"),
-    )
     fragments = warehouse.table("session_fragments")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fragments.append(condense_fragments(batch, ACTIVITY, _SESSION_GAP_SECONDS), batch_id)
+        instants = first_arrivals(batch, ACTIVITY, "seq", warehouse, batch_id).select(
+            *ACTIVITY,
+            F.col("ts").alias("first_ts"),
+            F.col("ts").alias("last_ts"),
+            F.lit(1).alias("sample_count"),
+            F.col("power").alias("power_sum"),
+            F.isnotnull("power").cast("int").alias("power_count"),
+        )
+        fragments.append(condense_fragments(instants, ACTIVITY, _SESSION_GAP_SECONDS), batch_id)
 
-    return each_batch(instants, warehouse, store)
+    return each_batch(_timed_samples(samples, "power"), warehouse, store)
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:
@@ -179,7 +183,8 @@ def maintain_rolling_power(samples: DataFrame, warehouse: Warehouse) -> DataStre
     slot_start = F.window("ts", f"{_SLIDE_SECONDS} seconds")["start"].alias("slot_start")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*ACTIVITY, slot_start).agg(
+        new = first_arrivals(batch, ACTIVITY, "seq", warehouse, batch_id)
+        totals = new.groupBy(*ACTIVITY, slot_start).agg(
             F.count("*").alias("sample_count"),
             F.sum("power").alias("power_sum"),
             F.count("power").alias("power_count"),
@@ -189,7 +194,7 @@ def maintain_rolling_power(samples: DataFrame, warehouse: Warehouse) -> DataStre
         )
         slots.append(totals, batch_id)
 
-    return each_batch(_new_timed_samples(samples, "power", "heart_rate"), warehouse, store)
+    return each_batch(_timed_samples(samples, "power", "heart_rate"), warehouse, store)
 
 
 def read_rolling_power(warehouse: Warehouse) -> DataFrame:
