@@ -10,7 +10,7 @@ from paceline.cli import jobs
 from paceline.operators import joins
 from paceline.runtime.sizing import small_frame
 from paceline.streaming.copies import first_arrivals
-from tests.builders import column, deliver, recording
+from tests.builders import column, deliver, recording, upload
 
 
 @pytest.fixture
@@ -50,3 +50,11 @@ def test_sessions_need_no_python_workers(spark, data_folder, without_python_step
     deliver(folder, "samples", ride[:150] + ride[:3], ride[100:])
     sessions = jobs()["stream_recording_sessions"](spark, folder)
     assert column(sessions, "sample_count", "avg_power") == [(202, 99.5)]
+
+
+def test_live_scores_need_no_python_workers(spark, data_folder, without_python_steps):
+    folder = data_folder(activities_raw=[upload(1)])
+    ride = recording("ride_01", [200] * 200, heart_rate=[100, 150, None, math.nan, 200] * 40)
+    deliver(folder, "samples", ride[:150] + ride[:3], ride[100:])
+    scores = jobs()["stream_activity_scores"](spark, folder)
+    assert column(scores, "sample_count", "points") == [(200, 40 * (1 + 3 + 2 + 2 + 5))]
