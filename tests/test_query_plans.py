@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from paceline.cli import jobs
+from paceline.models.design import RACE_EFFICIENCY, Design
 from paceline.plans.inputs import Inputs
 from paceline.plans.intervals import labelled_intervals
 from paceline.sources.store import StoredTable
 from paceline.transforms.samples import distinct_samples
-from tests.builders import deliver, recording, upload
+from tests.builders import block, deliver, recording, upload
 
 
 @pytest.fixture
@@ -125,3 +126,18 @@ def test_only_the_samples_near_a_copy_are_shuffled_to_drop_it(spark, data_folder
     distinct = distinct_samples(samples)
     assert sorted(distinct.collect()) == sorted(samples.distinct().collect())
     assert max(rows_shuffled(distinct._jdf.queryExecution().executedPlan())) == 64
+
+
+def test_days_without_a_target_are_dropped_before_their_features_are_shuffled(
+    spark, data_folder, plain_shuffles
+):
+    folder = data_folder(
+        activities_raw=[upload(n, day=day, stored_load=50) for n, day in enumerate((0, 9))],
+        ride_blocks=[block(1, 100, 600, day=day) for day in (0, 9, 299)],
+    )
+    days = Inputs(spark, folder).features
+    kept = Design.of(days, RACE_EFFICIENCY).labelled().rows
+    every_day = Design.of(days, RACE_EFFICIENCY).rows.collect()
+    expected = sorted(day for day in every_day if day.label is not None)
+    assert sorted(kept.collect()) == expected and (len(expected), len(every_day)) == (2, 10)
+    assert max(rows_shuffled(kept._jdf.queryExecution().executedPlan())) == 10
